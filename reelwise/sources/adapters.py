@@ -1,0 +1,27 @@
+"""Bringing other data into the shape that all jobs take: user_id, movie_id, rating."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# An order line holds 1 to 50 units, and every started ten count as one star.
+QUANTITY_RANGE = (1, 50)
+UNITS_PER_STAR = 10
+
+
+def as_ratings(rows: DataFrame, user: str, movie: str, rating: str = "rating") -> DataFrame:
+    """Pick and rename the three columns that play the parts of user, movie and rating."""
+    return rows.select(user, movie, rating).toDF("user_id", "movie_id", "rating")
+
+
+def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rate each part a customer bought from 1 to 5, by the largest quantity on one line."""
+    usable_lines = order_lines.where(
+        F.col("l_partkey").isNotNull() & F.col("l_quantity").between(*QUANTITY_RANGE)
+    )
+    known_buyers = orders.where(F.col("o_custkey").isNotNull())
+    largest = (
+        usable_lines.join(known_buyers, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy("o_custkey", "l_partkey")
+        .agg(F.ceil(F.max("l_quantity") / UNITS_PER_STAR).cast("int").alias("stars"))
+    )
+    return as_ratings(largest, "o_custkey", "l_partkey", "stars")
