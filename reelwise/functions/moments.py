@@ -19,69 +19,70 @@ def moment_width(rank: int) -> int:
     return (rank + 1) * (rank + 2) // 2 + 1
 
 
-def moments_of_rows(rank: int, condition: str = "true") -> Column:
-    """Aggregate the rows (``features``, ``rating``) that meet a SQL ``condition`` to moments."""
+def moments_of_rows(rank: int) -> Column:
+    """Aggregate rows with a partner's ``features`` and a ``rating`` to their moments."""
     z = [*(f"double(features[{i}])" for i in range(rank)), "rating"]
-    terms = [*(f"{z[i]} * {z[j]}" for i, j in zip(*np.triu_indices(rank + 1))), "1D"]
-    return F.expr(f"array({', '.join(f'sum(if({condition}, {term}, 0D))' for term in terms)})")
+    sums = [f"sum({z[i]} * {z[j]})" for i, j in zip(*np.triu_indices(rank + 1))]
+    return F.expr(f"array({', '.join(sums)}, double(count(*)))").alias("moments")
 
 
-def sum_of_moments(column: str, rank: int) -> Column:
-    """Aggregate partial moments to their sum."""
-    return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(moment_width(rank)))})")
+def sum_of_moments(rank: int) -> Column:
+    """Aggregate partial ``moments`` to their sum."""
+    sums = [f"sum(moments[{i}])" for i in range(moment_width(rank))]
+    return F.expr(f"array({', '.join(sums)})").alias("moments")
 
 
-def rating_count(moments: str) -> Column:
-    """The number of ratings summed in a moments column."""
-    return F.element_at(moments, -1).cast("bigint")
+def rating_count() -> Column:
+    """The number of ratings summed in ``moments``."""
+    return F.element_at("moments", -1).cast("bigint")
 
 
-def solved_features(moments: str, rank: int, reg_param: float) -> Column:
-    """The vector that :func:`solve_moments` finds for a moments column."""
+def best_features(rank: int, reg_param: Column | float) -> Column:
+    """The vector that `solve_moments` finds for the column ``moments``."""
 
     @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array) -> pa.Array:
-        return from_matrix(solve_moments(to_matrix(sums), rank, reg_param))
+    def solve(moments: pa.Array, reg_params: pa.Array) -> pa.Array:
+        return from_matrix(solve_moments(to_matrix(moments), rank, reg_params.to_numpy()))
 
-    return solve(moments)
+    return solve("moments", F.lit(reg_param))
 
 
-def total_squared_error(moments: str, rank: int) -> Column:
-    """The squared errors that ``features`` makes on the ratings summed in ``moments``, added up."""
-    w = [*(f"features[{i}]" for i in range(rank)), "-1D"]
-    terms = [
-        f"{1 if i == j else 2}D * {w[i]} * {w[j]} * {moments}[{at}]"
-        for at, (i, j) in enumerate(zip(*np.triu_indices(rank + 1)))
-    ]
-    return F.expr(f"greatest(0D, aggregate(array({', '.join(terms)}), 0D, (a, b) -> a + b))")
+def summed_squared_error() -> Column:
+    """The `squared_errors` of the column ``features`` on the column ``moments``."""
 
+    @F.arrow_udf("double")
+    def measure(moments: pa.Array, features: pa.Array) -> pa.Array:
+        return pa.array(squared_errors(to_matrix(moments), to_matrix(features)))
 
-def group_moments(
-    groups: np.ndarray, n_groups: int, features: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
-    """Moments per group of entries that each stand for all ratings of one pair.
+    return measure("moments", "features")
 
-    ``totals`` has three rows: the entries' rating counts, rating sums and sums of squares.
-    """
-    counts, sums, squares = totals
-    columns = np.ascontiguousarray(features.T)
-    result = []
-    for i, column in enumerate(columns):
-        weighted = counts * column
-        result += [np.bincount(groups, weighted * other, n_groups) for other in columns[i:]]
-        result.append(np.bincount(groups, sums * column, n_groups))
-    result += [np.bincount(groups, squares, n_groups), np.bincount(groups, counts, n_groups)]
-    return np.stack(result, axis=1, dtype=np.float64)
 
+def solve_moments(moments: np.ndarray, rank: int, reg_params: np.ndarray) -> np.ndarray:
+    """Per row, the x that minimises squared error + reg_param * ratings * |x|^2; 0 for none."""
+    products = _as_matrices(moments, rank)
+    penalties = reg_params * moments[:, -1].clip(min=1)
+    return solve_damped(products[:, :rank, :rank], products[:, :rank, rank:], penalties)[:, :, 0]
 
-def solve_moments(moments: np.ndarray, rank: int, reg_param: float) -> np.ndarray:
-    """Per row, the x that minimises squared error + ``reg_param`` * ratings * |x|^2.
 
-    A row without ratings gives the zero vector.
-    """
+def squared_errors(moments: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Per row, the sum of the squared errors that a vector makes on the ratings in the moments."""
+    weights = np.pad(features, ((0, 0), (0, 1)), constant_values=-1)
+    products = _as_matrices(moments, features.shape[1])
+    return np.einsum("ni,nij,nj->n", weights, products, weights).clip(min=0)
+
+
+def solve_damped(gram: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve a stack of systems, each with its penalty added to the diagonal."""
+    return np.linalg.solve(gram + penalties[:, None, None] * np.eye(gram.shape[1]), target)
+
+
+def as_moments(products: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Moments from a stack of sums of z z^T and the numbers of ratings in them."""
+    rows, columns = np.triu_indices(products.shape[1])
+    return np.column_stack([products[:, rows, columns], counts])
+
+
+def _as_matrices(moments: np.ndarray, rank: int) -> np.ndarray:
     position = np.zeros((rank + 1, rank + 1), dtype=np.int64)
     position[np.triu_indices(rank + 1)] = np.arange(moment_width(rank) - 1)
-    position = np.maximum(position, position.T)
-    gram = moments.take(position[:rank, :rank], axis=1)
-    gram[:, range(rank), range(rank)] += reg_param * np.maximum(moments[:, -1:], 1)
-    return np.linalg.solve(gram, moments.take(position[:rank, rank:], axis=1))[:, :, 0]
+    return moments.take(np.maximum(position, position.T), axis=1)

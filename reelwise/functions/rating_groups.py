@@ -1,0 +1,80 @@
+"""Least squares for the many small groups of ratings that one task holds."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from reelwise.functions.moments import as_moments, solve_damped
+
+PAIRS_PER_STACK = 16_384
+
+
+class Pairs(NamedTuple):
+    """Parallel arrays with one entry per pair: its two ends, and its ratings summarised."""
+
+    owner: np.ndarray
+    partner: np.ndarray
+    n: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Pairs":
+        """The pairs picked by a mask or by positions."""
+        return Pairs(*(values[chosen] for values in self))
+
+    def flipped(self) -> "Pairs":
+        """The same pairs, seen from the other end."""
+        return self._replace(owner=self.partner, partner=self.owner)
+
+
+class RatingGroups:
+    """Pairs grouped by owner. Groups of like size are padded and stacked for batched algebra."""
+
+    def __init__(self, pairs: Pairs) -> None:
+        by_owner = np.argsort(pairs.owner, kind="stable")
+        starts = np.flatnonzero(np.diff(pairs.owner[by_owner], prepend=-1))
+        sizes = np.diff(starts, append=len(by_owner))
+        # Sizes are rounded up to their three leading bits, which pads by less than a quarter.
+        unit = 1 << (np.frexp(sizes)[1] - 3).clip(min=0)
+        depths = -(-sizes // unit) * unit
+        self._stacks: list[Pairs] = []
+        for depth in np.unique(depths):
+            alike = np.flatnonzero(depths == depth)
+            step = max(1, PAIRS_PER_STACK // depth)
+            for groups in np.split(alike, range(step, len(alike), step)):
+                is_real = np.arange(depth) < sizes[groups, None]
+                stack = pairs.where(by_owner[starts[groups, None] + np.arange(depth) * is_real])
+                self._stacks.append(stack._replace(owner=stack.owner[:, 0], n=stack.n * is_real))
+
+    def best_vectors(self, partners: np.ndarray, reg_param: float, n_owners: int) -> np.ndarray:
+        """Each owner's regularised least-squares vector; zero for an owner without pairs."""
+        rank = partners.shape[1]
+        vectors = np.zeros((n_owners, rank))
+        for stack, z in self._weighted_rows(partners):
+            features, ratings = z[:, :, :rank], z[:, :, rank:]
+            penalties = reg_param * stack.n.sum(axis=1)
+            if z.shape[1] < rank:
+                # With fewer pairs than features, the dual system is the smaller one.
+                solved = features.mT @ solve_damped(features @ features.mT, ratings, penalties)
+            else:
+                products = features.mT @ z
+                solved = solve_damped(products[:, :, :rank], products[:, :, rank:], penalties)
+            vectors[stack.owner] = solved[:, :, 0]
+        return vectors
+
+    def moments(self, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The owners and their moments, a stack at a time."""
+        for stack, z in self._weighted_rows(partners):
+            products = z.mT @ z
+            products[:, -1, -1] += (stack.n * stack.variance).sum(axis=1)
+            yield stack.owner, as_moments(products, stack.n.sum(axis=1))
+
+    def _weighted_rows(self, partners: np.ndarray) -> Iterator[tuple[Pairs, np.ndarray]]:
+        """Per pair, the partner's features and the mean rating, weighted to count n times."""
+        widened = np.pad(partners, ((0, 0), (0, 1)))
+        for stack in self._stacks:
+            z = widened.take(stack.partner, axis=0)
+            z[:, :, -1] = stack.mean
+            z *= np.sqrt(stack.n)[:, :, None]
+            yield stack, z

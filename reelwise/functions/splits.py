@@ -2,6 +2,9 @@
 
 A side that depends only on the user and the movie needs no shuffle, keeps repeats of a pair
 together, and stays the same whatever the file layout and however much the table grows.
+
+The standing rule is plain arithmetic that any other tool can reproduce. It splits badly if the ids
+of one side share a factor with 3 or 10; give a seed for such data.
 """
 
 from dataclasses import dataclass

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.ratings import RATING_COLUMNS
+from reelwise.operators.joins import lookup
+
 # An order line holds 1 to 50 units, and every started ten count as one star.
 QUANTITY_RANGE = (1, 50)
 UNITS_PER_STAR = 10
@@ -10,7 +13,8 @@ UNITS_PER_STAR = 10
 
 def as_ratings(rows: DataFrame, user: str, movie: str, rating: str = "rating") -> DataFrame:
     """Pick and rename the three columns that play the parts of user, movie and rating."""
-    return rows.select(user, movie, rating).toDF("user_id", "movie_id", "rating")
+    ids = [F.col(name).cast("bigint") for name in (user, movie)]
+    return rows.select(*ids, rating).toDF(*RATING_COLUMNS)
 
 
 def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -18,9 +22,9 @@ def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame
     usable_lines = order_lines.where(
         F.col("l_partkey").isNotNull() & F.col("l_quantity").between(*QUANTITY_RANGE)
     )
-    known_buyers = orders.where(F.col("o_custkey").isNotNull())
+    known_buyers = orders.dropna(subset="o_custkey").withColumnRenamed("o_orderkey", "l_orderkey")
     largest = (
-        usable_lines.join(known_buyers, F.col("l_orderkey") == F.col("o_orderkey"))
+        lookup(usable_lines, known_buyers, "l_orderkey")
         .groupBy("o_custkey", "l_partkey")
         .agg(F.ceil(F.max("l_quantity") / UNITS_PER_STAR).cast("int").alias("stars"))
     )

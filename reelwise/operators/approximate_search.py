@@ -7,10 +7,11 @@ are chosen by a hash of the id, so reruns agree.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import LIST_LENGTH
@@ -20,7 +21,14 @@ from reelwise.operators import vector_search
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ordering import top_rows_per
 from reelwise.operators.similarity import directions, without_self
-from reelwise.operators.vector_search import best_matches, flatten, parts_for, search_tiles
+from reelwise.operators.vector_search import (
+    best_matches,
+    flatten,
+    merge_lists,
+    parts_for,
+    search_tiles,
+    with_keys,
+)
 from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import small_table
@@ -40,7 +48,6 @@ def shortlist_recommendations(
     A user's order of movies depends only on the direction of their vector, so users of one cell
     find nearly all their favourites among the favourites of its pivot.
     """
-    spark = model.users.sparkSession
     users = model.users.select(F.col("user_id").alias("query"), "features")
     movies = model.movies.select(F.col("movie_id").alias("candidate"), "features")
     tastes = directions(users, model.rank)
@@ -49,29 +56,13 @@ def shortlist_recommendations(
         return model.recommend(length)
 
     pivots = _pivots(tastes, "query", n_tastes, 3 * math.isqrt(n_movies))
-    cell = _closest_cells(users, pivots, 1)[0].alias("cell")
-    sample = _sample(tastes, "query", n_tastes, CALIBRATION_QUERIES, "calibration")
-    truth = flatten(best_matches(sample, movies, _KEYS, length))
-    truth = truth.join(sample.select("query", cell), "query").select("cell", "candidate")
-
-    centres = small_table(spark, enumerate(pivots.tolist()), "cell int, features array<double>")
-    depth, needed = FIRST_SHORTLIST_FACTOR * length, math.inf
-    while needed == math.inf:
-        favourites = materialize(flatten(best_matches(centres, movies, ("cell", "candidate"), depth)))
-        places = truth.join(favourites, ["cell", "candidate"], "left")
-        needed = _quantile(places.select(F.coalesce("place", F.lit(math.inf))).toArrow()[0], recall)
-        depth *= SHORTLIST_GROWTH
-    n_listed = max(int(needed), length)
-    shortlists = favourites.where(F.col("place") <= n_listed).join(movies, "candidate")
-
-    queries = users.repartition(task_count(spark), "query").select("*", cell)
-    lists = _search_cells(
-        materialize(queries.withColumn("length", F.lit(length))),
-        shortlists.select("candidate", "features", F.col("cell").cast("int")),
-    )
+    sample = _calibration_sample(tastes, n_tastes)
+    shortlists, n_listed = _shortlists(sample, movies, pivots, length, recall)
+    queries = _in_cells(users.withColumn("length", F.lit(length)), "query", pivots)
+    lists = _search_cells(queries, shortlists)
     if n_listed > vector_search.TILE_VECTORS:
-        lists = vector_search.merge_lists(lists, users, length)
-    return vector_search.with_keys(lists, ("user_id", "movie_id"))
+        lists = merge_lists(lists, users, length)
+    return with_keys(lists, ("user_id", "movie_id"))
 
 
 def nearby_users(
@@ -81,52 +72,57 @@ def nearby_users(
 
     With about sqrt(n) cells for n users, a target meets only the users of its few closest cells.
     """
-    spark = users.sparkSession
+    with_self = length + 1
     units = directions(users.select("user_id", "features"), rank)
     asking = units.join(targets.select("user_id").distinct(), "user_id", "left_semi")
-    queries = asking.toDF("query", "features").withColumn("length", F.lit(length + 1))
+    queries = materialize(asking.toDF("query", "features").withColumn("length", F.lit(with_self)))
     # Ties go to the smaller id, so further copies of one direction could never be listed.
-    eligible = top_rows_per(units, ["features"], length + 1, ["user_id"])
+    digested = units.withColumn("direction", F.xxhash64("features"))
+    eligible = top_rows_per(digested, ["direction"], with_self, ["user_id"])
     candidates = materialize(eligible.select(F.col("user_id").alias("candidate"), "features"))
-    queries = materialize(queries)
-    n_candidates, n_queries = candidates.count(), queries.count()
-    if not n_queries:
-        lists = best_matches(queries, candidates.limit(0), _KEYS, length)
-        return without_self(vector_search.with_keys(lists, ("user_id", "similar_id")), "user_id", length)
-
-    pivots = _pivots(candidates, "candidate", n_candidates, math.isqrt(n_candidates))
-    sample = _sample(queries, "query", n_queries, CALIBRATION_QUERIES, "calibration")
-    n_probes = _probes_needed(sample, candidates, pivots, length, recall)
-
-    spread = candidates.repartition(task_count(spark), "candidate")
-    placed = spread.withColumn("cell", _closest_cells(candidates, pivots, 1)[0])
-    probing = queries.withColumn("cell", F.explode(_closest_cells(queries, pivots, n_probes)))
-    partial_lists = _search_cells(materialize(probing), materialize(placed))
-    lists = vector_search.merge_lists(partial_lists, queries, length + 1)
-    return without_self(vector_search.with_keys(lists, ("user_id", "similar_id")), "user_id", length)
-
 
-def _sample(vectors: DataFrame, key: str, n_rows: int, size: int, purpose: str) -> DataFrame:
+    if n_queries := queries.count():
+        n_candidates = candidates.count()
+        pivots = _pivots(candidates, "candidate", n_candidates, math.isqrt(n_candidates))
+        placed = _in_cells(candidates, "candidate", pivots)
+        sample = _calibration_sample(queries, n_queries)
+        n_probes = max(
+            _probes_for_recall(sample, placed, pivots, with_self, recall),
+            _probes_for_full_lists(placed, len(pivots), with_self),
+        )
+        partial_lists = _search_cells(_in_cells(queries, "query", pivots, n_probes), placed)
+        lists = merge_lists(partial_lists, queries, with_self)
+    else:
+        lists = best_matches(queries, candidates.limit(0), _KEYS, with_self)
+    return without_self(with_keys(lists, ("user_id", "similar_id")), "user_id", length)
+
+
+def _sample(vectors: DataFrame, key: str, n_rows: int, size: int, purpose: str) -> pa.Table:
     """At most ``size`` of the ``n_rows`` vectors, by a hash of the key that differs per purpose."""
     draw = F.xxhash64(F.lit(purpose), key) / 2.0**64 + 0.5
     # Thinning first keeps the merge of the tasks' own first rows small.
     likely = vectors.where(draw <= (2 * size + 100) / n_rows)
-    chosen = likely.orderBy(draw, key).limit(size).select(key, "features")
-    return vectors.sparkSession.createDataFrame(chosen.toArrow())
+    return likely.orderBy(draw, key).limit(size).select(key, "features").toArrow()
+
+
+def _calibration_sample(queries: DataFrame, n_queries: int) -> DataFrame:
+    sample = _sample(queries, "query", n_queries, CALIBRATION_QUERIES, "calibration")
+    return queries.sparkSession.createDataFrame(sample)
 
 
 def _pivots(units: DataFrame, key: str, n_rows: int, wanted: int) -> np.ndarray:
     sample = _sample(units, key, n_rows, min(wanted, MAX_PIVOTS), "pivots")
-    return np.unique(to_matrix(sample.toArrow()["features"]), axis=0)
+    return np.unique(to_matrix(sample["features"]), axis=0)
 
 
-def _quantile(values: np.ndarray | pa.ChunkedArray, share: float) -> float:
-    return np.sort(values)[math.ceil(share * len(values)) - 1]
+def _quantile(values: Sequence[float], share: float) -> float:
+    return sorted(values)[math.ceil(share * len(values)) - 1]
 
 
-def _closest_cells(vectors: DataFrame, pivots: np.ndarray, n_cells: int) -> Column:
-    """The numbers of the ``n_cells`` pivots closest in direction to ``features``."""
-    held = vectors.sparkSession.sparkContext.broadcast(pivots)
+def _in_cells(vectors: DataFrame, key: str, pivots: np.ndarray, n_cells: int = 1) -> DataFrame:
+    """Each row once per ``cell`` of the ``n_cells`` pivots closest to it in direction, stored."""
+    spark = vectors.sparkSession
+    held = spark.sparkContext.broadcast(pivots)
 
     @F.arrow_udf("array<int>")
     def closest(features: pa.Array) -> pa.Array:
@@ -141,26 +137,48 @@ def _closest_cells(vectors: DataFrame, pivots: np.ndarray, n_cells: int) -> Colu
                 cells[start : start + step] = closeness.argpartition(-n_cells)[:, -n_cells:]
         return from_matrix(cells)
 
-    return closest("features")
+    spread = vectors.repartition(task_count(spark), key)
+    return materialize(spread.withColumn("cell", F.explode_outer(closest("features"))))
 
 
-def _probes_needed(
+def _shortlists(
     sample: DataFrame, candidates: DataFrame, pivots: np.ndarray, length: int, recall: float
+) -> tuple[DataFrame, int]:
+    """Each pivot's best candidates, as many as give the sample its ``recall``; and that number."""
+    spark = sample.sparkSession
+    truth = flatten(best_matches(sample, candidates, _KEYS, length)).select("query", "candidate")
+    truth = truth.join(_in_cells(sample, "query", pivots), "query")
+    centres = small_table(spark, enumerate(pivots.tolist()), "cell int, features array<double>")
+    depth, needed = FIRST_SHORTLIST_FACTOR * length, math.inf
+    while needed == math.inf:
+        favourites = best_matches(centres, candidates, ("cell", "candidate"), depth)
+        ranked = materialize(flatten(favourites))
+        places = truth.join(ranked, ["cell", "candidate"], "left").select("place").collect()
+        needed = max(length, _quantile([row.place or math.inf for row in places], recall))
+        depth *= SHORTLIST_GROWTH
+    listed = ranked.where(F.col("place") <= needed).join(candidates, "candidate")
+    return listed.select("candidate", "features", F.col("cell").cast("int")), needed
+
+
+def _probes_for_recall(
+    sample: DataFrame, placed: DataFrame, pivots: np.ndarray, length: int, recall: float
 ) -> int:
-    """How many cells the sample's queries must visit to meet ``recall`` of their true neighbours."""
-    exact = best_matches(sample, candidates, _KEYS, length + 1, queries_are_catalogue=True)
-    neighbours = flatten(exact).where(F.col("query") != F.col("candidate"))
-    sample_pairs = neighbours.join(sample.withColumnRenamed("features", "own"), "query")
-    pairs = candidates.join(F.broadcast(sample_pairs), "candidate").toArrow()
-    if not len(pairs):
-        return len(pivots)
-
-    def cells_to_visit(own: np.ndarray, neighbour: np.ndarray) -> int:
-        closeness = pivots @ own
-        return (closeness >= closeness[(pivots @ neighbour).argmax()]).sum()
-
-    visits = map(cells_to_visit, to_matrix(pairs["own"]), to_matrix(pairs["features"]))
-    return int(_quantile(np.fromiter(visits, int), recall))
+    """How many cells the sample's queries must visit to meet ``recall`` of their neighbours."""
+    exact = best_matches(sample, placed, _KEYS, length, queries_are_catalogue=True)
+    neighbours = flatten(exact).where(F.col("query") != F.col("candidate")).join(sample, "query")
+    found = placed.select("candidate", "cell").join(F.broadcast(neighbours), "candidate").toArrow()
+    visits = []
+    for query, cell in zip(to_matrix(found["features"]), found["cell"].to_numpy()):
+        closeness = pivots @ query
+        visits.append(int((closeness >= closeness[cell]).sum()))
+    return _quantile(visits or [1], recall)
+
+
+def _probes_for_full_lists(placed: DataFrame, n_cells: int, length: int) -> int:
+    """How many cells hold ``length`` candidates even if they are the emptiest ones."""
+    sizes = placed.groupBy("cell").count().toArrow()["count"].to_numpy()
+    n_empty = n_cells - len(sizes)
+    return min(n_cells, n_empty + int(np.searchsorted(np.sort(sizes).cumsum(), length)) + 1)
 
 
 def _search_cells(queries: DataFrame, candidates: DataFrame) -> DataFrame:

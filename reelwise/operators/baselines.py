@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.metrics import error_columns, or_zero
+from reelwise.functions.metrics import error_columns, or_zero, sum_where
 from reelwise.functions.ratings import PAIR, week_start
 from reelwise.functions.splits import COMPARED_HOLDOUTS, N_FOLDS, Holdout
 from reelwise.operators import grid_reports
-from reelwise.operators.frames import fixed_rows, lookup, record, union_all
+from reelwise.operators.frames import fixed_rows, record, union_all
+from reelwise.operators.joins import KeyedLookup, lookup
 from reelwise.operators.splitting import has_status, held_out_with_means
 from reelwise.sources.scratch import materialize
 
@@ -50,11 +51,13 @@ def cross_validate_damped_mean(
     It is the same for all ratings of a movie in a fold, so their squared error follows from their
     count, mean and variance, and the grid multiplies only those summaries.
     """
-    cells = folded.groupBy("movie_id", "fold").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("stars"), F.var_pop("rating").alias("spread")
+    summary = F.count("*").alias("n"), F.sum("rating").alias("stars")
+    cells = materialize(
+        folded.groupBy("movie_id", "fold").agg(*summary, F.var_pop("rating").alias("spread"))
     )
-    overall_means = folded.agg(
-        F.array(*(F.avg(F.when(F.col("fold") != fold, F.col("rating"))) for fold in range(N_FOLDS)))
+    others = [F.col("fold") != fold for fold in range(N_FOLDS)]
+    overall_means = cells.agg(
+        F.array(*(F.try_divide(sum_where(rows, "stars"), sum_where(rows, "n")) for rows in others))
     )
     movie = Window.partitionBy("movie_id")
     cells = cells.withColumns(
@@ -93,6 +96,7 @@ def user_and_movie_biases(
         ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     )
     overall = pairs.agg(or_zero(F.sum("stars") / F.sum("n"))).first()[0]
+    by_user, by_movie = (KeyedLookup(pairs, key) for key in PAIR)
 
     def estimate(key: str, rows: DataFrame) -> DataFrame:
         residual = F.sum(F.col("stars") - F.col("n") * (overall + F.col("bias")))
@@ -104,9 +108,9 @@ def user_and_movie_biases(
     for iteration in range(1, iterations + 1):
         if iteration % BIAS_ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             movies = materialize(movies)
-        users = estimate("user_id", lookup(pairs, movies, "movie_id"))
+        users = estimate("user_id", by_movie.join(pairs, movies))
         if iteration < iterations:
-            movies = estimate("movie_id", lookup(pairs, users, "user_id"))
+            movies = estimate("movie_id", by_user.join(pairs, users))
     return union_all(
         biases.select(
             F.lit(side).alias("side"),

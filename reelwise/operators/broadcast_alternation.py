@@ -1,0 +1,270 @@
+"""Alternating least squares for many users and a catalogue small enough to broadcast.
+
+Ratings are stored once as one row per user. In a pass, each task solves its own users from the
+broadcast movie vectors and hands on only its share of every movie's moments. No rating and no user
+vector is shuffled again, and a movie costs the same however many ratings it has.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.functions import moments
+from reelwise.functions.rating_groups import PAIRS_PER_STACK, Pairs, RatingGroups
+from reelwise.functions.ratings import PAIR
+from reelwise.functions.vectors import from_matrix, to_matrix, whole
+from reelwise.operators.alternation import Alternation, Errors, Variant
+from reelwise.session import task_count
+
+# Most numbers in the movie vectors that a pass broadcasts (64 MB as doubles), and in the moments
+# that a task holds (128 MB).
+MAX_CATALOGUE_VALUES = 8_000_000
+MAX_MOMENT_VALUES = 16_000_000
+MIN_ROWS_PER_TASK = 200_000
+PAIRS_PER_CHUNK = 1_000_000
+
+Batches = Iterator[pa.RecordBatch]
+_USERS = "variant int, user_id bigint, n_ratings bigint, features array<double>"
+_SHARES = "bucket int, slots binary, sums binary"
+_SOLVED = (
+    "position bigint, variant bigint, features array<double>, "
+    "counts array<double>, errors array<double>"
+)
+
+
+def catalogue_copies(n_movies: int, rank: int) -> int:
+    """For how many variants the movie vectors can be broadcast at once; 0 if not even for one."""
+    return MAX_CATALOGUE_VALUES // (max(n_movies, 1) * (rank + 1))
+
+
+def one_row_per_user(ratings: DataFrame, n_rows: int) -> DataFrame:
+    """Each user with an entry per rated movie, so no row is longer than the checked catalogue."""
+    pairs = ratings.groupBy(*PAIR, "part").agg(
+        F.count("*").alias("n"),
+        F.avg("rating").alias("mean"),
+        F.var_pop("rating").alias("variance"),
+    )
+    n_tasks = min(task_count(ratings.sparkSession), n_rows // MIN_ROWS_PER_TASK + 1)
+    entries = F.collect_list(F.struct("movie_id", "part", "n", "mean", "variance"))
+    return pairs.repartition(n_tasks, "user_id").groupBy("user_id").agg(entries.alias("pairs"))
+
+
+class BroadcastAlternation(Alternation):
+    """Iterates over `one_row_per_user`. A pass depends only on those rows and on one broadcast."""
+
+    def __init__(
+        self, users: DataFrame, start: DataFrame, rank: int, variants: Sequence[Variant]
+    ) -> None:
+        self._users = users
+        self._variants = list(variants)
+        movies = start.toArrow().sort_by("movie_id")
+        self._movie_ids = movies["movie_id"].to_numpy()
+        features = to_matrix(movies["features"]).reshape(-1, 1, rank)
+        self._vectors = features.repeat(len(variants), axis=1)
+        self._n_ratings = np.zeros(self._vectors.shape[:2], dtype=np.int64)
+        n_values = 2 * self._n_ratings.size * moments.moment_width(rank)
+        n_tasks = min(len(users.inputFiles()), len(movies))
+        self._n_buckets = max(1, n_tasks, math.ceil(n_values / MAX_MOMENT_VALUES))
+
+    def advance(self, measure: bool = False) -> list[Errors] | None:
+        work = self._next_pass(measure)
+        solved = (
+            self._users.select("pairs")
+            .mapInArrow(work.movie_shares, _SHARES)
+            .repartitionById(self._n_buckets, "bucket")
+            .mapInArrow(work.solve_movies, _SOLVED)
+            .toArrow()
+        )
+        work.catalogue.destroy()
+        positions, variants = solved["position"].to_numpy(), solved["variant"].to_numpy()
+        counts, errors = (to_matrix(solved[name]).reshape(-1, 2) for name in ("counts", "errors"))
+        self._vectors[positions, variants] = to_matrix(solved["features"]).reshape(-1, work.rank)
+        self._n_ratings[positions, variants] = counts[:, 0]
+        if not measure:
+            return None
+        return [
+            Errors.from_sums(errors[variants == at].sum(axis=0), counts[variants == at].sum(axis=0))
+            for at in range(len(self._variants))
+        ]
+
+    def movies(self) -> DataFrame:
+        positions, variants = np.nonzero(self._n_ratings)
+        columns = {
+            "variant": variants.astype(np.int32),
+            "movie_id": self._movie_ids[positions],
+            "n_ratings": self._n_ratings[positions, variants],
+            "features": from_matrix(self._vectors[positions, variants]),
+        }
+        return self._users.sparkSession.createDataFrame(pa.table(columns))
+
+    def users(self) -> DataFrame:
+        return self._users.mapInArrow(self._next_pass(measure=False).user_vectors, _USERS)
+
+    def _next_pass(self, measure: bool) -> "_Pass":
+        context = self._users.sparkSession.sparkContext
+        catalogue = context.broadcast((self._movie_ids, self._vectors))
+        n_movies, _, rank = self._vectors.shape
+        return _Pass(catalogue, n_movies, rank, self._variants, self._n_buckets, measure)
+
+
+class _Pass(NamedTuple):
+    """The work of the tasks in one iteration.
+
+    The ``catalogue`` holds the movie ids, and their vectors by position, variant and feature. A
+    *slot* numbers a movie's position, a variant and a side (training or held out), in that order.
+    A movie's bucket is its position modulo ``n_buckets``.
+    """
+
+    catalogue: Broadcast
+    n_movies: int
+    rank: int
+    variants: list[Variant]
+    n_buckets: int
+    measure: bool
+
+    @property
+    def slots_per_movie(self) -> int:
+        return 2 * len(self.variants)
+
+    @property
+    def width(self) -> int:
+        return moments.moment_width(self.rank)
+
+    def user_vectors(self, batches: Batches) -> Batches:
+        """Solve the users, and hand them on."""
+        for users in _chunks(batches):
+            for variants, training, _ in self._splits(users):
+                n_ratings = np.bincount(training.owner, training.n, len(users)).astype(np.int64)
+                for variant, vectors in self._solve_users(training, variants, len(users)):
+                    columns = {
+                        "variant": np.full(len(users), variant, dtype=np.int32),
+                        "user_id": whole(users["user_id"]),
+                        "n_ratings": n_ratings,
+                        "features": from_matrix(vectors),
+                    }
+                    yield pa.record_batch(columns).filter(n_ratings > 0)
+
+    def movie_shares(self, batches: Batches) -> Batches:
+        """Solve the users, and hand on their share of the movies' moments, packed by bucket."""
+        n_slots = self.n_movies * self.slots_per_movie
+        for slots, sums in _added_up(self._movie_moments(batches), n_slots, self.width):
+            buckets = slots // self.slots_per_movie % self.n_buckets
+            by_bucket = np.argsort(buckets)
+            numbers, starts = np.unique(buckets[by_bucket], return_index=True)
+            members = np.split(by_bucket, starts[1:])
+            columns = {
+                "bucket": numbers.astype(np.int32),
+                "slots": [slots[rows].tobytes() for rows in members],
+                "sums": [sums[rows].tobytes() for rows in members],
+            }
+            yield pa.record_batch(columns)
+
+    def solve_movies(self, batches: Batches) -> Batches:
+        """Solve and measure the movies of the one bucket that this task receives."""
+        positions, sums = self._bucket_totals(batches)
+        variants = np.tile(np.arange(len(self.variants)), len(positions))
+        training, held_out = sums.reshape(-1, 2, self.width).swapaxes(0, 1)
+        held_out[training[:, -1] == 0] = 0
+        reg_params = np.array([variant.reg_param for variant in self.variants])
+        features = moments.solve_moments(training, self.rank, reg_params[variants])
+        errors = [moments.squared_errors(side, features) for side in (training, held_out)]
+        columns = {
+            "position": positions.repeat(len(self.variants)),
+            "variant": variants,
+            "features": from_matrix(features),
+            "counts": from_matrix(np.column_stack([training[:, -1], held_out[:, -1]])),
+            "errors": from_matrix(np.column_stack(errors)),
+        }
+        yield pa.record_batch(columns)
+
+    def _splits(self, users: pa.Table) -> Iterator[tuple[list[int], Pairs, Pairs]]:
+        """Per held-out part: its variants, its training pairs, and the pairs to measure."""
+        movie_ids, _ = self.catalogue.value
+        lists = whole(users["pairs"])
+        rated, parts, *summary = (field.to_numpy() for field in lists.flatten().flatten())
+        user = np.repeat(np.arange(len(users)), lists.value_lengths())
+        pairs = Pairs(user, pc.index_in(rated, pa.array(movie_ids)).to_numpy(), *summary)
+        for part in sorted({variant.held_out for variant in self.variants}):
+            variants = [at for at, variant in enumerate(self.variants) if variant.held_out == part]
+            training = pairs.where(parts != part)
+            user_trains = np.bincount(training.owner, minlength=len(users)) > 0
+            is_measured = self.measure & (parts == part) & user_trains[user]
+            yield variants, training, pairs.where(is_measured)
+
+    def _solve_users(
+        self, training: Pairs, variants: list[int], n_users: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        _, movies = self.catalogue.value
+        by_user = RatingGroups(training)
+        for at in variants:
+            yield at, by_user.best_vectors(movies[:, at], self.variants[at].reg_param, n_users)
+
+    def _movie_moments(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for users in _chunks(batches):
+            for variants, training, measured in self._splits(users):
+                sides = RatingGroups(training.flipped()), RatingGroups(measured.flipped())
+                for variant, vectors in self._solve_users(training, variants, len(users)):
+                    for side, by_movie in enumerate(sides):
+                        for positions, sums in by_movie.moments(vectors):
+                            yield positions * self.slots_per_movie + 2 * variant + side, sums
+
+    def _bucket_totals(self, batches: Batches) -> tuple[np.ndarray, np.ndarray]:
+        """Add up shares as they arrive; return the positions of their movies, and their sums."""
+        bucket_size = math.ceil(self.n_movies / self.n_buckets)
+        positions = np.full(bucket_size, -1)
+        sums = np.zeros((bucket_size, self.slots_per_movie, self.width))
+        for batch in batches:
+            for packed_slots, packed_sums in zip(batch["slots"], batch["sums"]):
+                slots = np.frombuffer(packed_slots.as_buffer(), np.int64)
+                position, at = np.divmod(slots, self.slots_per_movie)
+                row = position // self.n_buckets
+                positions[row] = position
+                sums[row, at] += np.frombuffer(packed_sums.as_buffer()).reshape(-1, self.width)
+        return positions[positions >= 0], sums[positions >= 0]
+
+
+def _chunks(batches: Batches) -> Iterator[pa.Table]:
+    """The stored users in chunks of a bounded number of pairs."""
+    pieces, n_pairs = [], 0
+    for batch in batches:
+        offsets = batch["pairs"].offsets.to_numpy()
+        _, starts = np.unique(offsets[:-1] // PAIRS_PER_CHUNK, return_index=True)
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            pieces.append(batch[start:end])
+            n_pairs += int(offsets[end] - offsets[start])
+            if n_pairs >= PAIRS_PER_CHUNK:
+                yield pa.Table.from_batches(pieces)
+                pieces, n_pairs = [], 0
+    if pieces:
+        yield pa.Table.from_batches(pieces)
+
+
+def _added_up(
+    parts: Iterator[tuple[np.ndarray, np.ndarray]], n_slots: int, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add the rows of ``parts`` by slot, handing the sums on whenever they fill their space."""
+    capacity = MAX_MOMENT_VALUES // width
+    row_of, n_rows = np.full(n_slots, -1), 0
+    sums = np.zeros((min(n_slots, capacity + PAIRS_PER_STACK), width))
+
+    def contents() -> tuple[np.ndarray, np.ndarray]:
+        slots = np.flatnonzero(row_of >= 0)
+        return slots[np.argsort(row_of[slots])], sums[:n_rows]
+
+    for slots, values in parts:
+        new = slots[row_of[slots] < 0]
+        row_of[new] = np.arange(n_rows, n_rows + len(new))
+        n_rows += len(new)
+        sums[row_of[slots]] += values
+        if n_rows > capacity:
+            yield contents()
+            row_of[:], sums[:], n_rows = -1, 0, 0
+    if n_rows:
+        yield contents()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import LIST_LENGTH
 from reelwise.functions.vectors import dot
-from reelwise.operators.frames import lookup, union_all
+from reelwise.operators.frames import union_all
+from reelwise.operators.joins import lookup_each
 from reelwise.operators.vector_search import best_matches
 
 SIDES = ("user", "movie")
@@ -93,17 +94,15 @@ def predict_with_each(rows: DataFrame, models: Mapping[str, FactorModel]) -> Dat
 
 def _with_predictions(rows: DataFrame, models: Mapping[str, FactorModel], how: str) -> DataFrame:
     """Join all user vectors, then all movie vectors, so rows move at most once per side."""
-    for side in SIDES:
+
+    def vectors(side: str) -> DataFrame:
         key = f"{side}_id"
-        first, *others = (
+        tables = (
             model.side(side).select(key, F.col("features").alias(f"{name}_{side}"))
             for name, model in models.items()
         )
-        if others:
-            together = reduce(lambda left, right: left.join(right, key), others, first)
-            rows = lookup(rows, together, key, how)
-        else:
-            rows = rows.join(first, key, how)
-    return rows.withColumns(
+        return reduce(lambda left, right: left.join(right, key), tables)
+
+    return lookup_each(rows, {f"{side}_id": vectors(side) for side in SIDES}, how).withColumns(
         {name: dot(f"{name}_user", f"{name}_movie", model.rank) for name, model in models.items()}
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR, exact_stars
 from reelwise.operators.factor_model import FactorModel
-from reelwise.operators.frames import lookup, record, union_all
+from reelwise.operators.frames import record, union_all
+from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import running_totals
 from reelwise.operators.serving import requested_length
 from reelwise.operators.vector_search import best_matches, flatten
@@ -26,15 +27,16 @@ def follow_up(
     without its lowest bit, up to s. A list of any length is then a few spans, and an event belongs
     to a few, so the work is near-linear whatever lengths a user asks for.
     """
-    asked = requests.select("request_id", "user_id", "requested_at", requested_length().alias("length"))
-    asked = asked.where(F.col("length") >= 1).distinct()
-    asked = materialize(asked.join(model.users, "user_id", "left_semi"))
+    asked = requests.withColumn("length", requested_length())
+    known = lookup(asked, model.users.select("user_id"), "user_id", "left_semi")
+    asked = materialize(known.where(F.col("length") >= 1).distinct())
     longest = asked.groupBy("user_id").agg(F.max("length").alias("longest"))
     lists = best_matches(
         model.users.join(longest, "user_id"), model.movies, tuple(PAIR), F.col("longest")
     )
     places = flatten(lists).select(*PAIR, "place")
-    happenings = lookup(lookup(events, longest, "user_id"), places, PAIR, "left").select(
+    of_askers = materialize(lookup(events, longest, "user_id"))
+    happenings = lookup(of_askers, places, PAIR, "left").select(
         "user_id",
         F.explode(_spans_holding(F.col("place"), F.col("longest"))).alias("span"),
         F.col("rated_at").alias("moment"),

@@ -1,25 +1,12 @@
-"""General-purpose building blocks: skew-safe lookups and reports of fixed shape."""
+"""Combining frames, and building reports of a fixed shape."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(
-    facts: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows that may crowd onto a few keys with figures computed per key.
-
-    Adaptive execution broadcasts ``per_key`` if its measured size allows, and otherwise splits the
-    hot partitions of ``facts``. It splits only where both sides come straight from a shuffle, which
-    a side that was just grouped by the same key does not; rebalancing it restores that shape.
-    Stored tables can be joined directly.
-    """
-    return facts.join(per_key.hint("rebalance"), on, how)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name; a missing column is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

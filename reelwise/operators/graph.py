@@ -1,14 +1,20 @@
 """The graph in which every rating links a user and a movie: its dense core and its islands."""
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import MIN_SUPPORT, PAIR, both_sides
 from reelwise.operators.frames import union_all
+from reelwise.operators.joins import KeyedLookup, lookup, lookup_each
 from reelwise.sources.scratch import LoopState, materialize
 
+MAX_LINKS_IN_ONE_STEP = 250_000
+
 _NODE = ["side", "source_id"]
 _OTHER_SIDE = {"user": "movie", "movie": "user"}
 
@@ -21,11 +27,19 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
     """
     pairs = materialize(ratings.select(*PAIR).distinct())
     degrees = pairs.select(both_sides()).groupBy(*_NODE).agg(F.count("*").alias("n_pairs"))
-    state = LoopState()
+    state = LoopState(ratings.sparkSession)
     nodes = state.advance(degrees.withColumn("n_pairs_before", F.col("n_pairs")))
+    lookups = {side: KeyedLookup(pairs, f"{side}_id") for side in _OTHER_SIDE}
+
+    def partners_of(leaving: DataFrame, side: str) -> DataFrame:
+        """A row with ``n_pairs`` of -1 for the other end of each pair of a leaving node."""
+        ids = leaving.where(F.col("side") == side).select(F.col("source_id").alias(f"{side}_id"))
+        lost, other = lookups[side].join(pairs, ids, "left_semi"), _OTHER_SIDE[side]
+        return lost.select(F.lit(other), f"{other}_id", F.lit(-1)).toDF(*_NODE, "n_pairs")
+
     is_weak = F.col("n_pairs") < min_pairs
     while not (leaving := nodes.where(is_weak)).isEmpty():
-        losses = [_partners_of(leaving, side, pairs) for side in _OTHER_SIDE]
+        losses = [partners_of(leaving, side) for side in _OTHER_SIDE]
         recounted = (
             union_all([nodes.where(~is_weak), *losses])
             .groupBy(*_NODE)
@@ -35,20 +49,13 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
     return nodes
 
 
-def _partners_of(nodes: DataFrame, side: str, pairs: DataFrame) -> DataFrame:
-    """A row with ``n_pairs`` of -1 for the other end of each pair of the ``side``'s ``nodes``."""
-    ids = nodes.where(F.col("side") == side).select(F.col("source_id").alias(f"{side}_id"))
-    other = _OTHER_SIDE[side]
-    lost = pairs.join(ids, f"{side}_id", "left_semi")
-    return lost.select(F.lit(other), f"{other}_id", F.lit(-1)).toDF(*_NODE, "n_pairs")
-
-
 def components(ratings: DataFrame) -> DataFrame:
     """Per connected component: its smallest movie id and its users, movies and ratings.
 
     Users drop out at once: each is counted at their smallest movie, and ties their other movies to
     that one. The movie graph then shrinks by randomised contraction (Boegeholz, Brand and Todor,
-    2020), which is expected to take a logarithmic number of passes whatever the diameter.
+    2020), in a logarithmic number of passes whatever its diameter, until the links that remain are
+    few enough to be resolved in one step.
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     movies = ratings.groupBy(F.col("movie_id").alias("node")).agg(
@@ -56,20 +63,18 @@ def components(ratings: DataFrame) -> DataFrame:
         F.lit(1).alias("n_movies"),
         F.count("*").alias("n_ratings"),
     )
-    users = anchors.groupBy("node").agg(F.count("*").alias("n_users"))
-    node_state, link_state, merger_state = LoopState(), LoopState(), LoopState()
-    nodes = _merged(union_all([movies, users]))
-    links = link_state.advance(_links(ratings.join(anchors, "user_id"), "node", "movie_id"))
-
-    for step in count():
-        if links.isEmpty():
-            return nodes.drop("node")
-        mergers = merger_state.advance(_mergers(links, seed=step))
-        moved = nodes.join(mergers, "node", "left").withColumn("node", F.coalesce("into", "node"))
-        nodes = node_state.advance(_merged(moved))
-        for end in ("a", "b"):
-            links = links.join(mergers.toDF(end, f"new_{end}"), end)
-        links = link_state.advance(_links(links, "new_a", "new_b"))
+    nodes = union_all([movies, anchors.groupBy("node").agg(F.count("*").alias("n_users"))])
+    node_state, link_state, merger_state = (LoopState(ratings.sparkSession) for _ in range(3))
+    links = link_state.advance(_links(lookup(ratings, anchors, "user_id"), "node", "movie_id"))
+
+    seeds = count()
+    while links.count() > MAX_LINKS_IN_ONE_STEP:
+        mergers = merger_state.advance(_random_mergers(links, next(seeds)))
+        nodes = node_state.advance(_merged(nodes, mergers))
+        relabelled = lookup_each(links, {end: mergers.toDF(end, f"new_{end}") for end in "ab"})
+        links = link_state.advance(_links(relabelled, "new_a", "new_b"))
+    last_mergers = links.coalesce(1).mapInArrow(_resolve_links, "node bigint, merged_into bigint")
+    return _merged(nodes, last_mergers).drop("node")
 
 
 def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -77,17 +82,33 @@ def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
     return ends.where(F.col("a") != F.col("b")).distinct()
 
 
-def _mergers(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked ``node`` moves ``into`` whichever of itself and its neighbours draws lowest."""
+def _random_mergers(links: DataFrame, seed: int) -> DataFrame:
+    """Merge each linked node into whichever of itself and its neighbours draws lowest."""
 
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-    return offers.groupBy("node").agg(F.min_by("winner", draw("winner")).alias("into"))
-
-
-def _merged(nodes: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min_by("winner", draw("winner")).alias("merged_into"))
+
+
+def _resolve_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge each node into the smallest of its component, by hooking and pointer jumping."""
+    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+    if not ends:
+        return
+    nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "merged_into": nodes[root]})
+
+
+def _merged(nodes: DataFrame, mergers: DataFrame) -> DataFrame:
+    new_node = F.coalesce("merged_into", "node")
+    moved = nodes.join(mergers, "node", "left").withColumn("node", new_node)
     sizes = [F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings")]
-    return nodes.groupBy("node").agg(F.min("first_movie_id").alias("first_movie_id"), *sizes)
+    return moved.groupBy("node").agg(F.min("first_movie_id").alias("first_movie_id"), *sizes)

@@ -1,207 +1,41 @@
-"""Alternating least squares from given vectors, which MLlib's estimator cannot start from.
+"""Solving the vectors of one side from given vectors of the other.
 
-Each half of an iteration is an aggregation of moments followed by one small solve per key. Moments
-combine map-side, so no task ever needs all the ratings of a popular movie or a busy account.
+This is an aggregation of moments followed by one small solve per key. Moments combine map-side, so
+no task ever needs all the ratings of a popular movie or a busy account.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import moments
-from reelwise.functions.ratings import PAIR, RATING_COLUMNS
-from reelwise.functions.vectors import from_matrix, to_matrix
+from reelwise.functions.ratings import PAIR
 from reelwise.operators.factor_model import FactorModel
-from reelwise.session import task_count
-from reelwise.sources.scratch import LoopState, materialize
+from reelwise.operators.joins import KeyedLookup, lookup
 
 REG_PARAM = 0.1
-# Most numbers in the moments of a catalogue that every task sums for itself (64 MB).
-MAX_CATALOGUE_MOMENTS = 8_000_000
-PAIRS_PER_SLICE = 200_000
 
 
 def partner_moments(ratings: DataFrame, key: str, partners: DataFrame, rank: int) -> DataFrame:
     """Per ``key``, the ``moments`` of its ratings against the vectors of the other side."""
     (partner_key,) = set(PAIR) - {key}
-    rows = ratings.join(partners.select(partner_key, "features"), partner_key)
-    return rows.groupBy(key).agg(moments.moments_of_rows(rank).alias("moments"))
-
-
-def with_solution(sums: DataFrame, rank: int, reg_param: float) -> DataFrame:
-    """Add ``n_ratings`` and the best-fitting ``features`` to rows of ``moments``."""
-    return sums.withColumns(
-        {
-            "n_ratings": moments.rating_count("moments"),
-            "features": moments.solved_features("moments", rank, reg_param),
-        }
-    )
+    rows = lookup(ratings, partners.select(partner_key, "features"), partner_key)
+    return rows.groupBy(key).agg(moments.moments_of_rows(rank))
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float = REG_PARAM) -> DataFrame:
     """Vectors for the users that ``model`` lacks, from their ratings of movies that it knows."""
-    newcomers = ratings.join(model.users, "user_id", "left_anti")
-    sums = partner_moments(newcomers, "user_id", model.movies, model.rank)
-    fit_rmse = F.sqrt(moments.total_squared_error("moments", model.rank) / F.col("n_ratings"))
-    solved = with_solution(sums, model.rank, reg_param)
-    return solved.select("user_id", "n_ratings", "features", fit_rmse.alias("fit_rmse"))
-
-
-class Alternation:
-    """Ratings prepared for repeated iterations, which join them with the vectors of either side.
-
-    Ratings carry a flag ``held_out``; those rows are measured but not learned from. Every movie
-    that has a training row must have a starting vector.
-    """
-
-    def __init__(self, ratings: DataFrame, rank: int, reg_param: float) -> None:
-        self.rank = rank
-        self.reg_param = reg_param
-        self._rows = materialize(self._prepared(ratings))
-        self._latest_users = LoopState()
-
-    def users(self, movies: DataFrame) -> DataFrame:
-        """The best vector of every training user, given the vectors of the ``movies``."""
-        training = self._rows.where(~F.col("held_out"))
-        sums = partner_moments(training, "user_id", movies, self.rank)
-        solved = with_solution(sums, self.rank, self.reg_param)
-        return solved.select("user_id", "n_ratings", "features")
-
-    def iterate(self, movies: DataFrame) -> DataFrame:
-        """Solve the users from ``movies``, then the training movies from those users.
-
-        Beside its new ``features``, each movie has the count and summed squared error of its
-        training rows and of its held-out rows by training users, so measuring takes no extra pass.
-        """
-        sums = self._movie_moments(movies).where(moments.rating_count("moments") > 0)
-        return with_solution(sums, self.rank, self.reg_param).select(
-            "movie_id",
-            "n_ratings",
+    newcomers = lookup(ratings, model.users.select("user_id"), "user_id", "left_anti")
+    movies = model.movies.select("movie_id", "features")
+    rows = KeyedLookup(ratings, "movie_id").join(newcomers, movies)
+    n_ratings = moments.rating_count()
+    return (
+        rows.groupBy("user_id")
+        .agg(moments.moments_of_rows(model.rank))
+        .withColumn("features", moments.best_features(model.rank, reg_param))
+        .select(
+            "user_id",
+            n_ratings.alias("n_ratings"),
             "features",
-            moments.total_squared_error("moments", self.rank).alias("train_errors"),
-            moments.rating_count("held_out_moments").alias("n_held_out"),
-            moments.total_squared_error("held_out_moments", self.rank).alias("held_out_errors"),
+            F.sqrt(moments.summed_squared_error() / n_ratings).alias("fit_rmse"),
         )
-
-    def _prepared(self, ratings: DataFrame) -> DataFrame:
-        return ratings.select(*RATING_COLUMNS, "held_out")
-
-    def _movie_moments(self, movies: DataFrame) -> DataFrame:
-        users = self._latest_users.advance(self.users(movies))
-        by_movie = self._rows.join(users, "user_id").groupBy("movie_id")
-        return by_movie.agg(
-            moments.moments_of_rows(self.rank, "NOT held_out").alias("moments"),
-            moments.moments_of_rows(self.rank, "held_out").alias("held_out_moments"),
-        )
-
-
-class _CatalogueAlternation(Alternation):
-    """The same iteration for a catalogue that every task can hold, without shuffling any rating.
-
-    Ratings are stored once as one row per user, which is no longer than the catalogue. A task
-    solves its users and hands on only its share of each movie's moments.
-    """
-
-    def users(self, movies: DataFrame) -> DataFrame:
-        solve = partial(_user_vectors, self._broadcast(movies), self.rank, self.reg_param)
-        schema = "user_id bigint, n_ratings bigint, features array<double>"
-        return self._rows.mapInArrow(solve, schema)
-
-    def _prepared(self, ratings: DataFrame) -> DataFrame:
-        pairs = ratings.groupBy(*PAIR, "held_out").agg(
-            F.count("*").cast("double").alias("n"),
-            F.sum("rating").alias("stars"),
-            F.sum(F.col("rating") * F.col("rating")).alias("squares"),
-        )
-        entry = F.struct("movie_id", "held_out", "n", "stars", "squares")
-        by_user = pairs.repartition(task_count(ratings.sparkSession), "user_id").groupBy("user_id")
-        return by_user.agg(F.collect_list(entry).alias("pairs"))
-
-    def _movie_moments(self, movies: DataFrame) -> DataFrame:
-        add_up = partial(_movie_shares, self._broadcast(movies), self.rank, self.reg_param)
-        schema = "movie_id bigint, moments array<double>, held_out_moments array<double>"
-        shares = self._rows.select("pairs").mapInArrow(add_up, schema)
-        return shares.groupBy("movie_id").agg(
-            *(moments.sum_of_moments(name, self.rank).alias(name) for name in shares.columns[1:])
-        )
-
-    @staticmethod
-    def _broadcast(movies: DataFrame) -> Broadcast:
-        table = movies.select("movie_id", "features").toArrow().sort_by("movie_id")
-        catalogue = table["movie_id"].to_numpy(), to_matrix(table["features"])
-        return movies.sparkSession.sparkContext.broadcast(catalogue)
-
-
-def alternation(ratings: DataFrame, movies: DataFrame, rank: int, reg_param: float) -> Alternation:
-    """Prepare ``ratings`` of the starting ``movies`` in the cheapest way that their number allows."""
-    if movies.count() * moments.moment_width(rank) <= MAX_CATALOGUE_MOMENTS:
-        known = ratings.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
-        return _CatalogueAlternation(known, rank, reg_param)
-    return Alternation(ratings.join(movies, "movie_id", "left_semi"), rank, reg_param)
-
-
-class _UserSlice:
-    """Some rows of stored users, solved against the broadcast catalogue."""
-
-    def __init__(
-        self, pairs: pa.ListArray, catalogue: Broadcast, rank: int, reg_param: float
-    ) -> None:
-        movie_ids, movie_features = catalogue.value
-        entries = pairs.flatten()
-        rated = entries.field("movie_id").to_numpy()
-        self.user = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy())
-        self.movie = np.searchsorted(movie_ids, rated)
-        self.totals = np.stack([entries.field(name) for name in ("n", "stars", "squares")])
-
-        self.trains = ~entries.field("held_out").to_numpy(zero_copy_only=False)
-        partners = movie_features[self.movie[self.trains]]
-        sums = self.sum_by(self.user, len(pairs), partners, self.trains)
-        self.n_ratings = sums[:, -1].astype(np.int64)
-        self.features = moments.solve_moments(sums, rank, reg_param)
-        self.tests = ~self.trains & np.isin(rated, movie_ids) & (self.n_ratings[self.user] > 0)
-
-    def sum_by(
-        self, groups: np.ndarray, n_groups: int, partners: np.ndarray, chosen: np.ndarray
-    ) -> np.ndarray:
-        return moments.group_moments(groups[chosen], n_groups, partners, self.totals[:, chosen])
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        slice_no = batch["pairs"].offsets.to_numpy()[:-1] // PAIRS_PER_SLICE
-        _, starts, sizes = np.unique(slice_no, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, sizes)
-
-
-def _user_vectors(
-    catalogue: Broadcast, rank: int, reg_param: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        users = _UserSlice(batch["pairs"], catalogue, rank, reg_param)
-        solved = pa.record_batch(
-            [batch["user_id"], pa.array(users.n_ratings), from_matrix(users.features)],
-            ["user_id", "n_ratings", "features"],
-        )
-        yield solved.filter(users.n_ratings > 0)
-
-
-def _movie_shares(
-    catalogue: Broadcast, rank: int, reg_param: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    movie_ids, _ = catalogue.value
-    shares = np.zeros((2, len(movie_ids), moments.moment_width(rank)))
-    for batch in _slices(batches):
-        users = _UserSlice(batch["pairs"], catalogue, rank, reg_param)
-        for share, chosen in zip(shares, (users.trains, users.tests)):
-            partners = users.features[users.user[chosen]]
-            share += users.sum_by(users.movie, len(movie_ids), partners, chosen)
-    met = shares[:, :, -1].any(axis=0)
-    yield pa.record_batch(
-        [pa.array(movie_ids[met]), *(from_matrix(share[met]) for share in shares)],
-        ["movie_id", "moments", "held_out_moments"],
     )

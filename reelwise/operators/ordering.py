@@ -49,7 +49,7 @@ def running_totals(
         ranged = frame.repartitionByRange(*within, *order)
         frame = materialize(ranged.withColumn("_section", F.spark_partition_id()))
     else:
-        frame = frame.withColumn("_section", section)
+        frame = frame.withColumn("_section", F.zeroifnull(section))
 
     keys = [*within, "_section"]
     group = Window.partitionBy(*within)

@@ -1,6 +1,11 @@
-"""Describing a table of usable ratings: size, distribution, and its movies and users."""
+"""Describing a table of usable ratings: size, distribution, and its movies and users.
+
+Most reports start from *totals*: the ``n_ratings`` and ``avg_rating`` per user, per movie or per
+rating value. Several reports can thus share one pass over the ratings.
+"""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ from reelwise.functions.ratings import (
 )
 from reelwise.operators.frames import fixed_rows, record, side_by_side
 from reelwise.operators.ordering import running_totals, top_rows, top_rows_per, whole_report
+from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import small_table
 
 PREVIEW_ROWS = 5
@@ -37,11 +43,29 @@ def preview(ratings: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return top_rows(ratings, n, RATING_COLUMNS)
 
 
+def _totals() -> list[Column]:
+    return [F.count("*").alias("n_ratings"), (F.sum("rating") / F.count("*")).alias("avg_rating")]
+
+
 def totals_by(ratings: DataFrame, *keys: str) -> DataFrame:
     """``n_ratings`` and ``avg_rating`` per key."""
-    return ratings.groupBy(*keys).agg(
-        F.count("*").alias("n_ratings"), (F.sum("rating") / F.count("*")).alias("avg_rating")
-    )
+    return ratings.groupBy(*keys).agg(*_totals())
+
+
+class Margins(NamedTuple):
+    """The totals per user, per movie and per rating value."""
+
+    users: DataFrame
+    movies: DataFrame
+    values: DataFrame
+
+
+def margins(ratings: DataFrame) -> Margins:
+    """All three kinds of totals, stored from one scan."""
+    each_alone = [[name] for name in RATING_COLUMNS]
+    totals = materialize(ratings.groupingSets(each_alone, *RATING_COLUMNS).agg(*_totals()))
+    parts = (totals.select(key, "n_ratings", "avg_rating").dropna() for key in RATING_COLUMNS)
+    return Margins(*parts)
 
 
 def sparsity() -> Column:
@@ -50,14 +74,14 @@ def sparsity() -> Column:
     return 1 - F.try_divide("n_ratings", cells)
 
 
-def rating_statistics(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def rating_statistics(values: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, range, exact lower median and liked share per group.
 
-    Everything follows from how often each value occurs, so only those counts are shuffled.
+    ``values`` are the totals per group and rating value, from which all of these follow.
     """
-    rating, count = F.col("rating"), F.col("count")
+    rating, count = F.col("rating"), F.col("n_ratings")
     values = running_totals(
-        ratings.groupBy(*within, "rating").count(),
+        values.select(*within, "rating", "n_ratings"),
         {"count": count, "stars": count * rating},
         order=["rating"],
         within=within,
@@ -73,16 +97,17 @@ def rating_statistics(ratings: DataFrame, within: Sequence[str] = ()) -> DataFra
         F.min(rating).alias("min_rating"),
         F.max(rating).alias("max_rating"),
         F.min(F.when(reaches_middle, rating)).alias("median_rating"),
-        (sum_where(rating >= RELEVANT_FROM, "count") / F.sum(count)).alias("relevant_share"),
+        (sum_where(rating >= RELEVANT_FROM, "n_ratings") / F.sum(count)).alias("relevant_share"),
     )
 
 
-def overview(ratings: DataFrame) -> DataFrame:
+def overview(totals: Margins) -> DataFrame:
     """One row: size, exact numbers of users and movies, sparsity and rating statistics."""
-    extent = ratings.agg(
-        F.count_distinct("user_id").alias("n_users"), F.count_distinct("movie_id").alias("n_movies")
-    )
-    return side_by_side(extent, rating_statistics(ratings)).select(
+    return side_by_side(
+        totals.users.agg(F.count("*").alias("n_users")),
+        totals.movies.agg(F.count("*").alias("n_movies")),
+        rating_statistics(totals.values),
+    ).select(
         "n_ratings",
         "n_users",
         "n_movies",
@@ -96,59 +121,60 @@ def overview(ratings: DataFrame) -> DataFrame:
     )
 
 
-def describe(ratings: DataFrame) -> DataFrame:
+def describe(values: DataFrame) -> DataFrame:
     """The rating statistics as numeric (``statistic``, ``value``) rows."""
-    statistics = rating_statistics(ratings)
+    statistics = rating_statistics(values)
     return statistics.unpivot([], statistics.columns, "statistic", "value")
 
 
-def distribution(ratings: DataFrame) -> DataFrame:
+def distribution(values: DataFrame) -> DataFrame:
     """How often each rating value occurs, with its share in percent."""
-    counts = ratings.groupBy("rating").agg(F.count("*").alias("n_ratings"))
-    total = counts.agg(F.sum("n_ratings")).scalar()
-    return counts.withColumn("pct", percent(F.col("n_ratings"), total))
+    total = values.agg(F.sum("n_ratings")).scalar()
+    return values.select("rating", "n_ratings", percent(F.col("n_ratings"), total).alias("pct"))
 
 
 def best_rated(
-    ratings: DataFrame, n: int = LIST_LENGTH, min_support: int = MIN_SUPPORT
+    movies: DataFrame, n: int = LIST_LENGTH, min_support: int = MIN_SUPPORT
 ) -> DataFrame:
     """The ``n`` movies with the highest mean among those with at least ``min_support`` ratings."""
-    supported = totals_by(ratings, "movie_id").where(F.col("n_ratings") >= min_support)
+    supported = movies.where(F.col("n_ratings") >= min_support)
     best = top_rows(supported, n, [F.desc("avg_rating"), "movie_id"])
     return best.select("place", "movie_id", "avg_rating", "n_ratings")
 
 
-def most_active(ratings: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+def most_active(users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """The ``n`` users with most ratings, beside the mean of their means and of all users' means."""
-    users = totals_by(ratings, "user_id")
-    return top_rows(users, n, [F.desc("n_ratings"), "user_id"]).withColumns(
-        {
-            "top_ten_mean": F.avg("avg_rating").over(whole_report()),
-            "all_users_mean": users.agg(F.avg("avg_rating")).scalar(),
-        }
+    # With the mean first, both uses of the totals aggregate alike and share one shuffle.
+    users = users.select("user_id", "avg_rating", "n_ratings")
+    return top_rows(users, n, [F.desc("n_ratings"), "user_id"]).select(
+        "place",
+        "user_id",
+        "n_ratings",
+        "avg_rating",
+        F.avg("avg_rating").over(whole_report()).alias("top_ten_mean"),
+        users.agg(F.avg("avg_rating")).scalar().alias("all_users_mean"),
     )
 
 
 def activity_bands(
-    ratings: DataFrame, bands: Mapping[str, tuple[int, int]] = ACTIVITY_BANDS
+    users: DataFrame, bands: Mapping[str, tuple[int, int]] = ACTIVITY_BANDS
 ) -> DataFrame:
     """The number and percentage of users in each activity band, empty bands included."""
 
     def band_row(band: str) -> Column:
-        n_users = F.count_if(F.col("count").between(*bands[band]))
+        n_users = F.count_if(F.col("n_ratings").between(*bands[band]))
         return record(band=band, n_users=n_users, pct=percent(n_users, F.count("*")))
 
-    return fixed_rows(ratings.groupBy("user_id").count(), map(band_row, bands))
+    return fixed_rows(users, map(band_row, bands))
 
 
-def activity_histogram(ratings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def activity_histogram(users: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Users per bin of ratings given: equal widths, only the last bin closed on the right.
 
     Bins are found in whole numbers, so no user slips across an edge through rounding. If all users
     are equally active, the range is widened by 0.5 on each side.
     """
-    per_user = ratings.groupBy("user_id").agg(F.count("*").alias("level"))
-    levels = per_user.groupBy("level").count()
+    levels = users.groupBy(F.col("n_ratings").alias("level")).count()
     extremes = levels.agg(record(low=F.min("level"), high=F.max("level"))).scalar()
     low, span = F.col("extremes.low"), F.col("extremes.high") - F.col("extremes.low")
     offset = F.call_function("div", (F.col("level") - low) * bins, F.greatest(span, F.lit(1)))
@@ -169,7 +195,8 @@ def activity_histogram(ratings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFr
 def movie_statistics(ratings: DataFrame) -> DataFrame:
     """Rating statistics and the exact number of raters of every movie."""
     raters = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("n_users"))
-    return raters.join(rating_statistics(ratings, ["movie_id"]), "movie_id").select(
+    values = totals_by(ratings, "movie_id", "rating")
+    return raters.join(rating_statistics(values, ["movie_id"]), "movie_id").select(
         "movie_id",
         "n_ratings",
         "n_users",

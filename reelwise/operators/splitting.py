@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.metrics import percent
 from reelwise.functions.ratings import PAIR
 from reelwise.functions.splits import COMPARED_HOLDOUTS, N_FOLDS, STANDARD_HOLDOUT, Holdout
-from reelwise.operators.frames import fixed_rows, lookup, record
+from reelwise.operators.frames import fixed_rows, record
+from reelwise.operators.joins import lookup_each
 
 # A held-out rating's status, by whether training knows (its user, its movie).
 COLD_START_STATUS = {
@@ -67,12 +68,13 @@ def held_out_with_means(ratings: DataFrame, trains: Mapping[object, Column]) ->
     """
     means = F.array(*(F.avg(F.when(condition, F.col("rating"))) for condition in trains.values()))
     trains_in = F.array(*trains.values())
-    rows = ratings.where(F.array_contains(trains_in, False))
-    for side in ("user", "movie"):
-        per_key = ratings.groupBy(f"{side}_id").agg(means.alias(f"{side}_means"))
-        rows = lookup(rows, per_key, f"{side}_id")
+    per_key = {
+        f"{side}_id": ratings.groupBy(f"{side}_id").agg(means.alias(f"{side}_means"))
+        for side in ("user", "movie")
+    }
     return (
-        rows.select("*", F.posexplode(trains_in).alias("at", "trains"))
+        lookup_each(ratings.where(F.array_contains(trains_in, False)), per_key)
+        .select("*", F.posexplode(trains_in).alias("at", "trains"))
         .where(~F.col("trains"))
         .select(
             F.get(F.lit(list(trains)), "at").alias("split"),

@@ -57,7 +57,8 @@ def best_matches(
     query_key, candidate_key = keys
     wanted = F.lit(length).cast("int").alias("length")
     queries = queries.select(F.col(query_key).cast("bigint").alias("query"), "features", wanted)
-    candidates = candidates.select(F.col(candidate_key).cast("bigint").alias("candidate"), "features")
+    candidate = F.col(candidate_key).cast("bigint").alias("candidate")
+    candidates = candidates.select(candidate, "features")
     if excluded is not None:
         excluded = excluded.select(*keys).toDF("query", "candidate")
     limit = length if isinstance(length, int) else F.col("length")
@@ -114,8 +115,11 @@ def search_tiles(
         asking = asking.join(barred, ["query", "shard"], "left")
     offered = candidates.withColumn("shard", _part("candidate", F.col("n_shards")))
     offered = offered.withColumn("block", every("n_blocks")).drop("n_blocks", "n_shards")
-    tile = ["cell", "block", "shard"]
-    return asking.groupBy(*tile).cogroup(offered.groupBy(*tile)).applyInArrow(search, _LISTS)
+    # Renaming gives each side columns of its own, which cogroup needs if both have one origin.
+    left, right = (
+        side.toDF(*side.columns).groupBy("cell", "block", "shard") for side in (asking, offered)
+    )
+    return left.cogroup(right).applyInArrow(search, _LISTS)
 
 
 def parts_for(n_vectors: Column) -> Column:

@@ -1,6 +1,6 @@
 """The life of a factor model: trained, saved, refined, and put in service."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from reelwise.functions.metrics import rmse
 from reelwise.functions.ratings import RATING_COLUMNS
 from reelwise.functions.splits import STANDARD_HOLDOUT, Holdout
+from reelwise.operators.alternation import Alternation, Errors, Variant
 from reelwise.operators.factor_model import FactorModel, predict_with_each, rank_of
-from reelwise.operators.frames import union_all
-from reelwise.operators.least_squares import REG_PARAM, alternation
-from reelwise.operators.training import EVALUATION_SETTINGS, Settings, TrainingSet, fit
+from reelwise.operators.joins import lookup
+from reelwise.operators.least_squares import REG_PARAM
+from reelwise.operators.training import EVALUATION_SETTINGS, Settings, StoredRatings, fit
 from reelwise.plans.intake import CheckedRatings
 from reelwise.sources.published import Table
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import materialize, scratch_scope
 from reelwise.sources.tables import small_table
 
 REFINEMENT_ITERATIONS = 10
@@ -31,22 +32,23 @@ def load_model(table: Table, version: int | None = None) -> FactorModel:
     return FactorModel.from_vectors(table.read(version), table.notes(version)["factor_rank"])
 
 
-def saved_fit(
-    table: Table, settings: Settings, trained_on: str, training_set: Callable[[], TrainingSet]
-) -> FactorModel:
-    """The latest model of ``table`` if it has this data and these settings, else a new one."""
-    notes = {**settings.as_dict(), "trained_on": trained_on}
-    if table.notes() == notes:
-        return load_model(table)
-    return save_model(table, training_set().fit(settings), notes)
-
-
 def run_training(
-    ratings: CheckedRatings, output: str, settings: Settings = EVALUATION_SETTINGS
+    ratings: CheckedRatings,
+    output: str,
+    settings: Settings = EVALUATION_SETTINGS,
+    holdout: Holdout | None = None,
 ) -> FactorModel:
-    """Fit on all ratings and save the result as ``model``; a finished model is reused."""
+    """Fit on all ratings, or on the training side of ``holdout``, and save that as ``model``.
+
+    If the latest saved model has the same ratings and settings, it is loaded instead.
+    """
     table = Table(ratings.spark, f"{output}/model")
-    return saved_fit(table, settings, ratings.fingerprint, lambda: TrainingSet(ratings.rows))
+    notes = {**settings.as_dict(), "trained_on": ratings.name(holdout)}
+    if table.notes() == notes:
+        return load_model(table)
+    rows = ratings.rows.where(holdout.trains()) if holdout else ratings.rows
+    with scratch_scope(ratings.spark):
+        return save_model(table, fit(rows, settings), notes)
 
 
 def run_refinement(
@@ -57,41 +59,36 @@ def run_refinement(
     holdout: Holdout = STANDARD_HOLDOUT,
     reg_param: float = REG_PARAM,
 ) -> DataFrame:
-    """Refit from the movie vectors ``start``, and return both errors after every iteration.
+    """Refit from the movie vectors ``start``; return both errors after each iteration.
 
-    Each iteration is saved as a version of ``iterations``, from which a stopped job goes on. The
-    final vectors are saved as ``model``.
+    Ratings of other movies are left out. Each iteration is saved as a version of a table under
+    ``iterations``, from which a stopped job goes on. The final vectors are saved as ``model``, and
+    the errors as ``convergence``.
     """
-    spark, rank = ratings.spark, rank_of(start)
-    start_digest = start.agg(F.bit_xor(F.xxhash64("movie_id", "features"))).first()[0]
+    spark, rank, variants = ratings.spark, rank_of(start), [Variant(reg_param, held_out=1)]
     basis = {
-        "trained_on": f"{ratings.fingerprint}_{holdout.name}",
-        "started_from": start_digest,
+        "trained_on": ratings.name(holdout),
+        "started_from": start.agg(F.bit_xor(F.xxhash64("movie_id", "features"))).first()[0],
         "reg_param": reg_param,
     }
     history = Table(spark, f"{output}/iterations/{'_'.join(map(str, basis.values()))}")
-    rows = ratings.rows.withColumn("held_out", ~holdout.trains())
-    steps = alternation(rows, start, rank, reg_param)
+    rows = lookup(ratings.rows, start.select("movie_id"), "movie_id", "left_semi")
+    stored = StoredRatings(rows.withColumn("part", (~holdout.trains()).cast("int")), rank)
 
-    def movies_after(iteration: int) -> DataFrame:
-        return history.read(iteration) if iteration else start
+    def state_after(iteration: int) -> Alternation:
+        return stored.start_from(history.read(iteration) if iteration else start, rank, variants)
 
-    for done in range(history.version(), iterations):
-        history.replace(steps.iterate(movies_after(done)))
+    steps = state_after(history.version())
+    for _ in range(history.version(), iterations):
+        (errors,) = steps.advance(measure=True)
+        history.replace(steps.movies(), errors._asdict())
 
-    users = steps.users(movies_after(iterations - 1))
-    movies = movies_after(iterations).select("movie_id", "n_ratings", "features")
-    model = FactorModel(users, movies, rank)
+    users, movies = state_after(iterations - 1).users(), history.read(iterations)
+    model = FactorModel(users.drop("variant"), movies.drop("variant"), rank)
     save_model(Table(spark, f"{output}/model"), model, {**basis, "max_iter": iterations})
-    errors = union_all(
-        movies_after(iteration).agg(
-            F.lit(iteration).alias("round_no"),
-            F.sqrt(F.try_divide(F.sum("train_errors"), F.sum("n_ratings"))).alias("train_rmse"),
-            F.sqrt(F.try_divide(F.sum("held_out_errors"), F.sum("n_held_out"))).alias("test_rmse"),
-        )
-        for iteration in range(1, iterations + 1)
-    )
-    return Table(spark, f"{output}/convergence").replace(errors)
+    curve = [(number, *Errors(**history.notes(number))) for number in range(1, iterations + 1)]
+    schema = "round_no int, train_rmse double, test_rmse double, n_scored bigint"
+    return Table(spark, f"{output}/convergence").replace(small_table(spark, curve, schema))
 
 
 class ModelRegistry:
@@ -151,7 +148,7 @@ def run_promotion(
     )
     outcome = materialize(outcome)
     scores = outcome.first().asDict()
-    notes = {**settings.as_dict(), "trained_on": ratings.fingerprint, **scores}
+    notes = {**settings.as_dict(), "trained_on": ratings.name(), **scores}
     version = registry.register(candidate, notes)
     if scores["promoted"]:
         registry.put_in_service(version)

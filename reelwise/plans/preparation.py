@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.ratings import OK, RATING_COLUMNS, on_scale
 from reelwise.functions.splits import COMPARED_HOLDOUTS, STANDARD_HOLDOUT, Holdout
 from reelwise.operators import splitting
-from reelwise.operators.frames import lookup, union_all
+from reelwise.operators.frames import union_all
 from reelwise.operators.indexing import INDEX_SCHEMA, index_extension, key_numbers
+from reelwise.operators.joins import lookup, lookup_each
 from reelwise.operators.quality import collapse_pairs
 from reelwise.plans.intake import CheckedRatings
 from reelwise.session import concurrently
@@ -34,12 +35,13 @@ class LoadedFiles:
         accepted = F.col("status") == OK
         return {
             self.ratings: parsed.where(accepted).select("file_name", "line_no", *RATING_COLUMNS),
-            self.quarantine: parsed.where(~accepted).select("file_name", "line_no", "status", "text"),
+            self.quarantine: parsed.where(~accepted).drop(*RATING_COLUMNS),
         }
 
     def all_lines(self) -> DataFrame:
         """Every loaded line with its status, and its numbers if it was accepted."""
-        lines = union_all([self.ratings.read().withColumn("status", F.lit(OK)), self.quarantine.read()])
+        accepted = self.ratings.read().withColumn("status", F.lit(OK))
+        lines = union_all([accepted, self.quarantine.read()])
         return lines.select("file_name", "line_no", "status", *RATING_COLUMNS)
 
 
@@ -82,9 +84,9 @@ def index_text_keys(imported: DataFrame, output: str) -> DataFrame:
     """Publish numbers for ``viewers`` and ``titles``, and return the usable rows with both."""
     rows = imported.dropna(subset=["viewer", "title"]).where(on_scale(F.col("rating")))
     keys = {"viewers": ("viewer", "user_index"), "titles": ("title", "movie_index")}
-    numbers = concurrently(rows.sparkSession, lambda names: key_numbers(rows, *names), keys.values())
+    numbers = concurrently(rows.sparkSession, lambda key: key_numbers(rows, *key), keys.values())
     stored = publish(output, dict(zip(keys, numbers)))
-    indexed = rows.join(stored["viewers"], "viewer").join(stored["titles"], "title")
+    indexed = lookup_each(rows, {"viewer": stored["viewers"], "title": stored["titles"]})
     return indexed.select("viewer", "title", "rating", "user_index", "movie_index")
 
 
@@ -106,7 +108,9 @@ def publish_splits(
     return written[f"{first}_train"].union(written[f"{first}_test"])
 
 
-def publish_folds(ratings: DataFrame, output: str, holdout: Holdout = STANDARD_HOLDOUT) -> DataFrame:
+def publish_folds(
+    ratings: DataFrame, output: str, holdout: Holdout = STANDARD_HOLDOUT
+) -> DataFrame:
     """Publish the training rows with their fold as ``folds``, and report on each fold."""
     folds = Table(ratings.sparkSession, f"{output}/folds")
     return splitting.fold_report(folds.replace(splitting.training_folds(ratings, holdout)))

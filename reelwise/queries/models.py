@@ -87,7 +87,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out error after each of ten iterations from the saved movie vectors."""
     ratings, output = inputs.job_start(spark, data_dir, "refinement")
-    return models.run_refinement(ratings, read_table(spark, data_dir, "movie_factors"), output)
+    start = read_table(spark, data_dir, "movie_factors")
+    return models.run_refinement(ratings, start, output).drop("n_scored")
 
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:

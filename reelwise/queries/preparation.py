@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.operators.adapters import purchases_as_ratings
 from reelwise.operators.quality import audit
 from reelwise.plans import preparation
 from reelwise.plans.current_ratings import run_feed_merge
 from reelwise.queries import inputs
 from reelwise.queries.sql_parts import CSV_LINES, DECIDING_EVENTS, PARSED_LINES, VALID
-from reelwise.sources.adapters import purchases_as_ratings
 from reelwise.sources.csv_files import infer_columns, lines_of_bodies
 from reelwise.sources.scratch import new_folder
 from reelwise.sources.tables import read_table

@@ -12,6 +12,10 @@ from reelwise.sources.scratch import materialize, new_folder
 from reelwise.sources.tables import read_table
 
 
+def _totals(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    return profile.totals_by(inputs.ratings(spark, data_dir), key)
+
+
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the delivered CSV files into a written report, and return its key figures."""
     output = new_folder(spark, "profile")
@@ -57,7 +61,7 @@ FROM valid QUALIFY place <= 5
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, sparsity and rating statistics of the whole table."""
-    return profile.overview(inputs.ratings(spark, data_dir))
+    return profile.overview(profile.margins(inputs.ratings(spark, data_dir)))
 
 
 _STATISTICS = """avg(rating) AS avg_rating, stddev_samp(rating) AS std_rating,
@@ -72,7 +76,7 @@ SELECT {_EXTENT}, n_ratings / nullif(n_users, 0) AS ratings_per_user, {_STATISTI
 
 def rating_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the rating column, one per row."""
-    return profile.describe(inputs.ratings(spark, data_dir))
+    return profile.describe(_totals(spark, data_dir, "rating"))
 
 
 RATING_DESCRIPTION_SQL = f"""
@@ -86,7 +90,7 @@ SELECT * FROM wide UNPIVOT INCLUDE NULLS ("value" FOR statistic IN (*))
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rating is given, and its share in percent."""
-    return profile.distribution(inputs.ratings(spark, data_dir))
+    return profile.distribution(_totals(spark, data_dir, "rating"))
 
 
 RATING_DISTRIBUTION_SQL = f"""
@@ -98,7 +102,7 @@ FROM valid GROUP BY rating
 
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated movies among those with at least ten ratings."""
-    return profile.best_rated(inputs.ratings(spark, data_dir))
+    return profile.best_rated(_totals(spark, data_dir, "movie_id"))
 
 
 TOP_RATED_MOVIES_SQL = f"""
@@ -111,7 +115,7 @@ FROM valid GROUP BY movie_id HAVING count(*) >= 10 QUALIFY place <= 10
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users, and whether they rate differently from users in general."""
-    return profile.most_active(inputs.ratings(spark, data_dir))
+    return profile.most_active(_totals(spark, data_dir, "user_id"))
 
 
 TOP_ACTIVE_USERS_SQL = f"""
@@ -127,7 +131,7 @@ FROM users WHERE place <= 10
 
 def user_activity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users are light, moderate, active and super active raters."""
-    return profile.activity_bands(inputs.ratings(spark, data_dir))
+    return profile.activity_bands(_totals(spark, data_dir, "user_id"))
 
 
 USER_ACTIVITY_BANDS_SQL = f"""
@@ -139,7 +143,7 @@ FROM {BANDS} LEFT JOIN users ON n BETWEEN fewest AND most GROUP BY band
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users by their number of ratings, in twenty bins of equal width."""
-    return profile.activity_histogram(inputs.ratings(spark, data_dir))
+    return profile.activity_histogram(_totals(spark, data_dir, "user_id"))
 
 
 USER_ACTIVITY_HISTOGRAM_SQL = f"""

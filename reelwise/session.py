@@ -11,9 +11,12 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark reports only average block sizes, which would hide skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 CONCURRENT_JOBS = 8
 

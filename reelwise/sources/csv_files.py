@@ -8,6 +8,8 @@ A frame of *lines* has ``file_name``, ``line_no`` (from 1) and ``text``, plus th
 file's first line declares.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +36,18 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def _with_layout(frame: DataFrame, first_line: Column) -> DataFrame:
     """Add the ``header`` names, ``n_columns``, and where each ratings column is, if just once."""
     text = F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.when(text != "", F.transform(F.split(text, ","), lambda name: F.trim(name)))
+    tidy = F.when(text != "", F.regexp_replace(F.trim(text), " *, *", ","))
+    small_letters = F.translate(tidy, string.ascii_uppercase, string.ascii_lowercase)
 
-    def position(wanted: str) -> Column:
-        matches = F.transform("header", lambda name: name.rlike(rf"(?i)\A{wanted}\z"))
-        is_once = F.size(F.array_remove(matches, False)) == 1
-        return F.when(is_once, F.array_position(matches, True) - 1).cast("int")
+    def position(name: str) -> Column:
+        is_once = F.array_size(F.array_remove("lowered", name)) == F.array_size("lowered") - 1
+        return F.when(is_once, F.array_position("lowered", name) - 1).cast("int")
 
-    positions = {f"{column}_at": position(name) for column, (name, _) in CSV_COLUMNS.items()}
-    return frame.withColumn("header", names).withColumns(
-        {"n_columns": F.array_size("header"), **positions}
+    positions = {f"{key}_at": position(name.lower()) for key, (name, _) in CSV_COLUMNS.items()}
+    return (
+        frame.withColumns({"header": F.split(tidy, ","), "lowered": F.split(small_letters, ",")})
+        .withColumns({"n_columns": F.array_size("header"), **positions})
+        .drop("lowered")
     )
 
 

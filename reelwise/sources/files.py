@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from codecs import BOM_UTF8
 
 from pyspark.sql import SparkSession
 
@@ -36,26 +37,41 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def empty_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The visible files of length 0 in ``folder``, which Spark's readers pass over."""
+def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in ``folder``, sorted."""
     system, location = resolve(spark, folder)
     entries = system.listStatus(location)
-    names = [entry.getPath().getName() for entry in entries if not entry.getLen() and entry.isFile()]
-    return [name for name in names if not name.startswith((".", "_"))]
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The record stored at ``path``, or None if there is none."""
-    system, location = resolve(spark, path)
-    if not system.exists(location):
-        return None
+def blank_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The visible files in ``folder`` that hold at most a byte-order mark, and so no line."""
+    system, location = resolve(spark, folder)
+
+    def is_blank(entry) -> bool:
+        if entry.getLen() not in (0, len(BOM_UTF8)) or not entry.isFile():
+            return False
+        return not entry.getPath().getName().startswith((".", "_")) and (
+            _read_bytes(system, entry.getPath()) in (b"", BOM_UTF8)
+        )
+
+    return [entry.getPath().getName() for entry in system.listStatus(location) if is_blank(entry)]
+
+
+def _read_bytes(system, location) -> bytes:
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The record stored at ``path``, or None if there is none."""
+    system, location = resolve(spark, path)
+    return json.loads(_read_bytes(system, location)) if system.exists(location) else None
+
+
 def create_json(spark: SparkSession, path: str, record: dict) -> None:
     """Store a new record so that it appears whole or not at all; an existing one is an error."""
     system, location = resolve(spark, path)

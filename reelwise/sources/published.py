@@ -7,7 +7,7 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,8 +70,8 @@ class Table:
         """Add ``rows``: an upsert if the table has a key, else an append.
 
         Only ``rows`` are written, so the cost follows the batch and not the table. With a key they
-        must be unique in it. A ``batch`` that was merged before is skipped, and a write with nothing
-        to record makes no version.
+        must be unique in it. A ``batch`` that was merged before is skipped, and a write with
+        nothing to record makes no version.
         """
         if not self.has_batch(batch):
             self._commit(rows, keep_parts=True, batch=batch, notes=notes)
@@ -119,7 +119,8 @@ class Table:
         first = len(parts) - 2
         while first and parts[first - 1]["bytes"] <= sum(part["bytes"] for part in parts[first:]):
             first -= 1
-        return [*parts[:first], self._write_part(self._combine(record, parts[first:]), version)]
+        in_full_files = self._combine(record, parts[first:]).hint("rebalance")
+        return [*parts[:first], self._write_part(in_full_files, version)]
 
     def _scan(self, record: dict, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
@@ -135,11 +136,23 @@ class Table:
         updates = reduce(
             DataFrame.union, (part.withColumn("_age", F.lit(-n)) for n, part in enumerate(later))
         )
-        newest = updates.groupBy(*key).agg(F.min_by(F.struct(*oldest.columns), "_age").alias("_row"))
+        newest_row = F.min_by(F.struct(*oldest.columns), "_age").alias("_row")
+        newest = updates.groupBy(*key).agg(newest_row)
         untouched = oldest.join(updates, key, "left_anti")
         return newest.select("_row.*").unionByName(untouched)
 
 
+def find_tables(spark: SparkSession, path: str) -> Iterator[Table]:
+    """The table at ``path``, or else all tables below it."""
+    names = files.subfolder_names(spark, path)
+    if "_versions" in names:
+        yield Table(spark, path)
+        return
+    for name in names:
+        if not name.startswith("_"):
+            yield from find_tables(spark, f"{path}/{name}")
+
+
 def publish(folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace one table under ``folder`` per named frame, side by side; return them as written."""
     spark = next(iter(reports.values())).sparkSession

@@ -87,14 +87,14 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
 class LoopState:
     """The state of an iteration: each step is materialized and frees the step before it."""
 
-    def __init__(self) -> None:
-        self._folder: str | None = None
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "loop")
+        self._steps = 0
 
     def advance(self, frame: DataFrame) -> DataFrame:
         """Store the next state. Frames that read the previous one must not be used again."""
-        spark = frame.sparkSession
-        previous, self._folder = self._folder, new_folder(spark, "loop")
-        state = _write_and_read(frame, self._folder, spark)
-        if previous:
-            _remove(spark, previous)
+        state = _write_and_read(frame, f"{self._folder}/{self._steps + 1}", self._spark)
+        _remove(self._spark, f"{self._folder}/{self._steps}")
+        self._steps += 1
         return state

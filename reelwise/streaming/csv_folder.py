@@ -52,7 +52,7 @@ class CsvFolderLoader(StreamJob):
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         parsed = materialize(csv_files.parse_ratings(csv_files.lines_of_splits(batch)))
-        arrived = [batch.select("file_name").distinct(), self._new_empty_files()]
+        arrived = [batch.select("file_name").distinct(), self._new_blank_files()]
         receipts = (
             union_all([parsed, *arrived])
             .groupBy("file_name")
@@ -67,8 +67,8 @@ class CsvFolderLoader(StreamJob):
     def result(self) -> DataFrame:
         return self.receipts.read()
 
-    def _new_empty_files(self) -> DataFrame:
-        """A file of length 0 starts a batch but gives it no row, and still needs a receipt."""
-        names = files.empty_file_names(self.spark, self._inbox)
-        empty = small_table(self.spark, zip(names), "file_name string")
-        return empty.join(self.receipts.read(), "file_name", "left_anti")
+    def _new_blank_files(self) -> DataFrame:
+        """A file without lines starts a batch but gives it no row, and still needs a receipt."""
+        names = files.blank_file_names(self.spark, self._inbox)
+        blank = small_table(self.spark, zip(names), "file_name string")
+        return blank.join(self.receipts.read(), "file_name", "left_anti")

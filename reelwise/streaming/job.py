@@ -1,7 +1,8 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and exactly-once publishing."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -51,15 +52,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
-        """Watch ``inbox``: every ``interval`` until stopped, or else just for what it holds now."""
+    @contextmanager
+    def running(self, inbox: str, interval: str | None = None) -> Iterator[StreamingQuery]:
+        """Watch ``inbox`` during the block: every ``interval``, or else for what it holds now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        # By default Spark looks up every file of a batch in a task of its own.
         listing_tasks = {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))
         }
         with default_settings(self.spark, STATE_SETTINGS | listing_tasks):
             reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-            return (
+            query = (
                 self.transform(self.read(reader, inbox))
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.output}/_checkpoint")
@@ -67,14 +70,15 @@ class StreamJob(ABC):
                 .trigger(**trigger)
                 .start()
             )
-
-    def catch_up(self, inbox: str) -> None:
-        """Take in what has arrived since the last run, then stop."""
-        query = self.start(inbox)
-        try:
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def run(self, inbox: str, interval: str | None = None) -> None:
+        """Catch up with what has arrived since the last run; with ``interval``, keep watching."""
+        with self.running(inbox, interval) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
 
     def replay(self, log: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
         """Backfill from a recorded log, and return the result.
@@ -85,7 +89,7 @@ class StreamJob(ABC):
         inbox = f"{self.output}/inbox"
         for delivery in by_arrival(log, self.arrival_column, n_deliveries):
             self.deliver(delivery, inbox)
-            self.catch_up(inbox)
+            self.run(inbox)
         return self.result()
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:

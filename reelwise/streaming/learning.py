@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import rmse
-from reelwise.functions.moments import sum_of_moments
+from reelwise.functions.moments import best_features, sum_of_moments
 from reelwise.functions.ratings import RATING_COLUMNS, both_sides
 from reelwise.operators.factor_model import FactorModel, predict_with_each
 from reelwise.operators.feed import given_ratings
 from reelwise.operators.frames import side_by_side, union_all
-from reelwise.operators.least_squares import REG_PARAM, partner_moments, with_solution
+from reelwise.operators.least_squares import REG_PARAM, partner_moments
 from reelwise.plans.models import load_model, save_model
 from reelwise.sources.published import Table
 from reelwise.sources.scratch import materialize
@@ -64,11 +64,13 @@ class OnlineLearning(StreamJob):
         movies = self._relearned(batch, "movie_id", live.movies, known_users)
 
         rivals = {"saved": self.starting_model, "live": live}
+        batch_no = F.lit(self.model.version()).alias("batch_no")
         progress = side_by_side(
-            batch.agg(F.lit(self.model.version()).alias("batch_no"), F.count("*").alias("n_events")),
+            batch.agg(batch_no, F.count("*").alias("n_events")),
             users.agg(F.count("*").alias("users_updated")),
             predict_with_each(batch, rivals).agg(
-                F.count("*").alias("n_scored"), *(rmse(name).alias(f"{name}_rmse") for name in rivals)
+                F.count("*").alias("n_scored"),
+                *(rmse(name).alias(f"{name}_rmse") for name in rivals),
             ),
         )
         return {self.progress: progress, self.model: FactorModel(users, movies, rank).vectors()}
@@ -83,16 +85,16 @@ class OnlineLearning(StreamJob):
     def _relearned(
         self, batch: DataFrame, key: str, stored: DataFrame, partners: DataFrame
     ) -> DataFrame:
-        """New moments and vectors for the keys with a rating in ``batch`` whose partner is known."""
+        """New moments and vectors for the keys that ``batch`` pairs with a known partner."""
         rank = self.starting_model.rank
         new = partner_moments(batch, key, partners, rank).withColumn("is_new", F.lit(True))
         sums = (
             union_all([new, stored.select(key, "moments")])
             .groupBy(key)
-            .agg(sum_of_moments("moments", rank).alias("moments"), F.max("is_new").alias("is_new"))
+            .agg(sum_of_moments(rank), F.max("is_new").alias("is_new"))
         )
-        solved = with_solution(sums.where("is_new"), rank, self.reg_param)
-        return solved.select(key, "features", "moments")
+        features = best_features(rank, self.reg_param).alias("features")
+        return sums.where("is_new").select(key, features, "moments")
 
 
 def _with_moments(model: FactorModel, ratings: DataFrame) -> FactorModel:

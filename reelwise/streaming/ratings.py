@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.metrics import percent
 from reelwise.functions.ratings import LIST_LENGTH, OK, PAIR, event_status
 from reelwise.operators.feed import add_to_totals, given_ratings, latest_event, standing_rating
-from reelwise.operators.frames import lookup, union_all
+from reelwise.operators.frames import union_all
+from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import top_rows_per
 from reelwise.operators.profile import pooled_habits, rating_habits, totals_by
 from reelwise.sources.published import Table
@@ -135,7 +136,9 @@ class TrendingMovies(StreamJob):
         self.lists = self.table(
             "lists",
             key=("window_start", "place"),
-            schema="window_start date, place int, movie_id bigint, n_ratings bigint, avg_rating double",
+            schema=(
+                "window_start date, place int, movie_id bigint, n_ratings bigint, avg_rating double"
+            ),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

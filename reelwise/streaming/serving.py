@@ -17,7 +17,7 @@ from reelwise.streaming.job import StreamJob
 
 
 class EventScoring(StreamJob):
-    """Appends each incoming rating to ``scores``, with the model's prediction or why it has none."""
+    """Appends each incoming rating to ``scores``, with its prediction or why it has none."""
 
     def __init__(self, spark: SparkSession, output: str, model: FactorModel) -> None:
         super().__init__(spark, output)
