@@ -138,6 +138,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"the job {args.job} needs --{name}")
     loaders = {"model": lambda: _model(spark, args), "ratings": lambda: usable(_raw(spark, args))}
     job = job_class(spark, args.output, **{name: loaders[name]() for name in needs})
+    if args.backfill:
+        job.replay(read_parquet(spark, args.backfill, job.input_table), args.inbox)
     job.run(args.inbox, args.interval)
 
 
@@ -247,6 +249,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("job", choices=STREAM_JOBS)
     sub.add_argument("--inbox", required=True, help="the folder to watch")
     sub.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
+    sub.add_argument("--backfill", help="a recorded log, as Parquet, to put in the inbox first")
     _add_model(sub, required=False)
 
     sub = add(query)

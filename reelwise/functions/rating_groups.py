@@ -19,9 +19,9 @@ class Pairs(NamedTuple):
     mean: np.ndarray
     variance: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Pairs":
-        """The pairs picked by a mask or by positions."""
-        return Pairs(*(values[chosen] for values in self))
+    def at(self, positions: np.ndarray) -> "Pairs":
+        """The pairs at ``positions``, in their shape."""
+        return Pairs(*(values.take(positions) for values in self))
 
     def flipped(self) -> "Pairs":
         """The same pairs, seen from the other end."""
@@ -32,7 +32,8 @@ class RatingGroups:
     """Pairs grouped by owner. Groups of like size are padded and stacked for batched algebra."""
 
     def __init__(self, pairs: Pairs) -> None:
-        by_owner = np.argsort(pairs.owner, kind="stable")
+        narrow_owners = pairs.owner.astype(np.min_scalar_type(pairs.owner.max(initial=0)))
+        by_owner = np.argsort(narrow_owners, kind="stable")
         starts = np.flatnonzero(np.diff(pairs.owner[by_owner], prepend=-1))
         sizes = np.diff(starts, append=len(by_owner))
         # Sizes are rounded up to their three leading bits, which pads by less than a quarter.
@@ -44,7 +45,7 @@ class RatingGroups:
             step = max(1, PAIRS_PER_STACK // depth)
             for groups in np.split(alike, range(step, len(alike), step)):
                 is_real = np.arange(depth) < sizes[groups, None]
-                stack = pairs.where(by_owner[starts[groups, None] + np.arange(depth) * is_real])
+                stack = pairs.at(by_owner[starts[groups, None] + np.arange(depth) * is_real])
                 self._stacks.append(stack._replace(owner=stack.owner[:, 0], n=stack.n * is_real))
 
     def best_vectors(self, partners: np.ndarray, reg_param: float, n_owners: int) -> np.ndarray:

@@ -14,7 +14,7 @@ UNITS_PER_STAR = 10
 def as_ratings(rows: DataFrame, user: str, movie: str, rating: str = "rating") -> DataFrame:
     """Pick and rename the three columns that play the parts of user, movie and rating."""
     ids = [F.col(name).cast("bigint") for name in (user, movie)]
-    return rows.select(*ids, rating).toDF(*RATING_COLUMNS)
+    return rows.select(*ids, F.col(rating).cast("double")).toDF(*RATING_COLUMNS)
 
 
 def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame:

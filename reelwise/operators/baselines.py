@@ -1,16 +1,16 @@
-"""Predictors made of means and biases: the bar that a factor model has to clear."""
+"""Predictors made of means: the bar that a factor model has to clear."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.metrics import error_columns, or_zero, sum_where
-from reelwise.functions.ratings import PAIR, week_start
+from reelwise.functions.metrics import error_columns, sum_where
+from reelwise.functions.ratings import week_start
 from reelwise.functions.splits import COMPARED_HOLDOUTS, N_FOLDS, Holdout
 from reelwise.operators import grid_reports
 from reelwise.operators.frames import fixed_rows, record, union_all
-from reelwise.operators.joins import KeyedLookup, lookup
+from reelwise.operators.joins import lookup
 from reelwise.operators.splitting import has_status, held_out_with_means
 from reelwise.sources.scratch import materialize
 
@@ -20,9 +20,6 @@ DAMPED_MEAN_GRID = {
     "weight": (0.5, 0.75, 1.0),
     "min_support": (1, 10, 25),
 }
-BIAS_DAMPING = 5
-BIAS_ITERATIONS = 10
-BIAS_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def compare_mean_predictors(
@@ -82,46 +79,6 @@ def cross_validate_damped_mean(
     )
 
 
-def user_and_movie_biases(
-    ratings: DataFrame, iterations: int = BIAS_ITERATIONS, damping: float = BIAS_DAMPING
-) -> DataFrame:
-    """Estimate movie and user biases in turn; ``adjusted_rating`` is the overall mean plus bias.
-
-    The iterations between two checkpoints form one plan, in which the pairs are shuffled at most
-    once per side and that shuffle is reused.
-    """
-    if iterations < 1:
-        raise ValueError("biases need at least one iteration")
-    pairs = materialize(
-        ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
-    )
-    overall = pairs.agg(or_zero(F.sum("stars") / F.sum("n"))).first()[0]
-    by_user, by_movie = (KeyedLookup(pairs, key) for key in PAIR)
-
-    def estimate(key: str, rows: DataFrame) -> DataFrame:
-        residual = F.sum(F.col("stars") - F.col("n") * (overall + F.col("bias")))
-        return rows.groupBy(key).agg(
-            F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")
-        )
-
-    movies = estimate("movie_id", pairs.withColumn("bias", F.lit(0.0)))
-    for iteration in range(1, iterations + 1):
-        if iteration % BIAS_ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            movies = materialize(movies)
-        users = estimate("user_id", by_movie.join(pairs, movies))
-        if iteration < iterations:
-            movies = estimate("movie_id", by_user.join(pairs, users))
-    return union_all(
-        biases.select(
-            F.lit(side).alias("side"),
-            F.col(f"{side}_id").alias("source_id"),
-            "n_ratings",
-            (overall + F.col("bias")).alias("adjusted_rating"),
-        )
-        for side, biases in (("user", users), ("movie", movies))
-    )
-
-
 def backtest_by_week(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """Per week, the error of predicting its events by the movie means known before it began."""
     events = events.select("movie_id", "rating", week_start("rated_at").alias("week_start"))

@@ -11,26 +11,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelwise.functions import moments
 from reelwise.functions.rating_groups import PAIRS_PER_STACK, Pairs, RatingGroups
-from reelwise.functions.ratings import PAIR
 from reelwise.functions.vectors import from_matrix, to_matrix, whole
 from reelwise.operators.alternation import Alternation, Errors, Variant
-from reelwise.session import task_count
+from reelwise.operators.user_rows import Batches, unpack_users, user_chunks
 
-# Most numbers in the movie vectors that a pass broadcasts (64 MB as doubles), and in the moments
-# that a task holds (128 MB).
-MAX_CATALOGUE_VALUES = 8_000_000
+# Most numbers in the moments that a task holds (128 MB as doubles).
 MAX_MOMENT_VALUES = 16_000_000
-MIN_ROWS_PER_TASK = 200_000
-PAIRS_PER_CHUNK = 1_000_000
 
-Batches = Iterator[pa.RecordBatch]
 _USERS = "variant int, user_id bigint, n_ratings bigint, features array<double>"
 _SHARES = "bucket int, slots binary, sums binary"
 _SOLVED = (
@@ -39,23 +31,6 @@ _SOLVED = (
 )
 
 
-def catalogue_copies(n_movies: int, rank: int) -> int:
-    """For how many variants the movie vectors can be broadcast at once; 0 if not even for one."""
-    return MAX_CATALOGUE_VALUES // (max(n_movies, 1) * (rank + 1))
-
-
-def one_row_per_user(ratings: DataFrame, n_rows: int) -> DataFrame:
-    """Each user with an entry per rated movie, so no row is longer than the checked catalogue."""
-    pairs = ratings.groupBy(*PAIR, "part").agg(
-        F.count("*").alias("n"),
-        F.avg("rating").alias("mean"),
-        F.var_pop("rating").alias("variance"),
-    )
-    n_tasks = min(task_count(ratings.sparkSession), n_rows // MIN_ROWS_PER_TASK + 1)
-    entries = F.collect_list(F.struct("movie_id", "part", "n", "mean", "variance"))
-    return pairs.repartition(n_tasks, "user_id").groupBy("user_id").agg(entries.alias("pairs"))
-
-
 class BroadcastAlternation(Alternation):
     """Iterates over `one_row_per_user`. A pass depends only on those rows and on one broadcast."""
 
@@ -139,7 +114,7 @@ class _Pass(NamedTuple):
 
     def user_vectors(self, batches: Batches) -> Batches:
         """Solve the users, and hand them on."""
-        for users in _chunks(batches):
+        for users in user_chunks(batches):
             for variants, training, _ in self._splits(users):
                 n_ratings = np.bincount(training.owner, training.n, len(users)).astype(np.int64)
                 for variant, vectors in self._solve_users(training, variants, len(users)):
@@ -187,16 +162,13 @@ class _Pass(NamedTuple):
     def _splits(self, users: pa.Table) -> Iterator[tuple[list[int], Pairs, Pairs]]:
         """Per held-out part: its variants, its training pairs, and the pairs to measure."""
         movie_ids, _ = self.catalogue.value
-        lists = whole(users["pairs"])
-        rated, parts, *summary = (field.to_numpy() for field in lists.flatten().flatten())
-        user = np.repeat(np.arange(len(users)), lists.value_lengths())
-        pairs = Pairs(user, pc.index_in(rated, pa.array(movie_ids)).to_numpy(), *summary)
+        pairs, parts = unpack_users(users, movie_ids)
         for part in sorted({variant.held_out for variant in self.variants}):
             variants = [at for at, variant in enumerate(self.variants) if variant.held_out == part]
-            training = pairs.where(parts != part)
+            training = pairs.at(np.flatnonzero(parts != part))
             user_trains = np.bincount(training.owner, minlength=len(users)) > 0
-            is_measured = self.measure & (parts == part) & user_trains[user]
-            yield variants, training, pairs.where(is_measured)
+            is_measured = self.measure & (parts == part) & user_trains[pairs.owner]
+            yield variants, training, pairs.at(np.flatnonzero(is_measured))
 
     def _solve_users(
         self, training: Pairs, variants: list[int], n_users: int
@@ -207,7 +179,7 @@ class _Pass(NamedTuple):
             yield at, by_user.best_vectors(movies[:, at], self.variants[at].reg_param, n_users)
 
     def _movie_moments(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for users in _chunks(batches):
+        for users in user_chunks(batches):
             for variants, training, measured in self._splits(users):
                 sides = RatingGroups(training.flipped()), RatingGroups(measured.flipped())
                 for variant, vectors in self._solve_users(training, variants, len(users)):
@@ -230,22 +202,6 @@ class _Pass(NamedTuple):
         return positions[positions >= 0], sums[positions >= 0]
 
 
-def _chunks(batches: Batches) -> Iterator[pa.Table]:
-    """The stored users in chunks of a bounded number of pairs."""
-    pieces, n_pairs = [], 0
-    for batch in batches:
-        offsets = batch["pairs"].offsets.to_numpy()
-        _, starts = np.unique(offsets[:-1] // PAIRS_PER_CHUNK, return_index=True)
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            pieces.append(batch[start:end])
-            n_pairs += int(offsets[end] - offsets[start])
-            if n_pairs >= PAIRS_PER_CHUNK:
-                yield pa.Table.from_batches(pieces)
-                pieces, n_pairs = [], 0
-    if pieces:
-        yield pa.Table.from_batches(pieces)
-
-
 def _added_up(
     parts: Iterator[tuple[np.ndarray, np.ndarray]], n_slots: int, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

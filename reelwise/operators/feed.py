@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.ratings import PAIR, RATING_COLUMNS, exact_stars, is_usable
 from reelwise.operators.frames import union_all
 from reelwise.operators.quality import collapse_pairs
+from reelwise.sources.scratch import materialize
 
 STAR_TOTAL = "decimal(36, 16)"
 
@@ -41,7 +42,9 @@ def pair_changes(pairs: DataFrame, events: DataFrame) -> DataFrame:
     A withdrawn pair keeps its row with a null rating, so an older rating that arrives late cannot
     revive it. Events that were applied before change nothing.
     """
-    winners = events.groupBy(*PAIR).agg(latest_event().alias("event")).select(*PAIR, "event.*")
+    # Stored, a small batch is known to be small, and filters the pairs without shuffling them.
+    latest = events.groupBy(*PAIR).agg(latest_event().alias("event"))
+    winners = materialize(latest.select(*PAIR, "event.*"))
     recency = F.struct("rated_at", "event_id")
     stored = pairs.join(winners, PAIR, "left_semi").select(
         *PAIR, F.col("rating").alias("previous_rating"), recency.alias("stored_recency")

@@ -1,0 +1,75 @@
+"""Ratings laid out as one row per user, for iterating against a broadcast catalogue.
+
+With such rows a task can finish its own users, so an iteration shuffles only figures per movie.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.functions.metrics import or_zero
+from reelwise.functions.rating_groups import Pairs
+from reelwise.functions.ratings import PAIR
+from reelwise.functions.vectors import whole
+from reelwise.session import task_count
+
+# Most numbers in the movie vectors that one pass broadcasts (64 MB as doubles).
+MAX_CATALOGUE_VALUES = 8_000_000
+# Most movies, and so most entries in one user's row.
+MAX_CATALOGUE_MOVIES = 500_000
+MIN_ROWS_PER_TASK = 200_000
+PAIRS_PER_CHUNK = 1_000_000
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def catalogue_extent(movie_counts: DataFrame) -> tuple[int, int]:
+    """The numbers of movies and of ratings, from the ``count`` of each movie."""
+    return movie_counts.agg(F.count("*"), or_zero(F.sum("count"))).first()
+
+
+def catalogue_copies(n_movies: int, rank: int) -> int:
+    """For how many variants the movie vectors can be broadcast at once; 0 if not even for one."""
+    if n_movies > MAX_CATALOGUE_MOVIES:
+        return 0
+    return MAX_CATALOGUE_VALUES // (max(n_movies, 1) * (rank + 1))
+
+
+def one_row_per_user(ratings: DataFrame, n_rows: int) -> DataFrame:
+    """Each user with an entry per rated movie, so no row is longer than the checked catalogue."""
+    pairs = ratings.groupBy(*PAIR, "part").agg(
+        F.count("*").alias("n"),
+        F.avg("rating").alias("mean"),
+        F.var_pop("rating").alias("variance"),
+    )
+    n_tasks = min(task_count(ratings.sparkSession), n_rows // MIN_ROWS_PER_TASK + 1)
+    entries = F.collect_list(F.struct("movie_id", "part", "n", "mean", "variance"))
+    return pairs.repartition(n_tasks, "user_id").groupBy("user_id").agg(entries.alias("pairs"))
+
+
+def unpack_users(users: pa.Table, movie_ids: np.ndarray) -> tuple[Pairs, np.ndarray]:
+    """Stored users as pairs of (row of the user, position in ``movie_ids``), and their parts."""
+    lists = whole(users["pairs"])
+    rated, parts, *summary = (field.to_numpy() for field in lists.flatten().flatten())
+    user = np.repeat(np.arange(len(users)), lists.value_lengths())
+    return Pairs(user, pc.index_in(rated, pa.array(movie_ids)).to_numpy(), *summary), parts
+
+
+def user_chunks(batches: Batches) -> Iterator[pa.Table]:
+    """The stored users in chunks of a bounded number of pairs."""
+    pieces, n_pairs = [], 0
+    for batch in batches:
+        offsets = batch["pairs"].offsets.to_numpy()
+        _, starts = np.unique(offsets[:-1] // PAIRS_PER_CHUNK, return_index=True)
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            pieces.append(batch[start:end])
+            n_pairs += int(offsets[end] - offsets[start])
+            if n_pairs >= PAIRS_PER_CHUNK:
+                yield pa.Table.from_batches(pieces)
+                pieces, n_pairs = [], 0
+    if pieces:
+        yield pa.Table.from_batches(pieces)

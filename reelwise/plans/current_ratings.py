@@ -7,6 +7,7 @@ from reelwise.functions.ratings import OK, PAIR, RATING_COLUMNS, event_status
 from reelwise.operators.feed import STAR_TOTAL, pair_changes, starting_pairs, updated_movie_totals
 from reelwise.sources.deliveries import N_DELIVERIES, by_arrival
 from reelwise.sources.published import Table, merge_all
+from reelwise.sources.scratch import scratch_scope
 
 
 class CurrentRatings:
@@ -34,11 +35,9 @@ class CurrentRatings:
         """Apply a batch of feed events, and quarantine those that cannot apply."""
         checked = events.withColumn("status", event_status())
         applies = F.col("status") == OK
-        updates = {
-            self.pairs: pair_changes(self.pairs.read(), checked.where(applies)),
-            self.quarantine: checked.where(~applies).distinct(),
-        }
-        merge_all(updates)
+        with scratch_scope(events.sparkSession):
+            changes = pair_changes(self.pairs.read(), checked.where(applies))
+            merge_all({self.pairs: changes, self.quarantine: checked.where(~applies).distinct()})
 
     def refresh_movie_totals(self) -> None:
         """Carry the changes of each version of ``pairs`` not yet summarised into the totals."""
@@ -74,6 +73,8 @@ def run_feed_merge(
     """Start from usable ``ratings`` and merge ``feed`` into them in batches by arrival."""
     current = CurrentRatings(ratings.sparkSession, output)
     current.start_from(ratings)
+    if with_movie_totals:
+        current.refresh_movie_totals()
     for batch in by_arrival(feed, "received_at", n_batches):
         current.merge(batch)
         if with_movie_totals:

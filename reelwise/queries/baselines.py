@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.functions.splits import Holdout
 from reelwise.operators import baselines, grid_reports, splitting
 from reelwise.operators.baselines import DAMPED_MEAN_GRID
+from reelwise.operators.biases import user_and_movie_biases
 from reelwise.plans.preparation import publish_folds, publish_splits
 from reelwise.queries import inputs
 from reelwise.queries.sql_parts import EVENTS, MAE, RATIOS, RMSE, TARGETS, VALID
@@ -181,7 +182,7 @@ FROM errors GROUP BY weight
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's rating cleared of its raters' generosity, and every user's of their choices."""
-    return baselines.user_and_movie_biases(inputs.ratings(spark, data_dir))
+    return user_and_movie_biases(inputs.ratings(spark, data_dir))
 
 
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

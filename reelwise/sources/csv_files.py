@@ -135,6 +135,17 @@ def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
     return lines_of_splits(materialize(with_position(text)))
 
 
+def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from files that share one layout and may quote their fields, by Spark's own reader.
+
+    A field that does not parse becomes null, and lines are not numbered.
+    """
+    text = spark.read.csv(path, header=True, enforceSchema=False)
+    return text.select(
+        *(F.col(name).try_cast(kind).alias(column) for column, (name, kind) in CSV_COLUMNS.items())
+    )
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Check every non-empty line after the header against the layout of its own file.
 

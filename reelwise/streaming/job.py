@@ -80,13 +80,16 @@ class StreamJob(ABC):
         with self.running(inbox, interval) as query:
             query.awaitTermination()
 
-    def replay(self, log: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+    def replay(
+        self, log: DataFrame, inbox: str | None = None, n_deliveries: int = N_DELIVERIES
+    ) -> DataFrame:
         """Backfill from a recorded log, and return the result.
 
-        The log goes to the job's own inbox in deliveries by arrival time. After each the job
-        catches up and stops, as it would on a schedule, and resumes from its checkpoint.
+        The log goes to ``inbox``, by default a folder of the job's own, in deliveries by arrival
+        time. After each the job catches up and stops, as it would on a schedule, and resumes from
+        its checkpoint.
         """
-        inbox = f"{self.output}/inbox"
+        inbox = inbox or f"{self.output}/inbox"
         for delivery in by_arrival(log, self.arrival_column, n_deliveries):
             self.deliver(delivery, inbox)
             self.run(inbox)

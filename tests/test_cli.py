@@ -41,7 +41,7 @@ def test_a_trained_model_serves_the_other_commands(spark, from_csv, tmp_path, ca
     assert "test_rmse" in run("refine", *model, "--iterations", "1")
     assert "promoted" in run("promote", *model, "--feed", feed, *QUICK)
     assert "avg_rating" in run("merge-feed", "--feed", feed)
-    run("stream", "scoring", *model, "--inbox", feed)
+    run("stream", "scoring", *model, "--inbox", str(tmp_path / "inbox"), "--backfill", feed)
     assert Table(spark, str(tmp_path / "stream" / "scores")).read().first().status == "scored"
     with pytest.raises(SystemExit, match="--model"):
         run("stream", "requests", "--inbox", feed)

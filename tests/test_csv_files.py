@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.plans.intake import read_ratings
 from reelwise.plans.preparation import LoadedFiles, ingest_lines
 from reelwise.sources import csv_files
 from tests import tables
@@ -52,3 +53,9 @@ def test_ingest_completes_a_stopped_run_and_then_adds_only_new_files(spark, outp
 
     more = first | {"b.csv": first["a.csv"]}
     assert ingest_lines(lines_from_table(spark, more), output).count() == 6
+
+
+def test_quoted_files_are_read_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"USERID",note,rating,movieId\r\n7,"x, y","4.5",1\r\n8,,no,2')
+    ratings = read_ratings(spark, str(tmp_path), "quoted-csv")
+    assert rows_of(ratings) == [(7, 1, 4.5), (8, 2, None)]

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from reelwise.functions.splits import STANDARD_HOLDOUT
-from reelwise.operators import broadcast_alternation
+from reelwise.operators import broadcast_alternation, user_rows
 from reelwise.operators.alternation import Variant
+from reelwise.operators.biases import user_and_movie_biases
 from reelwise.operators.broadcast_alternation import BroadcastAlternation
 from reelwise.operators.training import StoredRatings
 from reelwise.plans import models
@@ -22,16 +23,22 @@ from tests.faults import Stop, stop_at
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 LAYOUTS = {
-    "broadcast": {},
-    "broadcast in small pieces": {
-        "MAX_MOMENT_VALUES": 2_000,
-        "PAIRS_PER_CHUNK": 100,
-        "MIN_ROWS_PER_TASK": 5_000,
-    },
-    "joins": {"MAX_CATALOGUE_VALUES": 0},
+    "broadcast": [],
+    "broadcast in small pieces": [
+        (broadcast_alternation, "MAX_MOMENT_VALUES", 2_000),
+        (user_rows, "PAIRS_PER_CHUNK", 100),
+        (user_rows, "MIN_ROWS_PER_TASK", 5_000),
+    ],
+    "joins": [(user_rows, "MAX_CATALOGUE_MOVIES", 10)],
 }
 
 
+@pytest.fixture(params=LAYOUTS)
+def every_layout(request, monkeypatch) -> None:
+    for limit in LAYOUTS[request.param]:
+        monkeypatch.setattr(*limit)
+
+
 def refinement_by_hand(data_dir: str, iterations: int):
     """The error curve and the final vectors of refining a folder's saved movie vectors."""
     movies, ratings = tables.saved_vectors(data_dir, "movie"), tables.valid_ratings(data_dir)
@@ -74,10 +81,12 @@ def test_convergence_from_the_saved_model(spark, request, folder):
     assert_same_rows(warm_start_convergence(spark, data_dir), curve)
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_variants_in_one_pass_equal_separate_fits(spark, awkward_dir, monkeypatch, layout):
-    for name, value in LAYOUTS[layout].items():
-        monkeypatch.setattr(broadcast_alternation, name, value)
+def test_biases_do_not_depend_on_the_layout(spark, awkward_dir, every_layout):
+    expected = brute_force.biases(tables.valid_ratings(awkward_dir), iterations=6, damping=2)
+    assert_same_rows(user_and_movie_biases(inputs.ratings(spark, awkward_dir), 6, 2), expected)
+
+
+def test_variants_in_one_pass_equal_separate_fits(spark, awkward_dir, every_layout):
     rows = inputs.ratings(spark, awkward_dir).withColumn("part", STANDARD_HOLDOUT.fold())
     stored = StoredRatings(rows, largest_rank=3)
     variants = [Variant(0.1, 0), Variant(0.5, 0), Variant(0.01, 2), Variant(0.1)]

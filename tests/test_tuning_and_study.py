@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.splits import STANDARD_HOLDOUT
-from reelwise.operators import broadcast_alternation
+from reelwise.operators import user_rows
 from reelwise.operators.training import Settings, StoredRatings
 from reelwise.plans import models, tuning
 from reelwise.plans.intake import CheckedRatings, admit
@@ -95,7 +95,7 @@ def test_errors_ignore_test_rows_and_how_fits_share_passes(spark, ratings, tmp_p
         return search.fits([Settings(2, 0.1, 2), Settings(2, 0.5, 1)]).drop("fit_seconds")
 
     together = errors(ratings.rows, "together")
-    monkeypatch.setattr(broadcast_alternation, "MAX_CATALOGUE_VALUES", 300)
+    monkeypatch.setattr(user_rows, "MAX_CATALOGUE_VALUES", 300)
     other_tests = F.when(STANDARD_HOLDOUT.trains(), F.col("rating")).otherwise(1.0)
     assert_same_rows(errors(ratings.rows.withColumn("rating", other_tests), "apart"), together)
 
