@@ -1,5 +1,6 @@
 """Keeping a factor model up with incoming ratings between full trainings."""
 
+import operator
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,8 @@ class OnlineLearning(StreamJob):
         live = FactorModel.from_vectors(materialize(touched), rank)
 
         users = materialize(self._relearned(batch, "user_id", live.users, live.movies))
-        known_users = union_all([users, live.users.join(users, "user_id", "left_anti")])
+        unchanged = live.users.join(users.select("user_id"), "user_id", "left_anti")
+        known_users = union_all([users, unchanged])
         movies = self._relearned(batch, "movie_id", live.movies, known_users)
 
         rivals = {"saved": self.starting_model, "live": live}
@@ -87,14 +89,14 @@ class OnlineLearning(StreamJob):
     ) -> DataFrame:
         """New moments and vectors for the keys that ``batch`` pairs with a known partner."""
         rank = self.starting_model.rank
-        new = partner_moments(batch, key, partners, rank).withColumn("is_new", F.lit(True))
-        sums = (
-            union_all([new, stored.select(key, "moments")])
-            .groupBy(key)
-            .agg(sum_of_moments(rank), F.max("is_new").alias("is_new"))
+        earlier = stored.select(key, F.col("moments").alias("earlier"))
+        together = F.coalesce(F.zip_with("moments", "earlier", operator.add), "moments")
+        return (
+            partner_moments(batch, key, partners, rank)
+            .join(earlier, key, "left")
+            .withColumn("moments", together)
+            .select(key, best_features(rank, self.reg_param).alias("features"), "moments")
         )
-        features = best_features(rank, self.reg_param).alias("features")
-        return sums.where("is_new").select(key, features, "moments")
 
 
 def _with_moments(model: FactorModel, ratings: DataFrame) -> FactorModel:
