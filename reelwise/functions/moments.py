@@ -26,12 +26,6 @@ def moments_of_rows(rank: int) -> Column:
     return F.expr(f"array({', '.join(sums)}, double(count(*)))").alias("moments")
 
 
-def sum_of_moments(rank: int) -> Column:
-    """Aggregate partial ``moments`` to their sum."""
-    sums = [f"sum(moments[{i}])" for i in range(moment_width(rank))]
-    return F.expr(f"array({', '.join(sums)})").alias("moments")
-
-
 def rating_count() -> Column:
     """The number of ratings summed in ``moments``."""
     return F.element_at("moments", -1).cast("bigint")

@@ -1 +1,5 @@
-"""Transformations that take DataFrames and return DataFrames; none publishes anything."""
+"""Transformations from DataFrames to DataFrames.
+
+Operators publish nothing. Some run Spark jobs when they are called, to measure their input or to
+keep an intermediate result in scratch space.
+"""

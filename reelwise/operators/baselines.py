@@ -81,7 +81,8 @@ def cross_validate_damped_mean(
 
 def backtest_by_week(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """Per week, the error of predicting its events by the movie means known before it began."""
-    events = events.select("movie_id", "rating", week_start("rated_at").alias("week_start"))
+    week = week_start("rated_at").alias("week_start")
+    events = materialize(events.select("movie_id", "rating", week))
     # The export has no week; as null it sorts before every week of the feed.
     periods = (
         union_all([ratings.select("movie_id", "rating"), events])

@@ -1,5 +1,9 @@
 """The rating feed: events that give, change or withdraw ratings, late or more than once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +15,24 @@ from reelwise.sources.scratch import materialize
 STAR_TOTAL = "decimal(36, 16)"
 
 
+def once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, where rows that share it are copies. ``rows`` may be a stream.
+
+    A batch drops copies map-side by itself. A stream does not, so its copies are thinned out
+    before the shuffle, lest a storm of redeliveries land on one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    thinned = rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def given_ratings(feed: DataFrame) -> DataFrame:
     """The events that give a usable rating, each once. ``feed`` may be a stream."""
-    return feed.where(~F.col("withdrawn") & is_usable()).dropDuplicates(["event_id"])
+    return once_each(feed.where(~F.col("withdrawn") & is_usable()), "event_id")
 
 
 def latest_event() -> Column:

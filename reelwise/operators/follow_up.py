@@ -1,75 +1,59 @@
-"""Whether users went on to rate what was recommended to them."""
+"""Whether users went on to rate what was recommended to them.
+
+Joining requests to events would pair every request of a shared account with all its events.
+Instead both go on one timeline per user, and a request reads running totals at the two ends of its
+period.
+
+To count hits, the places of a user's ranking are grouped as in a Fenwick tree: *span* s ends at
+place s and is as long as the lowest set bit of s. A list of any length is then a few spans, and an
+event belongs to a few, so the work is near-linear whatever lengths a user asks for.
+"""
+
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR, exact_stars
 from reelwise.operators.factor_model import FactorModel
+from reelwise.operators.feed import once_each
 from reelwise.operators.frames import record, union_all
 from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import running_totals
 from reelwise.operators.serving import requested_length
-from reelwise.operators.vector_search import best_matches, flatten
+from reelwise.operators.vector_search import flatten
 from reelwise.sources.scratch import materialize
 
 FOLLOW_UP_DAYS = 7
+# The span that every event belongs to, listed or not.
 ALL_EVENTS = 0
 
 
 def follow_up(
     requests: DataFrame, events: DataFrame, model: FactorModel, days: int = FOLLOW_UP_DAYS
 ) -> DataFrame:
-    """Per request with a personal list: the user's events in the next ``days``, and the hits.
-
-    Joining requests to events would pair every request of a shared account with all its events.
-    Instead both go on one timeline per user, and a request reads running totals at the two ends of
-    its period. For hits, places are grouped as in a Fenwick tree: span s covers the places above s
-    without its lowest bit, up to s. A list of any length is then a few spans, and an event belongs
-    to a few, so the work is near-linear whatever lengths a user asks for.
-    """
-    asked = requests.withColumn("length", requested_length())
+    """Per request with a personal list: the user's events in the next ``days``, and the hits."""
+    asked = requests.withColumn("length", requested_length()).where(F.col("length") >= 1)
     known = lookup(asked, model.users.select("user_id"), "user_id", "left_semi")
-    asked = materialize(known.where(F.col("length") >= 1).distinct())
-    longest = asked.groupBy("user_id").agg(F.max("length").alias("longest"))
-    lists = best_matches(
-        model.users.join(longest, "user_id"), model.movies, tuple(PAIR), F.col("longest")
-    )
-    places = flatten(lists).select(*PAIR, "place")
-    of_askers = materialize(lookup(events, longest, "user_id"))
-    happenings = lookup(of_askers, places, PAIR, "left").select(
-        "user_id",
-        F.explode(_spans_holding(F.col("place"), F.col("longest"))).alias("span"),
-        F.col("rated_at").alias("moment"),
-        F.lit(1).alias("n"),
-        F.col("event_id").alias("id"),
-        exact_stars(F.col("rating")).alias("stars"),
-    )
-    start = F.col("requested_at")
-    ends = F.array(
-        record(moment=start, sign=-1),
-        record(moment=start + F.make_dt_interval(F.lit(days)), sign=1),
-    )
-    readings = asked.withColumn("span", F.explode(_spans_covering(F.col("length")))).select(
-        "user_id", "span", F.inline(ends), F.lit(0).alias("n"), F.col("request_id").alias("id")
-    )
-
+    asked = materialize(once_each(known, "request_id"))
     # A reading sorts before the events of the same moment, so it totals strictly earlier ones.
     timeline = running_totals(
-        union_all([happenings, readings]),
+        union_all([_events_by_span(events, asked, model), _readings(asked, days)]),
         {"n": F.col("n"), "stars": F.zeroifnull("stars")},
         order=["moment", "n", "id"],
         within=["user_id", "span"],
     )
 
     def in_period(total: str, spans: Column) -> Column:
-        signed = F.when(F.col("sign") > 0, F.col(total)).otherwise(-F.col(total))
+        signed = F.when(F.col("is_end"), F.col(total)).otherwise(-F.col(total))
         return F.sum(F.when(spans, signed))
 
     listed = F.col("span") != ALL_EVENTS
     n_hits = in_period("running_n", listed)
     hit_stars = in_period("running_stars", listed).cast("double")
     return (
-        timeline.where(F.isnotnull("sign"))
+        timeline.where(F.isnotnull("is_end"))
         .groupBy(F.col("id").alias("request_id"))
         .agg(
             in_period("running_n", ~listed).alias("n_events"),
@@ -79,7 +63,35 @@ def follow_up(
     )
 
 
-def _spans(span_of_width, longest: Column) -> Column:
+def _events_by_span(events: DataFrame, asked: DataFrame, model: FactorModel) -> DataFrame:
+    """The events of users who asked, once for each span in which they count."""
+    longest = asked.groupBy("user_id").agg(F.max("length").alias("longest"))
+    askers = replace(model, users=model.users.join(longest, "user_id"))
+    places = flatten(materialize(askers.recommend(F.col("longest")))).select(*PAIR, "place")
+    of_askers = materialize(lookup(events, longest, "user_id"))
+    return lookup(of_askers, places, PAIR, "left").select(
+        "user_id",
+        F.explode(_spans_holding(F.col("place"), F.col("longest"))).alias("span"),
+        F.col("rated_at").alias("moment"),
+        F.lit(1).alias("n"),
+        F.col("event_id").alias("id"),
+        exact_stars(F.col("rating")).alias("stars"),
+    )
+
+
+def _readings(asked: DataFrame, days: int) -> DataFrame:
+    """For each request and span of its list, a row at either end of its period."""
+    start = F.col("requested_at")
+    ends = F.array(
+        record(moment=start, is_end=False),
+        record(moment=start + F.make_dt_interval(F.lit(days)), is_end=True),
+    )
+    return asked.withColumn("span", F.explode(_spans_covering(F.col("length")))).select(
+        "user_id", "span", F.inline(ends), F.lit(0).alias("n"), F.col("request_id").alias("id")
+    )
+
+
+def _spans(span_of_width: Callable[[Column], Column], longest: Column) -> Column:
     """`ALL_EVENTS` and the distinct spans up to ``longest`` that any power-of-two width gives."""
     widths = F.slice(F.lit([2**bit for bit in range(32)]), 1, F.length(F.bin(longest)))
     spans = F.filter(F.transform(widths, span_of_width), lambda span: span <= longest)

@@ -140,7 +140,7 @@ def run_promotion(
     """
     candidate = fit(ratings.rows, settings)
     rivals = {"saved": registry.model_in_service(), "candidate": candidate}
-    outcome = predict_with_each(later_ratings.select(*RATING_COLUMNS), rivals).agg(
+    outcome = predict_with_each(materialize(later_ratings.select(*RATING_COLUMNS)), rivals).agg(
         F.count("*").alias("n_scored"),
         rmse("saved").alias("saved_rmse"),
         rmse("candidate").alias("candidate_rmse"),

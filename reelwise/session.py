@@ -1,5 +1,7 @@
 """Creating a Spark session, and sharing one between independent pieces of work."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,8 +20,12 @@ DEFAULT_SETTINGS = {
     # Above 2,000 partitions Spark reports only average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,26 +34,43 @@ def build_session(
     builder = SparkSession.builder.appName("reelwise")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage whose cost is computation rather than bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those ``settings`` that the session leaves unset, until the last such block ends."""
+    with _settings_lock:
+        unset = {name for name in settings if spark.conf.get(name, None) is None}
+        lent = [name for name in settings if name in unset or _borrowers[spark, name]]
+        for name in lent:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
 
 
 def concurrently(

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.session import is_local
 from reelwise.sources import files
 
 _application_folders: dict[tuple[str, str | None], str] = {}
@@ -26,7 +27,7 @@ def _application_folder(spark: SparkSession) -> str:
     owner = (context.applicationId, configured)
     with _lock:
         if owner not in _application_folders:
-            shared = configured or context.getCheckpointDir() or _local_fallback(context.master)
+            shared = configured or context.getCheckpointDir() or _local_fallback(spark)
             folder = f"{shared.rstrip('/')}/reelwise-{uuid.uuid4().hex}"
             system, location = files.resolve(spark, folder)
             system.mkdirs(location)
@@ -35,8 +36,8 @@ def _application_folder(spark: SparkSession) -> str:
         return _application_folders[owner]
 
 
-def _local_fallback(master: str) -> str:
-    if not master.startswith("local"):
+def _local_fallback(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from reelwise.session import default_settings, task_count
+from reelwise.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from reelwise.sources.deliveries import N_DELIVERIES, by_arrival
 from reelwise.sources.published import Table, merge_all
 from reelwise.sources.scratch import materialize, scratch_scope
@@ -21,6 +21,11 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Left alone, Spark keeps state in 200 parts and looks up each file of a batch in a task of its own.
+TASK_COUNT_SETTINGS = (
+    SHUFFLE_PARTITIONS,
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
 FILES_PER_BATCH = 10_000
 
 
@@ -56,11 +61,8 @@ class StreamJob(ABC):
     def running(self, inbox: str, interval: str | None = None) -> Iterator[StreamingQuery]:
         """Watch ``inbox`` during the block: every ``interval``, or else for what it holds now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # By default Spark looks up every file of a batch in a task of its own.
-        listing_tasks = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))
-        }
-        with default_settings(self.spark, STATE_SETTINGS | listing_tasks):
+        parallelism = dict.fromkeys(TASK_COUNT_SETTINGS, str(task_count(self.spark)))
+        with default_settings(self.spark, STATE_SETTINGS | parallelism):
             reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
             query = (
                 self.transform(self.read(reader, inbox))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import rmse
-from reelwise.functions.moments import best_features, sum_of_moments
+from reelwise.functions.moments import best_features
 from reelwise.functions.ratings import RATING_COLUMNS, both_sides
 from reelwise.operators.factor_model import FactorModel, predict_with_each
 from reelwise.operators.feed import given_ratings

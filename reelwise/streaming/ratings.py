@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import percent
 from reelwise.functions.ratings import LIST_LENGTH, OK, PAIR, event_status
-from reelwise.operators.feed import add_to_totals, given_ratings, latest_event, standing_rating
+from reelwise.operators.feed import (
+    add_to_totals,
+    given_ratings,
+    latest_event,
+    once_each,
+    standing_rating,
+)
 from reelwise.operators.frames import union_all
 from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import top_rows_per
@@ -36,7 +42,7 @@ class LatestRatings(StreamJob):
         # An unusable event forms a group of its own, and so reaches the sink exactly once.
         rejected_id = F.when(event_status() != OK, F.col("event_id")).alias("rejected_id")
         return (
-            stream.dropDuplicates(["event_id"])
+            once_each(stream, "event_id")
             .groupBy(*PAIR, rejected_id)
             .agg(F.count("*").alias("n_events"), latest_event().alias("event"))
         )

@@ -9,7 +9,7 @@ from reelwise.functions.metrics import classification_scores, confusion_counts
 from reelwise.functions.ratings import RATING_COLUMNS
 from reelwise.operators.evaluation import error_sums, errors_from_sums
 from reelwise.operators.factor_model import FactorModel
-from reelwise.operators.feed import add_to_totals, given_ratings
+from reelwise.operators.feed import add_to_totals, given_ratings, once_each
 from reelwise.operators.popularity import popularity_ranking
 from reelwise.operators.serving import answer_requests
 from reelwise.sources.published import Table
@@ -77,7 +77,7 @@ class RequestServing(StreamJob):
         self.answers = self.table("answers")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        return once_each(stream, "request_id")
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         return {self.answers: answer_requests(batch, self.model, self.ranking)}

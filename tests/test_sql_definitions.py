@@ -1,15 +1,34 @@
 """Every query that SQL can state gives the rows of that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from reelwise.queries.catalog import all_queries, sql_definition
+from reelwise.queries.catalog import Query, all_queries, sql_definition
 from tests.comparison import assert_matches_sql
 
 DEFINED = [query for query in all_queries().values() if sql_definition(query)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """Start all selected comparisons together: on small tables one query leaves most cores idle."""
+
+    def compare(query: Query, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {}
+    for test in selected:
+        query, folder = (test.callspec.params[name] for name in ("query", "folder"))
+        started[test.name] = pool.submit(compare, query, request.getfixturevalue(folder))
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", DEFINED)
-def test_query_matches_its_definition(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+def test_query_matches_its_definition(request, comparisons, query, folder):
+    comparisons[request.node.name].result()
