@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 SCORES_PER_CHUNK = 1 << 18
+FIRST_BAND = 2048
 # Covers the rounding differences between a BLAS product and the term-by-term sum.
 RELATIVE_SLACK = 1e-12
 
@@ -42,19 +43,60 @@ def top_scores(
 ) -> Scores:
     """The exact best candidates of every query, leaving out the ``barred`` (row, column) cells.
 
-    ``candidate_ids`` must ascend. A matrix product, a cache-sized chunk at a time, narrows each
-    query to a few contenders. Only those are summed again term by term and sorted, so a score does
-    not depend on the BLAS build or on which other vectors share the block.
+    ``candidate_ids`` must ascend. Candidates are visited in bands of falling norm. No score can
+    exceed the product of the two norms, so a query drops out as soon as its full list is beyond
+    the reach of the next band (as in LEMP; Teflioudi, Gemulla and Mykytiuk, 2015).
     """
-    if not len(queries) or not len(candidates):
-        return joined([])
-    by_row = np.argsort(barred[0], kind="stable")
-    barred_rows, barred_columns = barred[0][by_row], barred[1][by_row]
-    transposed = np.ascontiguousarray(candidates.T)
-    slack = RELATIVE_SLACK * (np.abs(queries) @ np.abs(transposed).max(axis=1))
+    query_norms, norms = (np.linalg.norm(vectors, axis=1) for vectors in (queries, candidates))
+    slack = RELATIVE_SLACK * query_norms * norms.max(initial=0)
     if decimals is not None:
         slack += 10.0**-decimals
 
+    best = joined([])
+    unvisited, size = np.argsort(-norms), FIRST_BAND
+    while len(unvisited):
+        reach = query_norms * norms[unvisited[0]] + slack
+        rows = np.flatnonzero(reach >= _last_of_full_lists(best, lengths))
+        if not len(rows):
+            break
+        band, unvisited = np.sort(unvisited[:size]), unvisited[size:]
+        inside = np.isin(barred[0], rows) & np.isin(barred[1], band)
+        cells = rows.searchsorted(barred[0][inside]), band.searchsorted(barred[1][inside])
+        found = _search_band(
+            queries[rows], lengths[rows], slack[rows], candidates[band], cells, decimals
+        )
+        found = Scores(rows[found.rows], candidate_ids[band[found.ids]], found.values)
+        best = keep_best(joined([best, found]), lengths, decimals) if len(best.rows) else found
+        size *= 2
+    return best
+
+
+def _last_of_full_lists(best: Scores, lengths: np.ndarray) -> np.ndarray:
+    """Per row, the score of the last entry if its list is full, and minus infinity if not."""
+    counts = np.bincount(best.rows, minlength=len(lengths))
+    is_full = (counts >= lengths) & (counts > 0)
+    last = np.full(len(lengths), -np.inf)
+    last[is_full] = best.values[counts.cumsum()[is_full] - 1]
+    return last
+
+
+def _search_band(
+    queries: np.ndarray,
+    lengths: np.ndarray,
+    slack: np.ndarray,
+    candidates: np.ndarray,
+    barred: tuple[np.ndarray, np.ndarray],
+    decimals: int | None,
+) -> Scores:
+    """Each query's best candidates, with their columns as ids.
+
+    A matrix product, a cache-sized chunk at a time, narrows each query to a few contenders. Only
+    those are summed again term by term and sorted, so a score does not depend on the BLAS build or
+    on which other vectors share the block.
+    """
+    by_row = np.argsort(barred[0], kind="stable")
+    barred_rows, barred_columns = barred[0][by_row], barred[1][by_row]
+    transposed = np.ascontiguousarray(candidates.T)
     parts = []
     step = max(8, SCORES_PER_CHUNK // len(candidates))
     for start in range(0, len(queries), step):
@@ -73,7 +115,7 @@ def top_scores(
         exact = np.zeros(len(rows))
         for terms in (queries[rows] * candidates[columns]).T:
             exact += terms
-        parts.append(keep_best(Scores(rows, candidate_ids[columns], exact), lengths, decimals))
+        parts.append(keep_best(Scores(rows, columns, exact), lengths, decimals))
     return joined(parts)
 
 

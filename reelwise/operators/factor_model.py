@@ -12,6 +12,7 @@ from reelwise.functions.vectors import dot
 from reelwise.operators.frames import union_all
 from reelwise.operators.joins import lookup_each
 from reelwise.operators.vector_search import best_matches
+from reelwise.sources.scratch import materialize
 
 SIDES = ("user", "movie")
 
@@ -54,6 +55,10 @@ class FactorModel:
             for side in SIDES
         )
 
+    def stored(self) -> "FactorModel":
+        """The same model, kept in scratch space."""
+        return FactorModel.from_vectors(materialize(self.vectors()), self.rank)
+
     def for_users(self, users: DataFrame) -> "FactorModel":
         """The model narrowed to those of its users that occur in ``users``."""
         wanted = users.select("user_id").distinct()

@@ -12,7 +12,13 @@ from reelwise.operators.alternation import Alternation, Errors, Variant
 from reelwise.operators.factor_model import FactorModel, predict_with_each, rank_of
 from reelwise.operators.joins import lookup
 from reelwise.operators.least_squares import REG_PARAM
-from reelwise.operators.training import EVALUATION_SETTINGS, Settings, StoredRatings, fit
+from reelwise.operators.training import (
+    EVALUATION_SETTINGS,
+    Settings,
+    StoredRatings,
+    fit,
+    trainer_for,
+)
 from reelwise.plans.intake import CheckedRatings
 from reelwise.sources.published import Table
 from reelwise.sources.scratch import materialize, scratch_scope
@@ -48,7 +54,7 @@ def run_training(
         return load_model(table)
     rows = ratings.rows.where(holdout.trains()) if holdout else ratings.rows
     with scratch_scope(ratings.spark):
-        return save_model(table, fit(rows, settings), notes)
+        return save_model(table, trainer_for(rows, settings.factor_rank)(settings), notes)
 
 
 def run_refinement(

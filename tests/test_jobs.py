@@ -149,7 +149,7 @@ def test_a_stopped_nightly_run_keeps_the_old_lists_and_reuses_its_model(spark, o
     with stop_before_commit("lists"), pytest.raises(Stop):
         recommendations.run_nightly(ratings, output, QUICK)
     assert rows_of(published(spark, output, "lists")) == old
-    with stop_at(models, "fit"):
+    with stop_at(models, "trainer_for"):
         assert rows_of(recommendations.run_nightly(ratings, output, QUICK)) != old
 
 

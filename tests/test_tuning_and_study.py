@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.splits import STANDARD_HOLDOUT
 from reelwise.operators import user_rows
 from reelwise.operators.training import Settings, StoredRatings
+from reelwise.operators.vector_search import flatten
 from reelwise.plans import models, tuning
 from reelwise.plans.intake import CheckedRatings, admit
 from reelwise.plans.study import STAGES, Study
@@ -78,13 +79,13 @@ def test_reports_follow_from_the_recorded_fits(spark, ratings, output):
 
 
 def test_a_stopped_search_repeats_no_finished_fit(spark, ratings, output):
-    with stop_at(models, "fit"), pytest.raises(Stop):
+    with stop_at(models, "trainer_for"), pytest.raises(Stop):
         tuning.run_tuning(ratings, output, {**SMALL_GRID, "factor_rank": (1,)})
     begin = StoredRatings.start_at_random
     with mock.patch.object(StoredRatings, begin.__name__, autospec=True, side_effect=begin) as spy:
         widened = rows_of(tuning.run_tuning(ratings, output, SMALL_GRID))
     assert [call.args[2] for call in spy.call_args_list] == [3]
-    with stop_at(tuning, "StoredRatings"), stop_at(models, "fit"):
+    with stop_at(tuning, "StoredRatings"), stop_at(models, "trainer_for"):
         assert_same_rows(tuning.run_tuning(ratings, output, SMALL_GRID), widened)
 
 
@@ -136,7 +137,10 @@ def test_study_resumes_at_the_stage_that_was_stopped(spark, ratings, output):
     assert list(log["rows_out"]) == [1, 2, 6, 8, 10] and (log["seconds"] > 0).all()
     assert Table(spark, f"{output}/splits/comparison").version() == 1
     assert Table(spark, f"{output}/metrics/metrics").version() == 2
-    assert Table(spark, f"{output}/recommendations/model").notes()["factor_rank"] == 3
+    tuned = Table(spark, f"{output}/tuning/model")
+    assert (tuned.version(), study.serving_settings()) == (1, Settings(3, 0.05, 4))
+    lists = models.load_model(tuned).for_users(study.targets).recommend()
+    assert_same_rows(study.result("recommendations"), flatten(lists))
     unserved = read(spark, output, "recommendations/unserved_targets")
     assert unserved.values.tolist() == [[-5, "no_history", 0]]
     extremes = read(spark, output, "splits/best_and_worst").iloc[0]

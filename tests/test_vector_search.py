@@ -1,6 +1,7 @@
 """Exact and approximate top-n search."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelwise.functions.top_scores import top_scores
+from reelwise.functions import top_scores as kernel
 from reelwise.operators import approximate_search, vector_search
 from reelwise.operators.factor_model import FactorModel
 from reelwise.queries import list_quality, recommendations
@@ -30,7 +31,8 @@ def test_top_scores_equal_a_full_sort(seed, n_queries, n_candidates, many_ties):
     is_barred = draw.random((n_queries, n_candidates)) < draw.choice([0, 0.1, 0.99], (n_queries, 1))
     ids = np.arange(n_candidates) * 7 - 100
 
-    found = top_scores(queries, lengths, candidates, ids, np.nonzero(is_barred))
+    with mock.patch.object(kernel, "FIRST_BAND", draw.choice([1, 20, 1000])):
+        found = kernel.top_scores(queries, lengths, candidates, ids, np.nonzero(is_barred))
 
     expected = []
     for row, (x, y, z) in enumerate(queries):
