@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from reelwise.functions.metrics import or_zero
 from reelwise.functions.rating_groups import Pairs
 from reelwise.functions.ratings import PAIR
-from reelwise.functions.vectors import whole
+from reelwise.functions.vectors import Batches, whole
 from reelwise.operators import user_rows
 from reelwise.operators.frames import union_all
 from reelwise.operators.joins import KeyedLookup
-from reelwise.operators.user_rows import Batches
 from reelwise.sources.scratch import materialize
 
 DAMPING = 5

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from reelwise.functions import moments
 from reelwise.functions.rating_groups import PAIRS_PER_STACK, Pairs, RatingGroups
-from reelwise.functions.vectors import from_matrix, to_matrix, whole
+from reelwise.functions.vectors import Batches, from_matrix, to_matrix, whole
 from reelwise.operators.alternation import Alternation, Errors, Variant
-from reelwise.operators.user_rows import Batches, unpack_users, user_chunks
+from reelwise.operators.user_rows import unpack_users, user_chunks
 
 # Most numbers in the moments that a task holds (128 MB as doubles).
 MAX_MOMENT_VALUES = 16_000_000

@@ -61,8 +61,15 @@ class FactorModel:
 
     def for_users(self, users: DataFrame) -> "FactorModel":
         """The model narrowed to those of its users that occur in ``users``."""
-        wanted = users.select("user_id").distinct()
-        return replace(self, users=self.users.join(wanted, "user_id", "left_semi"))
+        return replace(self, users=_among(self.users, users, "user_id"))
+
+    def for_pairs(self, rows: DataFrame) -> "FactorModel":
+        """The model narrowed to the users and movies of ``rows``.
+
+        An outer join cannot broadcast the side that it keeps, so scoring a small batch without
+        this would shuffle the whole model.
+        """
+        return replace(self.for_users(rows), movies=_among(self.movies, rows, "movie_id"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``, dropping rows whose user or movie is unknown."""
@@ -97,6 +104,10 @@ def predict_with_each(rows: DataFrame, models: Mapping[str, FactorModel]) -> Dat
     return _with_predictions(rows, models, "inner").select(*rows.columns, *models)
 
 
+def _among(vectors: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    return vectors.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def _with_predictions(rows: DataFrame, models: Mapping[str, FactorModel], how: str) -> DataFrame:
     """Join all user vectors, then all movie vectors, so rows move at most once per side."""
 

@@ -1,16 +1,13 @@
 """The rating feed: events that give, change or withdraw ratings, late or more than once."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR, RATING_COLUMNS, exact_stars, is_usable
+from reelwise.functions.vectors import Batches
 from reelwise.operators.frames import union_all
 from reelwise.operators.quality import collapse_pairs
-from reelwise.sources.scratch import materialize
 
 STAR_TOTAL = "decimal(36, 16)"
 
@@ -22,7 +19,7 @@ def once_each(rows: DataFrame, key: str) -> DataFrame:
     before the shuffle, lest a storm of redeliveries land on one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
@@ -55,47 +52,40 @@ def starting_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def pair_changes(pairs: DataFrame, events: DataFrame) -> DataFrame:
-    """The new state of each pair that ``events`` change, with its ``previous_rating``.
+def deciding_events(events: DataFrame) -> DataFrame:
+    """The `latest_event` of each pair."""
+    return events.groupBy(*PAIR).agg(latest_event().alias("event")).select(*PAIR, "event.*")
+
+
+def pair_changes(pairs: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The new state of each pair that its ``deciding`` event changes, and its ``previous_rating``.
 
     A withdrawn pair keeps its row with a null rating, so an older rating that arrives late cannot
     revive it. Events that were applied before change nothing.
     """
-    # Stored, a small batch is known to be small, and filters the pairs without shuffling them.
-    latest = events.groupBy(*PAIR).agg(latest_event().alias("event"))
-    winners = materialize(latest.select(*PAIR, "event.*"))
     recency = F.struct("rated_at", "event_id")
-    stored = pairs.join(winners, PAIR, "left_semi").select(
-        *PAIR, F.col("rating").alias("previous_rating"), recency.alias("stored_recency")
-    )
+    stored = pairs.select(*PAIR, F.col("rating").alias("previous_rating"), recency.alias("applied"))
     return (
-        winners.join(stored, PAIR, "left")
-        .where(F.isnull("stored_recency.event_id") | (recency > F.col("stored_recency")))
+        deciding.join(stored, PAIR, "left")
+        .where(F.isnull("applied.event_id") | (recency > F.col("applied")))
         .select(*PAIR, standing_rating(), "event_id", "rated_at", "previous_rating")
     )
 
 
-def updated_movie_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new ``n_ratings`` and ``stars`` of the movies that ``changes`` of pairs touch.
+def movie_differences(changes: DataFrame) -> DataFrame:
+    """By how much ``changes`` of pairs move each movie's ``n_ratings`` and ``stars``.
 
     Stars are summed as decimals, so taking a rating back cancels it exactly, in any order.
     """
     before, after = (F.zeroifnull(exact_stars(F.col(c))) for c in ("previous_rating", "rating"))
-    differences = changes.groupBy("movie_id").agg(
+    return changes.groupBy("movie_id").agg(
         (F.count("rating") - F.count("previous_rating")).alias("n_ratings"),
         F.sum(after - before).cast(STAR_TOTAL).alias("stars"),
     )
-    return add_to_totals(totals, differences, ["movie_id"])
-
 
-def add_to_totals(
-    totals: DataFrame, increments: DataFrame, key: list[str], scope: list[str] | None = None
-) -> DataFrame:
-    """The stored ``totals`` plus ``increments``, for the keys that those touch.
 
-    With ``scope``, a part of the key, all stored rows that share it with an increment are returned.
-    """
-    touched = totals.join(increments, scope or key, "left_semi").select(increments.columns)
+def add_to_totals(totals: DataFrame, increments: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the sum of ``totals`` and ``increments`` in every other column of the latter."""
     amounts = {name: kind for name, kind in increments.dtypes if name not in key}
     sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts.items()]
-    return union_all([increments, touched]).groupBy(*key).agg(*sums)
+    return union_all([increments, totals]).groupBy(*key).agg(*sums)

@@ -1,6 +1,7 @@
 """The graph in which every rating links a user and a movie: its dense core and its islands."""
 
-from collections.abc import Iterator
+from collections import defaultdict
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -9,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import MIN_SUPPORT, PAIR, both_sides
+from reelwise.functions.vectors import Batches
 from reelwise.operators.frames import union_all
 from reelwise.operators.joins import KeyedLookup, lookup, lookup_each
 from reelwise.sources.scratch import LoopState, materialize
 
+# Most links that one task resolves by itself; a larger number takes further distributed passes.
 MAX_LINKS_IN_ONE_STEP = 250_000
+PASSES_PER_LOOK_AHEAD = 4
 
 _NODE = ["side", "source_id"]
 _OTHER_SIDE = {"user": "movie", "movie": "user"}
@@ -23,7 +27,8 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
     """The users and movies that keep ``min_pairs`` distinct partners when all weaker ones leave.
 
     The pairs are never rewritten. Each pass looks up only the partners of the nodes that just left
-    and lowers their counts, until no node is left below the minimum.
+    and lowers their counts, until no node is left below the minimum. So that a long chain of
+    removals does not cost a pass per link, every few passes the chain is followed ahead.
     """
     pairs = materialize(ratings.select(*PAIR).distinct())
     degrees = pairs.select(both_sides()).groupBy(*_NODE).agg(F.count("*").alias("n_pairs"))
@@ -37,11 +42,15 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
         lost, other = lookups[side].join(pairs, ids, "left_semi"), _OTHER_SIDE[side]
         return lost.select(F.lit(other), f"{other}_id", F.lit(-1)).toDF(*_NODE, "n_pairs")
 
-    is_weak = F.col("n_pairs") < min_pairs
+    is_weak, passes = F.col("n_pairs") < min_pairs, count(1)
     while not (leaving := nodes.where(is_weak)).isEmpty():
+        staying = nodes.where(~is_weak)
+        if next(passes) % PASSES_PER_LOOK_AHEAD == 0:
+            doomed = _doomed_nodes(pairs, nodes, min_pairs)
+            leaving, staying = union_all([leaving, doomed]), staying.join(doomed, _NODE, "anti")
         losses = [partners_of(leaving, side) for side in _OTHER_SIDE]
         recounted = (
-            union_all([nodes.where(~is_weak), *losses])
+            union_all([staying, *losses])
             .groupBy(*_NODE)
             .agg(F.sum("n_pairs").alias("n_pairs"), F.max("n_pairs_before").alias("n_pairs_before"))
         )
@@ -49,6 +58,45 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
     return nodes
 
 
+def _doomed_nodes(pairs: DataFrame, nodes: DataFrame, min_pairs: int) -> DataFrame:
+    """Nodes that are sure to fall below the minimum later, found among those close to it.
+
+    All other nodes are taken to stay, so this can only bring removals forward. It finds nothing if
+    the links between such fragile nodes are too many for one step.
+    """
+    fragile = nodes.where(F.col("n_pairs") < 2 * min_pairs)
+    ends = {
+        f"{side}_id": fragile.where(F.col("side") == side)
+        .select("source_id", "n_pairs")
+        .toDF(f"{side}_id", f"{side}_pairs")
+        for side in _OTHER_SIDE
+    }
+    links = materialize(lookup_each(pairs, ends))
+    if links.count() > MAX_LINKS_IN_ONE_STEP:
+        return nodes.select(*_NODE).limit(0)
+    follow = partial(_follow_removals, min_pairs)
+    return materialize(links.coalesce(1).mapInArrow(follow, "side string, source_id bigint"))
+
+
+def _follow_removals(min_pairs: int, batches: Batches) -> Batches:
+    n_pairs, partners = {}, defaultdict(list)
+    for batch in batches:
+        for link in batch.to_pylist():
+            user, movie = ("user", link["user_id"]), ("movie", link["movie_id"])
+            n_pairs[user], n_pairs[movie] = link["user_pairs"], link["movie_pairs"]
+            partners[user].append(movie)
+            partners[movie].append(user)
+    leaving = [node for node, n in n_pairs.items() if n < min_pairs]
+    n_weak = len(leaving)
+    for node in leaving:
+        for partner in partners[node]:
+            n_pairs[partner] -= 1
+            if n_pairs[partner] == min_pairs - 1:
+                leaving.append(partner)
+    if doomed := leaving[n_weak:]:
+        yield pa.record_batch(dict(zip(_NODE, zip(*doomed))))
+
+
 def components(ratings: DataFrame) -> DataFrame:
     """Per connected component: its smallest movie id and its users, movies and ratings.
 
@@ -93,7 +141,7 @@ def _random_mergers(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("winner", draw("winner")).alias("merged_into"))
 
 
-def _resolve_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _resolve_links(batches: Batches) -> Batches:
     """Merge each node into the smallest of its component, by hooking and pointer jumping."""
     ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
     if not ends:

@@ -13,13 +13,15 @@ SAMPLE_FRACTION = 0.001
 # A key is hot if it has this many rows, and more than half of what a task gets on average.
 MIN_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
+# Rows that would fit a broadcast this many times over cannot burden any task.
+TOO_SMALL_TO_SAMPLE = 10
 
 
-def spark_broadcasts(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table's size lets it broadcast the table."""
+def spark_broadcasts(table: DataFrame, times: int = 1) -> bool:
+    """Whether, by Spark's own estimate, the table could be broadcast at ``times`` its size."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(size) <= limit
+    return int(size) * times <= limit
 
 
 class KeyedLookup:
@@ -33,7 +35,7 @@ class KeyedLookup:
 
     def __init__(self, facts: DataFrame, on: str | Sequence[str]) -> None:
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._facts = facts.select(*self._keys)
+        self._facts = facts
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join."""
@@ -48,12 +50,15 @@ class KeyedLookup:
         return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
     def _digest(self) -> Column:
-        return F.xxhash64(*(F.col(name).cast(kind) for name, kind in self._facts.dtypes))
+        kinds = dict(self._facts.dtypes)
+        return F.xxhash64(*(F.col(name).cast(kinds[name]) for name in self._keys))
 
     @cached_property
     def _salts_needed(self) -> dict[int, int]:
         """For the digest of each hot key, into how many parts its rows should be split."""
-        sample = self._facts.sample(SAMPLE_FRACTION, seed=0)
+        if spark_broadcasts(self._facts, times=TOO_SMALL_TO_SAMPLE):
+            return {}
+        sample = self._facts.select(*self._keys).sample(SAMPLE_FRACTION, seed=0)
         # The rollup adds the size of the whole sample, as a row that sorts first.
         counts = sample.rollup(self._digest().alias("digest")).count()
         largest = counts.orderBy(F.desc("count"), "digest").take(MAX_HOT_KEYS + 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.metrics import or_zero
 from reelwise.functions.rating_groups import Pairs
 from reelwise.functions.ratings import PAIR
-from reelwise.functions.vectors import whole
+from reelwise.functions.vectors import Batches, whole
 from reelwise.session import task_count
 
 # Most numbers in the movie vectors that one pass broadcasts (64 MB as doubles).
@@ -24,8 +24,6 @@ MAX_CATALOGUE_MOVIES = 500_000
 MIN_ROWS_PER_TASK = 200_000
 PAIRS_PER_CHUNK = 1_000_000
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def catalogue_extent(movie_counts: DataFrame) -> tuple[int, int]:
     """The numbers of movies and of ratings, from the ``count`` of each movie."""

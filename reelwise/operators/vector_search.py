@@ -9,7 +9,6 @@ Inside this module *queries* have ``query``, ``features`` and ``length``, and *c
 ``candidate`` and ``features``. Either may have ``barred``: ids of the other side never to match.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.top_scores import Scores, joined, keep_best, top_scores
-from reelwise.functions.vectors import list_entries, to_matrix
+from reelwise.functions.vectors import Batches, list_entries, to_matrix
 from reelwise.operators.ordering import top_rows_per
 from reelwise.session import task_count
 
@@ -179,9 +178,7 @@ def _with_barred(
     return streamed.join(barred, key, "left")
 
 
-def _search_held_candidates(
-    held: Broadcast, decimals: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search_held_candidates(held: Broadcast, decimals: int | None, batches: Batches) -> Batches:
     candidates = held.value
     for batch in batches:
         longest = min(batch["length"].to_numpy().max(initial=1), max(len(candidates), 1))
@@ -191,9 +188,7 @@ def _search_held_candidates(
             yield _as_lists(queries, _search(queries, candidates, decimals))
 
 
-def _search_held_queries(
-    held: Broadcast, decimals: int | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _search_held_queries(held: Broadcast, decimals: int | None, batches: Batches) -> Batches:
     queries = held.value
     best = joined([])
     for batch in batches:

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import OK, PAIR, RATING_COLUMNS, event_status
-from reelwise.operators.feed import STAR_TOTAL, pair_changes, starting_pairs, updated_movie_totals
+from reelwise.operators.feed import (
+    STAR_TOTAL,
+    add_to_totals,
+    deciding_events,
+    movie_differences,
+    pair_changes,
+    starting_pairs,
+)
 from reelwise.sources.deliveries import N_DELIVERIES, by_arrival
 from reelwise.sources.published import Table, merge_all
-from reelwise.sources.scratch import scratch_scope
+from reelwise.sources.scratch import materialize, scratch_scope
 
 
 class CurrentRatings:
@@ -36,14 +43,17 @@ class CurrentRatings:
         checked = events.withColumn("status", event_status())
         applies = F.col("status") == OK
         with scratch_scope(events.sparkSession):
-            changes = pair_changes(self.pairs.read(), checked.where(applies))
+            # Once stored, a small batch is known to be small, and is broadcast to the pairs.
+            deciding = materialize(deciding_events(checked.where(applies)))
+            changes = pair_changes(self.pairs.find(deciding), deciding)
             merge_all({self.pairs: changes, self.quarantine: checked.where(~applies).distinct()})
 
     def refresh_movie_totals(self) -> None:
         """Carry the changes of each version of ``pairs`` not yet summarised into the totals."""
         done = self.movie_totals.notes().get("pairs_version", 0)
         for version in range(done + 1, self.pairs.version() + 1):
-            totals = updated_movie_totals(self.movie_totals.read(), self.pairs.changes(version))
+            differences = movie_differences(self.pairs.changes(version))
+            totals = add_to_totals(self.movie_totals.find(differences), differences, ["movie_id"])
             self.movie_totals.merge(totals, notes={"pairs_version": version})
 
     def ratings(self) -> DataFrame:

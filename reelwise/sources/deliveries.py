@@ -1,14 +1,13 @@
 """Cutting a recorded log into the deliveries in which it arrived, for backfills and replays."""
 
-from collections.abc import Iterator
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.vectors import Batches
 from reelwise.sources import files
 
 N_DELIVERIES = 3
@@ -40,13 +39,13 @@ def write_as_files(deliveries: DataFrame, folder: str) -> None:
     """Have the executors write each ``body`` to ``folder`` under its `name_on_disk`.
 
     A file appears by a rename, so a watching stream never sees part of one and a retried task does
-    no harm.
+    no harm. The folder must be on a file system that pyarrow can write to.
     """
     files.make_folder(deliveries.sparkSession, folder)
     address = urlsplit(files.full_uri(deliveries.sparkSession, folder))
     uri = address._replace(scheme=ARROW_SCHEMES.get(address.scheme, address.scheme)).geturl()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         system, root = fs.FileSystem.from_uri(uri)
         draft = f"{root}/.draft-{TaskContext.get().taskAttemptId()}"
         for batch in batches:

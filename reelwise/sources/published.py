@@ -32,10 +32,17 @@ class Table:
         self.path = path
         self.key = list(key)
         self._schema = schema
+        self._latest_seen: int | None = None
 
     def version(self) -> int:
         """The number of the latest version; 0 before the first write."""
-        return files.count_entries(self.spark, f"{self.path}/_versions")
+        latest = self._latest_seen
+        if latest is None:
+            latest = files.count_entries(self.spark, f"{self.path}/_versions")
+        while files.exists(self.spark, self._record_path(latest + 1)):
+            latest += 1
+        self._latest_seen = latest
+        return latest
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
@@ -46,6 +53,17 @@ class Table:
             raise FileNotFoundError(f"no such table or version at {self.path}")
         return small_table(self.spark, [], self._schema)
 
+    def find(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in the key, or ``on`` a part of it.
+
+        Parts are filtered before they are combined, so few wanted keys cost a scan and no shuffle.
+        """
+        record, on = self._record(), list(on or self.key)
+        keys = wanted.select(*on).distinct()
+        if len(record.get("parts", [])) <= 1:
+            return self.read().join(keys, on, "left_semi")
+        return _newest(self._aged(record, record["parts"]).join(keys, on, "left_semi"), self.key)
+
     def changes(self, version: int) -> DataFrame:
         """Only the rows that were written to make ``version``."""
         record = self._record(version)
@@ -127,19 +145,25 @@ class Table:
         folders = [f"{self.path}/{part['folder']}" for part in parts]
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def _aged(self, record: dict, parts: list[dict]) -> DataFrame:
+        """The rows of all ``parts`` with an ``_age`` that is 0 for the newest."""
+        scans = (self._scan(record, [part]) for part in reversed(parts))
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(scans))
+        return reduce(DataFrame.union, aged)
+
     def _combine(self, record: dict, parts: list[dict]) -> DataFrame:
         """Per key, the row of the newest part. The oldest and largest part is only filtered."""
         key = record["key"]
         if not key or len(parts) == 1:
             return self._scan(record, parts)
-        oldest, *later = (self._scan(record, [part]) for part in parts)
-        updates = reduce(
-            DataFrame.union, (part.withColumn("_age", F.lit(-n)) for n, part in enumerate(later))
-        )
-        newest_row = F.min_by(F.struct(*oldest.columns), "_age").alias("_row")
-        newest = updates.groupBy(*key).agg(newest_row)
-        untouched = oldest.join(updates, key, "left_anti")
-        return newest.select("_row.*").unionByName(untouched)
+        updates = self._aged(record, parts[1:])
+        untouched = self._scan(record, parts[:1]).join(updates, key, "left_anti")
+        return _newest(updates, key).unionByName(untouched)
+
+
+def _newest(aged: DataFrame, key: list[str]) -> DataFrame:
+    row = F.struct(*aged.drop("_age").columns)
+    return aged.groupBy(*key).agg(F.min_by(row, "_age").alias("_row")).select("_row.*")
 
 
 def find_tables(spark: SparkSession, path: str) -> Iterator[Table]:

@@ -56,9 +56,8 @@ class OnlineLearning(StreamJob):
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         rank = self.starting_model.rank
-        named = batch.select(both_sides()).distinct()
-        touched = self.model.read().join(named, self.model.key, "left_semi")
-        live = FactorModel.from_vectors(materialize(touched), rank)
+        named = self.model.find(batch.select(both_sides()))
+        live = FactorModel.from_vectors(materialize(named), rank)
 
         users = materialize(self._relearned(batch, "user_id", live.users, live.movies))
         unchanged = live.users.join(users.select("user_id"), "user_id", "left_anti")

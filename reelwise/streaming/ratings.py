@@ -15,7 +15,6 @@ from reelwise.operators.feed import (
     standing_rating,
 )
 from reelwise.operators.frames import union_all
-from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import top_rows_per
 from reelwise.operators.profile import pooled_habits, rating_habits, totals_by
 from reelwise.sources.published import Table
@@ -113,9 +112,10 @@ class DailyDistribution(StreamJob):
         new = batch.groupBy(F.to_date("rated_at").alias("rated_day"), "rating").agg(
             F.count_if(~is_late).alias("n_ratings"), F.count_if(is_late).alias("n_late")
         )
-        counts = add_to_totals(self.distribution.read(), new, self.distribution.key, ["rated_day"])
+        same_days = self.distribution.find(new, on=["rated_day"])
+        counts = add_to_totals(same_days, new, self.distribution.key)
         days = counts.groupBy("rated_day").agg(F.sum("n_ratings").alias("on_time"))
-        shares = lookup(counts, days, "rated_day").select(
+        shares = counts.join(days, "rated_day").select(
             *counts.columns, percent(F.col("n_ratings"), F.col("on_time")).alias("pct")
         )
         return {self.distribution: shares, self.late_events: batch.where(is_late)}
@@ -154,9 +154,8 @@ class TrendingMovies(StreamJob):
         return totals_by(in_windows, "window_start", "movie_id")
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        stored = self.lists.read()
-        touched = stored.join(batch.select("window_start").distinct(), "window_start", "left_semi")
-        unchanged = touched.join(batch, ["window_start", "movie_id"], "left_anti").drop("place")
+        stored = self.lists.find(batch, on=["window_start"])
+        unchanged = stored.join(batch, ["window_start", "movie_id"], "left_anti").drop("place")
         order = [F.desc("n_ratings"), "movie_id"]
         lists = top_rows_per(union_all([batch, unchanged]), ["window_start"], self.length, order)
         return {self.lists: lists.select(stored.columns)}

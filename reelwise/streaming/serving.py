@@ -28,7 +28,7 @@ class EventScoring(StreamJob):
         return given_ratings(stream).select("event_id", *RATING_COLUMNS)
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        return {self.scores: self.model.score(batch)}
+        return {self.scores: self.model.for_pairs(batch).score(batch)}
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -50,10 +50,10 @@ class DailyError(StreamJob):
         return given_ratings(stream).select(rated_day, *RATING_COLUMNS)
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        by_day = self.model.score(batch).groupBy("rated_day")
+        by_day = self.model.for_pairs(batch).score(batch).groupBy("rated_day")
         sums = by_day.agg(F.count("*").alias("n_events"), *error_sums(), *confusion_counts())
         if self.days.version():
-            sums = add_to_totals(self.days.read(), sums, self.days.key)
+            sums = add_to_totals(self.days.find(sums), sums, self.days.key)
         return {self.days: sums.withColumns(errors_from_sums() | classification_scores())}
 
     def result(self) -> DataFrame:
@@ -80,7 +80,7 @@ class RequestServing(StreamJob):
         return once_each(stream, "request_id")
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        return {self.answers: answer_requests(batch, self.model, self.ranking)}
+        return {self.answers: answer_requests(batch, self.model.for_users(batch), self.ranking)}
 
     def result(self) -> DataFrame:
         return self.answers.read()

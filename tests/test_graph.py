@@ -1,5 +1,7 @@
 """The dense core and the islands of the rating graph."""
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -24,14 +26,27 @@ def test_core_equals_plain_peeling(spark, request, folder):
     assert_same_rows(min_support_core(spark, data_dir), expected)
 
 
-def test_removals_cascade_down_a_tail_and_stop_at_the_ring(spark):
+@pytest.mark.parametrize("tail_length, links_in_one_step", [(5, 0), (2000, 10_000)])
+def test_removals_cascade_down_a_tail_and_stop_at_the_ring(
+    spark, monkeypatch, tail_length, links_in_one_step
+):
+    monkeypatch.setattr(graph, "MAX_LINKS_IN_ONE_STEP", links_in_one_step)
     ring = [*chain(0, 3), (3, 3, 3.0), (3, 0, 3.0), (3, 0, 1.0)]
-    tail = [(9, 0, 3.0), (9, 10, 3.0), *chain(10, 5)]
+    tail = [(9, 0, 3.0), (9, 10, 3.0), *chain(10, tail_length)]
     core = graph.dense_core(tables.frame(spark, "ratings", ring + tail), min_pairs=2)
     expected = [("user", n, 2, 2) for n in range(4)] + [("movie", n, 2, 2) for n in (1, 2, 3)]
     assert_same_rows(core, [*expected, ("movie", 0, 2, 3)])
 
 
+@pytest.mark.parametrize("n_links", [1000, 1080])
+def test_looking_ahead_removes_nothing_that_would_stay(spark, monkeypatch, n_links):
+    monkeypatch.setattr(graph, "PASSES_PER_LOOK_AHEAD", 1)
+    draw = random.Random(n_links)
+    rows = [(draw.randrange(300), draw.randrange(300), 3.0) for _ in range(n_links)]
+    expected = brute_force.core(pd.DataFrame(rows, columns=RATING_COLUMNS), min_pairs=3)
+    assert_same_rows(graph.dense_core(tables.frame(spark, "ratings", rows), min_pairs=3), expected)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_components_equal_plain_search(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

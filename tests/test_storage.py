@@ -74,6 +74,14 @@ def test_compaction_keeps_the_rows_and_spares_a_large_base(spark, output, rows,
     assert len(local_files(latest)) <= 3 and set(base) < set(local_files(latest))
 
 
+def test_finding_rows_gives_their_newest_state_and_sees_other_writers(spark, output, rows):
+    table, wanted = Table(spark, output, ["key"], SCHEMA), rows((1, ""), (1, ""), (2, ""), (9, ""))
+    assert table.find(wanted).isEmpty()
+    for update in ([(1, "a"), (2, "a"), (3, "a")], [(1, "b")], [(1, "c"), (3, "c")]):
+        Table(spark, output, ["key"]).merge(rows(*update))
+    assert rows_of(table.find(wanted)) == [(1, "c"), (2, "a")]
+
+
 def test_a_record_is_never_overwritten(spark, output):
     files.create_json(spark, f"{output}/record.json", {"writer": 1})
     with pytest.raises(FileExistsError):
