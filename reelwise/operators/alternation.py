@@ -47,7 +47,7 @@ class Errors(NamedTuple):
 
 
 class Alternation(ABC):
-    """Fits of one rank that advance together from the same starting vectors of the movies."""
+    """Fits of one rank that advance together, from a starting vector per variant and movie."""
 
     @abstractmethod
     def advance(self, measure: bool = False) -> list[Errors] | None:
@@ -80,7 +80,7 @@ class JoinAlternation(Alternation):
         self._variants = variants
         self._lookups = {key: KeyedLookup(ratings, key) for key in PAIR}
         self._state = LoopState(ratings.sparkSession)
-        self._movies = start.withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
+        self._movies = start
 
     def advance(self, measure: bool = False) -> list[Errors] | None:
         with scratch_scope(self._ratings.sparkSession):

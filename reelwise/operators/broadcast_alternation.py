@@ -39,13 +39,12 @@ class BroadcastAlternation(Alternation):
     ) -> None:
         self._users = users
         self._variants = list(variants)
-        movies = start.toArrow().sort_by("movie_id")
-        self._movie_ids = movies["movie_id"].to_numpy()
-        features = to_matrix(movies["features"]).reshape(-1, 1, rank)
-        self._vectors = features.repeat(len(variants), axis=1)
+        movies = start.toArrow().sort_by([("movie_id", "ascending"), ("variant", "ascending")])
+        self._movie_ids = np.unique(movies["movie_id"])
+        self._vectors = to_matrix(movies["features"]).reshape(-1, len(variants), rank).copy()
         self._n_ratings = np.zeros(self._vectors.shape[:2], dtype=np.int64)
         n_values = 2 * self._n_ratings.size * moments.moment_width(rank)
-        n_tasks = min(len(users.inputFiles()), len(movies))
+        n_tasks = min(len(users.inputFiles()), len(self._movie_ids))
         self._n_buckets = max(1, n_tasks, math.ceil(n_values / MAX_MOMENT_VALUES))
 
     def advance(self, measure: bool = False) -> list[Errors] | None:

@@ -45,7 +45,7 @@ def tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budgeted_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find good settings for about a fifth of the full grid's cost, dropping poor ones early."""
+    """Find good settings in a sixth of the full grid's iterations, dropping poor ones early."""
     return tuning.run_successive_halving(*inputs.job_start(spark, data_dir, "halving"))
 
 

@@ -78,6 +78,13 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
     return json.loads(_read_bytes(system, location)) if system.exists(location) else None
 
 
+def read_all_json(spark: SparkSession, folder: str) -> list[dict]:
+    """All records stored in ``folder``; none if it does not exist."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [json.loads(_read_bytes(system, entry.getPath())) for entry in entries]
+
+
 def create_json(spark: SparkSession, path: str, record: dict) -> None:
     """Store a new record so that it appears whole or not at all; an existing one is an error."""
     system, location = resolve(spark, path)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.splits import STANDARD_HOLDOUT
 from reelwise.operators import user_rows
+from reelwise.operators.broadcast_alternation import BroadcastAlternation
 from reelwise.operators.training import Settings, StoredRatings
 from reelwise.operators.vector_search import flatten
 from reelwise.plans import models, tuning
+from reelwise.plans.cross_validation import CrossValidation
 from reelwise.plans.intake import CheckedRatings, admit
 from reelwise.plans.study import STAGES, Study
 from reelwise.queries import models as queries
@@ -33,6 +35,10 @@ def read(spark, output: str, name: str) -> pd.DataFrame:
     return Table(spark, f"{output}/{name}").read().toPandas()
 
 
+def spy_on(owner: type, method: str):
+    return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
 def test_full_grid(spark, sample_dir):
     results = queries.tuning_job(spark, sample_dir).toPandas().sort_values("place")
     ratings = tables.valid_ratings(sample_dir)
@@ -81,37 +87,54 @@ def test_reports_follow_from_the_recorded_fits(spark, ratings, output):
 def test_a_stopped_search_repeats_no_finished_fit(spark, ratings, output):
     with stop_at(models, "trainer_for"), pytest.raises(Stop):
         tuning.run_tuning(ratings, output, {**SMALL_GRID, "factor_rank": (1,)})
-    begin = StoredRatings.start_at_random
-    with mock.patch.object(StoredRatings, begin.__name__, autospec=True, side_effect=begin) as spy:
+    with spy_on(StoredRatings, "start_at_random") as spy:
         widened = rows_of(tuning.run_tuning(ratings, output, SMALL_GRID))
     assert [call.args[2] for call in spy.call_args_list] == [3]
-    with stop_at(tuning, "StoredRatings"), stop_at(models, "trainer_for"):
+    with stop_at(StoredRatings, "__init__"), stop_at(models, "trainer_for"):
         assert_same_rows(tuning.run_tuning(ratings, output, SMALL_GRID), widened)
 
 
+def test_a_stopped_fit_goes_on_from_the_longest_finished_one(ratings, tmp_path):
+    def errors(folder: str):
+        search = CrossValidation(ratings, str(tmp_path / folder), STANDARD_HOLDOUT, 2)
+        candidates = [Settings(2, penalty, length) for penalty in (0.1, 0.5) for length in (2, 5)]
+        return search.fits(candidates).drop("fit_seconds")
+
+    with stop_at(BroadcastAlternation, "advance", call=4), pytest.raises(Stop):
+        errors("stopped")
+    with spy_on(BroadcastAlternation, "advance") as passes:
+        resumed = errors("stopped")
+    assert passes.call_count == 3
+    assert_same_rows(resumed, errors("unbroken"))
+
+
 def test_errors_ignore_test_rows_and_how_fits_share_passes(spark, ratings, tmp_path, monkeypatch):
     def errors(rows, name: str):
         folder = str(tmp_path / name)
-        search = tuning.CrossValidation(admit(rows, folder), folder, STANDARD_HOLDOUT, 2)
+        search = CrossValidation(admit(rows, folder), folder, STANDARD_HOLDOUT, 2)
         return search.fits([Settings(2, 0.1, 2), Settings(2, 0.5, 1)]).drop("fit_seconds")
 
     together = errors(ratings.rows, "together")
     monkeypatch.setattr(user_rows, "MAX_CATALOGUE_VALUES", 300)
     other_tests = F.when(STANDARD_HOLDOUT.trains(), F.col("rating")).otherwise(1.0)
     assert_same_rows(errors(ratings.rows.withColumn("rating", other_tests), "apart"), together)
+    monkeypatch.setattr(user_rows, "MAX_CATALOGUE_VALUES", 0)
+    assert_same_rows(errors(ratings.rows, "by joins"), together)
 
 
 def test_halving_keeps_the_leaders_of_each_rung(spark, sample_dir):
-    report = queries.budgeted_tuning(spark, sample_dir).toPandas()
-    rungs = [rung.sort_values("cv_rmse") for _, rung in report.groupby("rung")]
+    with spy_on(BroadcastAlternation, "advance") as passes:
+        report = queries.budgeted_tuning(spark, sample_dir).toPandas()
+    rungs = [rung.sort_values("validation_rmse") for _, rung in report.groupby("rung")]
     settings = [list(zip(rung["factor_rank"], rung["reg_param"])) for rung in rungs]
-    assert list(map(len, settings)) == [9, 4, 2]
+    assert list(map(len, settings)) == [9, 3, 1]
     assert all(set(later) == set(now[: len(later)]) for now, later in zip(settings, settings[1:]))
-    assert (report["max_iter"] * report["n_folds"]).sum() == 175
+    assert sum(len(call.args[0]._variants) for call in passes.call_args_list) == 65
     (winner,) = report[report["is_winner"]].itertuples()
     ratings = tables.valid_ratings(sample_dir)
     train, test = ratings[ratings["digit"] < 8], ratings[ratings["digit"] >= 8]
     assert (winner.factor_rank, winner.reg_param) == settings[-1][0]
+    assert winner.validation_rmse == report["validation_rmse"].min()
     assert winner.test_rmse < 0.8 * brute_force.movie_mean_rmse(train, test)
 
 
