@@ -2,8 +2,9 @@
 
 Scores exist only inside tasks, as chunks of a matrix product; what leaves a task is the best n per
 query. One side is named the *catalogue*. If it passes a size check it is broadcast, and the other
-side streams past it. Otherwise both sides are cut into tiles of bounded size whose partial lists
-are merged. All ways give the same lists, with ties going to the smaller id.
+side streams past it. Otherwise only the longest candidates are broadcast, and the queries for which
+a shorter one could still matter meet the rest in tiles of bounded size. All ways give the same
+lists, with ties going to the smaller id.
 
 Inside this module *queries* have ``query``, ``features`` and ``length``, and *candidates* have
 ``candidate`` and ``features``. Either may have ``barred``: ids of the other side never to match.
@@ -17,10 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.top_scores import Scores, joined, keep_best, top_scores
+from reelwise.functions.top_scores import RELATIVE_SLACK, Scores, joined, keep_best, top_scores
 from reelwise.functions.vectors import Batches, list_entries, to_matrix
-from reelwise.operators.ordering import top_rows_per
+from reelwise.operators.frames import union_all
+from reelwise.operators.ordering import running_totals, top_rows_per
 from reelwise.session import task_count
+from reelwise.sources.scratch import materialize
 
 # Most numbers in a broadcast catalogue (32 MB as doubles), and most vectors per side of a tile.
 MAX_BROADCAST_VALUES = 4_000_000
@@ -63,15 +66,13 @@ def best_matches(
     limit = length if isinstance(length, int) else F.col("length")
 
     if not fits_broadcast(queries if queries_are_catalogue else candidates):
-        lists = merge_lists(_search_grid(queries, candidates, excluded, decimals), queries, limit)
+        lists = _search_large(queries, candidates, excluded, limit, decimals)
     elif queries_are_catalogue:
         search = partial(_search_held_queries, _broadcast(queries, "query"), decimals)
         streamed = _with_barred(candidates, "candidate", queries.select("query"), excluded)
-        lists = merge_lists(streamed.mapInArrow(search, _LISTS), queries, limit)
+        lists = merge_lists(streamed.mapInArrow(search, _LISTS), queries, limit, decimals)
     else:
-        search = partial(_search_held_candidates, _broadcast(candidates, "candidate"), decimals)
-        streamed = _with_barred(queries, "query", candidates.select("candidate"), excluded)
-        lists = streamed.mapInArrow(search, _LISTS)
+        lists = _search_small(queries, candidates, excluded, decimals)
     return with_keys(lists, keys)
 
 
@@ -126,10 +127,13 @@ def parts_for(n_vectors: Column) -> Column:
     return F.greatest(F.ceil(n_vectors / TILE_VECTORS), F.lit(1)).cast("int")
 
 
-def merge_lists(partial_lists: DataFrame, queries: DataFrame, length: int | Column) -> DataFrame:
+def merge_lists(
+    partial_lists: DataFrame, queries: DataFrame, length: int | Column, decimals: int | None = None
+) -> DataFrame:
     """One list per query from its partial lists; a query without any match gets an empty one."""
     entries = partial_lists.select("query", "length", F.inline("matches"))
-    best = top_rows_per(entries, ["query"], length, [F.desc("score"), "candidate"])
+    compared = F.col("score") if decimals is None else F.rint(F.col("score") * 10.0**decimals)
+    best = top_rows_per(entries, ["query"], length, [compared.desc(), "candidate"])
     entry = F.struct("place", F.struct("candidate", "score").alias("match"))
     lists = best.groupBy("query").agg(F.sort_array(F.collect_list(entry))["match"].alias("matches"))
     complete = queries.select("query").join(lists, "query", "left")
@@ -140,6 +144,51 @@ def _part(key: str, n_parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("bigint")), n_parts).cast("int")
 
 
+def _search_small(
+    queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, decimals: int | None
+) -> DataFrame:
+    """One list per query, among candidates that have passed the size check."""
+    search = partial(_search_held_candidates, _broadcast(candidates, "candidate"), decimals)
+    streamed = _with_barred(queries, "query", candidates.select("candidate"), excluded)
+    return streamed.mapInArrow(search, _LISTS)
+
+
+def _search_large(
+    queries: DataFrame,
+    candidates: DataFrame,
+    excluded: DataFrame | None,
+    length: int | Column,
+    decimals: int | None,
+) -> DataFrame:
+    """One list per query, among any number of candidates.
+
+    A score cannot exceed the product of the two norms. So a query is settled if its list among the
+    longest candidates is full, and ends above what the longest of the others could reach.
+    """
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    by_norm = running_totals(
+        candidates.withColumn("norm", norm),
+        {"values": F.size("features") + 1},
+        order=[F.desc("norm"), "candidate"],
+    )
+    is_long = (F.col("running_values") <= MAX_BROADCAST_VALUES).alias("is_long")
+    marked = materialize(by_norm.select(*candidates.columns, "norm", is_long))
+    long, short = (marked.where(F.col("is_long") == flag) for flag in (True, False))
+
+    first_lists = _search_small(queries, long.select(candidates.columns), excluded, decimals)
+    reach = norm * short.agg(F.max("norm")).scalar() * (1 + RELATIVE_SLACK)
+    reach += 0.0 if decimals is None else 10.0**-decimals
+    last_score = F.get("matches.score", F.col("length") - 1)
+    is_open = F.coalesce(last_score <= reach, F.lit(True)).alias("is_open")
+    answered = materialize(first_lists.join(queries.drop("length"), "query").select("*", is_open))
+
+    still_open = answered.where("is_open")
+    asking, rest = still_open.select(queries.columns), short.select(candidates.columns)
+    partial_lists = union_all([still_open, _search_grid(asking, rest, excluded, decimals)])
+    settled = answered.where(~F.col("is_open")).select("query", "matches")
+    return settled.union(merge_lists(partial_lists, asking, length, decimals))
+
+
 def _search_grid(
     queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, decimals: int | None
 ) -> DataFrame:
@@ -153,7 +202,10 @@ def _search_grid(
             .groupBy("query", _part("candidate", n_shards).alias("shard"))
             .agg(F.collect_set("candidate").alias("barred"))
         )
-    queries, candidates = queries.withColumns(layout), candidates.withColumns(layout)
+    # Each side is about to be copied many times, which all tasks should share.
+    n_tasks = task_count(queries.sparkSession)
+    queries = queries.repartition(n_tasks, "query").withColumns(layout)
+    candidates = candidates.repartition(n_tasks, "candidate").withColumns(layout)
     return search_tiles(queries, candidates, barred, decimals)
 
 

@@ -201,10 +201,11 @@ def _imported(draw: random.Random) -> list[tuple]:
 
 
 def _vectors(draw: random.Random, ids: list[int]) -> list[tuple]:
-    """Random vectors, among them many copies of one, a multiple of it, and two of all zeros."""
+    """Random vectors, among them many copies of one, multiples of it, and two of all zeros."""
     vectors = {key: [draw.uniform(-0.3, 1.5) for _ in range(8)] for key in ids}
     copied = [value + 0.3 for value in vectors[ids[0]]]
     vectors.update({key: copied for key in ids[::6]})
     vectors.update({ids[7]: [2 * value for value in copied], ids[8]: [0.0] * 8, ids[9]: [0.0] * 8})
     vectors.update({ids[10]: [1.0, 1.0, 1.0, 0, 0, 0, 0, 0], ids[11]: [-1.0] * 8})
+    vectors.update({key: [value * 0.7 for value in copied] for key in ids[13:15]})
     return list(vectors.items())

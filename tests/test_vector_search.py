@@ -52,13 +52,15 @@ def test_top_scores_equal_a_full_sort(seed, n_queries, n_candidates, many_ties):
         list_quality.request_follow_up,
     ],
 )
+@pytest.mark.parametrize("n_held", [1, 40])
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_lists(
-    spark, awkward_dir, monkeypatch, query
+    spark, awkward_dir, monkeypatch, query, n_held
 ):
-    monkeypatch.setattr(vector_search, "MAX_BROADCAST_VALUES", 10)
+    monkeypatch.setattr(vector_search, "MAX_BROADCAST_VALUES", n_held * 9)
     monkeypatch.setattr(vector_search, "TILE_VECTORS", 16)
-    monkeypatch.delattr(vector_search, "_broadcast")
-    assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
+    with mock.patch.object(vector_search, "_broadcast", wraps=vector_search._broadcast) as spy:
+        assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
+    assert [call.args[0].count() for call in spy.call_args_list] == [n_held]
 
 
 @pytest.mark.parametrize("n_movies", [0, 3])
