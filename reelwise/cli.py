@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.functions.ratings import LIST_LENGTH
 from reelwise.functions.splits import Holdout, compared_holdouts
 from reelwise.operators.evaluation import all_metrics, summary_table
 from reelwise.operators.factor_model import FactorModel
@@ -18,7 +19,7 @@ from reelwise.plans import models, preparation, tuning
 from reelwise.plans.assessment import run_scoring
 from reelwise.plans.current_ratings import run_feed_merge
 from reelwise.plans.intake import FORMATS, CheckedRatings, admit, read_ratings
-from reelwise.plans.recommendations import run_nightly
+from reelwise.plans.recommendations import publish_lists, run_nightly
 from reelwise.plans.study import STAGES, Study
 from reelwise.queries.catalog import all_queries
 from reelwise.session import build_session
@@ -125,6 +126,12 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return summary_table(all_metrics(predictions))
 
 
+def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a saved model's lists for all its users, without the movies they have rated."""
+    seen = usable(_raw(spark, args)) if args.ratings else None
+    return flatten(publish_lists(_model(spark, args), args.output, seen, args.length))
+
+
 def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain, and publish unseen, well-supported movies for every user."""
     return flatten(run_nightly(_checked(spark, args), args.output, _settings(args)))
@@ -165,7 +172,7 @@ def _checked(spark: SparkSession, args: Namespace) -> CheckedRatings:
 
 
 def _model(spark: SparkSession, args: Namespace) -> FactorModel:
-    return models.load_model(Table(spark, args.model))
+    return models.open_model(spark, args.model)
 
 
 def _settings(args: Namespace) -> Settings:
@@ -182,7 +189,8 @@ def _add_settings(parser: ArgumentParser, defaults: Settings) -> None:
 
 
 def _add_model(parser: ArgumentParser, required: bool = True) -> None:
-    parser.add_argument("--model", required=required, help="the table of a saved model")
+    kinds = "a saved model, the output of promote, or a data folder with factor tables"
+    parser.add_argument("--model", required=required, help=kinds)
 
 
 def _add_feed(parser: ArgumentParser) -> None:
@@ -230,6 +238,10 @@ def build_parser() -> ArgumentParser:
     _add_settings(add_job(nightly), SERVING_SETTINGS)
     _add_model(add_job(score))
 
+    sub = add_job(recommend, needs_ratings=False)
+    sub.add_argument("--length", type=int, default=LIST_LENGTH, help="movies per list")
+    _add_model(sub)
+
     sub = add_job(tune)
     sub.add_argument("--halving", action="store_true", help="drop poor settings early")
     for name, values in tuning.GRID.items():

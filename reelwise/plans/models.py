@@ -22,7 +22,7 @@ from reelwise.operators.training import (
 from reelwise.plans.intake import CheckedRatings
 from reelwise.sources.published import Table
 from reelwise.sources.scratch import materialize, scratch_scope
-from reelwise.sources.tables import small_table
+from reelwise.sources.tables import read_table, small_table
 
 REFINEMENT_ITERATIONS = 10
 
@@ -134,6 +134,21 @@ class ModelRegistry:
             self.put_in_service(self.register(model, {"adopted": True}))
 
 
+def read_factor_tables(spark: SparkSession, data_dir: str) -> FactorModel:
+    """The model that a data folder holds as ``user_factors`` and ``movie_factors``."""
+    movies = read_table(spark, data_dir, "movie_factors")
+    return FactorModel(read_table(spark, data_dir, "user_factors"), movies, rank_of(movies))
+
+
+def open_model(spark: SparkSession, path: str) -> FactorModel:
+    """The model at ``path``: a saved one, the one a registry has in service, or factor tables."""
+    if (table := Table(spark, path)).version():
+        return load_model(table)
+    if (registry := ModelRegistry(spark, path)).version_in_service():
+        return registry.model_in_service()
+    return read_factor_tables(spark, path)
+
+
 def run_promotion(
     ratings: CheckedRatings,
     later_ratings: DataFrame,

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.operators.factor_model import FactorModel, rank_of
+from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.feed import given_ratings
 from reelwise.operators.quality import distinct_users, usable
 from reelwise.plans.intake import CheckedRatings, admit
+from reelwise.plans.models import read_factor_tables
 from reelwise.sources.scratch import new_folder
 from reelwise.sources.tables import read_table
 
@@ -38,8 +39,7 @@ def targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The model that the folder's factor tables hold."""
-    movies = read_table(spark, data_dir, "movie_factors")
-    return FactorModel(read_table(spark, data_dir, "user_factors"), movies, rank_of(movies))
+    return read_factor_tables(spark, data_dir)
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:

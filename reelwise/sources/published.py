@@ -73,8 +73,8 @@ class Table:
         """What the writer recorded with a version, by default the latest."""
         return self._record(version).get("notes", {})
 
-    def has_batch(self, batch: int | str | None) -> bool:
-        """Whether one of the recent writes was made under the name ``batch``."""
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether one of the recent writes was made under the number ``batch``."""
         return batch is not None and batch in self._record().get("batches", [])
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ class Table:
         return self.read()
 
     def merge(
-        self, rows: DataFrame, batch: int | str | None = None, notes: Mapping | None = None
+        self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None
     ) -> None:
         """Add ``rows``: an upsert if the table has a key, else an append.
 
@@ -105,11 +105,13 @@ class Table:
         self,
         rows: DataFrame,
         keep_parts: bool,
-        batch: int | str | None = None,
+        batch: int | None = None,
         notes: Mapping | None = None,
     ) -> None:
         version = self.version() + 1
         previous = self._record(version - 1) if keep_parts else {}
+        if previous and _schema_of(previous).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"{self.path} does not have the columns {rows.dtypes}")
         written = self._write_part(rows, version)
         if previous and batch is None and not notes and self._scan(previous, [written]).isEmpty():
             return
@@ -141,9 +143,8 @@ class Table:
         return [*parts[:first], self._write_part(in_full_files, version)]
 
     def _scan(self, record: dict, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
         folders = [f"{self.path}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(_schema_of(record)).parquet(*folders)
 
     def _aged(self, record: dict, parts: list[dict]) -> DataFrame:
         """The rows of all ``parts`` with an ``_age`` that is 0 for the newest."""
@@ -161,6 +162,10 @@ class Table:
         return _newest(updates, key).unionByName(untouched)
 
 
+def _schema_of(record: dict) -> StructType:
+    return StructType.fromJson(record["schema"])
+
+
 def _newest(aged: DataFrame, key: list[str]) -> DataFrame:
     row = F.struct(*aged.drop("_age").columns)
     return aged.groupBy(*key).agg(F.min_by(row, "_age").alias("_row")).select("_row.*")
@@ -187,7 +192,9 @@ def publish(folder: str, reports: Mapping[str, DataFrame]) -> dict[str, DataFram
     return dict(zip(reports, concurrently(spark, write, reports)))
 
 
-def merge_all(updates: Mapping[Table, DataFrame], batch: int | str | None = None) -> None:
+def merge_all(
+    updates: Mapping[Table, DataFrame], batch: int | None = None, notes: Mapping | None = None
+) -> None:
     """Merge rows into several tables side by side."""
     spark = next(iter(updates)).spark
-    concurrently(spark, lambda table: table.merge(updates[table], batch), updates)
+    concurrently(spark, lambda table: table.merge(updates[table], batch, notes), updates)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelwise.session import SHUFFLE_PARTITIONS, default_settings, task_count
+from reelwise.sources import files
 from reelwise.sources.deliveries import N_DELIVERIES, by_arrival
 from reelwise.sources.published import Table, merge_all
 from reelwise.sources.scratch import materialize, scratch_scope
@@ -27,6 +28,8 @@ TASK_COUNT_SETTINGS = (
     "spark.sql.sources.parallelPartitionDiscovery.parallelism",
 )
 FILES_PER_BATCH = 10_000
+# By default Spark silently ignores a file that is a week older than the newest one it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -63,7 +66,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         parallelism = dict.fromkeys(TASK_COUNT_SETTINGS, str(task_count(self.spark)))
         with default_settings(self.spark, STATE_SETTINGS | parallelism):
-            reader = self.spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+            reader = self.spark.readStream.options(
+                maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE
+            )
             query = (
                 self.transform(self.read(reader, inbox))
                 .writeStream.outputMode(self.output_mode)
@@ -111,13 +116,18 @@ class StreamJob(ABC):
         Storing the batch first runs its stateful operators once, and moves the remaining work to
         the job's own session, where adaptive execution can size joins and split hot keys.
         """
+        stream_id = files.read_json(self.spark, f"{self.output}/_checkpoint/metadata")["id"]
+        notes = {"stream": stream_id}
         with scratch_scope(self.spark):
             updates = self.updates(materialize(batch, reader=self.spark))
+            # A new checkpoint numbers its batches from 0 again, and they would pass for repeats.
+            if any(table.notes().get("stream", stream_id) != stream_id for table in updates):
+                raise RuntimeError(f"the tables of {self.output} belong to another checkpoint")
             if self.merges_in_order:
                 for table, rows in updates.items():
-                    table.merge(rows, batch_no)
+                    table.merge(rows, batch_no, notes)
             else:
-                merge_all(updates, batch_no)
+                merge_all(updates, batch_no, notes)
 
     def table(self, name: str, key: tuple[str, ...] = (), schema: str | None = None) -> Table:
         """One of the job's tables."""

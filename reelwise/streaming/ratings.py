@@ -60,7 +60,10 @@ class LatestRatings(StreamJob):
 
 
 class UserProfiles(StreamJob):
-    """Keeps ``profiles``: each user's habits over the exported ratings and all given since."""
+    """Keeps ``profiles``: each user's habits over the exported ratings and all given since.
+
+    The feed's share lives in streaming state, and is pooled with the table's first version.
+    """
 
     output_mode = "update"
 

@@ -40,6 +40,7 @@ def test_a_trained_model_serves_the_other_commands(spark, from_csv, tmp_path, ca
     assert "F1 Score" in run("score", *model)
     assert "test_rmse" in run("refine", *model, "--iterations", "1")
     assert "promoted" in run("promote", *model, "--feed", feed, *QUICK)
+    assert "place" in run("recommend", "--model", str(tmp_path / "promote"), "--length", "2")
     assert "avg_rating" in run("merge-feed", "--feed", feed)
     run("stream", "scoring", *model, "--inbox", str(tmp_path / "inbox"), "--backfill", feed)
     assert Table(spark, str(tmp_path / "stream" / "scores")).read().first().status == "scored"

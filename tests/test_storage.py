@@ -50,7 +50,7 @@ def test_unfinished_work_is_never_visible(spark, output, rows):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_a_named_batch_is_appended_once_and_nothing_makes_no_version(spark, output, rows):
+def test_a_numbered_batch_is_appended_once_and_nothing_makes_no_version(spark, output, rows):
     table = Table(spark, output)
     for batch in (0, 1, 0, 1):
         table.merge(rows((1, "a")), batch)
@@ -82,6 +82,13 @@ def test_finding_rows_gives_their_newest_state_and_sees_other_writers(spark, out
     assert rows_of(table.find(wanted)) == [(1, "c"), (2, "a")]
 
 
+def test_rows_of_another_shape_are_not_merged(spark, output, rows):
+    table = Table(spark, output)
+    table.merge(rows((1, "a")))
+    with pytest.raises(ValueError):
+        table.merge(rows((2, "b")).drop("value"))
+
+
 def test_a_record_is_never_overwritten(spark, output):
     files.create_json(spark, f"{output}/record.json", {"writer": 1})
     with pytest.raises(FileExistsError):

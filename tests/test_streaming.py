@@ -1,5 +1,6 @@
 """Streaming jobs reach the same tables whatever the order, batching and stops."""
 
+import os
 import random
 from pathlib import Path
 
@@ -101,6 +102,7 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, output, monkeypa
     arrive("a b+c%.csv", f"{tables.HEADER}\n1,4,7\nbroken\n")
     run_until_commit_fails(CsvFolderLoader(spark, output), str(inbox), "receipts")
     arrive("second.csv", "userId,movieId,rating\n8,2,1\n8,3,2")
+    os.utime(inbox / "second.csv", (0, 0))
     arrive("header.csv", tables.HEADER)
     arrive("_hidden.csv", "")
     loader = CsvFolderLoader(spark, output)
@@ -123,6 +125,13 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, output, monkeypa
     assert rows_of(loader.loaded.quarantine.read()) == [("a b+c%.csv", 3, "field_count", "broken")]
 
 
+def test_tables_of_another_checkpoint_are_refused(spark, output):
+    job = LatestRatings(spark, output)
+    job.pairs.replace(spark.range(1), {"stream": "an earlier one"})
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job.replay(tables.frame(spark, "rating_feed", [tables.event(1, 1, 1, 3.0)]))
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = dict(spark.conf.getAll)
     streams.stream_scoring(spark, empty_dir)
