@@ -18,7 +18,7 @@ def as_ratings(rows: DataFrame, user: str, movie: str, rating: str = "rating") -
 
 
 def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rate each part a customer bought from 1 to 5, by the largest quantity on one line."""
+    """Rate each part a customer bought in whole stars, by the largest quantity on one line."""
     usable_lines = order_lines.where(
         F.col("l_partkey").isNotNull() & F.col("l_quantity").between(*QUANTITY_RANGE)
     )
@@ -26,6 +26,6 @@ def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame
     largest = (
         lookup(usable_lines, known_buyers, "l_orderkey")
         .groupBy("o_custkey", "l_partkey")
-        .agg(F.ceil(F.max("l_quantity") / UNITS_PER_STAR).cast("int").alias("stars"))
+        .agg(F.ceil(F.max("l_quantity") / UNITS_PER_STAR).cast("int"))
     )
-    return as_ratings(largest, "o_custkey", "l_partkey", "stars")
+    return largest.toDF(*RATING_COLUMNS)

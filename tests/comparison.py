@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 
 from reelwise.sources.tables import SCHEMAS
 
+SPARK_TYPES = {
+    "BOOLEAN": "boolean",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BIGINT[]": "array<bigint>",
+    "STRUCT(movie_id BIGINT, score DOUBLE)[]": "array<struct<movie_id:bigint,score:double>>",
+}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
@@ -62,8 +74,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """A frame has the columns and rows that ``sql`` gives on a data folder."""
+    """A frame has the columns, types and rows that ``sql`` gives on a data folder."""
     with connect(data_dir) as connection:
         result = connection.execute(sql)
-        assert frame.columns == [column[0] for column in result.description]
+        columns = [(name, SPARK_TYPES[str(kind)]) for name, kind, *_ in result.description]
+        assert frame.dtypes == columns, f"found {frame.dtypes}, wanted {columns}"
         assert_same_rows(frame, result.fetchall())
