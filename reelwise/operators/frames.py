@@ -1,9 +1,10 @@
 """Combining frames, and building reports of a fixed shape."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -12,6 +13,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
+def map_groups(groups: GroupedData, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for any callable; Spark itself insists on an annotated function."""
+
+    def on_group(rows: pa.Table) -> pa.Table:
+        return work(rows)
+
+    return groups.applyInArrow(on_group, schema)
+
+
 def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
     """Several one-row aggregates as a single row."""
     stacked = union_all(one_row_frames)

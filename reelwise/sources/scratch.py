@@ -8,12 +8,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.session import is_local
+from reelwise.session import default_settings, is_local
 from reelwise.sources import files
 
 _application_folders: dict[tuple[str, str | None], str] = {}
@@ -71,6 +71,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as that query ends."""
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    return default_settings(spark, cleanup)
+
+
 def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     frame.write.parquet(folder)
     return reader.read.schema(frame.schema).parquet(folder)
