@@ -25,7 +25,7 @@ PSEUDO_LABELS_PER_CLASS = 500
 CONFIDENCE = 0.95
 THRESHOLD = 0.5
 CALIBRATION_EVERY = 5
-PENALTY = 0.05
+PENALTY = 0.005
 CALIBRATION_PENALTY = 1.0
 NEWTON_STEPS = 25
 
