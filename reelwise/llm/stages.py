@@ -28,8 +28,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, the document with the smallest id."""
-    return _without_rejected(docs, jaccard_classes(docs))
+    """Of each class of exact and near copies, one row of the document with the smallest id."""
+    return _without_rejected(docs, jaccard_classes(docs)).dropDuplicates(["doc_id"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
