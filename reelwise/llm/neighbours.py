@@ -63,8 +63,8 @@ class TreeIndex:
         self.tree = KMeansTree.fit(sample, sample_leaf_rows, seed=seed)
         self._tree = context.broadcast(tuple(self.tree))
 
-        file_rows = partial(_file_under_leaves, self._tree)
-        self.rows = materialize(vectors.mapInArrow(file_rows, f"{vectors.schema.toDDL()}, leaf int"))
+        schema = f"{vectors.schema.toDDL()}, leaf int"
+        self.rows = materialize(vectors.mapInArrow(partial(_file_under_leaves, self._tree), schema))
         sizes = self.rows.groupBy("leaf").count().toArrow()
         per_node = np.bincount(sizes["leaf"], sizes["count"], len(self.tree.centroids))
         self._leaf_rows = context.broadcast(per_node.astype(np.int64))
@@ -186,7 +186,8 @@ def _search_all(queries: pa.Table, k: int, batches: Batches) -> Batches:
 
 def _search_tile(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     """Each query's ``k`` best rows, among its ``leaves`` if it names any."""
-    vectors, ids, leaf = to_matrix(rows["vector"]), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors = to_matrix(rows["vector"])
+    ids, leaf = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     found = [(ids[:0], ids[:0], leaf[:0], np.empty(0))]
     for some in queries.to_batches(QUERIES_AT_ONCE) if len(rows) else []:
         query_ids = some["query_id"].to_numpy()

@@ -174,7 +174,8 @@ def _logistic(
 
     def loss(weights: np.ndarray) -> float:
         log_odds = start + design @ weights
-        return (np.logaddexp(0, log_odds) - labels * log_odds).sum() + penalty * weights @ weights / 2
+        surprise = np.logaddexp(0, log_odds) - labels * log_odds
+        return surprise.sum() + penalty * weights @ weights / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(NEWTON_STEPS):

@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """
     mix = mix_sources(docs, SOURCE_WEIGHTS).documents
     times = mix.select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
+    rows = _whole_rows(docs).dropDuplicates(["doc_id"])
     return rows.join(times, "doc_id").select(F.inline(F.array_repeat("row", F.col("times"))))
 
 
@@ -54,7 +54,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return packing_plan(docs)
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
     """Apply ``stages`` to the folder's documents; each result is stored and read by the next."""
     docs = read_corpus_table(spark, data_dir, "documents")
     with releasing_shuffles(spark):
@@ -65,4 +67,9 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, S
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
-    return lookup(docs.dropna(subset="doc_id"), rejected, "doc_id", "left_anti").select(docs.columns)
+    return lookup(_whole_rows(docs), rejected, "doc_id", "left_anti").select("row.*")
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, and all columns as one ``row``, so that no name of theirs can clash in a join."""
+    return docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))

@@ -49,7 +49,7 @@ STEPS, BATCH_DOCS, LEARNING_RATE, PENALTY = 600, 256, 0.1, 1e-5
 
 
 class ToxicityModel(NamedTuple):
-    """Row 0 of ``embeddings`` is the background, and row i + 1 is for hash bucket ``buckets[i]``."""
+    """Row 0 of ``embeddings`` is the background, and row i + 1 is for bucket ``buckets[i]``."""
 
     buckets: np.ndarray
     embeddings: np.ndarray

@@ -66,7 +66,8 @@ def labels(spark: SparkSession, column: str, rows: Iterable[Sequence]) -> DataFr
 
 
 def embeddings(spark: SparkSession, rows: Iterable[Sequence], kind: str = "float") -> DataFrame:
-    return with_clashing_columns(small_table(spark, rows, f"vec_id bigint, embedding array<{kind}>"))
+    table = small_table(spark, rows, f"vec_id bigint, embedding array<{kind}>")
+    return with_clashing_columns(table)
 
 
 def read(data_dir: str, name: str) -> pd.DataFrame:

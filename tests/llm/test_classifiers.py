@@ -21,6 +21,10 @@ ODD_IDS = sorted(key for key, _ in corpus.ODD_TEXTS)
 ODD_LABELS = [(1, 0), (4, 0), (5, 1), (5, 1), (6, None), (3, 7), (None, 1), (2**63 - 1, 0), (99, 1)]
 
 
+def documents_and_labels(spark, data_dir: str) -> list:
+    return [queries.read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")]
+
+
 def with_words(text: str, extra: list[str], draw: random.Random) -> str:
     words = [*text.split(), *draw.choices(extra, k=3)]
     return " ".join(draw.sample(words, len(words)))
@@ -64,12 +68,13 @@ def test_toxicity_of_odd_rows(spark):
 @pytest.mark.parametrize("known, expected", [([], 0.5), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_no_labels_or_one_class(spark, known, expected):
     docs, labels = corpus.documents(spark, ["a b", "c d"]), corpus.labels(spark, "mark", known)
-    for scores in (fit_toxicity(docs, labels, "mark").score(docs), quality_scores(docs, labels, "mark")):
+    toxicity = fit_toxicity(docs, labels, "mark").score(docs)
+    for scores in (toxicity, quality_scores(docs, labels, "mark")):
         assert [row.score for row in scores.collect()] == pytest.approx([expected] * 2, abs=0.15)
 
 
 def test_junk_is_rejected_and_clean_documents_are_kept(spark, medium_dir):
-    docs, labels = (queries.read_corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    docs, labels = documents_and_labels(spark, medium_dir)
     scores = quality_scores(docs, labels.where("doc_id % 2 = 0"))
     judged = scores.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     kept = judged.groupby("quality")["kept"].mean()
@@ -79,8 +84,9 @@ def test_junk_is_rejected_and_clean_documents_are_kept(spark, medium_dir):
 
 
 def test_the_views_teach_each_other_from_few_labels(spark, medium_dir):
-    docs, labels = (queries.read_corpus_table(spark, medium_dir, n) for n in ("documents", "labels"))
-    views, few = materialize(quality_views(docs)), binary_labels(labels.where("doc_id < 150"), "quality")
+    docs, labels = documents_and_labels(spark, medium_dir)
+    views = materialize(quality_views(docs))
+    few = binary_labels(labels.where("doc_id < 150"), "quality")
 
     def squared_error(model) -> float:
         judged = model.score(views).join(labels.where("doc_id >= 150"), "doc_id")

@@ -54,7 +54,10 @@ def test_scores_under_another_corpus(spark, monkeypatch, order, passes):
 
 def test_odd_rows_are_scored_against_all_other_rows(spark):
     counts = count_ngrams([text for _, text in corpus.ODD_TEXTS], 2)
-    expected = [(key, *plain_score(t, counts, count_ngrams([t], 2), 2)) for key, t in corpus.ODD_TEXTS]
+    expected = [
+        (key, *plain_score(text, counts, count_ngrams([text], 2), 2))
+        for key, text in corpus.ODD_TEXTS
+    ]
     assert_same_rows(backoff_scores(corpus.odd_documents(spark), order=2, passes=1), expected)
 
 

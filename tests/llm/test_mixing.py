@@ -55,7 +55,8 @@ def test_every_stretch_of_the_schedule_is_in_proportion(spark):
     assert (readings["length"].cumsum() - rows["length"]).eq(rows["start"]).all()
     first, second = (rows.query(f"source == 'b' and epoch == {n}")["doc_id"] for n in (0, 1))
     assert set(first) == set(second) and list(first.unique()) != list(second.unique())
-    assert_same_rows(mix_sources(docs.repartition(5), weights, block_size=25).schedule, mix.schedule)
+    rerun = mix_sources(docs.repartition(5), weights, block_size=25)
+    assert_same_rows(rerun.schedule, mix.schedule)
 
 
 def test_odd_rows(spark):
