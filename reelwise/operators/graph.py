@@ -1,26 +1,21 @@
 """The graph in which every rating links a user and a movie: its dense core and its islands."""
 
-from collections import defaultdict
-from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import MIN_SUPPORT, PAIR, both_sides
-from reelwise.functions.vectors import Batches
+from reelwise.operators.components import connected_components
 from reelwise.operators.frames import union_all
 from reelwise.operators.joins import KeyedLookup, lookup, lookup_each
 from reelwise.sources.scratch import LoopState, materialize
 
-# Most links that one task resolves by itself; a larger number takes further distributed passes.
-MAX_LINKS_IN_ONE_STEP = 250_000
-PASSES_PER_LOOK_AHEAD = 4
+PASSES_PER_LOOK_AHEAD = 6
 
 _NODE = ["side", "source_id"]
 _OTHER_SIDE = {"user": "movie", "movie": "user"}
+_LEAVING = -1
 
 
 def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
@@ -28,7 +23,7 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
 
     The pairs are never rewritten. Each pass looks up only the partners of the nodes that just left
     and lowers their counts, until no node is left below the minimum. So that a long chain of
-    removals does not cost a pass per link, every few passes the chain is followed ahead.
+    removals does not cost a pass per link, every few passes such chains are removed whole.
     """
     pairs = materialize(ratings.select(*PAIR).distinct())
     degrees = pairs.select(both_sides()).groupBy(*_NODE).agg(F.count("*").alias("n_pairs"))
@@ -59,104 +54,39 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_SUPPORT) -> DataFrame:
 
 
 def _doomed_nodes(pairs: DataFrame, nodes: DataFrame, min_pairs: int) -> DataFrame:
-    """Nodes that are sure to fall below the minimum later, found among those close to it.
+    """Nodes that still have the minimum, but are sure to lose it.
 
-    All other nodes are taken to stay, so this can only bring removals forward. It finds nothing if
-    the links between such fragile nodes are too many for one step.
+    A node with exactly the minimum leaves as soon as any partner does. So if all nodes below it
+    are taken as one, the whole component of that one among such nodes must go.
     """
-    fragile = nodes.where(F.col("n_pairs") < 2 * min_pairs)
+    has_minimum = F.col("n_pairs") == min_pairs
+    number = F.when(has_minimum, F.monotonically_increasing_id()).otherwise(_LEAVING)
+    fragile = materialize(nodes.where(F.col("n_pairs") <= min_pairs).withColumn("node", number))
     ends = {
         f"{side}_id": fragile.where(F.col("side") == side)
-        .select("source_id", "n_pairs")
-        .toDF(f"{side}_id", f"{side}_pairs")
+        .select("source_id", "node")
+        .toDF(f"{side}_id", side)
         for side in _OTHER_SIDE
     }
-    links = materialize(lookup_each(pairs, ends))
-    if links.count() > MAX_LINKS_IN_ONE_STEP:
-        return nodes.select(*_NODE).limit(0)
-    follow = partial(_follow_removals, min_pairs)
-    return materialize(links.coalesce(1).mapInArrow(follow, "side string, source_id bigint"))
-
-
-def _follow_removals(min_pairs: int, batches: Batches) -> Batches:
-    n_pairs, partners = {}, defaultdict(list)
-    for batch in batches:
-        for link in batch.to_pylist():
-            user, movie = ("user", link["user_id"]), ("movie", link["movie_id"])
-            n_pairs[user], n_pairs[movie] = link["user_pairs"], link["movie_pairs"]
-            partners[user].append(movie)
-            partners[movie].append(user)
-    leaving = [node for node, n in n_pairs.items() if n < min_pairs]
-    n_weak = len(leaving)
-    for node in leaving:
-        for partner in partners[node]:
-            n_pairs[partner] -= 1
-            if n_pairs[partner] == min_pairs - 1:
-                leaving.append(partner)
-    if doomed := leaving[n_weak:]:
-        yield pa.record_batch(dict(zip(_NODE, zip(*doomed))))
+    chains = connected_components(lookup_each(pairs, ends), *_OTHER_SIDE)
+    doomed = fragile.where(has_minimum).join(chains.where(F.col("component") == _LEAVING), "node")
+    return materialize(doomed.select(*_NODE))
 
 
 def components(ratings: DataFrame) -> DataFrame:
     """Per connected component: its smallest movie id and its users, movies and ratings.
 
     Users drop out at once: each is counted at their smallest movie, and ties their other movies to
-    that one. The movie graph then shrinks by randomised contraction (Boegeholz, Brand and Todor,
-    2020), in a logarithmic number of passes whatever its diameter, until the links that remain are
-    few enough to be resolved in one step.
+    that one. Only the much smaller graph of movies is contracted.
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("node")))
     movies = ratings.groupBy(F.col("movie_id").alias("node")).agg(
-        F.min("movie_id").alias("first_movie_id"),
-        F.lit(1).alias("n_movies"),
-        F.count("*").alias("n_ratings"),
+        F.lit(1).alias("n_movies"), F.count("*").alias("n_ratings")
     )
     nodes = union_all([movies, anchors.groupBy("node").agg(F.count("*").alias("n_users"))])
-    node_state, link_state, merger_state = (LoopState(ratings.sparkSession) for _ in range(3))
-    links = link_state.advance(_links(lookup(ratings, anchors, "user_id"), "node", "movie_id"))
-
-    seeds = count()
-    while links.count() > MAX_LINKS_IN_ONE_STEP:
-        mergers = merger_state.advance(_random_mergers(links, next(seeds)))
-        nodes = node_state.advance(_merged(nodes, mergers))
-        relabelled = lookup_each(links, {end: mergers.toDF(end, f"new_{end}") for end in "ab"})
-        links = link_state.advance(_links(relabelled, "new_a", "new_b"))
-    last_mergers = links.coalesce(1).mapInArrow(_resolve_links, "node bigint, merged_into bigint")
-    return _merged(nodes, last_mergers).drop("node")
-
-
-def _links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return ends.where(F.col("a") != F.col("b")).distinct()
-
-
-def _random_mergers(links: DataFrame, seed: int) -> DataFrame:
-    """Merge each linked node into whichever of itself and its neighbours draws lowest."""
-
-    def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    winner = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-    return offers.groupBy("node").agg(F.min_by("winner", draw("winner")).alias("merged_into"))
-
-
-def _resolve_links(batches: Batches) -> Batches:
-    """Merge each node into the smallest of its component, by hooking and pointer jumping."""
-    ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, (a, b) = np.unique(np.hstack(ends), return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "merged_into": nodes[root]})
-
-
-def _merged(nodes: DataFrame, mergers: DataFrame) -> DataFrame:
-    new_node = F.coalesce("merged_into", "node")
-    moved = nodes.join(mergers, "node", "left").withColumn("node", new_node)
-    sizes = [F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings")]
-    return moved.groupBy("node").agg(F.min("first_movie_id").alias("first_movie_id"), *sizes)
+    islands = connected_components(lookup(ratings, anchors, "user_id"), "node", "movie_id")
+    return (
+        nodes.join(islands, "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("first_movie_id"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_users", "n_movies", "n_ratings")))
+    )

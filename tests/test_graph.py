@@ -26,11 +26,8 @@ def test_core_equals_plain_peeling(spark, request, folder):
     assert_same_rows(min_support_core(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("tail_length, links_in_one_step", [(5, 0), (2000, 10_000)])
-def test_removals_cascade_down_a_tail_and_stop_at_the_ring(
-    spark, monkeypatch, tail_length, links_in_one_step
-):
-    monkeypatch.setattr(graph, "MAX_LINKS_IN_ONE_STEP", links_in_one_step)
+@pytest.mark.parametrize("tail_length", [1, 2000])
+def test_removals_cascade_down_a_tail_and_stop_at_the_ring(spark, tail_length):
     ring = [*chain(0, 3), (3, 3, 3.0), (3, 0, 3.0), (3, 0, 1.0)]
     tail = [(9, 0, 3.0), (9, 10, 3.0), *chain(10, tail_length)]
     core = graph.dense_core(tables.frame(spark, "ratings", ring + tail), min_pairs=2)
@@ -54,14 +51,10 @@ def test_components_equal_plain_search(spark, request, folder):
     assert_same_rows(rating_graph_components(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("links_in_one_step", [0, 40, 10_000])
-def test_long_paths_join_up_however_far_the_graph_is_contracted(
-    spark, monkeypatch, links_in_one_step
-):
-    monkeypatch.setattr(graph, "MAX_LINKS_IN_ONE_STEP", links_in_one_step)
+def test_long_paths_join_up(spark):
     scrambled = [(user, movie * 37 % 101, rating) for user, movie, rating in chain(0, 100)]
     same_number_other_side = [(5000, 7000, 1.0), (7000, 5000, 1.0), (7000, 5000, 1.0)]
-    rows = scrambled + chain(200, 7) + same_number_other_side
+    rows = scrambled + chain(200, 700) + same_number_other_side
     expected = brute_force.components(pd.DataFrame(rows, columns=RATING_COLUMNS))
     assert len(expected) == 4
     assert_same_rows(graph.components(tables.frame(spark, "ratings", rows)), expected)
