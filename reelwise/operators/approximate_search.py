@@ -18,7 +18,7 @@ from reelwise.functions.ratings import LIST_LENGTH
 from reelwise.functions.top_scores import SCORES_PER_CHUNK
 from reelwise.functions.vectors import from_matrix, to_matrix
 from reelwise.operators import vector_search
-from reelwise.operators.factor_model import FactorModel
+from reelwise.operators.factor_model import FactorModel, rank_of
 from reelwise.operators.ordering import top_rows_per
 from reelwise.operators.similarity import directions, without_self
 from reelwise.operators.vector_search import (
@@ -33,7 +33,6 @@ from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import small_table
 
-MAX_PIVOTS = 16_384
 CALIBRATION_QUERIES = 400
 FIRST_SHORTLIST_FACTOR = 64
 SHORTLIST_GROWTH = 8
@@ -111,7 +110,9 @@ def _calibration_sample(queries: DataFrame, n_queries: int) -> DataFrame:
 
 
 def _pivots(units: DataFrame, key: str, n_rows: int, wanted: int) -> np.ndarray:
-    sample = _sample(units, key, n_rows, min(wanted, MAX_PIVOTS), "pivots")
+    """As many as ``wanted``, which grows with the data, or as a broadcast may hold."""
+    most = vector_search.MAX_BROADCAST_VALUES // rank_of(units)
+    sample = _sample(units, key, n_rows, min(wanted, most), "pivots")
     return np.unique(to_matrix(sample["features"]), axis=0)
 
 

@@ -12,7 +12,6 @@ from reelwise.session import task_count
 SAMPLE_FRACTION = 0.001
 # A key is hot if it has this many rows, and more than half of what a task gets on average.
 MIN_HOT_ROWS = 50_000
-MAX_HOT_KEYS = 1_000
 # Rows that would fit a broadcast this many times over cannot burden any task.
 TOO_SMALL_TO_SAMPLE = 10
 
@@ -61,11 +60,13 @@ class KeyedLookup:
         sample = self._facts.select(*self._keys).sample(SAMPLE_FRACTION, seed=0)
         # The rollup adds the size of the whole sample, as a row that sorts first.
         counts = sample.rollup(self._digest().alias("digest")).count()
-        largest = counts.orderBy(F.desc("count"), "digest").take(MAX_HOT_KEYS + 1)
+        n_tasks = task_count(sample.sparkSession)
+        # No more keys than this can each have half of a task's share.
+        largest = counts.orderBy(F.desc("count"), "digest").take(2 * n_tasks + 1)
         if not largest:
             return {}
         (_, total), *keys = largest
-        limit = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total / task_count(sample.sparkSession) / 2)
+        limit = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total / n_tasks / 2)
         return {digest: 2 * math.ceil(count / limit) for digest, count in keys if count > limit}
 
 

@@ -10,7 +10,7 @@ Inside this module *queries* have ``query``, ``features`` and ``length``, and *c
 ``candidate`` and ``features``. Either may have ``barred``: ids of the other side never to match.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.top_scores import RELATIVE_SLACK, Scores, joined, keep_best, top_scores
 from reelwise.functions.vectors import Batches, list_entries, to_matrix
 from reelwise.operators.frames import union_all
+from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import running_totals, top_rows_per
 from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
@@ -40,9 +41,21 @@ def fits_broadcast(vectors: DataFrame) -> bool:
     return (n_values or 0) <= MAX_BROADCAST_VALUES
 
 
+class Catalogue:
+    """Vectors that are measured, and broadcast if they pass, once for any number of searches."""
+
+    def __init__(self, vectors: DataFrame, key: str) -> None:
+        self.candidates = vectors.select(F.col(key).cast("bigint").alias("candidate"), "features")
+
+    @cached_property
+    def held(self) -> Broadcast | None:
+        """The broadcast candidates, or None if they are too many."""
+        return _broadcast(self.candidates, "candidate") if fits_broadcast(self.candidates) else None
+
+
 def best_matches(
     queries: DataFrame,
-    candidates: DataFrame,
+    candidates: DataFrame | Catalogue,
     keys: tuple[str, str],
     length: int | Column,
     *,
@@ -59,20 +72,21 @@ def best_matches(
     query_key, candidate_key = keys
     wanted = F.lit(length).cast("int").alias("length")
     queries = queries.select(F.col(query_key).cast("bigint").alias("query"), "features", wanted)
-    candidate = F.col(candidate_key).cast("bigint").alias("candidate")
-    candidates = candidates.select(candidate, "features")
+    is_prepared = isinstance(candidates, Catalogue)
+    catalogue = candidates if is_prepared else Catalogue(candidates, candidate_key)
+    candidates = catalogue.candidates
     if excluded is not None:
         excluded = excluded.select(*keys).toDF("query", "candidate")
     limit = length if isinstance(length, int) else F.col("length")
 
-    if not fits_broadcast(queries if queries_are_catalogue else candidates):
-        lists = _search_large(queries, candidates, excluded, limit, decimals)
-    elif queries_are_catalogue:
+    if queries_are_catalogue and fits_broadcast(queries):
         search = partial(_search_held_queries, _broadcast(queries, "query"), decimals)
         streamed = _with_barred(candidates, "candidate", queries.select("query"), excluded)
         lists = merge_lists(streamed.mapInArrow(search, _LISTS), queries, limit, decimals)
+    elif not queries_are_catalogue and catalogue.held:
+        lists = _search_small(queries, catalogue, excluded, decimals)
     else:
-        lists = _search_small(queries, candidates, excluded, decimals)
+        lists = _search_large(queries, candidates, excluded, limit, decimals)
     return with_keys(lists, keys)
 
 
@@ -145,11 +159,11 @@ def _part(key: str, n_parts: Column) -> Column:
 
 
 def _search_small(
-    queries: DataFrame, candidates: DataFrame, excluded: DataFrame | None, decimals: int | None
+    queries: DataFrame, catalogue: Catalogue, excluded: DataFrame | None, decimals: int | None
 ) -> DataFrame:
     """One list per query, among candidates that have passed the size check."""
-    search = partial(_search_held_candidates, _broadcast(candidates, "candidate"), decimals)
-    streamed = _with_barred(queries, "query", candidates.select("candidate"), excluded)
+    search = partial(_search_held_candidates, catalogue.held, decimals)
+    streamed = _with_barred(queries, "query", catalogue.candidates.select("candidate"), excluded)
     return streamed.mapInArrow(search, _LISTS)
 
 
@@ -175,7 +189,7 @@ def _search_large(
     marked = materialize(by_norm.select(*candidates.columns, "norm", is_long))
     long, short = (marked.where(F.col("is_long") == flag) for flag in (True, False))
 
-    first_lists = _search_small(queries, long.select(candidates.columns), excluded, decimals)
+    first_lists = _search_small(queries, Catalogue(long, "candidate"), excluded, decimals)
     reach = norm * short.agg(F.max("norm")).scalar() * (1 + RELATIVE_SLACK)
     reach += 0.0 if decimals is None else 10.0**-decimals
     last_score = F.get("matches.score", F.col("length") - 1)
@@ -198,7 +212,7 @@ def _search_grid(
     barred = None
     if excluded is not None:
         barred = (
-            excluded.join(candidates, "candidate", "left_semi")
+            lookup(excluded, candidates.select("candidate"), "candidate", "left_semi")
             .groupBy("query", _part("candidate", n_shards).alias("shard"))
             .agg(F.collect_set("candidate").alias("barred"))
         )

@@ -8,6 +8,7 @@ from reelwise.operators.follow_up import follow_up
 from reelwise.operators.popularity import most_rated
 from reelwise.queries import inputs
 from reelwise.queries.sql_parts import EVENTS, POPULARITY, VALID, popular_unseen, ranked_movies
+from reelwise.sources.scratch import materialize
 from reelwise.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, how much of the personal and of the popular list they have already rated."""
     ratings = inputs.ratings(spark, data_dir)
     popular_ids = [row.movie_id for row in most_rated(ratings).take(LIST_LENGTH)]
-    lists = inputs.saved_model(spark, data_dir).recommend()
+    lists = materialize(inputs.saved_model(spark, data_dir).recommend())
     return list_analysis.novelty(lists, ratings, popular_ids)
 
 

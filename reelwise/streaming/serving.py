@@ -12,6 +12,7 @@ from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.feed import add_to_totals, given_ratings, once_each
 from reelwise.operators.popularity import popularity_ranking
 from reelwise.operators.serving import answer_requests
+from reelwise.operators.vector_search import Catalogue
 from reelwise.sources.published import Table
 from reelwise.streaming.job import StreamJob
 
@@ -63,7 +64,7 @@ class DailyError(StreamJob):
 
 
 class RequestServing(StreamJob):
-    """Appends one answer per request to ``answers``; popularity is ranked once, at the start."""
+    """Appends one answer per request to ``answers``; the movies are prepared once per job."""
 
     input_table = "rec_requests"
     arrival_column = "requested_at"
@@ -73,6 +74,7 @@ class RequestServing(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.model = model
+        self.movies = Catalogue(model.movies, "movie_id")
         self.ranking = popularity_ranking(ratings)
         self.answers = self.table("answers")
 
@@ -80,7 +82,8 @@ class RequestServing(StreamJob):
         return once_each(stream, "request_id")
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        return {self.answers: answer_requests(batch, self.model.for_users(batch), self.ranking)}
+        users = self.model.for_users(batch).users
+        return {self.answers: answer_requests(batch, users, self.movies, self.ranking)}
 
     def result(self) -> DataFrame:
         return self.answers.read()
