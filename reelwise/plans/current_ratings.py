@@ -24,13 +24,14 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self.pairs = Table(spark, f"{output}/pairs", key=PAIR)
+        self.pairs = Table(spark, f"{output}/pairs", key=PAIR, bucketed=True)
         self.quarantine = Table(spark, f"{output}/quarantine", key=["event_id"])
         self.movie_totals = Table(
             spark,
             f"{output}/movie_totals",
             key=["movie_id"],
             schema=f"movie_id bigint, n_ratings bigint, stars {STAR_TOTAL}",
+            bucketed=True,
         )
 
     def start_from(self, ratings: DataFrame) -> None:
@@ -52,9 +53,10 @@ class CurrentRatings:
         """Carry the changes of each version of ``pairs`` not yet summarised into the totals."""
         done = self.movie_totals.notes().get("pairs_version", 0)
         for version in range(done + 1, self.pairs.version() + 1):
-            differences = movie_differences(self.pairs.changes(version))
-            totals = add_to_totals(self.movie_totals.find(differences), differences, ["movie_id"])
-            self.movie_totals.merge(totals, notes={"pairs_version": version})
+            with scratch_scope(self.pairs.spark):
+                changes = materialize(movie_differences(self.pairs.changes(version)))
+                totals = add_to_totals(self.movie_totals.find(changes), changes, ["movie_id"])
+                self.movie_totals.merge(totals, notes={"pairs_version": version})
 
     def ratings(self) -> DataFrame:
         """The pairs that have a rating now, with the event that gave it, if one did."""

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from codecs import BOM_UTF8
 
 from pyspark.sql import SparkSession
 
@@ -50,20 +49,6 @@ def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def blank_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The visible files in ``folder`` that hold at most a byte-order mark, and so no line."""
-    system, location = resolve(spark, folder)
-
-    def is_blank(entry) -> bool:
-        if entry.getLen() not in (0, len(BOM_UTF8)) or not entry.isFile():
-            return False
-        return not entry.getPath().getName().startswith((".", "_")) and (
-            _read_bytes(system, entry.getPath()) in (b"", BOM_UTF8)
-        )
-
-    return [entry.getPath().getName() for entry in system.listStatus(location) if is_blank(entry)]
-
-
 def _read_bytes(system, location) -> bytes:
     stream = system.open(location)
     try:
@@ -72,6 +57,11 @@ def _read_bytes(system, location) -> bytes:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return _read_bytes(*resolve(spark, path)).decode()
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The record stored at ``path``, or None if there is none."""
     system, location = resolve(spark, path)

@@ -8,30 +8,39 @@ A table has one writer at a time.
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.session import concurrently
+from reelwise.session import concurrently, task_count
 from reelwise.sources import files
 from reelwise.sources.tables import small_table
 
 MAX_PARTS = 12
-REMEMBERED_BATCHES = 100
 
 
 class Table:
-    """A published table. Upserts need its ``key``; ``schema`` lets it be read before any write."""
+    """A published table. Upserts need its ``key``; ``schema`` lets it be read before any write.
+
+    A ``bucketed`` table has Spark partition its large parts by a hash of the key, one bucket per
+    task, so that `find` opens only the buckets that it is asked about.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        bucketed: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._schema = schema
+        self._bucketed = bucketed
         self._latest_seen: int | None = None
 
     def version(self) -> int:
@@ -53,16 +62,22 @@ class Table:
             raise FileNotFoundError(f"no such table or version at {self.path}")
         return small_table(self.spark, [], self._schema)
 
-    def find(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in the key, or ``on`` a part of it.
+    def find(
+        self, wanted: DataFrame, on: Sequence[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in the key, or ``on`` a part of it.
 
-        Parts are filtered before they are combined, so few wanted keys cost a scan and no shuffle.
+        Parts are filtered before they are combined, so few wanted keys cost no shuffle. They must
+        have the types of the table's own.
         """
-        record, on = self._record(), list(on or self.key)
+        record, on = self._record(version), list(on or self.key)
         keys = wanted.select(*on).distinct()
-        if len(record.get("parts", [])) <= 1:
-            return self.read().join(keys, on, "left_semi")
-        return _newest(self._aged(record, record["parts"]).join(keys, on, "left_semi"), self.key)
+        if not record:
+            return self.read(version).join(keys, on, "left_semi")
+        parts = self._narrowed(record["parts"], keys) if on == self.key else record["parts"]
+        if len(parts) == 1:
+            return self._scan(record, parts).join(keys, on, "left_semi")
+        return _newest(self._aged(record, parts).join(keys, on, "left_semi"), self.key)
 
     def changes(self, version: int) -> DataFrame:
         """Only the rows that were written to make ``version``."""
@@ -74,8 +89,8 @@ class Table:
         return self._record(version).get("notes", {})
 
     def has_batch(self, batch: int | None) -> bool:
-        """Whether one of the recent writes was made under the number ``batch``."""
-        return batch is not None and batch in self._record().get("batches", [])
+        """Whether ``batch`` has been merged. Batches are numbered in rising order from 0."""
+        return batch is not None and batch <= self._record().get("last_batch", -1)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -112,26 +127,49 @@ class Table:
         previous = self._record(version - 1) if keep_parts else {}
         if previous and _schema_of(previous).simpleString() != rows.schema.simpleString():
             raise ValueError(f"{self.path} does not have the columns {rows.dtypes}")
-        written = self._write_part(rows, version)
+        written = self._write_part(rows, version, is_large=not previous)
         if previous and batch is None and not notes and self._scan(previous, [written]).isEmpty():
             return
-        batches = previous.get("batches", []) + ([] if batch is None else [batch])
         record = {
             "schema": rows.schema.jsonValue(),
             "key": previous.get("key") or self.key,
             "written": written,
             "parts": [*previous.get("parts", []), written],
-            "batches": batches[-REMEMBERED_BATCHES:],
+            "last_batch": previous.get("last_batch", -1) if batch is None else batch,
             "notes": {**previous.get("notes", {}), **(notes or {})},
         }
         if len(record["parts"]) > MAX_PARTS:
             record["parts"] = self._compacted(record, version)
         files.create_json(self.spark, self._record_path(version), record)
 
-    def _write_part(self, rows: DataFrame, version: int) -> dict:
+    def _write_part(self, rows: DataFrame, version: int, is_large: bool) -> dict:
         name = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}")
-        return {"folder": name, "bytes": files.size_in_bytes(self.spark, f"{self.path}/{name}")}
+        folder, n_buckets = f"{self.path}/{name}", None
+        if self._bucketed and is_large:
+            n_buckets = task_count(self.spark)
+            in_buckets = rows.withColumn("bucket_", self._bucket(n_buckets))
+            in_buckets.hint("rebalance", "bucket_").write.partitionBy("bucket_").parquet(folder)
+        else:
+            rows.write.parquet(folder)
+        size = files.size_in_bytes(self.spark, folder)
+        return {"folder": name, "bytes": size, "n_buckets": n_buckets}
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(n_buckets))
+
+    def _narrowed(self, parts: list[dict], keys: DataFrame) -> list[dict]:
+        """``parts``, the bucketed ones with the ``subfolders`` in which ``keys`` can lie."""
+
+        @cache
+        def named(n_buckets: int) -> set[str]:
+            buckets = keys.select(self._bucket(n_buckets)).distinct().collect()
+            return {f"bucket_={bucket}" for (bucket,) in buckets}
+
+        def narrow(part: dict) -> dict:
+            present = files.subfolder_names(self.spark, f"{self.path}/{part['folder']}")
+            return {**part, "subfolders": named(part["n_buckets"]).intersection(present)}
+
+        return [narrow(part) if part.get("n_buckets") else part for part in parts]
 
     def _compacted(self, record: dict, version: int) -> list[dict]:
         """Rewrite the newest parts as one, leaving alone older parts that outweigh them."""
@@ -140,11 +178,16 @@ class Table:
         while first and parts[first - 1]["bytes"] <= sum(part["bytes"] for part in parts[first:]):
             first -= 1
         in_full_files = self._combine(record, parts[first:]).hint("rebalance")
-        return [*parts[:first], self._write_part(in_full_files, version)]
+        return [*parts[:first], self._write_part(in_full_files, version, is_large=True)]
 
     def _scan(self, record: dict, parts: list[dict]) -> DataFrame:
-        folders = [f"{self.path}/{part['folder']}" for part in parts]
-        return self.spark.read.schema(_schema_of(record)).parquet(*folders)
+        folders = [
+            f"{self.path}/{part['folder']}/{subfolder}"
+            for part in parts
+            for subfolder in part.get("subfolders", [""])
+        ]
+        reader = self.spark.read.schema(_schema_of(record))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _aged(self, record: dict, parts: list[dict]) -> DataFrame:
         """The rows of all ``parts`` with an ``_age`` that is 0 for the newest."""

@@ -2,18 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelwise.functions.ratings import OK
 from reelwise.operators.frames import union_all
 from reelwise.plans.preparation import LoadedFiles
-from reelwise.sources import csv_files, files
+from reelwise.sources import csv_files
 from reelwise.sources.deliveries import write_as_files
 from reelwise.sources.published import Table
 from reelwise.sources.scratch import materialize
-from reelwise.sources.tables import small_table
 from reelwise.streaming.job import StreamJob
 
 
@@ -33,28 +32,27 @@ class CsvFolderLoader(StreamJob):
             "receipts",
             schema="file_name string, n_accepted bigint, n_rejected bigint, avg_rating double",
         )
-        self._inbox: str | None = None
+        self._arrived: DataFrame | None = None
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        self._inbox = inbox
         return reader.text(inbox, lineSep="\n")
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         write_as_files(rows, inbox)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # The scan spells names as in a URI, where a plus sign stands for itself.
-        quoted = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        return csv_files.with_origin(stream, F.url_decode(quoted))
+        return csv_files.with_origin(stream, _unquoted(F.col("_metadata.file_name")))
 
     def publish_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # A file without lines gives the batch no row, and still needs a receipt.
+        name = _unquoted(F.substring_index("path", "/", -1))
+        self._arrived = self.files_of_batch(batch_no).select(name)
         super().publish_batch(csv_files.with_position(batch), batch_no)
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
         parsed = materialize(csv_files.parse_ratings(csv_files.lines_of_splits(batch)))
-        arrived = [batch.select("file_name").distinct(), self._new_blank_files()]
         receipts = (
-            union_all([parsed, *arrived])
+            union_all([parsed, self._arrived])
             .groupBy("file_name")
             .agg(
                 F.count_if(F.col("status") == OK).alias("n_accepted"),
@@ -67,8 +65,7 @@ class CsvFolderLoader(StreamJob):
     def result(self) -> DataFrame:
         return self.receipts.read()
 
-    def _new_blank_files(self) -> DataFrame:
-        """A file without lines starts a batch but gives it no row, and still needs a receipt."""
-        names = files.blank_file_names(self.spark, self._inbox)
-        blank = small_table(self.spark, zip(names), "file_name string")
-        return blank.join(self.receipts.read(), "file_name", "left_anti")
+
+def _unquoted(name: Column) -> Column:
+    """Spark spells file names as in a URI, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")

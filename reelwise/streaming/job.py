@@ -1,10 +1,12 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and exactly-once publishing."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelwise.session import SHUFFLE_PARTITIONS, default_settings, task_count
@@ -129,6 +131,20 @@ class StreamJob(ABC):
             else:
                 merge_all(updates, batch_no, notes)
 
-    def table(self, name: str, key: tuple[str, ...] = (), schema: str | None = None) -> Table:
-        """One of the job's tables."""
-        return Table(self.spark, f"{self.output}/{name}", key, schema)
+    def table(self, name: str, **layout) -> Table:
+        """One of the job's tables; ``layout`` is as for `Table`."""
+        return Table(self.spark, f"{self.output}/{name}", **layout)
+
+    def files_of_batch(self, batch_no: int) -> DataFrame:
+        """The ``path`` of every file in a batch, empty ones too, as the checkpoint logged it."""
+        checkpoint = f"{self.output}/_checkpoint"
+
+        def log_entry_after(batch: int) -> int:
+            offsets = files.read_text(self.spark, f"{checkpoint}/offsets/{batch}")
+            return json.loads(offsets.splitlines()[-1])["logOffset"]
+
+        first = log_entry_after(batch_no - 1) + 1 if batch_no else 0
+        last = log_entry_after(batch_no)
+        entries = [f"{checkpoint}/sources/0/{{{n},{n}.compact}}" for n in range(first, last + 1)]
+        logged = self.spark.read.schema("path string, batchId bigint").json(entries)
+        return logged.where(F.col("batchId").between(first, last)).select("path")

@@ -44,9 +44,9 @@ class OnlineLearning(StreamJob):
         reg_param: float = REG_PARAM,
     ) -> None:
         super().__init__(spark, output)
-        self.starting_model = model
+        self.rank = model.rank
         self.reg_param = reg_param
-        self.model = self.table("model", key=("side", "source_id"))
+        self.model = self.table("model", key=("side", "source_id"), bucketed=True)
         self.progress = self.table("progress")
         if not self.model.version():
             save_model(self.model, _with_moments(model, ratings), {"reg_param": reg_param})
@@ -55,16 +55,17 @@ class OnlineLearning(StreamJob):
         return given_ratings(stream).select(*RATING_COLUMNS)
 
     def updates(self, batch: DataFrame) -> Mapping[Table, DataFrame]:
-        rank = self.starting_model.rank
-        named = self.model.find(batch.select(both_sides()))
-        live = FactorModel.from_vectors(materialize(named), rank)
+        rank = self.rank
+        named = batch.select(both_sides())
+        live = FactorModel.from_vectors(materialize(self.model.find(named)), rank)
+        saved = FactorModel.from_vectors(self.model.find(named, version=1), rank)
 
         users = materialize(self._relearned(batch, "user_id", live.users, live.movies))
         unchanged = live.users.join(users.select("user_id"), "user_id", "left_anti")
         known_users = union_all([users, unchanged])
         movies = self._relearned(batch, "movie_id", live.movies, known_users)
 
-        rivals = {"saved": self.starting_model, "live": live}
+        rivals = {"saved": saved, "live": live}
         batch_no = F.lit(self.model.version()).alias("batch_no")
         progress = side_by_side(
             batch.agg(batch_no, F.count("*").alias("n_events")),
@@ -87,7 +88,7 @@ class OnlineLearning(StreamJob):
         self, batch: DataFrame, key: str, stored: DataFrame, partners: DataFrame
     ) -> DataFrame:
         """New moments and vectors for the keys that ``batch`` pairs with a known partner."""
-        rank = self.starting_model.rank
+        rank = self.rank
         earlier = stored.select(key, F.col("moments").alias("earlier"))
         together = F.coalesce(F.zip_with("moments", "earlier", operator.add), "moments")
         return (

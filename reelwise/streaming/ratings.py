@@ -69,7 +69,7 @@ class UserProfiles(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, ratings: DataFrame) -> None:
         super().__init__(spark, output)
-        self.profiles = self.table("profiles", key=("user_id",))
+        self.profiles = self.table("profiles", key=("user_id",), bucketed=True)
         if not self.profiles.version():
             none_new = F.lit(0).cast("bigint").alias("n_new")
             self.profiles.replace(ratings.groupBy("user_id").agg(none_new, *rating_habits()))
@@ -81,7 +81,7 @@ class UserProfiles(StreamJob):
         def packed(habits: DataFrame, name: str) -> DataFrame:
             return habits.select("user_id", F.struct(*batch.columns[1:]).alias(name))
 
-        exported = self.profiles.read(version=1).join(batch, "user_id", "left_semi")
+        exported = self.profiles.find(batch, version=1)
         both = packed(batch, "new").join(packed(exported, "old"), "user_id", "left")
         n_new = F.col("new.n_ratings").alias("n_new")
         return {self.profiles: both.select("user_id", n_new, *pooled_habits("new", "old"))}

@@ -58,6 +58,26 @@ def test_a_numbered_batch_is_appended_once_and_nothing_makes_no_version(spark, o
     assert (rows_of(table.read()), table.version()) == ([(1, "a")] * 2, 2)
 
 
+def test_a_batch_from_long_ago_is_not_applied_again(spark, output, rows):
+    table = Table(spark, output)
+    for batch in (0, 5000, None, 0, 17):
+        table.merge(rows((1, f"batch {batch}")), batch)
+    assert [value for _, value in rows_of(table.read())] == ["batch 0", "batch 5000", "batch None"]
+
+
+def test_one_key_is_found_in_a_fraction_of_a_bucketed_table(spark, output, rows, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PARTS", 2)
+    table = Table(spark, output, ["key"], bucketed=True)
+    n_files = len(local_files(table.replace(rows(*((key, "old") for key in range(3000))))))
+    assert n_files == 8 and len(local_files(table.find(rows((7, ""))))) == 1
+    for key in (7, 8, -1):
+        table.merge(rows((key, "new")))
+    found = table.find(rows((7, ""), (9, ""), (-2, "")))
+    assert rows_of(found) == [(7, "new"), (9, "old")] and len(local_files(found)) < n_files
+    assert rows_of(table.find(rows((7, "")), version=1)) == [(7, "old")]
+    assert table.find(rows()).isEmpty() and table.read().count() == 3001
+
+
 @pytest.mark.parametrize("key", [["key"], []])
 def test_compaction_keeps_the_rows_and_spares_a_large_base(spark, output, rows, monkeypatch, key):
     monkeypatch.setattr(published, "MAX_PARTS", 3)

@@ -3,12 +3,14 @@
 import os
 import random
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwise.functions.ratings import RATING_COLUMNS
+from reelwise.operators import vector_search
 from reelwise.operators.factor_model import FactorModel
 from reelwise.queries import inputs, streams
 from reelwise.queries.sql_parts import EVENTS, USABLE
@@ -90,7 +92,8 @@ def test_shuffled_repeated_and_stopped(spark, awkward_dir, tmp_path, job_class,
         assert_matches_sql(job.late_events.read(), late, awkward_dir)
 
 
-def test_a_watched_folder_loads_each_file_once(spark, tmp_path, output, monkeypatch):
+def test_a_watched_folder_loads_each_file_once(spark, tmp_path, output, monkeypatch, configure):
+    configure("spark.sql.streaming.fileSource.log.compactInterval", "2")
     monkeypatch.setattr(stream_job, "FILES_PER_BATCH", 2)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -125,6 +128,12 @@ def test_a_watched_folder_loads_each_file_once(spark, tmp_path, output, monkeypa
     assert rows_of(loader.loaded.quarantine.read()) == [("a b+c%.csv", 3, "field_count", "broken")]
 
 
+def test_serving_broadcasts_the_movies_once_for_all_batches(spark, awkward_dir):
+    with mock.patch.object(vector_search, "_broadcast", wraps=vector_search._broadcast) as spy:
+        streams.stream_request_serving(spark, awkward_dir)
+    assert spy.call_count == 1
+
+
 def test_tables_of_another_checkpoint_are_refused(spark, output):
     job = LatestRatings(spark, output)
     job.pairs.replace(spark.range(1), {"stream": "an earlier one"})
