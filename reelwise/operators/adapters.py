@@ -1,9 +1,10 @@
 """Bringing other data into the shape that all jobs take: user_id, movie_id, rating."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reelwise.functions.ratings import RATING_COLUMNS
+from reelwise.functions.ratings import RATING_COLUMNS, rating_status
 from reelwise.operators.joins import lookup
 
 # An order line holds 1 to 50 units, and every started ten count as one star.
@@ -12,9 +13,26 @@ UNITS_PER_STAR = 10
 
 
 def as_ratings(rows: DataFrame, user: str, movie: str, rating: str = "rating") -> DataFrame:
-    """Pick and rename the three columns that play the parts of user, movie and rating."""
-    ids = [F.col(name).cast("bigint") for name in (user, movie)]
-    return rows.select(*ids, F.col(rating).cast("double")).toDF(*RATING_COLUMNS)
+    """Pick and type the three columns that play the parts of user, movie and rating.
+
+    Adds each row's ``status``. It is ``bad_id`` if an id is not a whole 64-bit number, and
+    ``bad_rating`` if the rating is no number. Such a value becomes null, and ``text`` keeps the row
+    as it was given.
+    """
+    given = [rows[name] for name in (user, movie, rating)]
+    typed = [_whole_number(rows, user), _whole_number(rows, movie), given[2].try_cast("double")]
+    lost = [raw.isNotNull() & value.isNull() for raw, value in zip(given, typed)]
+    fault = F.when(lost[0] | lost[1], "bad_id").when(lost[2], "bad_rating")
+    text = F.when(fault.isNotNull(), F.to_json(F.struct(*given)))
+    checked = rows.select(*typed, fault, text).toDF(*RATING_COLUMNS, "status", "text")
+    return checked.withColumn("status", F.coalesce("status", rating_status()))
+
+
+def _whole_number(rows: DataFrame, name: str) -> Column:
+    if isinstance(rows.select(name).schema[0].dataType, IntegralType):
+        return rows[name].cast("bigint")
+    exact = rows[name].cast("string").try_cast("decimal(38, 18)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
 
 
 def purchases_as_ratings(order_lines: DataFrame, orders: DataFrame) -> DataFrame:

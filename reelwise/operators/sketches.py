@@ -64,6 +64,13 @@ def weekly_rater_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def pooled_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per movie and week, from `weekly_rater_sketches` of several sets of events."""
+    return sketches.groupBy("movie_id", "week_start").agg(
+        F.sum("n_events").alias("n_events"), F.hll_union_agg("raters").alias("raters")
+    )
+
+
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:
     """Each movie's estimated raters per week and to date, from the weekly sketches alone."""
     to_date = Window.partitionBy("movie_id").orderBy("week_start")

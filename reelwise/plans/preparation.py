@@ -19,6 +19,10 @@ from reelwise.sources.published import Table, merge_all, publish
 from reelwise.sources.scratch import materialize, scratch_scope
 from reelwise.sources.tables import SCHEMAS
 
+FILES_NAMED_IN_ERROR = 5
+
+_RECEIPT = "file_name string, digest bigint"
+
 
 class LoadedFiles:
     """The tables that CSV deliveries are loaded into: typed ``ratings`` and a ``quarantine``."""
@@ -48,8 +52,9 @@ class LoadedFiles:
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     """Load the lines of CSV files, and return all lines loaded so far.
 
-    A file enters a table whole or not at all, and each table skips the files that it has. So a
-    second run adds nothing, and a run that stopped between the two tables is completed.
+    Each file first gets a receipt with a digest of its lines, and a load in which a known file has
+    changed is refused whole. A file enters a table whole or not at all, and each table skips the
+    files that it has. So a second run adds nothing, and a stopped run is completed.
     """
     spark = lines.sparkSession
     loaded = LoadedFiles(spark, output)
@@ -58,11 +63,23 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
         return lookup(rows, table.read().select("file_name").distinct(), "file_name", "left_anti")
 
     with scratch_scope(spark):
+        _issue_receipts(lines, Table(spark, f"{output}/digests", schema=_RECEIPT))
         shares = loaded.shares(materialize(parse_ratings(lines)))
         merge_all({table: of_new_files(table, rows) for table, rows in shares.items()})
     return loaded.all_lines()
 
 
+def _issue_receipts(lines: DataFrame, receipts: Table) -> None:
+    digest = F.bit_xor(F.when(F.col("text") != "", F.xxhash64("line_no", "text")).otherwise(0))
+    earlier = receipts.read().withColumnRenamed("digest", "earlier")
+    offered = lines.groupBy("file_name").agg(digest.alias("digest"))
+    offered = materialize(offered.join(earlier, "file_name", "left"))
+    if changed := offered.where(F.col("digest") != F.col("earlier")).take(FILES_NAMED_IN_ERROR):
+        names = ", ".join(row.file_name for row in changed)
+        raise ValueError(f"loaded before with other lines; deliver under a new name: {names}")
+    receipts.merge(offered.where(F.isnull("earlier")).drop("earlier"))
+
+
 def publish_clean_ratings(ratings: CheckedRatings, output: str) -> DataFrame:
     """Replace the table ``ratings`` by one row per user and movie, and return it as written."""
     return Table(ratings.spark, f"{output}/ratings").replace(collapse_pairs(ratings.rows))

@@ -205,7 +205,7 @@ def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_movie_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's estimated raters per week of the feed and to date, from stored sketches."""
-    return run_reach(inputs.events(spark, data_dir), new_folder(spark, "reach"))
+    return run_reach(inputs.events(spark, data_dir), new_folder(spark, "reach"), batch=0)
 
 
 def min_support_core(spark: SparkSession, data_dir: str) -> DataFrame:

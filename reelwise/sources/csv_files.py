@@ -35,8 +35,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 def _with_layout(frame: DataFrame, first_line: Column) -> DataFrame:
     """Add the ``header`` names, ``n_columns``, and where each ratings column is, if just once."""
-    text = F.regexp_replace(first_line, rf"\A{BYTE_ORDER_MARK}", "")
-    tidy = F.when(text != "", F.regexp_replace(F.trim(text), " *, *", ","))
+    tidy = F.when(first_line != "", F.regexp_replace(F.trim(first_line), " *, *", ","))
     small_letters = F.translate(tidy, string.ascii_uppercase, string.ascii_lowercase)
 
     def position(name: str) -> Column:
@@ -62,8 +61,10 @@ def lines_of_bodies(deliveries: DataFrame) -> DataFrame:
     chunks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_CHUNK))
     line_no = F.col("chunk_no").cast("bigint") * LINES_PER_CHUNK + F.col("offset") + 1
     split_files = deliveries.select("file_name", F.split("body", r"\r?\n").alias("lines"))
+    # One mark goes, as it does when Spark scans a file.
+    first_line = F.regexp_replace(lines[0], rf"\A{BYTE_ORDER_MARK}", "")
     return (
-        _with_layout(split_files, lines[0])
+        _with_layout(split_files, first_line)
         .select("*", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
         .drop("lines")
         .repartition(task_count(deliveries.sparkSession), "file_name", "chunk_no")

@@ -40,6 +40,7 @@ CSV_BODIES = {
     "cut_inside_line_end.csv": f"{HEADER}\r\n1,5,8\r\n3,1,8\r",
     "marked.csv": "﻿ USERID , extra,Rating,movieid\r\n 009 ,,4.35, 12 \r\n9,x,2,13\r\n",
     "marked_unended.csv": f"﻿{HEADER}\n4,4,4\r",
+    "marked_twice.csv": f"\ufeff\ufeff{HEADER}\n4,4,4\n",
     "empty.csv": "",
     "only_a_mark.csv": "﻿",
     "header_only.csv": HEADER,

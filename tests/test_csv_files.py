@@ -55,6 +55,14 @@ def test_ingest_completes_a_stopped_run_and_then_adds_only_new_files(spark, outp
     assert ingest_lines(lines_from_table(spark, more), output).count() == 6
 
 
+def test_a_loaded_file_that_comes_again_with_other_lines_is_refused(spark, output):
+    body = f"{tables.HEADER}\n1,4,7\n"
+    loaded = rows_of(ingest_lines(lines_from_table(spark, {"a.csv": body}), output))
+    with pytest.raises(ValueError, match="a.csv"):
+        ingest_lines(lines_from_table(spark, {"a.csv": f"{body}2,5,7\n3,six,7\n"}), output)
+    assert rows_of(LoadedFiles(spark, output).all_lines()) == loaded
+
+
 def test_quoted_files_are_read_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('"USERID",note,rating,movieId\r\n7,"x, y","4.5",1\r\n8,,no,2')
     ratings = read_ratings(spark, str(tmp_path), "quoted-csv")
