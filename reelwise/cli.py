@@ -7,19 +7,25 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.functions.ratings import LIST_LENGTH
-from reelwise.functions.splits import Holdout, compared_holdouts
+from reelwise.functions.ratings import LIST_LENGTH, RELEVANT_FROM
+from reelwise.functions.splits import COMPARED_PERCENTS, Holdout, compared_holdouts
 from reelwise.operators.evaluation import all_metrics, summary_table
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.feed import given_ratings
 from reelwise.operators.quality import usable
+from reelwise.operators.segments import N_SEGMENTS
 from reelwise.operators.training import EVALUATION_SETTINGS, SERVING_SETTINGS, Settings
 from reelwise.operators.vector_search import flatten
 from reelwise.plans import models, preparation, tuning
 from reelwise.plans.assessment import run_scoring
 from reelwise.plans.current_ratings import run_feed_merge
 from reelwise.plans.intake import FORMATS, CheckedRatings, admit, read_ratings
-from reelwise.plans.recommendations import publish_lists, run_nightly
+from reelwise.plans.recommendations import (
+    publish_lists,
+    run_implicit_feedback,
+    run_nightly,
+    run_segmentation,
+)
 from reelwise.plans.study import STAGES, Study
 from reelwise.queries.catalog import all_queries
 from reelwise.session import build_session
@@ -36,7 +42,7 @@ from reelwise.streaming.ratings import (
 )
 from reelwise.streaming.serving import DailyError, EventScoring, RequestServing
 
-SHOWN_ROWS = 30
+SHOWN_ROWS = 60
 
 # Each streaming job, with the inputs that it needs beside its stream.
 STREAM_JOBS = {
@@ -60,8 +66,10 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     elif args.users:
         targets = small_table(spark, zip(args.users), SCHEMAS["target_users"])
     stages = args.stages or [s for s in STAGES if targets is not None or s != "recommendations"]
-    run = Study(_checked(spark, args), targets, args.output, split_seed=args.split_seed)
-    return run.run(stages)
+    choices = _grid(args), args.split_seed, args.train_percents, args.threshold, args.length
+    run = Study(_checked(spark, args), targets, args.output, *choices)
+    run.run(stages)
+    return run.report()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,8 +109,7 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search for the best settings, over the full grid or by successive halving."""
     search = tuning.run_successive_halving if args.halving else tuning.run_tuning
-    grid = {name: getattr(args, name) for name in tuning.GRID}
-    return search(_checked(spark, args), args.output, grid, holdout=Holdout(seed=args.split_seed))
+    return search(_checked(spark, args), args.output, _grid(args), Holdout(seed=args.split_seed))
 
 
 def refine(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -137,6 +144,16 @@ def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     return flatten(run_nightly(_checked(spark, args), args.output, _settings(args)))
 
 
+def implicit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on likes alone, and publish unrated movies for every user who has a like."""
+    return run_implicit_feedback(_checked(spark, args), args.output, _settings(args))
+
+
+def segment(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Group a saved model's users by taste, and publish each group's favorite movies."""
+    return run_segmentation(_model(spark, args), args.output, args.segments)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job_class, needs = STREAM_JOBS[args.job]
@@ -160,7 +177,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
     """Print a published table, or all those below a folder."""
     for table in find_tables(spark, args.path):
         print(table.path)
-        table.read(args.version).show(SHOWN_ROWS, truncate=False)
+        _print(table.read(args.version))
 
 
 def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -179,6 +196,17 @@ def _settings(args: Namespace) -> Settings:
     return Settings(args.factor_rank, args.reg_param, args.max_iter, args.seed)
 
 
+def _grid(args: Namespace) -> dict[str, Sequence]:
+    return {name: getattr(args, name) for name in tuning.GRID}
+
+
+def _print(table: DataFrame) -> None:
+    """Print the first rows in reading order: by a closing ``place``, or by the first columns."""
+    leading = table.columns[:2]
+    order = ["place"] if "place" in table.columns[2:] else leading
+    table.orderBy(*order).show(SHOWN_ROWS, truncate=False)
+
+
 def _option(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
@@ -188,6 +216,16 @@ def _add_settings(parser: ArgumentParser, defaults: Settings) -> None:
         parser.add_argument(_option(name), type=type(value), default=value, help=f"default {value}")
 
 
+def _add_grid(parser: ArgumentParser) -> None:
+    for name, values in tuning.GRID.items():
+        kind = type(values[0])
+        parser.add_argument(_option(name), nargs="+", type=kind, default=values, help="to try")
+
+
+def _add_length(parser: ArgumentParser) -> None:
+    parser.add_argument("--length", type=int, default=LIST_LENGTH, help="movies per list")
+
+
 def _add_model(parser: ArgumentParser, required: bool = True) -> None:
     kinds = "a saved model, the output of promote, or a data folder with factor tables"
     parser.add_argument("--model", required=required, help=kinds)
@@ -224,6 +262,12 @@ def build_parser() -> ArgumentParser:
     whom = sub.add_mutually_exclusive_group()
     whom.add_argument("--targets", help="Parquet files with the user_id of each target")
     whom.add_argument("--users", nargs="+", type=int, help="the ids of the targets")
+    sub.add_argument(
+        "--train-percents", nargs="+", type=int, default=COMPARED_PERCENTS, help="splits to compare"
+    )
+    sub.add_argument("--threshold", type=float, default=RELEVANT_FROM, help="least relevant rating")
+    _add_length(sub)
+    _add_grid(sub)
     _add_split_seed(sub)
 
     sub = add(ingest)
@@ -236,16 +280,21 @@ def build_parser() -> ArgumentParser:
     _add_feed(add_job(merge_feed))
     _add_settings(add_job(train), EVALUATION_SETTINGS)
     _add_settings(add_job(nightly), SERVING_SETTINGS)
+    _add_settings(add_job(implicit), EVALUATION_SETTINGS)
     _add_model(add_job(score))
 
+    sub = add(segment)
+    sub.add_argument("--segments", type=int, default=N_SEGMENTS, help="how many groups")
+    sub.add_argument("--output", required=True, help="folder for the job's tables")
+    _add_model(sub)
+
     sub = add_job(recommend, needs_ratings=False)
-    sub.add_argument("--length", type=int, default=LIST_LENGTH, help="movies per list")
+    _add_length(sub)
     _add_model(sub)
 
     sub = add_job(tune)
     sub.add_argument("--halving", action="store_true", help="drop poor settings early")
-    for name, values in tuning.GRID.items():
-        sub.add_argument(_option(name), nargs="+", type=type(values[0]), default=values)
+    _add_grid(sub)
     _add_split_seed(sub)
 
     sub = add_job(refine)
@@ -284,4 +333,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reelwise").setLevel(logging.INFO)
     result = args.command(SparkSession.getActiveSession() or build_session(), args)
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        _print(result)

@@ -31,14 +31,24 @@ def rating_count() -> Column:
     return F.element_at("moments", -1).cast("bigint")
 
 
-def best_features(rank: int, reg_param: Column | float) -> Column:
+def best_features(rank: int, reg_param: float) -> Column:
     """The vector that `solve_moments` finds for the column ``moments``."""
 
     @F.arrow_udf("array<double>")
-    def solve(moments: pa.Array, reg_params: pa.Array) -> pa.Array:
-        return from_matrix(solve_moments(to_matrix(moments), rank, reg_params.to_numpy()))
+    def solve(moments: pa.Array) -> pa.Array:
+        return from_matrix(solve_moments(to_matrix(moments), rank, reg_param))
 
-    return solve("moments", F.lit(reg_param))
+    return solve("moments")
+
+
+def influence(rank: int, reg_param: float) -> Column:
+    """The column ``features`` times the inverse of the matrix that `solve_moments` solves with."""
+
+    @F.arrow_udf("array<double>")
+    def solve(moments: pa.Array, features: pa.Array) -> pa.Array:
+        return from_matrix(solve_moments(to_matrix(moments), rank, reg_param, to_matrix(features)))
+
+    return solve("moments", "features")
 
 
 def summed_squared_error() -> Column:
@@ -51,11 +61,18 @@ def summed_squared_error() -> Column:
     return measure("moments", "features")
 
 
-def solve_moments(moments: np.ndarray, rank: int, reg_params: np.ndarray) -> np.ndarray:
-    """Per row, the x that minimises squared error + reg_param * ratings * |x|^2; 0 for none."""
+def solve_moments(
+    moments: np.ndarray, rank: int, reg_param: float, targets: np.ndarray | None = None
+) -> np.ndarray:
+    """Per row, the x that minimises squared error + reg_param * ratings * |x|^2; 0 for none.
+
+    ``targets`` may replace the right-hand sides of those equations.
+    """
     products = _as_matrices(moments, rank)
-    penalties = reg_params * moments[:, -1].clip(min=1)
-    return solve_damped(products[:, :rank, :rank], products[:, :rank, rank:], penalties)[:, :, 0]
+    penalties = reg_param * moments[:, -1].clip(min=1)
+    damped = products[:, :rank, :rank] + penalties[:, None, None] * np.eye(rank)
+    right_sides = products[:, :rank, rank] if targets is None else targets
+    return np.linalg.solve(damped, right_sides[:, :, None])[:, :, 0]
 
 
 def squared_errors(moments: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -65,17 +82,6 @@ def squared_errors(moments: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.einsum("ni,nij,nj->n", weights, products, weights).clip(min=0)
 
 
-def solve_damped(gram: np.ndarray, target: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Solve a stack of systems, each with its penalty added to the diagonal."""
-    return np.linalg.solve(gram + penalties[:, None, None] * np.eye(gram.shape[1]), target)
-
-
-def as_moments(products: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Moments from a stack of sums of z z^T and the numbers of ratings in them."""
-    rows, columns = np.triu_indices(products.shape[1])
-    return np.column_stack([products[:, rows, columns], counts])
-
-
 def _as_matrices(moments: np.ndarray, rank: int) -> np.ndarray:
     position = np.zeros((rank + 1, rank + 1), dtype=np.int64)
     position[np.triu_indices(rank + 1)] = np.arange(moment_width(rank) - 1)

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 N_FOLDS = 3
+COMPARED_PERCENTS = (70, 80)
 
 
 def pair_residue(modulus: int) -> Column:
@@ -67,7 +68,7 @@ class Holdout:
 
 def compared_holdouts(seed: int | None = None) -> tuple[Holdout, ...]:
     """The two ratios that assessments set against each other."""
-    return Holdout(70, seed), Holdout(80, seed)
+    return tuple(Holdout(percent, seed) for percent in COMPARED_PERCENTS)
 
 
 STANDARD_HOLDOUT = Holdout()

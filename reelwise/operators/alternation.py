@@ -1,16 +1,9 @@
-"""Alternating least squares, one iteration at a time.
+"""Refining given movie vectors by alternating least squares, one iteration at a time.
 
-MLlib's estimator cannot start from given vectors, report between iterations, share a pass over the
-data between fits, or divide a hot key between tasks. The classes here minimise the same objective
-for the jobs that need one of those.
-
-Ratings carry an integer ``part``, such as their fold. Tables of vectors carry a ``variant``: the
-position of their fit among the `Variant` values that advance together.
+MLlib's estimator can neither start from given vectors nor report between iterations. Here each
+half of an iteration is a join and an aggregation of moments, with the same objective.
 """
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,110 +13,59 @@ from reelwise.functions import moments
 from reelwise.functions.metrics import sum_where
 from reelwise.functions.ratings import PAIR
 from reelwise.operators.joins import KeyedLookup
-from reelwise.sources.scratch import LoopState, materialize, scratch_scope
-
-NO_PART = -1
-
-
-class Variant(NamedTuple):
-    """One fit: its penalty, and the part of the ratings that it is measured on and never learns."""
-
-    reg_param: float
-    held_out: int = NO_PART
+from reelwise.sources.scratch import materialize
 
 
 class Errors(NamedTuple):
     """A fit's error on the ratings that it learns, and on the ``n_scored`` held-out ones."""
 
-    train_rmse: float | None = None
-    test_rmse: float | None = None
-    n_scored: int = 0
+    train_rmse: float | None
+    test_rmse: float | None
+    n_scored: int
 
-    @classmethod
-    def from_sums(cls, squared_errors: Sequence[float], counts: Sequence[float]) -> "Errors":
-        """From the summed squared errors and the numbers of the training and held-out ratings."""
-        rmses = (math.sqrt(total / n) if n else None for total, n in zip(squared_errors, counts))
-        return cls(*rmses, n_scored=int(counts[1]))
-
-
-class Alternation(ABC):
-    """Fits of one rank that advance together, from a starting vector per variant and movie."""
-
-    @abstractmethod
-    def advance(self, measure: bool = False) -> list[Errors] | None:
-        """Solve the training users from the movies, then the training movies from those users.
-
-        With ``measure``, return each variant's errors afterwards. Held-out ratings count if both
-        their user and their movie train. Errors follow from moments and take no second pass.
-        """
 
-    @abstractmethod
-    def movies(self) -> DataFrame:
-        """After an iteration, each training movie's ``n_ratings`` and ``features`` per variant."""
+class Alternation:
+    """Iterations over stored ``ratings``; those marked ``held_out`` are measured, never learned."""
 
-    @abstractmethod
-    def users(self) -> DataFrame:
-        """The same for the training users, fitted to the present vectors of the movies."""
-
-
-class JoinAlternation(Alternation):
-    """For a catalogue of any size: each half of an iteration is a join and an aggregation.
-
-    Both sides are stored after every iteration, so a lost executor repeats only a part of one.
-    """
-
-    def __init__(
-        self, ratings: DataFrame, start: DataFrame, rank: int, variants: Sequence[Variant]
-    ) -> None:
+    def __init__(self, ratings: DataFrame, rank: int, reg_param: float) -> None:
         self._ratings = ratings
         self._rank = rank
-        self._variants = variants
+        self._reg_param = reg_param
         self._lookups = {key: KeyedLookup(ratings, key) for key in PAIR}
-        self._state = LoopState(ratings.sparkSession)
-        self._movies = start
-
-    def advance(self, measure: bool = False) -> list[Errors] | None:
-        with scratch_scope(self._ratings.sparkSession):
-            sums = self._moments("movie_id", "user_id", materialize(self.users()))
-            if measure:
-                sums = materialize(sums)
-            self._movies = self._state.advance(self._solved(sums, "movie_id"))
-            return self._errors(sums) if measure else None
 
-    def movies(self) -> DataFrame:
-        return self._movies
+    def users_for(self, movies: DataFrame) -> DataFrame:
+        """Each training user's ``n_ratings``, and the ``features`` that best fit these movies."""
+        training = self._ratings.where(~F.col("held_out"))
+        return self._solved(self._moments(training, "user_id", "movie_id", movies), "user_id")
 
-    def users(self) -> DataFrame:
-        return self._solved(self._moments("user_id", "movie_id", self._movies), "user_id")
+    def advance(self, movies: DataFrame) -> tuple[DataFrame, Errors]:
+        """Solve the users from ``movies``, then return new movies from those, and the errors.
 
-    def _of_variant(self, field: str) -> Column:
-        return F.get(F.lit([getattr(variant, field) for variant in self._variants]), "variant")
+        Held-out ratings count if both their user and their movie train. Errors follow from the
+        moments and take no second pass.
+        """
+        users = materialize(self.users_for(movies))
+        sums = materialize(self._moments(self._ratings, "movie_id", "user_id", users))
+        solved = self._solved(sums, "movie_id")
+        return solved, _errors(sums.join(solved, "movie_id"))
 
-    def _moments(self, key: str, partner_key: str, partners: DataFrame) -> DataFrame:
-        vectors = partners.select("variant", partner_key, "features")
-        rows = self._lookups[partner_key].join(self._ratings, vectors)
-        held_out = (F.col("part") == self._of_variant("held_out")).alias("held_out")
-        return rows.groupBy("variant", key, held_out).agg(moments.moments_of_rows(self._rank))
+    def _moments(self, rows: DataFrame, key: str, partner: str, vectors: DataFrame) -> DataFrame:
+        paired = self._lookups[partner].join(rows, vectors.select(partner, "features"))
+        return paired.groupBy(key, "held_out").agg(moments.moments_of_rows(self._rank))
 
     def _solved(self, sums: DataFrame, key: str) -> DataFrame:
         return sums.where(~F.col("held_out")).select(
-            "variant",
             key,
             moments.rating_count().alias("n_ratings"),
-            moments.best_features(self._rank, self._of_variant("reg_param")).alias("features"),
+            moments.best_features(self._rank, self._reg_param).alias("features"),
         )
 
-    def _errors(self, sums: DataFrame) -> list[Errors]:
-        def per_side(amount: str) -> Column:
-            held_out = F.col("held_out")
-            return F.array(sum_where(~held_out, amount), sum_where(held_out, amount))
-
-        totals = (
-            sums.join(self._movies, ["variant", "movie_id"])
-            .withColumn("squared_errors", moments.summed_squared_error())
-            .withColumn("n", moments.rating_count())
-            .groupBy("variant")
-            .agg(per_side("squared_errors"), per_side("n"))
-        )
-        measured = {variant: Errors.from_sums(*amounts) for variant, *amounts in totals.collect()}
-        return [measured.get(variant, Errors()) for variant in range(len(self._variants))]
+
+def _errors(sums_with_features: DataFrame) -> Errors:
+    def rmse(side: Column) -> Column:
+        return F.sqrt(F.try_divide(sum_where(side, "squared_errors"), sum_where(side, "n")))
+
+    held_out = F.col("held_out")
+    amounts = {"squared_errors": moments.summed_squared_error(), "n": moments.rating_count()}
+    totals = sums_with_features.withColumns(amounts)
+    return Errors(*totals.agg(rmse(~held_out), rmse(held_out), sum_where(held_out, "n")).first())

@@ -1,22 +1,13 @@
 """Separating generous users from good movies, by a bias for each around the overall mean."""
 
-from collections.abc import Callable
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import or_zero
-from reelwise.functions.rating_groups import Pairs
 from reelwise.functions.ratings import PAIR
-from reelwise.functions.vectors import Batches, whole
-from reelwise.operators import user_rows
 from reelwise.operators.frames import union_all
 from reelwise.operators.joins import KeyedLookup
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import LoopState, materialize
 
 DAMPING = 5
 ITERATIONS = 10
@@ -30,24 +21,32 @@ def user_and_movie_biases(
 
     Every iteration sets first the movies' and then the users' biases to what the other side leaves
     unexplained in their ratings, averaged as if they had ``damping`` more ratings at the mean.
+    Iterations between two checkpoints share one shuffle of the ratings per side.
     """
     if iterations < 1:
         raise ValueError("biases need at least one iteration")
-    totals = materialize(
-        ratings.groupBy("movie_id").agg(F.count("*").alias("count"), F.sum("rating").alias("stars"))
+    pairs = materialize(
+        ratings.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
     )
-    n_movies, n_rows = user_rows.catalogue_extent(totals)
-    overall = totals.agg(or_zero(F.sum("stars") / F.sum("count"))).first()[0]
-    centred = ratings.withColumn("rating", F.col("rating") - overall)
-    residual = F.col("stars") - F.col("count") * overall
-    unexplained = totals.select("movie_id", F.col("count").alias("n"), residual.alias("residual"))
-    movies = _damped(unexplained, "movie_id", damping)
+    overall = pairs.agg(or_zero(F.sum("stars") / F.sum("n"))).first()[0]
+    lookups = {key: KeyedLookup(pairs, key) for key in PAIR}
+
+    def estimate(key: str, rows: DataFrame) -> DataFrame:
+        """The biases of one side, from pairs that carry the ``bias`` of the other."""
+        unexplained = F.sum(F.col("stars") - F.col("n") * (overall + F.col("bias")))
+        return rows.groupBy(key).agg(
+            F.sum("n").alias("n_ratings"), (unexplained / (F.sum("n") + damping)).alias("bias")
+        )
+
+    def users_for(movies: DataFrame) -> DataFrame:
+        return estimate("user_id", lookups["movie_id"].join(pairs, movies))
 
-    if user_rows.catalogue_copies(n_movies, rank=1):
-        by_user = user_rows.one_row_per_user(centred.withColumn("part", F.lit(0)), n_rows)
-        sides = _iterate_by_broadcast(materialize(by_user), movies, iterations, damping)
-    else:
-        sides = _iterate_by_joins(centred, movies, iterations, damping)
+    state = LoopState(ratings.sparkSession)
+    movies = estimate("movie_id", pairs.withColumn("bias", F.lit(0.0)))
+    for iteration in range(2, iterations + 1):
+        movies = estimate("movie_id", lookups["user_id"].join(pairs, users_for(movies)))
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            movies = state.advance(movies)
     return union_all(
         biases.select(
             F.lit(side).alias("side"),
@@ -55,76 +54,5 @@ def user_and_movie_biases(
             "n_ratings",
             (overall + F.col("bias")).alias("adjusted_rating"),
         )
-        for side, biases in zip(("user", "movie"), sides)
-    )
-
-
-def _damped(residuals: DataFrame, key: str, damping: float) -> DataFrame:
-    return residuals.groupBy(key).agg(
-        F.sum("n").alias("n_ratings"), (F.sum("residual") / (F.sum("n") + damping)).alias("bias")
-    )
-
-
-def _iterate_by_joins(
-    centred: DataFrame, movies: DataFrame, iterations: int, damping: float
-) -> tuple[DataFrame, DataFrame]:
-    """For any catalogue. Iterations between checkpoints share one shuffle of the pairs per side."""
-    pairs = materialize(
-        centred.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        for side, biases in (("user", users_for(movies)), ("movie", movies))
     )
-    lookups = {key: KeyedLookup(pairs, key) for key in PAIR}
-
-    def estimate(key: str, other_key: str, others: DataFrame) -> DataFrame:
-        rows = lookups[other_key].join(pairs, others)
-        return _damped(rows.withColumn("residual", F.expr("stars - n * bias")), key, damping)
-
-    for iteration in range(2, iterations + 1):
-        movies = estimate("movie_id", "user_id", estimate("user_id", "movie_id", movies))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            movies = materialize(movies)
-    return estimate("user_id", "movie_id", movies), movies
-
-
-def _iterate_by_broadcast(
-    by_user: DataFrame, movies: DataFrame, iterations: int, damping: float
-) -> tuple[DataFrame, DataFrame]:
-    """For a catalogue of checked size. An iteration shuffles one row per task and movie."""
-
-    def in_tasks(work: Callable, movies: DataFrame, schema: str) -> DataFrame:
-        held = movies.toArrow()
-        catalogue = held["movie_id"].to_numpy(), held["bias"].to_numpy()
-        broadcast = by_user.sparkSession.sparkContext.broadcast(catalogue)
-        return by_user.mapInArrow(partial(work, broadcast, damping), schema)
-
-    for _ in range(2, iterations + 1):
-        residuals = in_tasks(_movie_residuals, movies, "movie_id bigint, n bigint, residual double")
-        movies = _damped(residuals, "movie_id", damping)
-    return in_tasks(_user_biases, movies, "user_id bigint, n_ratings bigint, bias double"), movies
-
-
-def _solve_users(pairs: Pairs, movie_biases: np.ndarray, damping: float) -> np.ndarray:
-    residuals = np.bincount(pairs.owner, pairs.n * (pairs.mean - movie_biases[pairs.partner]))
-    return residuals / (np.bincount(pairs.owner, pairs.n) + damping)
-
-
-def _user_biases(catalogue: Broadcast, damping: float, batches: Batches) -> Batches:
-    movie_ids, movie_biases = catalogue.value
-    for users in user_rows.user_chunks(batches):
-        pairs, _ = user_rows.unpack_users(users, movie_ids)
-        columns = {
-            "user_id": whole(users["user_id"]),
-            "n_ratings": np.bincount(pairs.owner, pairs.n).astype(np.int64),
-            "bias": _solve_users(pairs, movie_biases, damping),
-        }
-        yield pa.record_batch(columns)
-
-
-def _movie_residuals(catalogue: Broadcast, damping: float, batches: Batches) -> Batches:
-    movie_ids, movie_biases = catalogue.value
-    for users in user_rows.user_chunks(batches):
-        pairs, _ = user_rows.unpack_users(users, movie_ids)
-        unexplained = pairs.mean - _solve_users(pairs, movie_biases, damping)[pairs.owner]
-        counts = np.bincount(pairs.partner, pairs.n, len(movie_ids)).astype(np.int64)
-        residuals = np.bincount(pairs.partner, pairs.n * unexplained, len(movie_ids))
-        columns = {"movie_id": movie_ids, "n": counts, "residual": residuals}
-        yield pa.record_batch(columns).filter(counts > 0)

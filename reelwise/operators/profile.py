@@ -130,7 +130,8 @@ def describe(values: DataFrame) -> DataFrame:
 def distribution(values: DataFrame) -> DataFrame:
     """How often each rating value occurs, with its share in percent."""
     total = values.agg(F.sum("n_ratings")).scalar()
-    return values.select("rating", "n_ratings", percent(F.col("n_ratings"), total).alias("pct"))
+    share = percent(F.col("n_ratings"), total).alias("pct")
+    return values.select("rating", "n_ratings", share).orderBy("rating")
 
 
 def best_rated(
@@ -189,6 +190,7 @@ def activity_histogram(users: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
         .withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins))))
         .groupBy(bin_no, edge(bin_no - 1).alias("lower_edge"), edge(bin_no).alias("upper_edge"))
         .agg(sum_where(own_bin == bin_no, "count").alias("n_users"))
+        .orderBy("bin_no")
     )
 
 

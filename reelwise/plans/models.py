@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from reelwise.functions.metrics import rmse
 from reelwise.functions.ratings import RATING_COLUMNS
 from reelwise.functions.splits import STANDARD_HOLDOUT, Holdout
-from reelwise.operators.alternation import Alternation, Errors, Variant
+from reelwise.operators.alternation import Alternation, Errors
 from reelwise.operators.factor_model import FactorModel, predict_with_each, rank_of
 from reelwise.operators.joins import lookup
 from reelwise.operators.least_squares import REG_PARAM
-from reelwise.operators.training import (
-    EVALUATION_SETTINGS,
-    Settings,
-    StoredRatings,
-    fit,
-    trainer_for,
-)
+from reelwise.operators.training import EVALUATION_SETTINGS, NumberedRatings, Settings, fit
 from reelwise.plans.intake import CheckedRatings
 from reelwise.sources.published import Table
 from reelwise.sources.scratch import materialize, scratch_scope
@@ -54,7 +48,7 @@ def run_training(
         return load_model(table)
     rows = ratings.rows.where(holdout.trains()) if holdout else ratings.rows
     with scratch_scope(ratings.spark):
-        return save_model(table, trainer_for(rows, settings.factor_rank)(settings), notes)
+        return save_model(table, NumberedRatings.of(rows).fit(settings), notes)
 
 
 def run_refinement(
@@ -71,7 +65,7 @@ def run_refinement(
     ``iterations``, from which a stopped job goes on. The final vectors are saved as ``model``, and
     the errors as ``convergence``.
     """
-    spark, rank, variants = ratings.spark, rank_of(start), [Variant(reg_param, held_out=1)]
+    spark, rank = ratings.spark, rank_of(start)
     basis = {
         "trained_on": ratings.name(holdout),
         "started_from": start.agg(F.bit_xor(F.xxhash64("movie_id", "features"))).first()[0],
@@ -79,18 +73,19 @@ def run_refinement(
     }
     history = Table(spark, f"{output}/iterations/{'_'.join(map(str, basis.values()))}")
     rows = lookup(ratings.rows, start.select("movie_id"), "movie_id", "left_semi")
-    stored = StoredRatings(rows.withColumn("part", (~holdout.trains()).cast("int")), rank)
+    rows = materialize(rows.withColumn("held_out", ~holdout.trains()))
+    steps = Alternation(rows, rank, reg_param)
 
-    def state_after(iteration: int) -> Alternation:
-        return stored.start_from(history.read(iteration) if iteration else start, rank, variants)
+    def movies_after(iteration: int) -> DataFrame:
+        return history.read(iteration) if iteration else start
 
-    steps = state_after(history.version())
-    for _ in range(history.version(), iterations):
-        (errors,) = steps.advance(measure=True)
-        history.replace(steps.movies(), errors._asdict())
+    for done in range(history.version(), iterations):
+        with scratch_scope(spark):
+            movies, errors = steps.advance(movies_after(done))
+            history.replace(movies, errors._asdict())
 
-    users, movies = state_after(iterations - 1).users(), history.read(iterations)
-    model = FactorModel(users.drop("variant"), movies.drop("variant"), rank)
+    users = steps.users_for(movies_after(iterations - 1))
+    model = FactorModel(users, movies_after(iterations), rank)
     save_model(Table(spark, f"{output}/model"), model, {**basis, "max_iter": iterations})
     curve = [(number, *Errors(**history.notes(number))) for number in range(1, iterations + 1)]
     schema = "round_no int, train_rmse double, test_rmse double, n_scored bigint"

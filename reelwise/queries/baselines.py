@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.functions.ratings import RATING_COLUMNS
 from reelwise.functions.splits import Holdout
 from reelwise.operators import baselines, grid_reports, splitting
 from reelwise.operators.baselines import DAMPED_MEAN_GRID
 from reelwise.operators.biases import user_and_movie_biases
+from reelwise.operators.neighborhood import predict_from_neighbors
+from reelwise.operators.quality import collapse_pairs
 from reelwise.plans.preparation import publish_folds, publish_splits
 from reelwise.queries import inputs
 from reelwise.queries.sql_parts import EVENTS, MAE, RATIOS, RMSE, TARGETS, VALID
-from reelwise.sources.scratch import new_folder
+from reelwise.sources.scratch import materialize, new_folder
 
 SPLIT_SEED = 42
 COMPARED_DECIMALS = 6
@@ -203,3 +206,35 @@ guesses AS (
 SELECT week_start, count(*) AS n_events, count(prediction) AS n_scored, {RMSE} AS rmse, {MAE} AS mae
 FROM guesses GROUP BY week_start
 """
+
+
+def neighbor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out 20% of the pairs, predicted from each user's ratings of similar movies."""
+    pairs = materialize(collapse_pairs(inputs.ratings(spark, data_dir)).select(*RATING_COLUMNS))
+    return predict_from_neighbors(*splitting.train_and_test(pairs, Holdout()))
+
+
+NEIGHBOR_PREDICTIONS_SQL = f"""
+WITH {VALID}, pairs AS (
+    SELECT user_id, movie_id, digit, avg(rating) AS rating FROM valid GROUP BY ALL),
+train AS (
+    SELECT *, avg(rating) OVER (PARTITION BY movie_id) AS mean, rating - mean AS deviation
+    FROM pairs WHERE digit < 8),
+movies AS (
+    SELECT movie_id, min(mean) AS mean, sqrt(sum(deviation ** 2)) AS norm FROM train GROUP BY ALL),
+neighbors AS (
+    SELECT a.movie_id, b.movie_id AS similar_id,
+        round(sum(a.deviation * b.deviation) / nullif(min(x.norm * y.norm), 0), 9) AS similarity
+    FROM train a JOIN train b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    JOIN movies x ON x.movie_id = a.movie_id JOIN movies y ON y.movie_id = b.movie_id
+    GROUP BY ALL HAVING count(*) >= 10 AND similarity > 0),
+test AS (FROM pairs SEMI JOIN train USING (user_id) WHERE digit >= 8),
+taken AS (
+    SELECT t.user_id, t.movie_id, similarity, deviation
+    FROM test t JOIN train own USING (user_id)
+    JOIN neighbors n ON n.movie_id = t.movie_id AND n.similar_id = own.movie_id
+    QUALIFY row_number() OVER (
+        PARTITION BY t.user_id, t.movie_id ORDER BY similarity DESC, similar_id) <= 20)
+SELECT user_id, movie_id, rating, count(similarity)::INT AS n_neighbors,
+    min(mean) + coalesce(sum(similarity * deviation) / sum(similarity), 0) AS prediction
+FROM test JOIN movies USING (movie_id) LEFT JOIN taken USING (user_id, movie_id) GROUP BY ALL"""

@@ -37,6 +37,11 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.compare_seeds(inputs.ratings(spark, data_dir))
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more ratings would pay: the error on one test set as the training share grows."""
+    return assessment.errors_by_training_share(inputs.ratings(spark, data_dir))
+
+
 def tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate 27 settings on three folds, and test the best on held-out ratings."""
     return tuning.run_tuning(*inputs.job_start(spark, data_dir, "tuning")).select(
@@ -45,7 +50,7 @@ def tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def budgeted_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find good settings in a sixth of the full grid's iterations, dropping poor ones early."""
+    """Find good settings in a ninth of the full grid's iterations, dropping poor ones early."""
     return tuning.run_successive_halving(*inputs.job_start(spark, data_dir, "halving"))
 
 
@@ -65,6 +70,21 @@ def full_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumns({name: F.lit(settings[name]) for name in tuning.PARAMETERS})
 
 
+def study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's findings line by line, for a stricter threshold and other splits and ranks."""
+    ratings, output = inputs.job_start(spark, data_dir, "report")
+    grid = {"factor_rank": (6, 8, 12), "reg_param": (0.1,), "max_iter": (10,)}
+    targets = inputs.targets(spark, data_dir)
+    study = Study(ratings, targets, output, grid, train_percents=(60, 90), threshold=4, length=5)
+    study.run()
+    return study.report()
+
+
+def implicit_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on likes alone, and return each vector with its user's ten best unrated movies."""
+    return recommendations.run_implicit_feedback(*inputs.job_start(spark, data_dir, "implicit"))
+
+
 def nightly_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on all ratings, and publish ten unseen, well-supported movies for everyone."""
     return flatten(recommendations.run_nightly(*inputs.job_start(spark, data_dir, "nightly")))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators import approximate_search, popularity, serving
 from reelwise.operators.co_rating import closest_by_shared_fans
 from reelwise.operators.factor_model import rank_of
+from reelwise.operators.reasons import explained_recommendations
 from reelwise.operators.similarity import nearest_by_cosine
 from reelwise.operators.vector_search import flatten
-from reelwise.plans.recommendations import publish_lists, refresh_lists
+from reelwise.plans.recommendations import publish_lists, refresh_lists, run_segmentation
 from reelwise.queries import inputs
 from reelwise.queries.sql_parts import (
     DOT,
@@ -176,3 +177,14 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each target, ten users of nearly the closest taste, without comparing with everyone."""
     users = read_table(spark, data_dir, "user_factors")
     return approximate_search.nearby_users(users, inputs.targets(spark, data_dir), rank_of(users))
+
+
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated movies per user, each with the rated movie that adds most to its score."""
+    movies = read_table(spark, data_dir, "movie_factors")
+    return explained_recommendations(inputs.ratings(spark, data_dir), movies)
+
+
+def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user of the saved model in one of ten segments, with that segment's favorite movie."""
+    return run_segmentation(inputs.saved_model(spark, data_dir), new_folder(spark, "segments"))

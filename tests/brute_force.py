@@ -52,6 +52,24 @@ def root_mean_square(values) -> float | None:
     return float(np.sqrt(np.mean(np.square(values)))) if len(values) else None
 
 
+def cross_validated_errors(train: pd.DataFrame, *settings) -> list[np.ndarray]:
+    """Per ``fold``, the errors of a `fit` with these settings to the other folds."""
+    held_out = (train["fold"] == fold for fold in range(3))
+    return [errors(train[rows], *fit(train[~rows], *settings)) for rows in held_out]
+
+
+def mean_standing(
+    lists: dict, train: pd.DataFrame, candidates=None, settings=(15, 0.1, 15)
+) -> float:
+    """The mean share of a user's candidates that a `fit` puts above their listed movies."""
+    users, movies = fit(train, *settings)
+    shares = []
+    for user, listed in lists.items():
+        scores = np.array([movies[m] for m in (candidates or {}).get(user, movies)]) @ users[user]
+        shares += [np.mean(scores > movies[movie] @ users[user] + 1e-12) for movie in listed]
+    return np.mean(shares)
+
+
 def scorable(test: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
     """The test rows whose user and movie both train."""
     return test[test["user_id"].isin(train["user_id"]) & test["movie_id"].isin(train["movie_id"])]
@@ -80,6 +98,54 @@ def biases(ratings: pd.DataFrame, iterations: int = 10, damping: int = 5) -> lis
     ]
 
 
+def reasons(ratings: pd.DataFrame, movies: Vectors) -> list[tuple]:
+    """Rows of user, place, unrated movie, score, strongest rated movie and its contribution."""
+    ids, rows = sorted(movies), []
+    catalogue = np.array([movies[movie] for movie in ids])
+    for user, own in ratings.groupby("user_id"):
+        rated, features = sorted(set(own["movie_id"])), np.stack(own["movie_id"].map(movies))
+        others_zero = (own["movie_id"].to_numpy()[:, None] == rated) * own[["rating"]].to_numpy()
+        damped = features.T @ features + 0.1 * len(own) * np.eye(features.shape[1])
+        parts = catalogue @ np.linalg.solve(damped, features.T @ others_zero)
+        scores = parts.sum(axis=1)
+        ranked = np.argsort(-scores.round(9), kind="stable")
+        for place, at in enumerate(ranked[~np.isin(ids, rated)[ranked]][:10], start=1):
+            reason = parts[at].round(9).argmax()
+            rows.append((user, place, ids[at], scores[at], rated[reason], parts[at, reason]))
+    return rows
+
+
+def implicit_loss(liked: np.ndarray, users: np.ndarray, movies: np.ndarray) -> float:
+    """The loss of vectors on a 0/1 matrix of likes, in which a like has twice the weight."""
+    penalty = liked.sum(axis=1) @ users**2 + liked.sum(axis=0) @ movies**2
+    return ((1 + liked) * (liked - users @ movies.T) ** 2).sum() + 0.1 * penalty.sum()
+
+
+def fit_implicit(liked: np.ndarray, rank: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Ten iterations towards the least `implicit_loss`."""
+
+    def solve(rows: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        shared, own = partners.T @ partners, (partners[row > 0] for row in rows)
+        systems = ((shared + v.T @ v + 0.1 * len(v) * np.eye(rank), 2 * v.sum(axis=0)) for v in own)
+        return np.array([np.linalg.solve(*system) for system in systems])
+
+    movies = np.random.default_rng(1).normal(size=(liked.shape[1], rank)) / rank**0.5
+    for _ in range(10):
+        users = solve(liked, movies)
+        movies = solve(liked.T, users)
+    return users, movies
+
+
+def k_means_error(points: np.ndarray, k: int) -> float:
+    """The mean squared distance to the nearest center after Lloyd's iterations."""
+    centers = np.random.default_rng(1).choice(points, k, replace=False)
+    for _ in range(50):
+        distances = ((points[:, None] - centers) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        centers = np.array([points[nearest == used].mean(axis=0) for used in set(nearest)])
+    return distances.min(axis=1).mean()
+
+
 def _links(ratings: pd.DataFrame) -> list[tuple]:
     return [(("user", u), ("movie", m)) for u, m in zip(ratings["user_id"], ratings["movie_id"])]
 

@@ -28,6 +28,33 @@ def test_study_of_a_csv_file(spark, from_csv, output, capsys):
     assert "profile/activity_bands" in printed and "1,ten,1" in printed
 
 
+def printed_rows(text: str) -> list[list[str]]:
+    cells = (line.strip("|").split("|") for line in text.splitlines() if line.startswith("|"))
+    return [[cell.strip() for cell in row] for row in cells][1:]
+
+
+def test_the_study_takes_its_settings_and_prints_in_reading_order(spark, from_csv, output, capsys):
+    def study(threshold: str) -> list[list[str]]:
+        grid = ["--factor-rank", "1", "3", "--reg-param", "0.1", "--max-iter", "4"]
+        choices = ["--threshold", threshold, "--length", "3", "--train-percents", "90", "60"]
+        main(["study", *from_csv, "--output", output, "--users", "0", *choices, *grid])
+        return printed_rows(capsys.readouterr().out)
+
+    lines = study("4")
+    assert [int(line[0]) for line in lines] == list(range(1, 17))
+    assert [(section, float(item)) for _, section, item, *_ in lines] == [
+        *(("distribution", halves / 2) for halves in range(1, 11)),
+        *(("split", 9), ("split", 6), ("threshold", 4), ("grid", 3), ("grid", 1), ("lists", 3)),
+    ]
+    assert lines[-1][3] == "3"
+    relaxed = study("2")
+    assert int(relaxed.pop(12)[3]) > int(lines.pop(12)[3]) and relaxed == lines
+    assert Table(spark, f"{output}/report").notes()["metrics"] == {"threshold": 2}
+    assert Table(spark, f"{output}/tuning/results").version() == 1
+    main(["show", f"{output}/tuning/results"])
+    assert [row[0] for row in printed_rows(capsys.readouterr().out)] == ["3", "1"]
+
+
 def test_a_trained_model_serves_the_other_commands(spark, from_csv, tmp_path, capsys):
     def run(command: str, *options: str) -> str:
         main([command, *from_csv, "--output", str(tmp_path / command), *options])
@@ -41,6 +68,9 @@ def test_a_trained_model_serves_the_other_commands(spark, from_csv, tmp_path, ca
     assert "test_rmse" in run("refine", *model, "--iterations", "1")
     assert "promoted" in run("promote", *model, "--feed", feed, *QUICK)
     assert "place" in run("recommend", "--model", str(tmp_path / "promote"), "--length", "2")
+    assert "n_likes" in run("implicit", *QUICK)
+    main(["segment", *model, "--segments", "3", "--output", str(tmp_path / "segment")])
+    assert Table(spark, str(tmp_path / "segment" / "segments")).read().count() == 3
     assert "avg_rating" in run("merge-feed", "--feed", feed)
     run("stream", "scoring", *model, "--inbox", str(tmp_path / "inbox"), "--backfill", feed)
     assert Table(spark, str(tmp_path / "stream" / "scores")).read().first().status == "scored"

@@ -8,12 +8,12 @@ from reelwise.functions.ratings import OK, event_status
 from reelwise.functions.splits import STANDARD_HOLDOUT
 from reelwise.operators.profile import activity_histogram
 from reelwise.operators.splitting import train_and_test
-from reelwise.operators.training import Settings, fit
+from reelwise.operators.training import NumberedRatings, Settings, fit
 from reelwise.operators.vector_search import flatten
 from reelwise.plans import assessment, models, preparation, recommendations
 from reelwise.plans.current_ratings import CurrentRatings, run_feed_merge
-from reelwise.plans.intake import admit
-from reelwise.plans.profiling import run_profile
+from reelwise.plans.intake import admit, read_ratings
+from reelwise.plans.profiling import run_profile, run_reach
 from reelwise.queries import inputs, profile
 from reelwise.queries.preparation import MOVIE_SUMMARY_REFRESH_SQL, RATINGS_UPSERT_SQL
 from reelwise.queries.recommendations import RECOMMEND_UNSEEN_MOVIES_SQL
@@ -46,6 +46,32 @@ def test_intake_sets_rows_aside_with_their_reason(spark, output):
     assert admit(tables.frame(spark, "ratings", changed), output).name() != checked.name()
 
 
+@pytest.mark.parametrize(
+    "kind, good, bad",
+    [
+        ("double", 7.0, [1.7, 1.2, float("nan"), 1e19]),
+        ("string", "7.0", ["abc", "1.5", "", "9" * 19]),
+    ],
+)
+def test_ids_that_are_not_whole_numbers_are_set_aside(spark, output, kind, good, bad):
+    rows = [(user, 1, "4") for user in (good, *bad)] + [(good, 1, "four"), (None, 1, "4")]
+    given = small_table(spark, rows, f"user_id {kind}, movie_id int, rating string")
+    Table(spark, f"{output}/given").replace(given)
+    checked = admit(read_ratings(spark, f"{output}/given", "published"), output)
+    assert rows_of(checked.rows) == [(7, 1, 4.0)]
+    reasons = published(spark, output, "quarantine").groupBy("status").agg(F.count("text"))
+    assert rows_of(reasons) == [("bad_id", 4), ("bad_rating", 1), ("null_user", 0)]
+
+
+def test_late_events_are_added_to_the_stored_weeks_once(spark, awkward_dir, output):
+    events = inputs.events(spark, awkward_dir)
+    is_late = F.col("event_id") % 3 == 0
+    run_reach(events.where(~is_late), output, batch=0)
+    for _ in range(2):
+        in_two_loads = run_reach(events.where(is_late), output, batch=1)
+    assert_same_rows(in_two_loads, run_reach(events, f"{output}/at_once", batch=0))
+
+
 def test_the_written_profile_equals_the_single_reports(spark, awkward_dir, output):
     run_profile(admit(read_table(spark, awkward_dir, "ratings"), output), output)
     definitions = {
@@ -149,7 +175,7 @@ def test_a_stopped_nightly_run_keeps_the_old_lists_and_reuses_its_model(spark, o
     with stop_before_commit("lists"), pytest.raises(Stop):
         recommendations.run_nightly(ratings, output, QUICK)
     assert rows_of(published(spark, output, "lists")) == old
-    with stop_at(models, "trainer_for"):
+    with stop_at(NumberedRatings, "of"):
         assert rows_of(recommendations.run_nightly(ratings, output, QUICK)) != old
 
 

@@ -1,42 +1,29 @@
 """Biases, fold-in and step-by-step alternation against plain linear algebra."""
 
-import numpy as np
 import pytest
 
-from reelwise.functions.splits import STANDARD_HOLDOUT
-from reelwise.operators import broadcast_alternation, user_rows
-from reelwise.operators.alternation import Variant
+from reelwise.operators import joins
+from reelwise.operators.alternation import Alternation
 from reelwise.operators.biases import user_and_movie_biases
-from reelwise.operators.broadcast_alternation import BroadcastAlternation
-from reelwise.operators.training import StoredRatings
 from reelwise.plans import models
 from reelwise.plans.intake import admit
 from reelwise.queries import inputs
 from reelwise.queries.baselines import bias_baseline
 from reelwise.queries.models import fold_in_new_users, warm_start_convergence
 from reelwise.sources.published import Table
-from reelwise.sources.tables import small_table
 from tests import brute_force, tables
 from tests.brute_force import root_mean_square
 from tests.comparison import assert_same_rows
 from tests.faults import Stop, stop_at
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
-LAYOUTS = {
-    "broadcast": [],
-    "broadcast in small pieces": [
-        (broadcast_alternation, "MAX_MOMENT_VALUES", 2_000),
-        (user_rows, "PAIRS_PER_CHUNK", 100),
-        (user_rows, "MIN_ROWS_PER_TASK", 5_000),
-    ],
-    "joins": [(user_rows, "MAX_CATALOGUE_MOVIES", 10)],
-}
 
 
-@pytest.fixture(params=LAYOUTS)
-def every_layout(request, monkeypatch) -> None:
-    for limit in LAYOUTS[request.param]:
-        monkeypatch.setattr(*limit)
+@pytest.fixture
+def salted_joins(configure, monkeypatch) -> None:
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
 
 
 def refinement_by_hand(data_dir: str, iterations: int):
@@ -81,46 +68,17 @@ def test_convergence_from_the_saved_model(spark, request, folder):
     assert_same_rows(warm_start_convergence(spark, data_dir), curve)
 
 
-def test_biases_do_not_depend_on_the_layout(spark, awkward_dir, every_layout):
+def test_biases_hold_when_keys_are_hot(spark, awkward_dir, salted_joins):
     expected = brute_force.biases(tables.valid_ratings(awkward_dir), iterations=6, damping=2)
     assert_same_rows(user_and_movie_biases(inputs.ratings(spark, awkward_dir), 6, 2), expected)
 
 
-def test_variants_in_one_pass_equal_separate_fits(spark, awkward_dir, every_layout):
-    rows = inputs.ratings(spark, awkward_dir).withColumn("part", STANDARD_HOLDOUT.fold())
-    stored = StoredRatings(rows, largest_rank=3)
-    variants = [Variant(0.1, 0), Variant(0.5, 0), Variant(0.01, 2), Variant(0.1)]
-    variants = variants[: stored.variants_per_pass(3)]
-    ratings = tables.valid_ratings(awkward_dir)
-    draw = np.random.default_rng(3)
-    start = {int(movie): draw.normal(size=3) for movie in ratings["movie_id"].unique()}
-    start_table = small_table(spark, start.items(), "movie_id bigint, features array<double>")
-
-    steps = stored.start_from(start_table, 3, variants)
-    assert steps.advance() is None
-    measured = steps.advance(measure=True)
-
-    expected_movies, expected_users = [], []
-    for number, variant in enumerate(variants):
-        held_out = ratings["fold"] == variant.held_out
-        train = ratings[~held_out]
-        _, movies = brute_force.iterate(train, start, variant.reg_param)
-        users, movies = brute_force.iterate(train, movies, variant.reg_param)
-        errors = [brute_force.errors(side, users, movies) for side in (train, ratings[held_out])]
-        assert_same_rows([measured[number]], [(*map(root_mean_square, errors), len(errors[1]))])
-        users, _ = brute_force.iterate(train, movies, variant.reg_param)
-        expected_movies += [(number, key, list(vector)) for key, vector in movies.items()]
-        expected_users += [(number, key, list(vector)) for key, vector in users.items()]
-    assert_same_rows(steps.movies().drop("n_ratings"), expected_movies)
-    assert_same_rows(steps.users().drop("n_ratings"), expected_users)
-
-
-def test_refinement_resumes_after_its_last_finished_iteration(spark, awkward_dir, output):
+def test_refinement_resumes_after_its_last_iteration(spark, awkward_dir, output, salted_joins):
     ratings = admit(inputs.ratings(spark, awkward_dir), output)
     start = inputs.saved_model(spark, awkward_dir).movies
-    with stop_at(BroadcastAlternation, "advance", call=3), pytest.raises(Stop):
+    with stop_at(Alternation, "advance", call=3), pytest.raises(Stop):
         models.run_refinement(ratings, start, output, iterations=4)
-    with stop_at(BroadcastAlternation, "advance", call=3):
+    with stop_at(Alternation, "advance", call=3):
         resumed = models.run_refinement(ratings, start, output, iterations=4)
 
     curve, users, movies = refinement_by_hand(awkward_dir, iterations=4)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelwise.operators import co_rating, joins, popularity
+from reelwise.operators import co_rating, joins, neighborhood, popularity
 from reelwise.queries import (
     baselines,
     evaluation,
@@ -65,6 +65,7 @@ def test_scoring_stays_in_generated_code_and_aggregates_once(spark, sample_dir):
         baselines.cross_validation_folds,
         baselines.mean_baseline_comparison,
         baselines.weekly_backtest,
+        baselines.neighbor_predictions,
         evaluation.error_by_activity_band,
         evaluation.relevance_auc,
         recommendations.popular_unseen_movies,
@@ -88,6 +89,7 @@ def test_results_hold_when_nothing_is_small_and_keys_are_hot(
     monkeypatch.setattr(co_rating, "MOVIES_PER_BLOCK", 8)
     monkeypatch.setattr(co_rating, "FANS_PER_SLICE", 60)
     monkeypatch.setattr(co_rating, "USERS_PER_CHUNK", 5)
+    monkeypatch.setattr(neighborhood, "ASKED_PER_SHARE", 3)
     result = query(spark, awkward_dir)
     assert_matches_sql(result, sql_definition(query), awkward_dir)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", final_plan(result))

@@ -1,5 +1,8 @@
 """Parameter searches and the five-stage study, including stops and restarts."""
 
+import time
+from itertools import product
+from statistics import fmean
 from unittest import mock
 
 import pandas as pd
@@ -7,12 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.splits import STANDARD_HOLDOUT
-from reelwise.operators import user_rows
-from reelwise.operators.broadcast_alternation import BroadcastAlternation
-from reelwise.operators.training import Settings, StoredRatings
+from reelwise.operators.training import NumberedRatings, Settings
 from reelwise.operators.vector_search import flatten
 from reelwise.plans import models, tuning
-from reelwise.plans.cross_validation import CrossValidation
+from reelwise.plans.cross_validation import CrossValidation, Folds
 from reelwise.plans.intake import CheckedRatings, admit
 from reelwise.plans.study import STAGES, Study
 from reelwise.queries import models as queries
@@ -39,28 +40,41 @@ def spy_on(owner: type, method: str):
     return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
 
 
-def test_full_grid(spark, sample_dir):
-    results = queries.tuning_job(spark, sample_dir).toPandas().sort_values("place")
-    ratings = tables.valid_ratings(sample_dir)
-    train, test = ratings[ratings["digit"] < 8], ratings[ratings["digit"] >= 8]
-    folds = [(train[train["fold"] != fold], train[train["fold"] == fold]) for fold in range(3)]
-    best = results.iloc[0]
-    plain = [
-        brute_force.errors(rest, *brute_force.fit(rows, *best[tuning.PARAMETERS]))
-        for rows, rest in folds
-    ]
+@pytest.fixture(scope="module")
+def train(sample_dir) -> pd.DataFrame:
+    return tables.valid_ratings(sample_dir).query("digit < 8")
+
+
+@pytest.fixture(scope="module")
+def plain_errors(train) -> dict[tuple, float]:
+    """Cross-validated errors of the settings whose outcome does not hang on the random start."""
+    return {
+        settings: fmean(
+            map(brute_force.root_mean_square, brute_force.cross_validated_errors(train, *settings))
+        )
+        for settings in product((5, 10, 15), (0.1, 0.5), (10, 15))
+    }
+
+
+def test_full_grid(spark, sample_dir, train, plain_errors):
+    results = queries.tuning_job(spark, sample_dir).toPandas()
     assert list(results["place"]) == list(range(1, 28))
     assert not results.duplicated(tuning.PARAMETERS).any()
     assert results["cv_rmse"].is_monotonic_increasing
-    assert set(results["n_scored"]) == {sum(map(len, plain))}
+    n_scored = sum(map(len, brute_force.cross_validated_errors(train, 1, 0.1, 1)))
+    assert set(results["n_scored"]) == {n_scored}
     assert list(results["is_best"]) == list(results["test_rmse"].notna()) == [True] + [False] * 26
-    plain_rmse = sum(map(brute_force.root_mean_square, plain)) / 3
-    assert best["cv_rmse"] == pytest.approx(plain_rmse, rel=0.1)
-    assert best["test_rmse"] < brute_force.movie_mean_rmse(train, test)
+    cv_rmse = results.set_index(tuning.PARAMETERS)["cv_rmse"]
+    assert cv_rmse[list(plain_errors)].to_dict() == pytest.approx(plain_errors, rel=0.1)
+    assert cv_rmse.iloc[0] == pytest.approx(plain_errors[cv_rmse.index[0]], rel=0.1)
+    test = tables.valid_ratings(sample_dir).query("digit >= 8")
+    assert results["test_rmse"][0] < brute_force.movie_mean_rmse(train, test)
 
 
 def test_reports_follow_from_the_recorded_fits(spark, ratings, output):
-    results = tuning.run_tuning(ratings, output, SMALL_GRID).toPandas().sort_values("place")
+    started = time.monotonic()
+    results = tuning.run_tuning(ratings, output, SMALL_GRID).toPandas()
+    wall_seconds = time.monotonic() - started
     fits = read(spark, output, "fits")
     assert len(fits) == 24 and (fits["fit_seconds"] > 0).all()
     cv_rmse = fits.groupby(tuning.PARAMETERS)["rmse"].mean()
@@ -78,58 +92,55 @@ def test_reports_follow_from_the_recorded_fits(spark, ratings, output):
     assert matrix.loc[0.9, "factor_rank_3"] == pytest.approx(cv_rmse[3, 0.9].mean())
     extremes = read(spark, output, "best_and_worst").groupby("standing")["place"].agg(sorted)
     assert extremes.to_dict() == {"best": [1, 2, 3, 4, 5], "worst": [4, 5, 6, 7, 8]}
-    seconds = fits["fit_seconds"].sum()
-    assert list(read(spark, output, "timing").iloc[0]) == pytest.approx([8, seconds, seconds / 8])
+    n_points, elapsed, per_point = read(spark, output, "timing").iloc[0]
+    assert (n_points, per_point) == (8, pytest.approx(elapsed / 8))
+    assert fits["fit_seconds"].max() < elapsed < min(wall_seconds, fits["fit_seconds"].sum())
     saved = Table(spark, f"{output}/model").notes()
     assert tuple(saved[name] for name in tuning.PARAMETERS) == cv_rmse.idxmin() == (3, 0.05, 4)
 
 
 def test_a_stopped_search_repeats_no_finished_fit(spark, ratings, output):
-    with stop_at(models, "trainer_for"), pytest.raises(Stop):
+    with stop_at(NumberedRatings, "fit"), pytest.raises(Stop):
         tuning.run_tuning(ratings, output, {**SMALL_GRID, "factor_rank": (1,)})
-    with spy_on(StoredRatings, "start_at_random") as spy:
+    with spy_on(Folds, "run") as spy:
         widened = rows_of(tuning.run_tuning(ratings, output, SMALL_GRID))
-    assert [call.args[2] for call in spy.call_args_list] == [3]
-    with stop_at(StoredRatings, "__init__"), stop_at(models, "trainer_for"):
+    assert [call.args[1].settings.factor_rank for call in spy.call_args_list] == [3] * 12
+    with stop_at(NumberedRatings, "of"):
         assert_same_rows(tuning.run_tuning(ratings, output, SMALL_GRID), widened)
 
 
-def test_a_stopped_fit_goes_on_from_the_longest_finished_one(ratings, tmp_path):
+def test_a_search_that_loses_one_fit_redoes_only_that(ratings, tmp_path):
     def errors(folder: str):
-        search = CrossValidation(ratings, str(tmp_path / folder), STANDARD_HOLDOUT, 2)
-        candidates = [Settings(2, penalty, length) for penalty in (0.1, 0.5) for length in (2, 5)]
-        return search.fits(candidates).drop("fit_seconds")
+        search = CrossValidation(ratings, str(tmp_path / folder), STANDARD_HOLDOUT)
+        return search.fits([Settings(2, 0.1, 2), Settings(2, 0.5, 5)]).drop("fit_seconds")
 
-    with stop_at(BroadcastAlternation, "advance", call=4), pytest.raises(Stop):
+    with stop_at(Folds, "run", call=6), pytest.raises(Stop):
         errors("stopped")
-    with spy_on(BroadcastAlternation, "advance") as passes:
+    with spy_on(Folds, "run") as fits:
         resumed = errors("stopped")
-    assert passes.call_count == 3
-    assert_same_rows(resumed, errors("unbroken"))
+    assert fits.call_count == 1
+    assert_same_rows(resumed, errors("unbroken"), tolerance=1e-6)
 
 
-def test_errors_ignore_test_rows_and_how_fits_share_passes(spark, ratings, tmp_path, monkeypatch):
+def test_errors_ignore_the_test_rows(spark, ratings, tmp_path):
     def errors(rows, name: str):
         folder = str(tmp_path / name)
-        search = CrossValidation(admit(rows, folder), folder, STANDARD_HOLDOUT, 2)
+        search = CrossValidation(admit(rows, folder), folder, STANDARD_HOLDOUT)
         return search.fits([Settings(2, 0.1, 2), Settings(2, 0.5, 1)]).drop("fit_seconds")
 
-    together = errors(ratings.rows, "together")
-    monkeypatch.setattr(user_rows, "MAX_CATALOGUE_VALUES", 300)
     other_tests = F.when(STANDARD_HOLDOUT.trains(), F.col("rating")).otherwise(1.0)
-    assert_same_rows(errors(ratings.rows.withColumn("rating", other_tests), "apart"), together)
-    monkeypatch.setattr(user_rows, "MAX_CATALOGUE_VALUES", 0)
-    assert_same_rows(errors(ratings.rows, "by joins"), together)
+    changed = errors(ratings.rows.withColumn("rating", other_tests), "changed")
+    assert_same_rows(changed, errors(ratings.rows, "original"), tolerance=1e-6)
 
 
 def test_halving_keeps_the_leaders_of_each_rung(spark, sample_dir):
-    with spy_on(BroadcastAlternation, "advance") as passes:
+    with spy_on(Folds, "run") as fits:
         report = queries.budgeted_tuning(spark, sample_dir).toPandas()
     rungs = [rung.sort_values("validation_rmse") for _, rung in report.groupby("rung")]
     settings = [list(zip(rung["factor_rank"], rung["reg_param"])) for rung in rungs]
     assert list(map(len, settings)) == [9, 3, 1]
     assert all(set(later) == set(now[: len(later)]) for now, later in zip(settings, settings[1:]))
-    assert sum(len(call.args[0]._variants) for call in passes.call_args_list) == 65
+    assert sum(call.args[1].settings.max_iter for call in fits.call_args_list) == 90
     (winner,) = report[report["is_winner"]].itertuples()
     ratings = tables.valid_ratings(sample_dir)
     train, test = ratings[ratings["digit"] < 8], ratings[ratings["digit"] >= 8]
@@ -138,13 +149,44 @@ def test_halving_keeps_the_leaders_of_each_rung(spark, sample_dir):
     assert winner.test_rmse < 0.8 * brute_force.movie_mean_rmse(train, test)
 
 
-def test_full_study_recommends_with_the_tuned_settings(spark, sample_dir):
+def test_full_study_recommends_with_the_tuned_settings(spark, sample_dir, train, plain_errors):
     lists = queries.full_study_job(spark, sample_dir).toPandas()
     trained = "(FROM valid WHERE digit < 8)"
     sql = f"WITH {VALID}, {TARGETS} FROM targets SEMI JOIN {trained} USING (user_id)"
     servable = tables.query_frame(sample_dir, sql)["user_id"]
     assert lists["user_id"].value_counts().to_dict() == dict.fromkeys(servable, 10)
-    assert lists[["factor_rank", "reg_param"]].drop_duplicates().values.tolist() == [[5, 0.1]]
+    (picked,) = set(lists[tuning.PARAMETERS].itertuples(index=False, name=None))
+    assert plain_errors[picked] <= 1.1 * min(plain_errors.values())
+    listed = lists.groupby("user_id")["movie_id"].agg(list).to_dict()
+    assert brute_force.mean_standing(listed, train, settings=picked) < 0.1
+
+
+def test_the_report_agrees_with_plain_fits(spark, sample_dir, train):
+    report = queries.study_report(spark, sample_dir).toPandas()
+    assert list(report["line_no"]) == list(range(1, len(report) + 1))
+    in_order = report.groupby("section", sort=False)
+    sections = {name: rows.values[:, 2:].tolist() for name, rows in in_order}
+    assert list(sections) == ["distribution", "split", "threshold", "grid", "lists"]
+
+    def line(item: int, *errors) -> list:
+        figure = fmean(map(brute_force.root_mean_square, errors))
+        return [item, sum(map(len, errors)), pytest.approx(figure, rel=0.2)]
+
+    valid = tables.valid_ratings(sample_dir)
+    counts = valid["rating"].value_counts().sort_index().items()
+    shares = [[rating, n, pytest.approx(100 * n / len(valid))] for rating, n in counts]
+    assert sections["distribution"] == shares
+    fits = {cut: brute_force.fit(valid[valid["digit"] < cut]) for cut in (6, 8, 9)}
+    held_out = {cut: valid[valid["digit"] >= cut] for cut in fits}
+    assert sections["split"] == [line(c, brute_force.errors(held_out[c], *fits[c])) for c in (6, 9)]
+    relevant = brute_force.scorable(held_out[8], train).query("rating >= 4")
+    recall = (relevant["rating"] - brute_force.errors(relevant, *fits[8]) >= 4).mean()
+    assert sections["threshold"] == [[4, len(relevant), pytest.approx(recall, rel=0.3)]]
+    grid = [line(rank, *brute_force.cross_validated_errors(train, rank)) for rank in (6, 8, 12)]
+    assert sorted(sections["grid"]) == grid
+    assert sections["grid"] == sorted(sections["grid"], key=lambda row: row[2])
+    targets = tables.query_frame(sample_dir, f"WITH {TARGETS} FROM targets")["user_id"]
+    assert sections["lists"][0][:2] == [5, 5 * targets.isin(train["user_id"]).sum()]
 
 
 def test_study_resumes_at_the_stage_that_was_stopped(spark, ratings, output):
