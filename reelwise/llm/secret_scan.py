@@ -9,6 +9,7 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 """
 
 import hashlib
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -184,15 +185,23 @@ def _findings_per_blob(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _masked(text: Column, findings: Column, mask: str) -> Column:
-    def state(output: Column, done: Column) -> Column:
-        return F.struct(output.alias("output"), done.cast("int").alias("done"))
+    """The stretches that no finding covers, joined by ``mask``.
 
-    def cover(before: Column, finding: Column) -> Column:
-        gap = F.substr(text, before["done"] + 1, (finding["start"] - before["done"]).cast("int"))
-        added = F.when(finding["start"] >= before["done"], F.concat(gap, F.lit(mask))).otherwise("")
-        return state(F.concat(before["output"], added), F.greatest(before["done"], finding["end"]))
+    With starts and ends sorted apart, such a stretch runs from one end to the next start. The text
+    is cut in UTF-32, where a code point is found without reading all before it.
+    """
+    begins = F.array_prepend(F.sort_array(findings["end"]), 0).alias("begin")
+    stops = F.array_append(findings["start"], F.length(text).cast("bigint")).alias("stop")
+    stretches = F.filter(F.arrays_zip(begins, stops), lambda it: it["begin"] <= it["stop"])
+
+    def joined(wide: Column) -> Column:
+        def cut(stretch: Column) -> Column:
+            first, size = 4 * stretch["begin"] + 1, 4 * (stretch["stop"] - stretch["begin"])
+            part = F.substr(wide, first.cast("int"), size.cast("int"))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
-    def finish(last: Column) -> Column:
-        return F.concat(last["output"], F.substr(text, last["done"] + 1))
+        return F.array_join(F.transform(stretches, cut), mask)
 
-    return F.aggregate(findings, state(F.lit(""), F.lit(0)), cover, finish)
+    # As the argument of a function, the text is encoded once and not once per stretch.
+    masked = F.transform(F.array(F.encode(text, "UTF-32")), joined)[0]
+    return F.when(F.size(findings) > 0, masked).otherwise(text)

@@ -24,12 +24,12 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts; it learns from the folder's labels."""
     scores = quality_scores(docs, read_corpus_table(spark, data_dir, "labels"))
-    return _without_rejected(docs, scores)
+    return _without_rejected(_whole_rows(docs), scores)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of exact and near copies, one row of the document with the smallest id."""
-    return _without_rejected(docs, jaccard_classes(docs)).dropDuplicates(["doc_id"])
+    return _without_rejected(_whole_rows(docs).dropDuplicates(["doc_id"]), jaccard_classes(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def run_stages(
     return docs
 
 
-def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
-    return lookup(_whole_rows(docs), rejected, "doc_id", "left_anti").select("row.*")
+    return lookup(rows, rejected, "doc_id", "left_anti").select("row.*")
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:

@@ -67,6 +67,7 @@ def test_formats_and_masks(spark, output):
         "-----BEGIN RSA PRIVATE KEY-----\neyJmadeup000.eyJmadeup000.madeupmadeupmadeup",
         "a token of thanks",
         None,
+        f"\ufeff\U0001f600{HEX}" * 50_000,
     ]
     docs = corpus.documents(spark, texts)
     assert rows_of(redact_secrets(docs, output, mask="#").select("doc_id", "text")) == [
@@ -75,6 +76,7 @@ def test_formats_and_masks(spark, output):
         (2, "#\n#"),
         (3, "a token of thanks"),
         (4, None),
+        (5, "\ufeff\U0001f600#" * 50_000),
     ]
 
 
