@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.metrics import sum_where
 from reelwise.functions.vectors import Batches, list_entries
 from reelwise.llm.labelled import binary_labels, sample_labels
 from reelwise.llm.texts import (
@@ -40,8 +41,10 @@ MAX_TRAINING_DOCS = 10_000
 SHORTEST, LONGEST = 3, 7
 BUCKET_BITS = 23
 MIN_VOCABULARY, MAX_VOCABULARY = 100, 4096
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
+# Having a subword once, twice and three times are tested apart. Three independent statistics
+# add up to MIN_EVIDENCE once in a thousand times.
+REPEATS = 3
+MIN_EVIDENCE = 16.27
 SAMPLE_TASKS = 6
 BACKGROUND_WEIGHT = 4.0
 DIMENSIONS = 8
@@ -109,36 +112,48 @@ def _per_text(words: Words, word: np.ndarray, feature: np.ndarray) -> tuple[np.n
     return *np.divmod(pairs, 1 << BUCKET_BITS), counts
 
 
-def _texts_per_bucket(batches: Batches) -> Batches:
-    totals = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+def _texts_per_bucket(n_texts: int, batches: Batches) -> Batches:
+    """How many ``clean`` and ``toxic`` texts have a ``bucket`` more than so many ``times``."""
+    totals = np.zeros((2, REPEATS, 1 << BUCKET_BITS), np.min_scalar_type(n_texts))
     for chunk in chunks(batches, CHUNK_BYTES // LONGEST):
         words = split_words(chunk["text"])
-        text, bucket, _ = _per_text(words, *_subwords(words.vocabulary))
-        cells = chunk["label"].to_numpy()[text] << BUCKET_BITS | bucket
-        np.add.at(totals.ravel(), cells, np.int32(1))
-    seen = np.flatnonzero(totals.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": totals[0, seen], "toxic": totals[1, seen]})
+        text, bucket, count = _per_text(words, *_subwords(words.vocabulary))
+        times = places(counted := np.minimum(count, REPEATS))
+        label = chunk["label"].to_numpy()[text]
+        cells = np.repeat(label, counted), times, np.repeat(bucket, counted)
+        np.add.at(totals.ravel(), np.ravel_multi_index(cells, totals.shape), totals.dtype.type(1))
+    times, bucket = np.nonzero(totals.any(axis=0))
+    clean, toxic = totals[:, times, bucket].astype(np.int32)
+    yield pa.record_batch({"bucket": bucket, "times": times, "clean": clean, "toxic": toxic})
 
 
 def _telling_buckets(sample: DataFrame) -> np.ndarray:
-    """The buckets that toxic texts have most clearly more often than others, by a G-test."""
+    """The buckets that toxic texts most clearly have, and repeat, more often than other texts."""
     n_texts, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    counts = sample.mapInArrow(_texts_per_bucket, "bucket bigint, clean int, toxic int")
-    toxic, clean = F.sum("toxic"), F.sum("clean")
+    schema = "bucket bigint, times bigint, clean int, toxic int"
+    counts = sample.mapInArrow(partial(_texts_per_bucket, n_texts), schema)
+
+    def evidence(times: int) -> Column:
+        toxic, clean = (sum_where(F.col("times") == times, name) for name in ("toxic", "clean"))
+        return _g_statistic(toxic, clean, F.lit(n_toxic), F.lit(n_texts - n_toxic))
+
+    ranked = counts.groupBy("bucket").agg(sum(map(evidence, range(REPEATS))).alias("evidence"))
+    best = ranked.where("evidence > 0").orderBy(F.desc("evidence"), "bucket").limit(MAX_VOCABULARY)
+    buckets, evidences = (column.to_numpy() for column in best.toArrow().columns)
+    return buckets[: max(np.count_nonzero(evidences >= MIN_EVIDENCE), MIN_VOCABULARY)]
+
+
+def _g_statistic(toxic: Column, clean: Column, all_toxic: Column, all_clean: Column) -> Column:
+    """The likelihood-ratio statistic for a larger share among the toxic texts; else 0."""
 
     def spread(one: Column, other: Column) -> Column:
         """The entropy of a split into two counts, times their sum."""
         whole, *parts = (F.zeroifnull(n * F.log(n)) for n in (one + other, one, other))
         return whole - sum(parts)
 
-    all_toxic, all_clean = F.lit(n_toxic), F.lit(n_texts - n_toxic)
     left_over = spread(toxic, clean) + spread(all_toxic - toxic, all_clean - clean)
-    evidence = 2 * (spread(all_toxic, all_clean) - left_over)
-    leaning = F.when(toxic * all_clean > clean * all_toxic, evidence).alias("evidence")
-    ranked = counts.groupBy("bucket").agg(leaning).dropna().orderBy(F.desc("evidence"), "bucket")
-    best = ranked.limit(MAX_VOCABULARY).toArrow()
-    n_clear = np.count_nonzero(best["evidence"].to_numpy() >= MIN_EVIDENCE)
-    return best["bucket"].to_numpy()[: max(n_clear, MIN_VOCABULARY)]
+    statistic = 2 * (spread(all_toxic, all_clean) - left_over)
+    return F.when(toxic * all_clean > clean * all_toxic, statistic).otherwise(0.0)
 
 
 def _embedding_rows(buckets: np.ndarray) -> Callable[[Words], tuple[np.ndarray, np.ndarray]]:
