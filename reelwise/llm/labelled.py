@@ -15,4 +15,7 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def sample_labels(labels: DataFrame, at_most: int) -> DataFrame:
     """At most so many `binary_labels`, chosen by a hash of the id and marked for broadcast."""
-    return F.broadcast(materialize(labels.orderBy(F.xxhash64("doc_id")).limit(at_most)))
+    labels, lot = materialize(labels), F.xxhash64("doc_id")
+    # Thinning first keeps the merge of the tasks' own first rows small.
+    likely = labels.where(lot / 2.0**64 + 0.5 <= (2 * at_most + 100) / max(labels.count(), 1))
+    return F.broadcast(materialize(likely.orderBy(lot).limit(at_most)))

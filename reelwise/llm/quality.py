@@ -5,6 +5,7 @@ unlabelled documents, and each hands the ones of which it is surest to the other
 the end each is calibrated on labels that neither has seen, and their log odds are averaged.
 """
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ MAX_TRAINING_DOCS = 20_000
 ROUNDS = 3
 PSEUDO_LABELS_PER_CLASS = 500
 CONFIDENCE = 0.95
+HEATS = 256
 THRESHOLD = 0.5
 CALIBRATION_EVERY = 5
 PENALTY = 0.005
@@ -98,8 +100,7 @@ def co_train(
     is_held_out = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
     labelled, held_out = sample.filter(~is_held_out), sample.filter(is_held_out)
 
-    unlabelled = views.where("has_words").join(labels, "doc_id", "left_anti")
-    pool = materialize(unlabelled) if rounds > 1 else unlabelled
+    pool = materialize(views.where("has_words").join(labels, "doc_id", "left_anti"))
     examples = dict.fromkeys(VIEWS, labelled)
     models = {view: _fit_view(examples[view], view) for view in VIEWS}
     for _ in range(rounds):
@@ -124,18 +125,26 @@ def _examples(rows: DataFrame, *within: str) -> pa.Table:
 
 
 def _surest(pool: DataFrame, models: dict[str, Linear], per_class: int) -> pa.Table:
-    """Per ``teacher`` view and ``label``, the documents of the whole pool that it is surest of."""
+    """Per ``teacher`` view and ``label``, the documents of the whole pool that it is surest of.
+
+    A view is often sure of an outlier whose flaw it cannot see, so the other must not disagree.
+    """
+    agree = math.prod(F.col(f"{view}_log_odds") for view in VIEWS) > 0
     opinions = F.array(
         *(F.struct(F.lit(v).alias("teacher"), F.col(f"{v}_log_odds").alias("odds")) for v in VIEWS)
     )
     confident = (
         _with_log_odds(pool, models)
+        .where(agree)
         .select("doc_id", *VIEWS, F.inline(opinions))
-        .where(F.abs("odds") >= float(np.log(CONFIDENCE / (1 - CONFIDENCE))))
+        .where(F.abs("odds") >= math.log(CONFIDENCE / (1 - CONFIDENCE)))
         .withColumn("label", (F.col("odds") > 0).cast("int"))
     )
-    order = [F.abs("odds").desc(), "doc_id"]
-    return _examples(top_rows_per(confident, ["teacher", "label"], per_class, order), "teacher")
+    order, kind = [F.abs("odds").desc(), "doc_id"], ["teacher", "label"]
+    # The tasks' own best meet in heats first, so the final is bounded however many tasks there are.
+    in_heats = confident.withColumn("heat", F.spark_partition_id() % HEATS)
+    finalists = top_rows_per(in_heats, [*kind, "heat"], per_class, order)
+    return _examples(top_rows_per(finalists, kind, per_class, order), "teacher")
 
 
 def _with_log_odds(views: DataFrame, models: dict[str, Linear]) -> DataFrame:

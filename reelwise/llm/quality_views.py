@@ -95,18 +95,26 @@ def _content(words: Words) -> np.ndarray:
     )
 
 
+def _n_distinct(words: Words) -> np.ndarray:
+    cells = np.sort(owners(words.lengths) << 32 | words.indexes)
+    return np.bincount(cells[np.diff(cells, prepend=-1) > 0] >> 32, minlength=len(words.lengths))
+
+
 def _page(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
-    """Metadata, sizes of page, line and word, compressibility, and the classes of the bytes."""
+    """Metadata, sizes of page, line and word, how repetitive it is, and the classes of bytes."""
     data, bounds = raw_bytes(chunk["text"])
     n_bytes = np.diff(bounds)
     n_lines = pc.count_substring(chunk["text"], "\n").to_numpy() + 1
     compressed = np.array([len(zlib.compress(page, 1)) for page in np.split(data, bounds[1:-1])])
     sizes = np.log1p([n_bytes, n_lines, n_bytes / n_lines, n_bytes / np.maximum(words.lengths, 1)])
+    compressibility = np.minimum(compressed / np.maximum(n_bytes, 1), 1)
     return np.column_stack(
         [
             *(np.eye(CATEGORY_BUCKETS)[chunk[name].to_numpy()] / 4 for name in METADATA),
             *sizes / 8,
-            np.minimum(compressed / np.maximum(n_bytes, 1), 1),
+            compressibility,
+            np.log(compressibility) / 2,
+            _n_distinct(words) / np.maximum(words.lengths, 1),
             _shares(n_bytes, _CLASS_OF_BYTE[data], len(_CLASSES)),
         ]
     )
