@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from reelwise.operators import joins
 from reelwise.session import build_session
 from tests import tables
 
@@ -39,6 +40,14 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def salted_joins(configure, monkeypatch) -> None:
+    """Make small tables join as large ones do: nothing is broadcast, and hot keys are salted."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A folder for a job's tables."""

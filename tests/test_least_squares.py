@@ -2,7 +2,6 @@
 
 import pytest
 
-from reelwise.operators import joins
 from reelwise.operators.alternation import Alternation
 from reelwise.operators.biases import user_and_movie_biases
 from reelwise.plans import models
@@ -19,13 +18,6 @@ from tests.faults import Stop, stop_at
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 
 
-@pytest.fixture
-def salted_joins(configure, monkeypatch) -> None:
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
-
-
 def refinement_by_hand(data_dir: str, iterations: int):
     """The error curve and the final vectors of refining a folder's saved movie vectors."""
     movies, ratings = tables.saved_vectors(data_dir, "movie"), tables.valid_ratings(data_dir)

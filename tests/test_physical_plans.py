@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelwise.operators import co_rating, joins, neighborhood, popularity
+from reelwise.operators import co_rating, neighborhood, popularity
 from reelwise.queries import (
     baselines,
     evaluation,
@@ -79,12 +79,9 @@ def test_scoring_stays_in_generated_code_and_aggregates_once(spark, sample_dir):
     ],
 )
 def test_results_hold_when_nothing_is_small_and_keys_are_hot(
-    spark, awkward_dir, configure, monkeypatch, query
+    spark, awkward_dir, configure, monkeypatch, salted_joins, query
 ):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     monkeypatch.setattr(popularity, "PAGE_SIZE", 16)
     monkeypatch.setattr(co_rating, "MOVIES_PER_BLOCK", 8)
     monkeypatch.setattr(co_rating, "FANS_PER_SLICE", 60)
