@@ -65,8 +65,8 @@ def run_stages(
     return docs
 
 
-def _without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
+def _without_rejected(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    rejected = materialize(decisions.where(~F.col("kept")).select("doc_id"))
     return lookup(rows, rejected, "doc_id", "left_anti").select("row.*")
 
 

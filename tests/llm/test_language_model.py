@@ -46,10 +46,10 @@ def test_scores_under_another_corpus(spark, monkeypatch, order, passes):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
     known = [f"The same five words open {corpus.prose(200, seed)}" for seed in range(50)]
     texts = [known[0], known[1][:300] + known[2], corpus.prose(200, 99), "never seen", ""]
-    docs, reference = corpus.documents(spark, texts), corpus.documents(spark, known)
+    docs, others = corpus.documents(spark, texts), corpus.documents(spark, known)
     counts = count_ngrams(known, order)
     expected = [(key, *plain_score(t, counts, Counter(), order)) for key, t in enumerate(texts)]
-    assert_same_rows(backoff_scores(docs, reference, order, passes=passes), expected)
+    assert_same_rows(backoff_scores(docs, others, order, passes=passes), expected)
 
 
 def test_odd_rows_are_scored_against_all_other_rows(spark):

@@ -63,7 +63,8 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, s
         "quality": [4, 5, 5, 6],
         "near_duplicates": [1, 2, 3, 4, 5],
         "secrets": [1, 2, 3, 4, 5, 5, 6],
-        "mixing": [-(2**63), -(2**63), 4, 4, 4, 5, 5, 5, 6],
+        # The small sources are taken three times, and the long text fills the rest by itself.
+        "mixing": [-(2**63), -(2**63), 4, 4, 4, 5, 5, 5],
     }
     with_extremes = [-(2**63), *expected[name], 2**63 - 1] if n_rows else []
     assert result.dtypes == docs.dtypes

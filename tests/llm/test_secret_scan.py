@@ -52,9 +52,9 @@ def test_the_query_equals_a_plain_scan(spark, medium_dir):
     assert_same_rows(queries.secret_findings(spark, medium_dir), expected)
 
 
-def test_tangled_texts_equal_a_plain_scan(spark, output):
+def test_tangled_texts_and_many_copies_equal_a_plain_scan(spark, output, salted_joins):
     draw = random.Random(1)
-    texts = ["".join(draw.choices(FRAGMENTS, k=30)) for _ in range(1500)]
+    texts = ["".join(draw.choices(FRAGMENTS, k=30)) for _ in range(1500)] + [ACCESS] * 750
     texts += [HEX, "token=token = abcdefgh", f"\U0001f600token={HEX}", f"é {HEX}" * 20_000]
     found = find_secrets(corpus.documents(spark, texts), output, rules=BASE_RULES)
     assert_same_rows(found, enumerate(map(plain_findings, texts)))
