@@ -12,7 +12,6 @@ from reelwise.sources.scratch import materialize
 
 NEIGHBORS = 20
 SIMILARITY_DECIMALS = 9
-ASKED_PER_SHARE = 256
 
 
 def predict_from_neighbors(
@@ -33,9 +32,7 @@ def predict_from_neighbors(
 
     known = {"user_id": train.select("user_id").distinct(), "movie_id": movies.drop("norm")}
     scorable = materialize(lookup_each(asked, known))
-    linked = materialize(neighbors.select("movie_id").distinct())
-    offers = _with_history(*(lookup(rows, linked, "movie_id") for rows in (scorable, deviations)))
-    similar = lookup(offers, neighbors, ["movie_id", "similar_id"])
+    similar = _rated_neighbors(scorable, deviations, neighbors)
     shifts = (
         top_rows_per(similar, PAIR, n, [F.desc("similarity"), "similar_id"])
         .groupBy(*PAIR)
@@ -61,17 +58,24 @@ def _neighbors(deviations: DataFrame, movies: DataFrame, min_common: int) -> Dat
     return pairs.select("movie_id", "similar_id", similarity).where(F.col("similarity") > 0)
 
 
-def _with_history(asked: DataFrame, deviations: DataFrame) -> DataFrame:
-    """Each asked pair with each movie that its user has rated, as ``similar_id``.
+def _rated_neighbors(asked: DataFrame, deviations: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Each asked pair with those neighbors of its movie that its user has rated.
 
-    The pairs of an active user are dealt into shares, each with its own copy of the history.
+    A pair goes through the shorter of two lists, the user's history or the movie's neighbors, and
+    looks each entry up in the other. So an active user does not cost the square of their history.
     """
-    n_shares = F.ceil(F.count("*") / ASKED_PER_SHARE).cast("int").alias("n_shares")
-    users = materialize(asked.groupBy("user_id").agg(n_shares))
-    own_share = F.pmod(F.hash("movie_id"), "n_shares").alias("share")
-    every_share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("share")
-    history = lookup(deviations, users, "user_id").select(
-        "user_id", F.col("movie_id").alias("similar_id"), "weight", every_share
-    )
-    dealt = lookup(asked, users, "user_id").select(*PAIR, own_share)
-    return dealt.join(history, ["user_id", "share"])
+    history = deviations.withColumnRenamed("movie_id", "similar_id")
+    lists = {"user_id": history, "movie_id": neighbors}
+    lengths = {
+        key: materialize(rows.groupBy(key).agg(F.count("*").alias(f"length_{key}")))
+        for key, rows in lists.items()
+    }
+    sized = materialize(lookup_each(asked.select(*PAIR), lengths))
+
+    def through(pairs: DataFrame, key: str, other_key: str) -> DataFrame:
+        entries = lookup(pairs.select(*PAIR), lists[key], key)
+        return lookup(entries, lists[other_key], [other_key, "similar_id"])
+
+    short_history = F.col("length_user_id") <= F.col("length_movie_id")
+    by_history = through(sized.where(short_history), "user_id", "movie_id")
+    return by_history.unionByName(through(sized.where(~short_history), "movie_id", "user_id"))

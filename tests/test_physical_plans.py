@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelwise.operators import co_rating, neighborhood, popularity
+from reelwise.operators import co_rating, popularity
 from reelwise.queries import (
     baselines,
     evaluation,
@@ -86,7 +86,6 @@ def test_results_hold_when_nothing_is_small_and_keys_are_hot(
     monkeypatch.setattr(co_rating, "MOVIES_PER_BLOCK", 8)
     monkeypatch.setattr(co_rating, "FANS_PER_SLICE", 60)
     monkeypatch.setattr(co_rating, "USERS_PER_CHUNK", 5)
-    monkeypatch.setattr(neighborhood, "ASKED_PER_SHARE", 3)
     result = query(spark, awkward_dir)
     assert_matches_sql(result, sql_definition(query), awkward_dir)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", final_plan(result))
