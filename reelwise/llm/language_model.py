@@ -40,6 +40,7 @@ ORDER = 3
 BACKOFF = 0.4
 PASSES = 4
 BLOCK_BYTES = 2 << 20
+BYTES_PER_NGRAM = 3
 
 # The n-gram of no words, whose count is the size of the corpus. All other hashes are odd.
 _EMPTY_NGRAM = 0
@@ -96,7 +97,9 @@ def backoff_scores(
 def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     texts = id_and_text(docs)
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
-    n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), task_count(docs.sparkSession))
+    # Blocks grow beyond a terabyte, lest an n-gram that they all have outweigh its partition.
+    block_bytes = max(BLOCK_BYTES, math.isqrt(n_bytes * BYTES_PER_NGRAM))
+    n_blocks = max(math.ceil(n_bytes / block_bytes), task_count(docs.sparkSession))
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
     return texts.withColumn("block", block), n_blocks
 
@@ -112,18 +115,18 @@ def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
     return map_groups(ngrams.groupBy("part"), partial(_count_partition, least), _COUNT_TABLE)
 
 
-def _ngrams_by_order(words: Words, order: int) -> list[np.ndarray]:
-    """For each order, the odd 63-bit hashes of its n-grams as they follow in the texts."""
+def _ngrams(words: Words, order: int) -> np.ndarray:
+    """The odd 63-bit hashes of all n-grams: by order, and then as they follow in the texts."""
     place = places(words.lengths)
-    hashes = ngram_hashes(word_hashes(words), words.bounds, order)
-    return [(keys[place >= n] >> 1 | 1).view(np.int64) for n, keys in enumerate(hashes)]
+    by_order = enumerate(ngram_hashes(word_hashes(words), words.bounds, order))
+    return (np.concatenate([hashes[place >= n] for n, hashes in by_order]) >> 1 | 1).view(np.int64)
 
 
 def _explode_block(order: int, n_parts: int, parts: range, block: pa.Table) -> pa.Table:
     words = split_words(whole(block["text"]))
     # A partition is a range of hashes, given here by the last hash before it.
     edges = np.array([(part << 63) // n_parts - 1 for part in range(parts.start, parts.stop + 1)])
-    ngrams = np.concatenate(_ngrams_by_order(words, order))
+    ngrams = _ngrams(words, order)
     wanted = ngrams[(ngrams > edges[0]) & (ngrams <= edges[-1])]
     distinct, counts = np.unique(wanted, return_counts=True)
     if parts.start == 0:
@@ -142,9 +145,16 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort. A plain sort with the position in the low bits does most of it faster."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    nearly = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
 def _count_partition(least: int, rows: pa.Table) -> pa.Table:
     ngrams = _flat(rows["ngrams"])
-    by_hash = np.argsort(ngrams)
+    by_hash = _stable_order(ngrams)
     firsts = np.flatnonzero(np.diff(ngrams[by_hash], prepend=-1))
     counts = np.add.reduceat(_flat(rows["counts"])[by_hash], firsts, dtype=np.int64)
     kept = counts >= least
@@ -174,21 +184,16 @@ def _score_block(
 ) -> pa.Table:
     words = split_words(whole(block["text"]))
     doc, place = owners(words.lengths), places(words.lengths)
-    # Partitions are ranges of hashes, so in their order the counts match the sorted n-grams.
     corpus_counts = _flat(joined.sort_by("part")["counts"])
-    by_order = _ngrams_by_order(words, order)
-    ranks = np.unique(np.concatenate(by_order), return_inverse=True)[1] + 1
-    ranks_by_order = np.split(ranks, np.cumsum([len(ngrams) for ngrams in by_order[:-1]]))
-
-    context_counts = np.maximum(corpus_counts[0] - leave_out_own * words.lengths[doc], 0)
-    ratio, matched = 1 / (context_counts + 1), np.zeros(len(doc), np.int64)
-    for n, rank in enumerate(ranks_by_order, start=1):
-        counts, has_ngram = np.zeros(len(doc), np.int64), place >= n - 1
-        counts[has_ngram] = corpus_counts[rank]
-        if leave_out_own:
-            counts[has_ngram] -= _times_repeated(doc[has_ngram] * len(corpus_counts) + rank)
+    has_ngram = place >= np.arange(order)[:, None]
+    owner = np.broadcast_to(doc, has_ngram.shape)[has_ngram] if leave_out_own else None
+    counts_by_order = np.zeros(has_ngram.shape, np.int64)
+    counts_by_order[has_ngram] = _at_occurrences(_ngrams(words, order), corpus_counts[1:], owner)
+
+    context_counts = corpus_counts[0] - leave_out_own * words.lengths[doc].astype(np.int64)
+    ratio, matched = 1 / (context_counts + 1), np.count_nonzero(counts_by_order > 0, axis=0)
+    for counts in counts_by_order:
         np.divide(counts, context_counts, out=ratio, where=counts > 0)
-        matched[counts > 0] = n
         context_counts = np.roll(counts, 1)
 
     logs = np.log10(ratio) + (np.minimum(place + 1, order) - matched) * math.log10(backoff)
@@ -201,6 +206,18 @@ def _score_block(
     return pa.table(columns)
 
 
-def _times_repeated(values: np.ndarray) -> np.ndarray:
-    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[which]
+def _at_occurrences(ngrams: np.ndarray, counts: np.ndarray, owner: np.ndarray | None) -> np.ndarray:
+    """The count of each of ``ngrams``, less those with the same ``owner`` if owners are given.
+
+    ``counts`` belong to the distinct n-grams in rising order, as the partitions return them.
+    """
+    by_hash = _stable_order(ngrams)
+    is_new = np.diff(ngrams[by_hash], prepend=-1) != 0
+    in_hash_order = counts[np.cumsum(is_new) - 1]
+    if owner is not None:
+        firsts = np.flatnonzero(is_new | (np.diff(owner[by_hash], prepend=-1) != 0))
+        own_counts = np.diff(firsts, append=len(ngrams))
+        in_hash_order -= np.repeat(own_counts, own_counts)
+    found = np.empty_like(in_hash_order)
+    found[by_hash] = in_hash_order
+    return found
