@@ -78,7 +78,8 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
-    frame.write.parquet(folder)
+    # By default Parquet buffers a hundred rows before it looks at their size, however large.
+    frame.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
     return reader.read.schema(frame.schema).parquet(folder)
 
 
@@ -91,6 +92,16 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     return _write_and_read(frame, new_folder(reader, "step"), reader)
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, at whose end the space is freed."""
+    folder = new_folder(frame.sparkSession, "step")
+    try:
+        yield _write_and_read(frame, folder, frame.sparkSession)
+    finally:
+        _remove(frame.sparkSession, folder)
+
+
 class LoopState:
     """The state of an iteration: each step is materialized and frees the step before it."""
 

@@ -125,6 +125,13 @@ def test_scratch_space_is_in_the_shared_folder_and_freed_with_its_scope(spark, r
     assert rows_of(outer) == [(1, "a")]
 
 
+def test_a_table_for_one_block_goes_and_what_was_made_from_it_stays(spark, rows):
+    with scratch.materialized(rows((1, "a"))) as passing:
+        kept = scratch.materialize(passing)
+    assert not any(path.exists() for path in local_files(passing))
+    assert rows_of(kept) == [(1, "a")]
+
+
 def test_a_loop_keeps_only_its_latest_state(spark, rows):
     state = scratch.LoopState(spark)
     first = state.advance(rows((1, "a")))
