@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import list_entries, whole
 from reelwise.operators.components import connected_components
 from reelwise.operators.joins import lookup
+from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
 
-TILE_NODES = 512
+MIN_BLOCK_NODES, MAX_BLOCK_NODES = 128, 512
 REPORT = "node bigint, root bigint, n_links bigint"
 
 
@@ -44,11 +45,14 @@ def fold_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def in_tiles(entries: DataFrame, group: Sequence[str], load: Column | None = None) -> DataFrame:
     """Repeat each entry for the tiles of its group, as ``block``, ``left`` and ``right``.
 
-    A group is cut by hash into blocks of about `TILE_NODES` nodes at most, and in which ``load``
-    adds up to about 1 at most. A tile sets one block against itself or against a later one.
+    A group is cut by hash into blocks of a bounded number of nodes, in which ``load`` adds up to
+    about 1 at most. A tile sets one block against itself or against a later one. Within the
+    bounds, blocks are as large as they can be without one tile exceeding a task's fair share.
     """
-    share = F.lit(1 / TILE_NODES) if load is None else F.greatest(load, F.lit(1 / TILE_NODES))
-    n_blocks = F.ceil(F.sum(F.least(share, F.lit(1.0)))).cast("int").alias("n_blocks")
+    fair_share = entries.count() // task_count(entries.sparkSession)
+    block_nodes = min(max(fair_share // 2, MIN_BLOCK_NODES), MAX_BLOCK_NODES)
+    share = F.least(F.greatest(F.lit(load), F.lit(1 / block_nodes)), F.lit(1.0))
+    n_blocks = F.ceil(F.sum(share)).cast("int").alias("n_blocks")
     large_groups = materialize(entries.groupBy(*group).agg(n_blocks).where("n_blocks > 1"))
     return (
         lookup(entries, large_groups, group, "left")

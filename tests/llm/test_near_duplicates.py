@@ -42,8 +42,8 @@ def test_the_text_query_matches_its_definition(spark, medium_dir):
     corpus.assert_matches_sql(classes, queries.NEAR_DUPLICATE_TEXTS_SQL, medium_dir)
 
 
-def test_large_groups_and_chains_of_texts_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(links, "TILE_NODES", 40)
+def test_large_groups_and_chains_of_texts_lose_no_link(spark, monkeypatch, salted_joins):
+    monkeypatch.setattr(links, "MAX_BLOCK_NODES", 40)
     monkeypatch.setattr(jaccard_join, "COLUMNS_AT_ONCE", 50)
     draw, original, passage = random.Random(1), corpus.prose(150, 1), corpus.prose(70, 2)
     chain = [corpus.prose(100, 3)]
@@ -77,8 +77,8 @@ def test_more_rows_get_more_planes_and_tables():
     assert few.planes < many.planes and few.tables < many.tables
 
 
-def test_large_groups_and_chains_of_vectors_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(links, "TILE_NODES", 60)
+def test_large_groups_and_chains_of_vectors_lose_no_link(spark, monkeypatch, salted_joins):
+    monkeypatch.setattr(links, "MAX_BLOCK_NODES", 60)
     draw = np.random.default_rng(1)
     crowd = draw.normal(size=16) + draw.normal(0, 0.3, (200, 16))
     angles = np.arange(12) * 0.4
