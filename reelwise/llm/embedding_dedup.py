@@ -6,6 +6,7 @@ wanted recall. All vectors of a bucket are compared exactly.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import Batches, from_matrix, to_matrix
 from reelwise.llm.embeddings import comparable, usual_shape
-from reelwise.llm.links import REPORT, Tile, fold_copies, in_tiles, link_classes
+from reelwise.llm.links import REPORT, Tile, first_common_band, fold_copies, in_tiles, link_classes
 from reelwise.operators.frames import map_groups, union_all
 from reelwise.sources.scratch import materialize, releasing_shuffles
 
@@ -26,6 +27,8 @@ BUCKET_ROWS = 256
 MIN_PLANES = 4
 TABLES_PER_PASS = 12
 
+HashKeys = Callable[[np.ndarray], np.ndarray]
+
 
 class SignHashing(NamedTuple):
     """Two vectors are candidates if no plane parts them in one of the ``tables``."""
@@ -42,6 +45,20 @@ class SignHashing(NamedTuple):
         together = (1 - math.acos(threshold) / math.pi) ** planes
         return cls(math.ceil(math.log(1 - recall) / math.log1p(-together)), planes)
 
+    def draw(self, dimensions: int, seed: int) -> HashKeys:
+        """Draw the planes, and return the function from `_scaled` vectors to their key per table.
+
+        It works in whole numbers, so no rounding can give a vector other keys in another task.
+        """
+        random = np.random.default_rng(seed)
+        normals = np.rint(random.normal(0, 2**10, (dimensions, math.prod(self))))
+
+        def hash_keys(vectors: np.ndarray) -> np.ndarray:
+            signs = np.rint(vectors * 2**20) @ normals > 0
+            return signs.reshape(len(vectors), *self) @ (1 << np.arange(self.planes))
+
+        return hash_keys
+
 
 def cosine_components(
     embeddings: DataFrame,
@@ -66,16 +83,23 @@ def cosine_components(
         F.col("vec_id").alias("id"), F.when(F.isnotnull("vector"), digest).alias("digest"), "vector"
     )
 
+    hash_keys = hashing.draw(dimensions, seed)
+    verify = partial(_verify, threshold, hash_keys)
+
+    def add_keys(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("keys", from_matrix(hash_keys(_scaled(batch["vector"]))))
+
     def search(hashed: DataFrame, tables: range) -> DataFrame:
-        entries = hashed.withColumn("table", F.explode(F.lit(list(tables)))).withColumns(
-            {"key": F.get("keys", "table"), "bands": F.array("table")}
-        )
+        per_table = hashed.withColumn("table", F.explode(F.lit(list(tables))))
+        entries = per_table.withColumn("key", F.get("keys", "table")).drop("keys")
         tiles = in_tiles(entries, ["table", "key"]).groupBy("table", "key", "left", "right")
-        return materialize(map_groups(tiles, partial(_verify, threshold), REPORT))
+        return materialize(map_groups(tiles, verify, REPORT))
 
     with releasing_shuffles(embeddings.sparkSession):
         members, nodes = fold_copies(rows)
-        hashed = materialize(_with_keys(nodes.drop("digest"), hashing, dimensions, seed))
+        with_keys = nodes.mapInArrow(add_keys, f"{nodes.schema.toDDL()}, keys array<bigint>")
+        hashed = materialize(with_keys.drop("digest"))
         tables = range(hashing.tables)
         passes = (tables[first : first + tables_per_pass] for first in tables[::tables_per_pass])
         reports = union_all(search(hashed, some) for some in passes)
@@ -84,25 +108,19 @@ def cosine_components(
     return kept.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
 
 
-def _with_keys(nodes: DataFrame, hashing: SignHashing, dimensions: int, seed: int) -> DataFrame:
-    def add_keys(batches: Batches) -> Batches:
-        planes = np.random.default_rng(seed).standard_normal((dimensions, math.prod(hashing)))
-        for batch in batches:
-            signs = (_scaled(batch["vector"]) @ planes > 0).reshape(len(batch), *hashing)
-            yield batch.append_column("keys", from_matrix(signs @ (1 << np.arange(hashing.planes))))
-
-    return nodes.mapInArrow(add_keys, f"{nodes.schema.toDDL()}, keys array<bigint>")
-
-
 def _scaled(vectors: pa.Array) -> np.ndarray:
     """Each row times a power of two, which loses nothing and keeps its squares in range."""
     matrix = to_matrix(vectors)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _verify(threshold: float, rows: pa.Table) -> pa.Table:
+def _verify(threshold: float, hash_keys: HashKeys, rows: pa.Table) -> pa.Table:
     tile = Tile.of(rows)
     vectors = _scaled(tile.rows["vector"])
     norms = np.linalg.norm(vectors, axis=1)
     products = vectors[tile.left] @ vectors[tile.right].T
-    return tile.report(products / np.outer(norms[tile.left], norms[tile.right]) >= threshold)
+    pairs = tile.pairs(products / np.outer(norms[tile.left], norms[tile.right]) >= threshold)
+    # Few vectors are linked, and hashing those again is cheaper than shuffling everyone's keys.
+    linked, ends = np.unique(pairs, return_inverse=True)
+    first_table = first_common_band(hash_keys(vectors[linked]), ends)
+    return tile.report(pairs[:, first_table == rows["table"][0].as_py()])

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import Batches, from_matrix, whole
-from reelwise.llm.links import REPORT, Tile, fold_copies, in_tiles, link_classes
+from reelwise.functions.vectors import Batches, from_matrix, list_entries, whole
+from reelwise.llm.links import REPORT, Tile, first_common_band, fold_copies, in_tiles, link_classes
 from reelwise.llm.texts import (
     WORD,
     chunks,
@@ -150,4 +150,14 @@ def _verify(shingle_words: int, threshold: float, rows: pa.Table) -> pa.Table:
         has[text[some], column[some] - first] = 1
         overlaps += has[tile.left] @ has[tile.right].T
     unions = np.add.outer(sizes[tile.left], sizes[tile.right]) - overlaps
-    return tile.report(overlaps / unions >= threshold)
+    pairs = tile.pairs(overlaps / unions >= threshold)
+    return tile.report(pairs[:, _meet_first_here(tile.rows, pairs)])
+
+
+def _meet_first_here(rows: pa.Table, pairs: np.ndarray) -> np.ndarray:
+    """Whether the first bucket that each pair shares is one of this leader's."""
+    keys = list_entries(rows["keys"])[1].reshape(len(rows), -1)
+    is_led = np.zeros(keys.shape, bool)
+    is_led[list_entries(rows["bands"])] = True
+    band = first_common_band(keys, pairs)
+    return (band >= 0) & is_led[pairs[0], band]

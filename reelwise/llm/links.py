@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import list_entries, whole
 from reelwise.operators.components import connected_components
 from reelwise.operators.joins import lookup
 from reelwise.session import task_count
@@ -65,11 +64,7 @@ def in_tiles(entries: DataFrame, group: Sequence[str], load: Column | None = Non
 
 
 class Tile(NamedTuple):
-    """A tile's distinct nodes in rising order, and which of them are on each side.
-
-    Besides the columns of `in_tiles`, a row has ``node``, ``copies``, all its ``keys``, and as
-    ``bands`` those for which this group is its bucket.
-    """
+    """A tile's distinct nodes in rising order, and which of them are on each side."""
 
     rows: pa.Table
     left: np.ndarray
@@ -82,31 +77,32 @@ class Tile(NamedTuple):
         sides = (np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("left", "right"))
         return cls(rows, *sides)
 
-    def report(self, similar: np.ndarray) -> pa.Table:
-        """Sum up the links, given for each left and right node whether the two are similar."""
+    def pairs(self, similar: np.ndarray) -> np.ndarray:
+        """From a matrix of left by right nodes: the rows of both ends of each similar pair."""
         on_left, on_right = np.nonzero(similar)
-        a, b = self.left[on_left], self.right[on_right]
-        if np.array_equal(self.left, self.right):
-            a, b = a[a < b], b[a < b]
-        counts_here = self._meet_first_here(a, b)
-        a, b = a[counts_here], b[counts_here]
+        ends = np.stack([self.left[on_left], self.right[on_right]])
+        return ends[:, ends[0] < ends[1]] if np.array_equal(self.left, self.right) else ends
+
+    def report(self, pairs: np.ndarray) -> pa.Table:
+        """Sum up linked `pairs`; a link to a node counts once for each of its ``copies``."""
+        a, b = pairs
         nodes, copies = self.rows["node"].to_numpy(), self.rows["copies"].to_numpy()
         n_links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(nodes)).astype(np.int64)
         roots, linked = nodes[_smallest_reachable(a, b, len(nodes))], n_links > 0
         return pa.table({"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked]})
 
-    def _meet_first_here(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        keys = whole(self.rows["keys"]).flatten().to_numpy().reshape(len(self.rows), -1)
-        is_here = np.zeros(keys.shape, bool)
-        is_here[list_entries(self.rows["bands"])] = True
-        verdicts, undecided = np.zeros(len(a), bool), np.arange(len(a))
-        for band in range(keys.shape[1]):
-            if not len(undecided):
-                break
-            meet = keys[a[undecided], band] == keys[b[undecided], band]
-            verdicts[undecided[meet]] = is_here[a[undecided[meet]], band]
-            undecided = undecided[~meet]
-        return verdicts
+
+def first_common_band(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For ``pairs`` of rows of ``keys``, the first column in which the two agree; -1 for none."""
+    (a, b), first = pairs, np.full(pairs.shape[1], -1)
+    undecided = np.arange(len(first))
+    for band, column in enumerate(keys.T):
+        if not len(undecided):
+            break
+        agree = column[a[undecided]] == column[b[undecided]]
+        first[undecided[agree]] = band
+        undecided = undecided[~agree]
+    return first
 
 
 def _smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
