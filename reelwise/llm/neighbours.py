@@ -20,6 +20,7 @@ from reelwise.functions.vectors import Batches, from_matrix, list_entries, to_ma
 from reelwise.llm.embeddings import comparable, usual_shape
 from reelwise.llm.kmeans_tree import KMeansTree
 from reelwise.llm.texts import places, scramble
+from reelwise.operators.joins import lookup
 from reelwise.operators.ordering import top_rows_per
 from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
@@ -86,9 +87,9 @@ class TreeIndex:
 
         # A shard that many queries visit is copied, and its queries are dealt among the copies.
         n_copies = F.ceil(F.count("*") / TILE_QUERIES).cast("int").alias("n_copies")
-        demand = probes.groupBy("query_shard").agg(n_copies)
+        demand = materialize(probes.groupBy("query_shard").agg(n_copies))
         dealt = F.pmod(F.hash("query_id"), "n_copies").alias("query_copy")
-        probes = probes.join(demand, "query_shard").select(*probes.columns, dealt)
+        probes = lookup(probes, demand, "query_shard").select(*probes.columns, dealt)
         add_shards = partial(_add_shards, self._leaf_rows)
         rows = (
             self.rows.mapInArrow(add_shards, f"{self.rows.schema.toDDL()}, shard int")
@@ -108,14 +109,13 @@ class TreeIndex:
         queries = sample.rename_columns(["query_id", "query"])
         exact = _best(self.rows.mapInArrow(partial(_search_all, queries, k), _FOUND), k).toArrow()
         asker, leaf = exact["query_id"].to_numpy(), exact["leaf"].to_numpy()
-        unfound = [leaf[asker == query_id] for query_id in queries["query_id"].to_numpy()]
-        walks = [self.tree.best_bins(query) for query in to_matrix(queries["query"])]
-        visits = 0
-        while sum(map(len, unfound)) > (1 - recall) * len(exact):
-            more = max(1, math.ceil(visits * (WIDENING - 1)))
-            steps = (list(islice(walk, more)) for walk in walks)
-            unfound = [leaves[~np.isin(leaves, step)] for leaves, step in zip(unfound, steps)]
-            visits += more
+        found_at = np.zeros(len(exact))
+        for query_id, query in zip(queries["query_id"].to_numpy(), to_matrix(queries["query"])):
+            visit_no = {node: no for no, node in enumerate(self.tree.best_bins(query), start=1)}
+            found_at[asker == query_id] = [visit_no[node] for node in leaf[asker == query_id]]
+        visits = 1
+        while np.count_nonzero(found_at <= visits) < recall * len(exact):
+            visits = math.ceil(visits * WIDENING)
         return visits
 
 

@@ -50,7 +50,7 @@ def test_the_best_bins_come_first_and_every_leaf_once():
     assert np.mean(places) < 0.03
 
 
-def test_uneven_lengths_a_small_sample_and_a_third_of_copies(spark, monkeypatch):
+def test_uneven_lengths_a_small_sample_and_a_third_of_copies(spark, monkeypatch, salted_joins):
     for name, value in {"SHARD_ROWS": 300, "TILE_QUERIES": 100, "CALIBRATION_QUERIES": 120}.items():
         monkeypatch.setattr(neighbours, name, value)
     vectors = clustered(4000)
