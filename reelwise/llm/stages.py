@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with their secrets masked and ``n_chars`` brought up to date."""
     masked = redact_secrets(docs, new_folder(spark, "ledger"))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    n_chars = F.length("text").cast("bigint")
+    return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -69,3 +69,10 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, s
     with_extremes = [-(2**63), *expected[name], 2**63 - 1] if n_rows else []
     assert result.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in result.collect()) == with_extremes
+
+
+@pytest.mark.parametrize("n_rows, expected", [(0, []), (3, []), (4, [4])])
+def test_the_whole_run_when_little_or_nothing_is_left(spark, tmp_path, n_rows, expected):
+    corpus.labels(spark, "quality", []).write.parquet(str(tmp_path / "labels.parquet"))
+    corpus.odd_documents(spark).limit(n_rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == expected
