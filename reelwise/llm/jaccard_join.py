@@ -19,13 +19,12 @@ from reelwise.llm.links import REPORT, Tile, first_common_band, fold_copies, in_
 from reelwise.llm.texts import (
     WORD,
     chunks,
+    hashed_words,
     id_and_text,
     ngram_hashes,
     owners,
     places,
     scramble,
-    split_words,
-    word_hashes,
 )
 from reelwise.operators.frames import map_groups
 from reelwise.operators.joins import lookup
@@ -101,8 +100,8 @@ def _under_leaders(nodes: DataFrame) -> DataFrame:
 
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the n-grams of all texts in a row, and how many each text has."""
-    words = split_words(texts)
-    *_, hashes = ngram_hashes(word_hashes(words), words.bounds, shingle_words)
+    words = hashed_words(texts)
+    *_, hashes = ngram_hashes(words.vocabulary[words.indexes], words.bounds, shingle_words)
     skipped = np.clip(words.lengths - 1, 0, shingle_words - 1)
     is_whole = places(words.lengths) >= np.repeat(skipped, words.lengths)
     return hashes[is_whole], words.lengths - skipped

@@ -13,8 +13,9 @@ n-grams that a block has in one partition share a row, which spares most of the
 """
 
 import math
+from contextlib import ExitStack
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import whole
-from reelwise.llm.texts import (
-    Words,
-    id_and_text,
-    ngram_hashes,
-    owners,
-    places,
-    split_words,
-    word_hashes,
-)
+from reelwise.functions.vectors import Batches, from_matrix, whole
+from reelwise.llm.texts import Words, hashed_words, id_and_text, ngram_hashes, owners, places
 from reelwise.operators.frames import map_groups, union_all
 from reelwise.session import task_count
-from reelwise.sources.scratch import materialize, releasing_shuffles
+from reelwise.sources.scratch import materialize, materialized, releasing_shuffles
 
 ORDER = 3
 BACKOFF = 0.4
@@ -44,6 +37,7 @@ BYTES_PER_NGRAM = 3
 
 # The n-gram of no words, whose count is the size of the corpus. All other hashes are odd.
 _EMPTY_NGRAM = 0
+_WORDS = "block int, vocabulary array<bigint>, indexes array<int>, bounds array<bigint>"
 _NGRAMS = "part int, block int, ngrams array<bigint>, counts array<int>"
 _COUNT_TABLE = "table_part int, ngram bigint, count bigint"
 _JOINED = "joined_block int, part int, counts array<bigint>"
@@ -67,28 +61,25 @@ def backoff_scores(
     ``docs``, so that no text vouches for itself; a repeated row is scored again, and its copies do
     vouch for it. A text without words has a log score of 0 and no perplexity.
 
-    The partitions are worked off in ``passes``, each of which reads the texts again and frees its
-    shuffle files. More passes need less disk, and change no score.
+    The partitions are worked off in ``passes``, each of which frees its shuffle files. More passes
+    need less disk, and change no score.
     """
     if order < 1 or passes < 1 or not 0 < backoff <= 1:
         raise ValueError("order and passes must be positive, and backoff above 0 and at most 1")
     blocks, n_blocks = _in_blocks(docs)
     corpus_blocks, n_corpus_blocks = (None, 0) if corpus is None else _in_blocks(corpus)
     n_parts = max(n_blocks + n_corpus_blocks, passes)
-
-    def join_counts(parts: range) -> DataFrame:
-        ngrams = _exploded(blocks, order, n_parts, parts)
-        if corpus is None:
-            # An n-gram that occurs once can be in no other row.
-            table = _count_table(ngrams, least=2)
-        else:
-            table = _count_table(_exploded(corpus_blocks, order, n_parts, parts), least=1)
-        by_part = ngrams.groupBy("part").cogroup(table.groupBy("table_part"))
-        with releasing_shuffles(docs.sparkSession):
-            return materialize(by_part.applyInArrow(_join_partition, _JOINED))
-
     bounds = [n_parts * done // passes for done in range(passes + 1)]
-    joined = union_all(join_counts(range(*ends)) for ends in pairwise(bounds))
+
+    with releasing_shuffles(docs.sparkSession), ExitStack() as stored:
+        words = stored.enter_context(materialized(_hashed_words(blocks)))
+        known = None
+        if corpus is not None:
+            known = stored.enter_context(materialized(_hashed_words(corpus_blocks)))
+        joined = union_all(
+            materialize(_with_counts(words, known, order, n_parts, range(*ends)))
+            for ends in pairwise(bounds)
+        )
     by_block = blocks.groupBy("block").cogroup(joined.groupBy("joined_block"))
     scores = by_block.applyInArrow(partial(_score_block, order, backoff, corpus is None), _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
@@ -104,10 +95,24 @@ def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return texts.withColumn("block", block), n_blocks
 
 
-def _exploded(blocks: DataFrame, order: int, n_parts: int, parts: range) -> DataFrame:
-    """Per block and hash partition: its distinct ``ngrams`` in rising order, and their counts."""
-    explode = partial(_explode_block, order, n_parts, parts)
-    return map_groups(blocks.groupBy("block"), explode, _NGRAMS)
+def _hashed_words(blocks: DataFrame) -> DataFrame:
+    """One row per block, with its texts as `Words` whose vocabulary is hashed."""
+    return map_groups(blocks.groupBy("block"), _hash_block, _WORDS)
+
+
+def _with_counts(
+    words: DataFrame, corpus_words: DataFrame | None, order: int, n_parts: int, parts: range
+) -> DataFrame:
+    """For some hash partitions: explode ``words`` into n-grams, and join their counts."""
+    explode = partial(_explode, order, n_parts, parts)
+    ngrams = words.mapInArrow(explode, _NGRAMS)
+    if corpus_words is None:
+        # An n-gram that occurs once can be in no other row.
+        table = _count_table(ngrams, least=2)
+    else:
+        table = _count_table(corpus_words.mapInArrow(explode, _NGRAMS), least=1)
+    by_part = ngrams.groupBy("part").cogroup(table.groupBy("table_part"))
+    return by_part.applyInArrow(_join_partition, _JOINED)
 
 
 def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
@@ -115,30 +120,39 @@ def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
     return map_groups(ngrams.groupBy("part"), partial(_count_partition, least), _COUNT_TABLE)
 
 
+def _hash_block(block: pa.Table) -> pa.Table:
+    hashes, indexes, bounds = hashed_words(whole(block["text"]))
+    lists = (from_matrix(values[None]) for values in (hashes.view(np.int64), indexes, bounds))
+    return pa.table([block["block"][:1], *lists], names=["block", *Words._fields])
+
+
 def _ngrams(words: Words, order: int) -> np.ndarray:
     """The odd 63-bit hashes of all n-grams: by order, and then as they follow in the texts."""
-    place = places(words.lengths)
-    by_order = enumerate(ngram_hashes(word_hashes(words), words.bounds, order))
+    place, symbols = places(words.lengths), words.vocabulary.view(np.uint64)[words.indexes]
+    by_order = enumerate(ngram_hashes(symbols, words.bounds, order))
     return (np.concatenate([hashes[place >= n] for n, hashes in by_order]) >> 1 | 1).view(np.int64)
 
 
-def _explode_block(order: int, n_parts: int, parts: range, block: pa.Table) -> pa.Table:
-    words = split_words(whole(block["text"]))
+def _explode(order: int, n_parts: int, parts: range, batches: Batches) -> Batches:
+    """Per block and hash partition: its distinct ``ngrams`` in rising order, and their counts."""
     # A partition is a range of hashes, given here by the last hash before it.
     edges = np.array([(part << 63) // n_parts - 1 for part in range(parts.start, parts.stop + 1)])
-    ngrams = _ngrams(words, order)
-    wanted = ngrams[(ngrams > edges[0]) & (ngrams <= edges[-1])]
-    distinct, counts = np.unique(wanted, return_counts=True)
-    if parts.start == 0:
-        distinct, counts = np.append(_EMPTY_NGRAM, distinct), np.append(len(words.indexes), counts)
-    bounds = np.searchsorted(distinct, edges, side="right").astype(np.int32)
-    columns = {
-        "part": np.array(parts, np.int32),
-        "block": pa.repeat(block["block"][0], len(parts)),
-        "ngrams": pa.ListArray.from_arrays(bounds, distinct),
-        "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
-    }
-    return pa.table(columns).filter(np.diff(bounds) > 0)
+    for block, *lists in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        words = Words(*(values.values.to_numpy() for values in lists))
+        ngrams = _ngrams(words, order)
+        wanted = ngrams[(ngrams > edges[0]) & (ngrams <= edges[-1])]
+        distinct, counts = np.unique(wanted, return_counts=True)
+        if parts.start == 0:
+            distinct = np.append(_EMPTY_NGRAM, distinct)
+            counts = np.append(len(words.indexes), counts)
+        bounds = np.searchsorted(distinct, edges, side="right").astype(np.int32)
+        columns = {
+            "part": np.arange(parts.start, parts.stop, dtype=np.int32),
+            "block": pa.repeat(block, len(parts)),
+            "ngrams": pa.ListArray.from_arrays(bounds, distinct),
+            "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+        }
+        yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
@@ -182,7 +196,7 @@ def _join_partition(rows: pa.Table, table: pa.Table) -> pa.Table:
 def _score_block(
     order: int, backoff: float, leave_out_own: bool, block: pa.Table, joined: pa.Table
 ) -> pa.Table:
-    words = split_words(whole(block["text"]))
+    words = hashed_words(whole(block["text"]))
     doc, place = owners(words.lengths), places(words.lengths)
     corpus_counts = _flat(joined.sort_by("part")["counts"])
     has_ngram = place >= np.arange(order)[:, None]

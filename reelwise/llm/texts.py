@@ -40,7 +40,7 @@ def chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
 class Words(NamedTuple):
     """Texts as one run of indexes into ``vocabulary``; text i is ``bounds[i]:bounds[i + 1]``."""
 
-    vocabulary: pa.Array
+    vocabulary: pa.Array | np.ndarray
     indexes: np.ndarray
     bounds: np.ndarray
 
@@ -106,9 +106,10 @@ def fingerprints(strings: pa.Array) -> np.ndarray:
     return np.diff(sums[bounds])
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """The fingerprint of every word in lower case, in the order of the texts."""
-    return fingerprints(pc.utf8_lower(words.vocabulary))[words.indexes]
+def hashed_words(texts: pa.Array) -> Words:
+    """`split_words`, with the fingerprints of the words in lower case as the vocabulary."""
+    words = split_words(texts)
+    return words._replace(vocabulary=fingerprints(pc.utf8_lower(words.vocabulary)))
 
 
 def ngram_hashes(symbols: np.ndarray, bounds: np.ndarray, longest: int) -> Iterator[np.ndarray]:
