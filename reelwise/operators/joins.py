@@ -38,10 +38,10 @@ class KeyedLookup:
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join."""
-        if spark_broadcasts(table) or not self._salts_needed:
+        if spark_broadcasts(table) or not (salts_needed := self._salts_needed):
             return rows.join(table, self._keys, how)
-        is_hot = self._digest().isin(list(self._salts_needed))
-        n_salts = F.when(is_hot, max(self._salts_needed.values())).otherwise(1)
+        is_hot = self._digest().isin(list(salts_needed))
+        n_salts = F.when(is_hot, max(salts_needed.values())).otherwise(1)
         # Unlike a hash of the row, the task number parts exact copies; unlike a random number, it
         # is the same when a task is retried.
         salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
@@ -57,7 +57,7 @@ class KeyedLookup:
         """For the digest of each hot key, into how many parts its rows should be split."""
         if spark_broadcasts(self._facts, times=TOO_SMALL_TO_SAMPLE):
             return {}
-        sample = self._facts.select(*self._keys).sample(SAMPLE_FRACTION, seed=0)
+        sample = self._facts.select(*self._keys).sample(fraction=SAMPLE_FRACTION, seed=0)
         # The rollup adds the size of the whole sample, as a row that sorts first.
         counts = sample.rollup(self._digest().alias("digest")).count()
         n_tasks = task_count(sample.sparkSession)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import PAIR, one_decimal
 from reelwise.functions.splits import Holdout
-from reelwise.operators.joins import lookup
+from reelwise.operators.joins import KeyedLookup, lookup
 from reelwise.operators.ordering import numbered, running_totals
 from reelwise.operators.quality import usable
 from reelwise.operators.splitting import sides_of_pairs
@@ -48,6 +48,12 @@ def test_a_hot_key_is_shared_by_several_tasks(spark, without_broadcasts):
     assert len(shares) >= 4 and shares.max() < shares.sum() / 2
 
 
+def test_hot_keys_on_the_border_are_found_alike_every_time(spark, without_broadcasts):
+    facts = spark.range(500_000, numPartitions=4).selectExpr("id % 10 AS key")
+    first, *others = (KeyedLookup(facts, "key")._salts_needed for _ in range(3))
+    assert others == [first, first]
+
+
 @pytest.mark.parametrize("by_expression", [False, True])
 def test_running_totals_carry_across_sections(spark, without_broadcasts, by_expression):
     draw = random.Random(3)
