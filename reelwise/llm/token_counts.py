@@ -44,7 +44,7 @@ def count_tokens(
 
 
 def _sample(texts: DataFrame) -> pa.Array:
-    drawn = texts.sample(min(1.0, SAMPLE_TEXTS / max(texts.count(), 1)), seed=0)
+    drawn = texts.sample(fraction=min(1.0, SAMPLE_TEXTS / max(texts.count(), 1)), seed=0)
     short = drawn.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
     return short.select("text").limit(SAMPLE_TEXTS).toArrow()["text"].combine_chunks()
 

@@ -41,8 +41,8 @@ MAX_TRAINING_DOCS = 10_000
 SHORTEST, LONGEST = 3, 7
 BUCKET_BITS = 23
 MIN_VOCABULARY, MAX_VOCABULARY = 100, 4096
-# Having a subword once, twice and three times are tested apart. Three independent statistics
-# add up to MIN_EVIDENCE once in a thousand times.
+# Having a subword once, twice and three times are tested apart. The least sum of the three
+# statistics is the 99.9% point of a chi-square distribution with three degrees of freedom.
 REPEATS = 3
 MIN_EVIDENCE = 16.27
 SAMPLE_TASKS = 6
