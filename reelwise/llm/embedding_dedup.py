@@ -2,7 +2,8 @@
 
 Each hash table cuts the space with a few random hyperplanes (Charikar, 2002). The number of planes
 grows with the rows, so that buckets keep their size, and the number of tables follows from the
-wanted recall. All vectors of a bucket are compared exactly.
+wanted recall. The vectors of a bucket are compared exactly: in a crowd of near copies with its
+centre, and otherwise pair by pair.
 """
 
 import math
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import Batches, from_matrix, to_matrix
+from reelwise.llm.cliques import MARGIN, find_cliques, with_cliques
 from reelwise.llm.embeddings import comparable, usual_shape
 from reelwise.llm.links import REPORT, Tile, first_common_band, fold_copies, in_tiles, link_classes
 from reelwise.operators.frames import map_groups, union_all
-from reelwise.sources.scratch import materialize, releasing_shuffles
+from reelwise.sources.scratch import materialize, materialized, releasing_shuffles
 
 THRESHOLD = 0.9
 RECALL = 0.9999
@@ -99,11 +101,16 @@ def cosine_components(
     with releasing_shuffles(embeddings.sparkSession):
         members, nodes = fold_copies(rows)
         with_keys = nodes.mapInArrow(add_keys, f"{nodes.schema.toDDL()}, keys array<bigint>")
-        hashed = materialize(with_keys.drop("digest"))
+        with materialized(with_keys) as keyed:
+            entries = keyed.select("*", F.posexplode("keys").alias("table", "key"))
+            near_centre = partial(_near_centre, threshold)
+            vectors = keyed.select("node", "digest", "vector")
+            cliques = find_cliques(entries, ["table", "key"], vectors, near_centre)
+            hashed = materialize(with_cliques(keyed.drop("digest"), cliques))
         tables = range(hashing.tables)
         passes = (tables[first : first + tables_per_pass] for first in tables[::tables_per_pass])
         reports = union_all(search(hashed, some) for some in passes)
-        classes = link_classes(members, nodes, reports)
+        classes = link_classes(members, nodes, reports.union(cliques))
     kept = classes.withColumn("kept", F.expr("id = class_id"))
     return kept.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
 
@@ -114,6 +121,15 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _near_centre(threshold: float, rows: pa.Table, n_founders: int) -> np.ndarray:
+    """The centre is the median of the founders' directions."""
+    vectors = _scaled(rows["vector"])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    centre = np.median(units[:n_founders], axis=0)
+    least_cosine = math.cos(math.acos(threshold) / 2) + MARGIN
+    return units @ centre > least_cosine * np.linalg.norm(centre)
+
+
 def _verify(threshold: float, hash_keys: HashKeys, rows: pa.Table) -> pa.Table:
     tile = Tile.of(rows)
     vectors = _scaled(tile.rows["vector"])

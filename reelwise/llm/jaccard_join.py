@@ -2,7 +2,8 @@
 
 Only the band keys of all documents are shuffled. The buckets that hold more than one text are then
 gathered under their smallest member, so that a text travels about once however many bands it
-shares, and the candidates are verified on their full n-gram sets.
+shares, and the candidates are verified on their full n-gram sets: in a crowd of near copies against
+its centre, and otherwise pair by pair.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import Batches, from_matrix, list_entries, whole
+from reelwise.llm.cliques import MARGIN, find_cliques, with_cliques
 from reelwise.llm.links import REPORT, Tile, first_common_band, fold_copies, in_tiles, link_classes
 from reelwise.llm.texts import (
     WORD,
@@ -81,11 +83,14 @@ def jaccard_classes(
         sketches = texts.mapInArrow(partial(_sketch, shingle_words, banding), _SKETCH)
         members, nodes = fold_copies(sketches)
         candidates = materialize(_under_leaders(nodes).join(nodes, "node"))
-        tiles = in_tiles(candidates, ["leader"], F.col("n_shingles") / BLOCK_SHINGLES)
-        with_texts = tiles.join(texts.withColumnRenamed("id", "node"), ["node", "digest"])
+        contents, load = texts.withColumnRenamed("id", "node"), F.col("n_shingles") / BLOCK_SHINGLES
+        near_centre = partial(_near_centre, shingle_words, threshold)
+        cliques = find_cliques(candidates, ["leader"], contents, near_centre, load)
+        tiles = in_tiles(with_cliques(candidates, cliques), ["leader"], load)
+        with_texts = tiles.join(contents, ["node", "digest"])
         verify = partial(_verify, shingle_words, threshold)
         reports = map_groups(with_texts.groupBy("leader", "left", "right"), verify, REPORT)
-        classes = link_classes(members, nodes, reports)
+        classes = link_classes(members, nodes, reports.union(cliques))
     return classes.withColumn("kept", F.expr("id = class_id")).withColumnRenamed("id", "doc_id")
 
 
@@ -130,13 +135,29 @@ def _sketch(shingle_words: int, banding: Banding, batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
+def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of an n-gram's number and a row that has it, in rising order."""
+    shingles, n_shingles = _shingles(whole(rows["text"]), shingle_words)
+    numbers = np.unique(shingles, return_inverse=True)[1]
+    cells = np.sort(numbers * len(rows) + owners(n_shingles))
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(rows))
+
+
+def _near_centre(
+    shingle_words: int, threshold: float, rows: pa.Table, n_founders: int
+) -> np.ndarray:
+    """The centre is the set of the n-grams that most founders have."""
+    number, text = _shingle_sets(rows, shingle_words)
+    in_centre = np.bincount(number, text < n_founders) > n_founders / 2
+    overlaps = np.bincount(text, in_centre[number])
+    unions = np.bincount(text) + in_centre.sum() - overlaps
+    return overlaps / unions > (1 + threshold) / 2 + MARGIN
+
+
 def _verify(shingle_words: int, threshold: float, rows: pa.Table) -> pa.Table:
     tile = Tile.of(rows)
     n_texts = len(tile.rows)
-    shingles, n_shingles = _shingles(whole(tile.rows["text"]), shingle_words)
-    numbers = np.unique(shingles, return_inverse=True)[1]
-    cells = np.sort(numbers * n_texts + owners(n_shingles))
-    number, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_texts)
+    number, text = _shingle_sets(tile.rows, shingle_words)
     sizes = np.bincount(text, minlength=n_texts)
 
     # Overlaps are products of 0/1 rows, with a column per n-gram that at least two texts have.

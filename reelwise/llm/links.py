@@ -4,7 +4,8 @@ Identical rows are first folded into one *node*, which knows its number of ``cop
 one key per band (or hash table), and nodes with a key in common are candidates. Candidates are
 checked in *tiles* of bounded size, so a bucket of any size is spread over tasks. A pair counts only
 in the first band in which it meets, and no list of pairs ever leaves a task: a tile reports, per
-node, its number of links and the smallest node to which they lead.
+node, its number of links and the smallest node to which they lead. Nodes that are known to be all
+linked with each other are a *clique* (see `cliques`), whose pairs the tiles leave out.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,28 +43,57 @@ def fold_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.select("id", "digest"), materialize(nodes)
 
 
+def block_share(block_nodes: int, load: Column | None) -> Column:
+    """How much of a block a node fills: its ``load``, but at least one of ``block_nodes``."""
+    return F.least(F.greatest(F.lit(load), F.lit(1 / block_nodes)), F.lit(1.0))
+
+
 def in_tiles(entries: DataFrame, group: Sequence[str], load: Column | None = None) -> DataFrame:
     """Repeat each entry for the tiles of its group, as ``block``, ``left`` and ``right``.
 
     A group is cut by hash into blocks of a bounded number of nodes, in which ``load`` adds up to
     about 1 at most. A tile sets one block against itself or against a later one. Within the
     bounds, blocks are as large as they can be without one tile exceeding a task's fair share.
+
+    A group's largest ``clique`` is its *core*, which has the last blocks to itself. No tile sets
+    those against each other, so a group costs its size times the number of its other nodes.
     """
     fair_share = entries.count() // task_count(entries.sparkSession)
     block_nodes = min(max(fair_share // 2, MIN_BLOCK_NODES), MAX_BLOCK_NODES)
-    share = F.least(F.greatest(F.lit(load), F.lit(1 / block_nodes)), F.lit(1.0))
-    n_blocks = F.ceil(F.sum(share)).cast("int").alias("n_blocks")
-    large_groups = materialize(entries.groupBy(*group).agg(n_blocks).where("n_blocks > 1"))
+    large_groups = materialize(_large_groups(entries, group, block_share(block_nodes, load)))
+    in_core, lot, n_outer = F.col("clique") == F.col("core"), F.hash("node"), F.col("n_outer")
+    block = F.when(in_core, n_outer + F.pmod(lot, "n_core")).otherwise(F.pmod(lot, n_outer))
+    n_met = F.when(in_core, n_outer).otherwise(n_outer + F.col("n_core"))
     return (
         lookup(entries, large_groups, group, "left")
-        .fillna({"n_blocks": 1})
-        .withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .fillna({"n_outer": 1, "n_core": 0})
+        .where(n_outer > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("core", "n_core", "n_outer", "other")
+    )
+
+
+def _large_groups(entries: DataFrame, group: Sequence[str], share: Column) -> DataFrame:
+    """The groups of several blocks, each with its ``core`` and the blocks inside and outside it."""
+    per_clique = entries.groupBy(*group, "clique").agg(F.sum(share).alias("size"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("size", "clique"))).alias("largest")
+    groups = per_clique.groupBy(*group).agg(F.sum("size").alias("total"), largest)
+    core_size = F.zeroifnull("largest.size")
+    return groups.where("total > 1").select(
+        *group,
+        F.col("largest.clique").alias("core"),
+        F.ceil(core_size).cast("int").alias("n_core"),
+        F.ceil(F.col("total") - core_size).cast("int").alias("n_outer"),
     )
 
 
+def distinct_nodes(rows: pa.Table) -> pa.Table:
+    """One row of each ``node``, in rising order."""
+    return rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
+
+
 class Tile(NamedTuple):
     """A tile's distinct nodes in rising order, and which of them are on each side."""
 
@@ -72,14 +103,15 @@ class Tile(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table) -> "Tile":
-        rows = rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
+        rows = distinct_nodes(rows)
         blocks = rows["block"].to_numpy()
         sides = (np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("left", "right"))
         return cls(rows, *sides)
 
     def pairs(self, similar: np.ndarray) -> np.ndarray:
-        """From a matrix of left by right nodes: the rows of both ends of each similar pair."""
-        on_left, on_right = np.nonzero(similar)
+        """From a matrix of left by right nodes: the rows of the similar pairs across cliques."""
+        cliques = pc.coalesce(self.rows["clique"], self.rows["node"]).to_numpy()
+        on_left, on_right = np.nonzero(similar & (cliques[self.left, None] != cliques[self.right]))
         ends = np.stack([self.left[on_left], self.right[on_right]])
         return ends[:, ends[0] < ends[1]] if np.array_equal(self.left, self.right) else ends
 

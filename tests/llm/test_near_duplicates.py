@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from reelwise.llm import jaccard_join, links, queries
+from reelwise.llm import embedding_dedup, jaccard_join, links, queries
 from reelwise.llm.embedding_dedup import SignHashing, cosine_components
 from reelwise.llm.jaccard_join import Banding, jaccard_classes
 from tests.comparison import assert_same_rows
@@ -29,6 +29,21 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """The rows that the searches put in tiles, one pandas frame per pass."""
+    seen = []
+
+    def watched(entries, group, *load):
+        rows = links.in_tiles(entries, group, *load)
+        seen.append(rows.select("node", "clique", "block", "left", "right").toPandas())
+        return rows
+
+    for module in (jaccard_join, embedding_dedup):
+        monkeypatch.setattr(module, "in_tiles", watched)
+    return seen
+
+
 def test_banding_is_the_strictest_that_reaches_the_recall():
     banding = Banding.for_recall(0.8, 0.9999)
     assert banding.chance(0.8) >= 0.9999 > Banding(banding.bands - 1, banding.rows).chance(0.8)
@@ -59,6 +74,36 @@ def test_large_groups_and_chains_of_texts_lose_no_link(spark, monkeypatch, salte
     assert_same_rows(jaccard_classes(corpus.documents(spark, texts)), plain_classes(linked))
 
 
+def test_a_crowd_of_texts_is_one_clique_and_its_fringe_loses_no_link(spark, tiles):
+    draw, original = random.Random(2), corpus.prose(110, 1)
+    texts = [edited(original, 1, draw) for _ in range(1200)]
+    texts += [*texts[:40], *(edited(original, draw.randint(2, 4), draw) for _ in range(60))]
+
+    sets = [set(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets))}
+    has = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, shingles in zip(has, sets):
+        row[[numbers[shingle] for shingle in shingles]] = 1
+    overlaps, sizes = has @ has.T, has.sum(axis=1)
+    linked = 5 * overlaps >= 4 * (np.add.outer(sizes, sizes) - overlaps)
+
+    found = jaccard_classes(corpus.documents(spark, texts), recall=1 - 1e-8)
+    assert_same_rows(found, plain_classes(linked))
+    assert (tiles[0].query("node < 1200")["clique"] == 0).all()
+
+
+def test_no_tile_sets_the_core_of_a_group_against_itself(spark):
+    entries = spark.range(20_000).selectExpr(
+        "id AS node", "id % 2 AS bucket", "if(id IN (3, 5, 7), NULL, id % 2) AS clique"
+    )
+    rows = links.in_tiles(entries, ["bucket"]).toPandas()
+    core, outer = rows.dropna(), rows[rows["clique"].isna()]
+    assert sorted(core["node"]) == [1, *range(9, 20_000, 2)]
+    assert (core["left"] < core["block"]).all()
+    met = core.merge(outer, on=["bucket", "left", "right"])
+    assert len(met) == len(met.drop_duplicates(["node_x", "node_y"])) == 3 * len(core)
+
+
 def test_the_threshold_itself_links_and_short_texts_must_be_equal(spark):
     texts = ["a b c d e f g h", "a b c d e f g h i", "a b c d e f g", "x y", "X\ty ", "x y z"]
     classes = jaccard_classes(corpus.documents(spark, texts)).select("doc_id", "class_id")
@@ -92,6 +137,19 @@ def test_large_groups_and_chains_of_vectors_lose_no_link(spark, monkeypatch, sal
     assert_same_rows(found, plain_classes(units @ units.T >= 0.9))
 
 
+def test_a_crowd_of_vectors_is_one_clique_and_its_fringe_loses_no_link(spark, tiles):
+    draw = np.random.default_rng(2)
+    spreads = np.append(np.full(1500, 0.03), draw.uniform(0.1, 0.6, 200))[:, None]
+    crowd = draw.normal(size=16) + spreads * draw.normal(size=(len(spreads), 16))
+    vectors = np.vstack([crowd, crowd[:40], draw.normal(size=(300, 16))])
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = corpus.embeddings(spark, enumerate(vectors.tolist()), "double")
+    found = cosine_components(table, recall=1 - 1e-8, tables_per_pass=100)
+    assert_same_rows(found, plain_classes(units @ units.T >= 0.9))
+    assert (tiles[0].query("node < 1500")["clique"] == 0).all()
+
+
 def test_unfit_vectors_link_with_nothing(spark):
     unfit = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 1]] * 2
     fit = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1, 1]), (22, [1, 1]), (None, [1, 1])]
