@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import Batches, from_matrix, list_entries, whole
@@ -67,31 +67,41 @@ def jaccard_classes(
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
     recall: float = RECALL,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_links``, ``class_id`` (the smallest id that it reaches) and ``kept``.
 
     Documents are linked if the Jaccard similarity of their sets of lower-case word n-grams is at
     least ``threshold``. No link is below it; a pair right at it is found with probability
     ``recall``, and a more similar pair more surely. A text shorter than an n-gram is one n-gram,
-    and a text without words links with nothing. Rows with one id are one document.
+    and a text without words links with nothing. Rows with one id are one document, for which the
+    text with the smallest `text_digest` stands.
+
+    Without ``count_links`` there is no ``n_links``, and a crowd takes fewer comparisons.
     """
     banding = Banding.for_recall(threshold, recall)
-    digest = F.when(F.col("text").rlike(WORD), F.unhex(F.sha2("text", 256)))
-    texts = id_and_text(docs).select(F.col("doc_id").alias("id"), digest.alias("digest"), "text")
+    digest = text_digest(F.col("text")).alias("digest")
+    texts = id_and_text(docs).select(F.col("doc_id").alias("id"), digest, "text")
 
     with releasing_shuffles(docs.sparkSession):
         sketches = texts.mapInArrow(partial(_sketch, shingle_words, banding), _SKETCH)
         members, nodes = fold_copies(sketches)
         candidates = materialize(_under_leaders(nodes).join(nodes, "node"))
         contents, load = texts.withColumnRenamed("id", "node"), F.col("n_shingles") / BLOCK_SHINGLES
-        near_centre = partial(_near_centre, shingle_words, threshold)
+        near_centre = partial(_near_centre, shingle_words, threshold, count_links)
         cliques = find_cliques(candidates, ["leader"], contents, near_centre, load)
         tiles = in_tiles(with_cliques(candidates, cliques), ["leader"], load)
         with_texts = tiles.join(contents, ["node", "digest"])
         verify = partial(_verify, shingle_words, threshold)
         reports = map_groups(with_texts.groupBy("leader", "left", "right"), verify, REPORT)
         classes = link_classes(members, nodes, reports.union(cliques))
-    return classes.withColumn("kept", F.expr("id = class_id")).withColumnRenamed("id", "doc_id")
+    classes = classes.withColumn("kept", F.expr("id = class_id")).withColumnRenamed("id", "doc_id")
+    return classes if count_links else classes.drop("n_links")
+
+
+def text_digest(text: Column) -> Column:
+    """What exact copies are known by: the SHA-256 of a text, or null if it has no words."""
+    return F.when(text.rlike(WORD), F.unhex(F.sha2(text, 256)))
 
 
 def _under_leaders(nodes: DataFrame) -> DataFrame:
@@ -144,14 +154,24 @@ def _shingle_sets(rows: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 
 def _near_centre(
-    shingle_words: int, threshold: float, rows: pa.Table, n_founders: int
+    shingle_words: int, threshold: float, count_links: bool, rows: pa.Table, n_founders: int
 ) -> np.ndarray:
-    """The centre is the set of the n-grams that most founders have."""
+    """The centre is the set of the n-grams that most founders have.
+
+    If links are not counted, nodes need only be in one class to pass for a clique. It is then
+    enough to be linked with the most central founder, which reaches up to twice as far.
+    """
     number, text = _shingle_sets(rows, shingle_words)
-    in_centre = np.bincount(number, text < n_founders) > n_founders / 2
-    overlaps = np.bincount(text, in_centre[number])
-    unions = np.bincount(text) + in_centre.sum() - overlaps
-    return overlaps / unions > (1 + threshold) / 2 + MARGIN
+
+    def similarity_to(in_set: np.ndarray) -> np.ndarray:
+        overlaps = np.bincount(text, in_set[number])
+        return overlaps / (np.bincount(text) + in_set.sum() - overlaps)
+
+    to_centre = similarity_to(np.bincount(number, text < n_founders) > n_founders / 2)
+    if count_links:
+        return to_centre > (1 + threshold) / 2 + MARGIN
+    hub = to_centre[:n_founders].argmax()
+    return similarity_to(np.bincount(number, text == hub) > 0) >= threshold
 
 
 def _verify(shingle_words: int, threshold: float, rows: pa.Table) -> pa.Table:

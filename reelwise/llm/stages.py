@@ -6,15 +6,16 @@ but the last return the columns that they were given.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.jaccard_join import jaccard_classes
+from reelwise.llm.jaccard_join import jaccard_classes, text_digest
 from reelwise.llm.mixing import mix_sources
 from reelwise.llm.packing import packing_plan
 from reelwise.llm.quality import quality_scores
 from reelwise.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from reelwise.llm.secret_scan import redact_secrets
+from reelwise.llm.texts import word_count
 from reelwise.operators.joins import lookup
 from reelwise.sources.scratch import materialize, new_folder, releasing_shuffles
 
@@ -28,8 +29,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, one row of the document with the smallest id."""
-    return _without_rejected(_whole_rows(docs).dropDuplicates(["doc_id"]), jaccard_classes(docs))
+    """Of each class of exact and near copies, the document with the smallest id.
+
+    Of rows with one id, the one whose text was compared stays.
+    """
+    digest = text_digest(F.col("row.text"))
+    rows = _one_row_per_id(docs, digest.isNull(), digest)
+    return _without_rejected(rows, jaccard_classes(docs, count_links=False))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +49,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Each document as often as the mix takes it, which is from never to three times.
 
     Texts stay whole: the one reading per source that its target cuts short counts from half on.
+    Of rows with one id, the largest is taken, which is the one that was weighed.
     """
     mix = mix_sources(docs, SOURCE_WEIGHTS).documents
     times = mix.select("doc_id", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
-    rows = _whole_rows(docs).dropDuplicates(["doc_id"])
+    weighed = word_count("row.text"), F.col("row.source").cast("string")
+    rows = _one_row_per_id(docs, *weighed, choose=F.max_by)
     return rows.join(times, "doc_id").select(F.inline(F.array_repeat("row", F.col("times"))))
 
 
@@ -71,6 +79,12 @@ def _without_rejected(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     return lookup(rows, rejected, "doc_id", "left_anti").select("row.*")
 
 
+def _one_row_per_id(docs: DataFrame, *order: Column, choose: Callable = F.min_by) -> DataFrame:
+    """The `_whole_rows` at one end of ``order`` for their id; a hash of the text breaks ties."""
+    ranked = _whole_rows(docs).withColumn("rank", F.struct(*order, F.xxhash64("row.text")))
+    return ranked.groupBy("doc_id").agg(choose("row", "rank").alias("row"))
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """``doc_id``, and all columns as one ``row``, so that no name of theirs can clash in a join."""
     return docs.dropna(subset="doc_id").select("doc_id", F.struct("*").alias("row"))

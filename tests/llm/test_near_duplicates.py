@@ -74,9 +74,12 @@ def test_large_groups_and_chains_of_texts_lose_no_link(spark, monkeypatch, salte
     assert_same_rows(jaccard_classes(corpus.documents(spark, texts)), plain_classes(linked))
 
 
-def test_a_crowd_of_texts_is_one_clique_and_its_fringe_loses_no_link(spark, tiles):
-    draw, original = random.Random(2), corpus.prose(110, 1)
-    texts = [edited(original, 1, draw) for _ in range(1200)]
+@pytest.mark.parametrize("count_links, n_words, n_edits", [(True, 110, 1), (False, 190, 2)])
+def test_a_crowd_of_texts_is_one_clique_and_its_fringe_loses_no_link(
+    spark, tiles, count_links, n_words, n_edits
+):
+    draw, original = random.Random(2), corpus.prose(n_words, 1)
+    texts = [edited(original, n_edits, draw) for _ in range(1200)]
     texts += [*texts[:40], *(edited(original, draw.randint(2, 4), draw) for _ in range(60))]
 
     sets = [set(zip(*(text.split()[at:] for at in range(5)))) for text in texts]
@@ -87,8 +90,9 @@ def test_a_crowd_of_texts_is_one_clique_and_its_fringe_loses_no_link(spark, tile
     overlaps, sizes = has @ has.T, has.sum(axis=1)
     linked = 5 * overlaps >= 4 * (np.add.outer(sizes, sizes) - overlaps)
 
-    found = jaccard_classes(corpus.documents(spark, texts), recall=1 - 1e-8)
-    assert_same_rows(found, plain_classes(linked))
+    docs = corpus.documents(spark, texts)
+    expected = [row if count_links else (row[0], *row[2:]) for row in plain_classes(linked)]
+    assert_same_rows(jaccard_classes(docs, recall=1 - 1e-8, count_links=count_links), expected)
     assert (tiles[0].query("node < 1200")["clique"] == 0).all()
 
 

@@ -1,10 +1,14 @@
 """Every stage's decisions take effect on all that the stage before it kept."""
 
+from hashlib import sha256
+
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from reelwise.llm.stages import run_stages
+from reelwise.llm.stages import drop_near_duplicates, mix_to_weights, run_stages
+from reelwise.sources.tables import small_table
+from tests.comparison import assert_same_rows
 from tests.llm import corpus
 from tests.llm.test_secret_scan import plain_findings
 from tests.llm.test_tokens import assert_gapless, library
@@ -71,6 +75,17 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path, name, s
     assert sorted(row.doc_id for row in result.collect()) == with_extremes
 
 
+def test_of_different_rows_with_one_id_the_one_that_was_judged_stays(spark):
+    compared, other = sorted(["a b", "c d"], key=lambda text: sha256(text.encode()).digest())
+    rows = [(1, other, "a"), (1, None, "a"), (1, compared, "a"), (2, other, "a")]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+    assert_same_rows(drop_near_duplicates(spark, docs, ""), rows[2:])
+
+    rows = [(1, "short", "b"), (1, "the longest text", "a"), (1, None, None)]
+    docs = small_table(spark, rows, docs.schema.toDDL())
+    assert_same_rows(mix_to_weights(spark, docs, ""), rows[1:2])
+
+
 @pytest.mark.parametrize("n_rows, expected", [(0, []), (3, []), (4, [4])])
 def test_the_whole_run_when_little_or_nothing_is_left(spark, tmp_path, n_rows, expected):
     corpus.labels(spark, "quality", []).write.parquet(str(tmp_path / "labels.parquet"))
