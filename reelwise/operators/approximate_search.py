@@ -183,7 +183,7 @@ def _probes_for_full_lists(placed: DataFrame, n_cells: int, length: int) -> int:
 
 
 def _search_cells(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Partial lists per cell; the table of cell sizes has at most `MAX_PIVOTS` rows."""
+    """Partial lists per cell; the table of cell sizes has at most one row per pivot."""
     blocks = queries.groupBy("cell").agg(parts_for(F.count("*")).alias("n_blocks"))
     shards = candidates.groupBy("cell").agg(parts_for(F.count("*")).alias("n_shards"))
     layout = F.broadcast(blocks.join(shards, "cell"))
