@@ -23,6 +23,7 @@ from reelwise.llm.texts import (
     chunks,
     hashed_words,
     id_and_text,
+    id_set,
     ngram_hashes,
     owners,
     places,
@@ -87,7 +88,8 @@ def jaccard_classes(
         sketches = texts.mapInArrow(partial(_sketch, shingle_words, banding), _SKETCH)
         members, nodes = fold_copies(sketches)
         candidates = materialize(_under_leaders(nodes).join(nodes, "node"))
-        contents, load = texts.withColumnRenamed("id", "node"), F.col("n_shingles") / BLOCK_SHINGLES
+        wanted, load = id_set(candidates, "node"), F.col("n_shingles") / BLOCK_SHINGLES
+        contents = materialize(texts.withColumnRenamed("id", "node").join(wanted, "node", "semi"))
         near_centre = partial(_near_centre, shingle_words, threshold, count_links)
         cliques = find_cliques(candidates, ["leader"], contents, near_centre, load)
         tiles = in_tiles(with_cliques(candidates, cliques), ["leader"], load)

@@ -15,7 +15,7 @@ from reelwise.llm.packing import packing_plan
 from reelwise.llm.quality import quality_scores
 from reelwise.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from reelwise.llm.secret_scan import redact_secrets
-from reelwise.llm.texts import word_count
+from reelwise.llm.texts import id_set, word_count
 from reelwise.operators.joins import lookup
 from reelwise.sources.scratch import materialize, new_folder, releasing_shuffles
 
@@ -75,14 +75,22 @@ def run_stages(
 
 
 def _without_rejected(rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    rejected = materialize(decisions.where(~F.col("kept")).select("doc_id"))
+    rejected = id_set(decisions.where(~F.col("kept")))
     return lookup(rows, rejected, "doc_id", "left_anti").select("row.*")
 
 
 def _one_row_per_id(docs: DataFrame, *order: Column, choose: Callable = F.min_by) -> DataFrame:
-    """The `_whole_rows` at one end of ``order`` for their id; a hash of the text breaks ties."""
-    ranked = _whole_rows(docs).withColumn("rank", F.struct(*order, F.xxhash64("row.text")))
-    return ranked.groupBy("doc_id").agg(choose("row", "rank").alias("row"))
+    """The `_whole_rows` at one end of ``order`` for their id; a hash of the text breaks ties.
+
+    Only the rows of repeated ids are ranked and shuffled.
+    """
+    rows = _whole_rows(docs)
+    repeated = id_set(rows.groupBy("doc_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return rows
+    alone, rivals = (lookup(rows, repeated, "doc_id", how) for how in ("left_anti", "left_semi"))
+    ranked = rivals.withColumn("rank", F.struct(*order, F.xxhash64("row.text")))
+    return alone.union(ranked.groupBy("doc_id").agg(choose("row", "rank").alias("row")))
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:

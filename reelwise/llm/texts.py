@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import Batches
+from reelwise.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Tasks work on this much text at a time, which bounds their memory at any Arrow batch size.
 CHUNK_BYTES = 2 << 20
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -23,6 +25,15 @@ def id_and_text(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.where(doc_id.isNotNull()).select(doc_id, text.alias("text"), *others)
 
 
+def id_set(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The distinct ids in ``key``, stored, and marked for broadcast if they pass a size check.
+
+    Spark's own limit overlooks that the other way to filter by them is to shuffle every text.
+    """
+    ids = materialize(rows.select(key).distinct())
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def word_count(text: Column | str = "text") -> Column:
     """The number of words in a text; 0 for null."""
     return F.zeroifnull(F.regexp_count(text, F.lit(WORD))).cast("bigint")

@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows
 from tests.llm import corpus
 from tests.llm.test_secret_scan import plain_findings
 from tests.llm.test_tokens import assert_gapless, library
+from tests.test_physical_plans import final_plan
 
 
 def inputs_and_result(spark, data_dir: str) -> list[pd.DataFrame]:
@@ -91,3 +92,11 @@ def test_the_whole_run_when_little_or_nothing_is_left(spark, tmp_path, n_rows, e
     corpus.labels(spark, "quality", []).write.parquet(str(tmp_path / "labels.parquet"))
     corpus.odd_documents(spark).limit(n_rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == expected
+
+
+def test_copies_are_dropped_without_shuffling_the_documents(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = corpus.documents(spark, [corpus.prose(40, seed) for seed in (1, 2, 1, 3)])
+    kept = drop_near_duplicates(spark, docs, "")
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 3]
