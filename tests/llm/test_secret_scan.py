@@ -31,9 +31,9 @@ FRAGMENTS = [
 HISTORY = "path string, revision int, text string"
 
 
-def plain_findings(text: str) -> list[tuple]:
+def plain_findings(text: str, whole_match: bool = False) -> list[tuple]:
     spans = sorted(
-        (match.start(group), place, match.end(group), kind)
+        (match.start(0 if whole_match else group), place, match.end(group), kind)
         for place, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -44,7 +44,7 @@ def plain_findings(text: str) -> list[tuple]:
 def test_the_query_equals_a_plain_scan(spark, medium_dir):
     expected = []
     for doc in corpus.read(medium_dir, "documents").itertuples():
-        found = plain_findings(doc.text)
+        found = plain_findings(doc.text, whole_match=True)
         counts = [sum(kind == rule[0] for kind, *_ in found) for rule in PLAIN_RULES]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         expected.append((doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -52,6 +52,21 @@ def test_the_query_equals_a_plain_scan(spark, medium_dir):
     assert_same_rows(queries.secret_findings(spark, medium_dir), expected)
 
 
+def test_the_query_spans_whole_assignments_and_judges_them_by_their_value(spark, output):
+    draw = random.Random(2)
+    fragments = [*FRAGMENTS, "\0", "\r\n", "\t", "\u2028", "\ufeff", "\u0301", "İ", "\U0010ffff"]
+    texts = ["é token = 'madeup'", "password=short", "", None]
+    texts += ["".join(draw.choices(fragments, k=40)) for _ in range(1500)]
+    corpus.documents(spark, texts).write.parquet(f"{output}/documents.parquet")
+    rows = sorted(queries.secret_findings(spark, output).collect())
+    assert [row.spans for row in rows[:4]] == ["assign:2:17", "", "", ""]
+    for row, text in zip(rows, texts, strict=True):
+        found = plain_findings(text or "", whole_match=True)
+        counts = [sum(kind == rule[0] for kind, *_ in found) for rule in PLAIN_RULES]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+
+
 def test_tangled_texts_and_many_copies_equal_a_plain_scan(spark, output, salted_joins):
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=30)) for _ in range(1500)] + [ACCESS] * 750
