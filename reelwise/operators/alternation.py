@@ -4,14 +4,14 @@ MLlib's estimator can neither start from given vectors nor report between iterat
 half of an iteration is a join and an aggregation of moments, with the same objective.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import moments
 from reelwise.functions.metrics import sum_where
-from reelwise.functions.ratings import PAIR
+from reelwise.operators.frames import union_all
 from reelwise.operators.joins import KeyedLookup
 from reelwise.sources.scratch import materialize
 
@@ -25,18 +25,32 @@ class Errors(NamedTuple):
 
 
 class Alternation:
-    """Iterations over stored ``ratings``; those marked ``held_out`` are measured, never learned."""
+    """Iterations over stored ``ratings``; those marked ``held_out`` are measured, never learned.
+
+    The ratings are gathered by user once, and kept so for the length of a ``with`` block. While
+    the movies can be broadcast, an iteration then shuffles neither ratings nor users' moments.
+    """
 
     def __init__(self, ratings: DataFrame, rank: int, reg_param: float) -> None:
-        self._ratings = ratings
         self._rank = rank
         self._reg_param = reg_param
-        self._lookups = {key: KeyedLookup(ratings, key) for key in PAIR}
+        self._by_movie = KeyedLookup(ratings, "movie_id")
+        self._gathered, *self._of_hot_users = KeyedLookup(ratings, "user_id").gather(ratings)
+        self._parts = [self._gathered, *self._of_hot_users]
+
+    def __enter__(self) -> Self:
+        for part in self._parts:
+            # Spark plans with the partitioning of a cache only once the cache is filled.
+            part.persist().count()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for part in self._parts:
+            part.unpersist()
 
     def users_for(self, movies: DataFrame) -> DataFrame:
         """Each training user's ``n_ratings``, and the ``features`` that best fit these movies."""
-        training = self._ratings.where(~F.col("held_out"))
-        return self._solved(self._moments(training, "user_id", "movie_id", movies), "user_id")
+        return union_all(self._users_of(part, movies) for part in self._parts)
 
     def advance(self, movies: DataFrame) -> tuple[DataFrame, Errors]:
         """Solve the users from ``movies``, then return new movies from those, and the errors.
@@ -44,13 +58,23 @@ class Alternation:
         Held-out ratings count if both their user and their movie train. Errors follow from the
         moments and take no second pass.
         """
-        users = materialize(self.users_for(movies))
-        sums = materialize(self._moments(self._ratings, "movie_id", "user_id", users))
+
+        def with_users(part: DataFrame, method: str) -> DataFrame:
+            users = self._users_of(part, movies).select("user_id", "features")
+            return part.join(users.hint(method), "user_id")
+
+        hot = (with_users(part, "broadcast") for part in self._of_hot_users)
+        paired = union_all([with_users(self._gathered, "shuffle_hash"), *hot])
+        sums = materialize(self._moments(paired, "movie_id"))
         solved = self._solved(sums, "movie_id")
         return solved, _errors(sums.join(solved, "movie_id"))
 
-    def _moments(self, rows: DataFrame, key: str, partner: str, vectors: DataFrame) -> DataFrame:
-        paired = self._lookups[partner].join(rows, vectors.select(partner, "features"))
+    def _users_of(self, part: DataFrame, movies: DataFrame) -> DataFrame:
+        training = part.where(~F.col("held_out"))
+        paired = self._by_movie.join(training, movies.select("movie_id", "features"))
+        return self._solved(self._moments(paired, "user_id"), "user_id")
+
+    def _moments(self, paired: DataFrame, key: str) -> DataFrame:
         return paired.groupBy(key, "held_out").agg(moments.moments_of_rows(self._rank))
 
     def _solved(self, sums: DataFrame, key: str) -> DataFrame:

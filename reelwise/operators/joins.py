@@ -14,6 +14,7 @@ SAMPLE_FRACTION = 0.001
 MIN_HOT_ROWS = 50_000
 # Rows that would fit a broadcast this many times over cannot burden any task.
 TOO_SMALL_TO_SAMPLE = 10
+GATHERED_ROWS_PER_TASK = 500_000
 
 
 def spark_broadcasts(table: DataFrame, times: int = 1) -> bool:
@@ -40,14 +41,33 @@ class KeyedLookup:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join."""
         if spark_broadcasts(table) or not (salts_needed := self._salts_needed):
             return rows.join(table, self._keys, how)
-        is_hot = self._digest().isin(list(salts_needed))
-        n_salts = F.when(is_hot, max(salts_needed.values())).otherwise(1)
+        n_salts = F.when(self._is_hot(), max(salts_needed.values())).otherwise(1)
         # Unlike a hash of the row, the task number parts exact copies; unlike a random number, it
         # is the same when a task is retried.
         salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
         copied = table.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
+    def gather(self, rows: DataFrame) -> list[DataFrame]:
+        """``rows`` in parts that share no key, each ready to be grouped by the key.
+
+        Grouping scattered rows of rare keys combines next to nothing before the shuffle, while
+        every task holds and sends a buffer per row. So these rows move first, as they are, to
+        tasks of bounded size. The rows of hot keys do combine, and stay where they are.
+        """
+        n_sampled, _ = self._sample
+        if not n_sampled:
+            return [rows]
+        n_tasks = math.ceil(n_sampled / SAMPLE_FRACTION / GATHERED_ROWS_PER_TASK)
+        n_tasks = max(n_tasks, task_count(rows.sparkSession))
+        if not self._salts_needed:
+            return [rows.repartition(n_tasks, *self._keys)]
+        is_hot = self._is_hot()
+        return [rows.where(~is_hot).repartition(n_tasks, *self._keys), rows.where(is_hot)]
+
+    def _is_hot(self) -> Column:
+        return self._digest().isin(list(self._salts_needed))
+
     def _digest(self) -> Column:
         kinds = dict(self._facts.dtypes)
         return F.xxhash64(*(F.col(name).cast(kinds[name]) for name in self._keys))
@@ -55,8 +75,16 @@ class KeyedLookup:
     @cached_property
     def _salts_needed(self) -> dict[int, int]:
         """For the digest of each hot key, into how many parts its rows should be split."""
+        total, keys = self._sample
+        n_tasks = task_count(self._facts.sparkSession)
+        limit = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total / n_tasks / 2)
+        return {digest: 2 * math.ceil(count / limit) for digest, count in keys if count > limit}
+
+    @cached_property
+    def _sample(self) -> tuple[int, list[tuple[int, int]]]:
+        """The rows in the sample, and the digests of its most frequent keys with their rows."""
         if spark_broadcasts(self._facts, times=TOO_SMALL_TO_SAMPLE):
-            return {}
+            return 0, []
         sample = self._facts.select(*self._keys).sample(fraction=SAMPLE_FRACTION, seed=0)
         # The rollup adds the size of the whole sample, as a row that sorts first.
         counts = sample.rollup(self._digest().alias("digest")).count()
@@ -64,10 +92,9 @@ class KeyedLookup:
         # No more keys than this can each have half of a task's share.
         largest = counts.orderBy(F.desc("count"), "digest").take(2 * n_tasks + 1)
         if not largest:
-            return {}
+            return 0, []
         (_, total), *keys = largest
-        limit = max(MIN_HOT_ROWS * SAMPLE_FRACTION, total / n_tasks / 2)
-        return {digest: 2 * math.ceil(count / limit) for digest, count in keys if count > limit}
+        return total, keys
 
 
 def lookup(

@@ -82,19 +82,19 @@ def run_refinement(
     history = Table(spark, f"{output}/iterations/{'_'.join(map(str, basis.values()))}")
     rows = lookup(ratings.rows, start.select("movie_id"), "movie_id", "left_semi")
     rows = materialize(rows.withColumn("held_out", ~holdout.trains()))
-    steps = Alternation(rows, rank, reg_param)
 
     def movies_after(iteration: int) -> DataFrame:
         return history.read(iteration) if iteration else start
 
-    for done in range(history.version(), iterations):
-        with scratch_scope(spark):
-            movies, errors = steps.advance(movies_after(done))
-            history.replace(movies, errors._asdict())
+    with Alternation(rows, rank, reg_param) as steps:
+        for done in range(history.version(), iterations):
+            with scratch_scope(spark):
+                movies, errors = steps.advance(movies_after(done))
+                history.replace(movies, errors._asdict())
 
-    users = steps.users_for(movies_after(iterations - 1))
-    model = FactorModel(users, movies_after(iterations), rank)
-    save_model(Table(spark, f"{output}/model"), model, {**basis, "max_iter": iterations})
+        users = steps.users_for(movies_after(iterations - 1))
+        model = FactorModel(users, movies_after(iterations), rank)
+        save_model(Table(spark, f"{output}/model"), model, {**basis, "max_iter": iterations})
     curve = [(number, *Errors(**history.notes(number))) for number in range(1, iterations + 1)]
     schema = "round_no int, train_rmse double, test_rmse double, n_scored bigint"
     return Table(spark, f"{output}/convergence").replace(small_table(spark, curve, schema))

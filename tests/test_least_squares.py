@@ -1,7 +1,10 @@
 """Biases, fold-in and step-by-step alternation against plain linear algebra."""
 
+import re
+
 import pytest
 
+from reelwise.operators import alternation, joins
 from reelwise.operators.alternation import Alternation
 from reelwise.operators.biases import user_and_movie_biases
 from reelwise.plans import models
@@ -10,10 +13,12 @@ from reelwise.queries import inputs
 from reelwise.queries.baselines import bias_baseline
 from reelwise.queries.models import fold_in_new_users, warm_start_convergence
 from reelwise.sources.published import Table
+from reelwise.sources.scratch import materialize
 from tests import brute_force, tables
 from tests.brute_force import root_mean_square
 from tests.comparison import assert_same_rows
 from tests.faults import Stop, stop_at
+from tests.test_physical_plans import final_plan
 
 FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 
@@ -78,3 +83,21 @@ def test_refinement_resumes_after_its_last_iteration(spark, awkward_dir, output,
     saved = models.load_model(Table(spark, f"{output}/model"))
     for side, vectors in ((saved.users, users), (saved.movies, movies)):
         assert_same_rows(side.drop("n_ratings"), [(key, list(v)) for key, v in vectors.items()])
+
+
+def test_an_iteration_shuffles_only_vectors_by_user(spark, sample_dir, output, monkeypatch):
+    plans = []
+
+    def watched(frame):
+        plans.append(final_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(alternation, "materialize", watched)
+    monkeypatch.setattr(joins, "TOO_SMALL_TO_SAMPLE", 10**6)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    ratings = admit(inputs.ratings(spark, sample_dir), output)
+    start = inputs.saved_model(spark, sample_dir).movies
+    curve = models.run_refinement(ratings, start, output, iterations=1)
+    assert_same_rows(curve.drop("n_scored"), refinement_by_hand(sample_dir, iterations=1)[0])
+    (sent,) = re.findall(r"hashpartitioning\(user_id.*ENSURE_REQ.*\n(.*)", "\n".join(plans))
+    assert "AS features" in sent and "rating" not in sent
