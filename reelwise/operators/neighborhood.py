@@ -1,17 +1,29 @@
 """Predicting a rating from the user's ratings of similar movies, without any factors."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import or_zero
 from reelwise.functions.ratings import MIN_SUPPORT, PAIR
+from reelwise.functions.vectors import list_entries
 from reelwise.operators.co_rating import movie_overlaps
 from reelwise.operators.joins import lookup, lookup_each
-from reelwise.operators.ordering import top_rows_per
+from reelwise.operators.ordering import running_totals, top_rows_per
+from reelwise.session import task_count
 from reelwise.sources.scratch import materialize
 
 NEIGHBORS = 20
 SIMILARITY_DECIMALS = 9
+LINKS_PER_BLOCK = 1_000_000
+LOOKUPS_PER_TILE = 16_000_000
+LOOKUPS_AT_ONCE = 250_000
+
+_SHIFTS = "user_id bigint, movie_id bigint, n_neighbors int, shift double"
 
 
 def predict_from_neighbors(
@@ -32,15 +44,7 @@ def predict_from_neighbors(
 
     known = {"user_id": train.select("user_id").distinct(), "movie_id": movies.drop("norm")}
     scorable = materialize(lookup_each(asked, known))
-    similar = _rated_neighbors(scorable, deviations, neighbors)
-    shifts = (
-        top_rows_per(similar, PAIR, n, [F.desc("similarity"), "similar_id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").cast("int").alias("n_neighbors"),
-            (F.sum(F.col("similarity") * F.col("weight")) / F.sum("similarity")).alias("shift"),
-        )
-    )
+    shifts = _shifts(scorable, deviations, neighbors, n)
     return scorable.join(shifts, PAIR, "left").select(
         *asked.columns,
         or_zero("n_neighbors").alias("n_neighbors"),
@@ -58,24 +62,117 @@ def _neighbors(deviations: DataFrame, movies: DataFrame, min_common: int) -> Dat
     return pairs.select("movie_id", "similar_id", similarity).where(F.col("similarity") > 0)
 
 
-def _rated_neighbors(asked: DataFrame, deviations: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """Each asked pair with those neighbors of its movie that its user has rated.
+def _shifts(asked: DataFrame, deviations: DataFrame, neighbors: DataFrame, n: int) -> DataFrame:
+    """``n_neighbors`` and ``shift`` of the asked pairs whose user rated a neighbor of the movie.
 
     A pair goes through the shorter of two lists, the user's history or the movie's neighbors, and
     looks each entry up in the other. So an active user does not cost the square of their history.
     """
     history = deviations.withColumnRenamed("movie_id", "similar_id")
-    lists = {"user_id": history, "movie_id": neighbors}
     lengths = {
         key: materialize(rows.groupBy(key).agg(F.count("*").alias(f"length_{key}")))
-        for key, rows in lists.items()
+        for key, rows in {"user_id": history, "movie_id": neighbors}.items()
     }
     sized = materialize(lookup_each(asked.select(*PAIR), lengths))
+    short_history = F.col("length_user_id") <= F.col("length_movie_id")
+    by_history = _through_histories(sized.where(short_history), history, neighbors, n)
+    by_neighbors = _through_neighbors(sized.where(~short_history), history, neighbors, n)
+    return by_history.unionByName(by_neighbors)
 
-    def through(pairs: DataFrame, key: str, other_key: str) -> DataFrame:
-        entries = lookup(pairs.select(*PAIR), lists[key], key)
-        return lookup(entries, lists[other_key], [other_key, "similar_id"])
 
-    short_history = F.col("length_user_id") <= F.col("length_movie_id")
-    by_history = through(sized.where(short_history), "user_id", "movie_id")
-    return by_history.unionByName(through(sized.where(~short_history), "movie_id", "user_id"))
+def _through_neighbors(
+    pairs: DataFrame, history: DataFrame, neighbors: DataFrame, n: int
+) -> DataFrame:
+    entries = lookup(pairs.select(*PAIR), neighbors, "movie_id")
+    similar = lookup(entries, history, ["user_id", "similar_id"])
+    return (
+        top_rows_per(similar, PAIR, n, [F.desc("similarity"), "similar_id"])
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").cast("int").alias("n_neighbors"),
+            (F.sum(F.col("similarity") * F.col("weight")) / F.sum("similarity")).alias("shift"),
+        )
+    )
+
+
+def _through_histories(
+    pairs: DataFrame, history: DataFrame, neighbors: DataFrame, n: int
+) -> DataFrame:
+    """A block of neighbor lists meets a slice of the users who ask for it, in one tile.
+
+    A history travels once per block, not once per pair, and the most asked movies share blocks.
+    """
+    movies = pairs.groupBy("movie_id", "length_movie_id").agg(F.sum("length_user_id").alias("work"))
+    in_order = running_totals(
+        materialize(movies), {"links": F.col("length_movie_id")}, [F.desc("work"), "movie_id"]
+    )
+    work_of_block = F.sum("work").over(Window.partitionBy("block"))
+    layout = materialize(
+        in_order.withColumn("block", F.floor(F.col("running_links") / LINKS_PER_BLOCK))
+        .withColumn("n_slices", F.ceil(work_of_block / LOOKUPS_PER_TILE))
+        .select("movie_id", "block", "n_slices")
+    )
+    rated = history.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+    histories = rated.groupBy("user_id").agg(
+        F.collect_list(F.struct("similar_id", "weight")).alias("rated")
+    )
+    users = (
+        lookup(pairs.select(*PAIR), layout, "movie_id")
+        .groupBy("user_id", "block", F.pmod(F.xxhash64("user_id"), "n_slices").alias("slice"))
+        .agg(F.collect_list("movie_id").alias("asked"))
+        .join(histories, "user_id")
+        .select("block", "slice", "user_id", "asked", "rated.similar_id", "rated.weight")
+    )
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+    links = neighbors.join(layout, "movie_id").select("block", every_slice, *neighbors.columns)
+    # Renaming gives each side columns of its own, which cogroup needs if both have one origin.
+    left, right = (
+        side.toDF(*side.columns)
+        .repartition(task_count(pairs.sparkSession), "block", "slice")
+        .groupBy("block", "slice")
+        for side in (users, links)
+    )
+
+    def on_tile(tile_users: pa.Table, tile_links: pa.Table) -> pa.Table:
+        return _shifts_in_tile(tile_users, tile_links, n)
+
+    return left.cogroup(right).applyInArrow(on_tile, _SHIFTS)
+
+
+def _shifts_in_tile(users: pa.Table, links: pa.Table, n: int) -> pa.Table:
+    """Look up every rated movie among the links of every movie that the same user is asked for."""
+    links = links.sort_by([("similarity", "descending"), ("similar_id", "ascending")])
+    asker, asked = list_entries(users["asked"])
+    rater, rated = list_entries(users["similar_id"])
+    weights, similarities = list_entries(users["weight"])[1], links["similarity"].to_numpy()
+
+    rows, movie_ids = pd.factorize(links["movie_id"].to_numpy())
+    columns, similar_ids = pd.factorize(links["similar_id"].to_numpy())
+    # The spare column keeps the -1 of a movie without any link off the cells of other links.
+    width = len(similar_ids) + 1
+    cells = pd.Index(rows * width + columns)
+    row_starts = pd.Index(movie_ids).get_indexer(asked) * width
+    column = pd.Index(similar_ids).get_indexer(rated)
+
+    firsts = np.searchsorted(rater, asker)
+    lengths = np.searchsorted(rater, asker, side="right") - firsts
+    before = np.cumsum(lengths) - lengths
+    chunk_starts = np.flatnonzero(np.diff(before // LOOKUPS_AT_ONCE, prepend=-1))
+    sums = np.zeros((3, len(asked)))
+    for start, stop in pairwise([*chunk_starts, len(asked)]):
+        pair = np.repeat(np.arange(start, stop), lengths[start:stop])
+        entry = np.arange(len(pair)) + before[start] - before[pair] + firsts[pair]
+        link = cells.get_indexer(row_starts[pair] + column[entry])
+        found = np.flatnonzero(link >= 0)
+        found = found[np.argsort(pair[found] * len(links) + link[found])]
+        best = found[np.arange(len(found)) - np.searchsorted(pair[found], pair[found]) < n]
+        similarity = similarities[link[best]]
+        for total, terms in zip(sums, (None, similarity, similarity * weights[entry[best]])):
+            total[start:stop] = np.bincount(pair[best] - start, terms, stop - start)
+
+    has_any = sums[0] > 0
+    n_neighbors, similarity, weighted = sums[:, has_any]
+    ids = (users["user_id"].to_numpy()[asker], asked)
+    keys = {key: values[has_any].astype(np.int64) for key, values in zip(PAIR, ids)}
+    figures = {"n_neighbors": n_neighbors.astype(np.int32), "shift": weighted / similarity}
+    return pa.table(keys | figures)

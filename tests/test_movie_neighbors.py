@@ -7,15 +7,15 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from reelwise.operators import co_rating
+from reelwise.operators import co_rating, neighborhood
 from reelwise.operators.frames import map_groups
 from reelwise.plans.recommendations import run_segmentation
-from reelwise.queries import inputs
+from reelwise.queries import baselines, inputs
 from reelwise.queries.recommendations import recommendation_reasons, taste_segments
 from reelwise.sources.published import Table
 from reelwise.sources.tables import small_table
 from tests import brute_force, tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def test_only_qualifying_pairs_leave_the_tiles_however_many_users_are_heavy(spark, monkeypatch):
@@ -39,6 +39,14 @@ def test_only_qualifying_pairs_leave_the_tiles_however_many_users_are_heavy(spar
     assert from_tiles[0].count() == len(expected) / 2
 
 
+def test_neighbors_are_looked_up_in_tiles_of_any_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(neighborhood, "LINKS_PER_BLOCK", 1000)
+    monkeypatch.setattr(neighborhood, "LOOKUPS_PER_TILE", 2000)
+    monkeypatch.setattr(neighborhood, "LOOKUPS_AT_ONCE", 100)
+    predictions = baselines.neighbor_predictions(spark, sample_dir)
+    assert_matches_sql(predictions, baselines.NEIGHBOR_PREDICTIONS_SQL, sample_dir)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_reasons_equal_refitting_with_all_other_ratings_at_zero(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
