@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import or_zero, sum_where
 from reelwise.functions.ratings import PAIR, RATING_COLUMNS, is_usable, on_scale, rating_status
+from reelwise.operators.frames import union_all
+from reelwise.operators.joins import KeyedLookup
 
 INT32_RANGE = (-(2**31), 2**31 - 1)
 
@@ -27,14 +29,16 @@ def distinct_users(users: DataFrame) -> DataFrame:
 def audit(ratings: DataFrame) -> DataFrame:
     """One row that counts nulls, ratings off the scale, wide ids, copies and conflicts."""
     rating, valid = F.col("rating"), is_usable()
-    distinct_rows = ratings.groupBy(*RATING_COLUMNS).count()
-    pairs = distinct_rows.groupBy(*PAIR).agg(
+    counts = (
         F.sum("count").alias("n_rows"),
         sum_where(rating.isNull(), "count").alias("null_rating"),
         sum_where(~on_scale(rating), "count").alias("off_scale"),
         sum_where(valid, "count").alias("n_valid"),
         F.count_if(valid).alias("n_values"),
     )
+    parts = KeyedLookup(ratings, PAIR).gather(ratings)
+    distinct_rows = (part.groupBy(*RATING_COLUMNS).count() for part in parts)
+    pairs = union_all(rows.groupBy(*PAIR).agg(*counts) for rows in distinct_rows)
     is_narrow = F.col("user_id").between(*INT32_RANGE) & F.col("movie_id").between(*INT32_RANGE)
     return pairs.agg(
         or_zero(F.sum("n_rows")).alias("n_rows"),
