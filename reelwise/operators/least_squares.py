@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from reelwise.functions import moments
 from reelwise.functions.ratings import PAIR
 from reelwise.operators.factor_model import FactorModel
-from reelwise.operators.joins import KeyedLookup, lookup
+from reelwise.operators.frames import union_all
+from reelwise.operators.joins import KeyedLookup, lookup, spark_broadcasts
 
 REG_PARAM = 0.1
 
 
 def partner_moments(ratings: DataFrame, key: str, partners: DataFrame, rank: int) -> DataFrame:
-    """Per ``key``, the ``moments`` of its ratings against the vectors of the other side."""
+    """Per ``key``, the ``moments`` of its ratings against the vectors of the other side.
+
+    Most users have few ratings, which are far smaller than their moments. So ratings are gathered
+    by user first, unless the join with the movies would scatter them again.
+    """
     (partner_key,) = set(PAIR) - {key}
-    rows = lookup(ratings, partners.select(partner_key, "features"), partner_key)
-    return rows.groupBy(key).agg(moments.moments_of_rows(rank))
+    vectors = partners.select(partner_key, "features")
+    if key == "user_id" and spark_broadcasts(vectors):
+        gathered = KeyedLookup(ratings, key).gather(ratings)
+        parts = [rows.join(vectors, partner_key) for rows in gathered]
+    else:
+        parts = [lookup(ratings, vectors, partner_key)]
+    return union_all(rows.groupBy(key).agg(moments.moments_of_rows(rank)) for rows in parts)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, reg_param: float = REG_PARAM) -> DataFrame:
