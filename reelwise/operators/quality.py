@@ -53,8 +53,10 @@ def audit(ratings: DataFrame) -> DataFrame:
 
 def collapse_pairs(ratings: DataFrame) -> DataFrame:
     """One row per user and movie: the mean rating, its rows, and whether they disagree."""
-    return ratings.groupBy(*PAIR).agg(
+    figures = (
         F.avg("rating").alias("rating"),
         F.count("*").alias("n_rows"),
         (F.min("rating") != F.max("rating")).alias("is_conflict"),
     )
+    parts = KeyedLookup(ratings, PAIR).gather(ratings)
+    return union_all(part.groupBy(*PAIR).agg(*figures) for part in parts)

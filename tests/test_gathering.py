@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.operators import joins
-from reelwise.operators.quality import audit
+from reelwise.operators.quality import audit, collapse_pairs
 from reelwise.queries import preparation
 from reelwise.queries.catalog import sql_definition
 from tests.comparison import assert_matches_sql
@@ -26,7 +26,7 @@ def test_gathered_pairs_match_their_definition(spark, awkward_dir, salted_joins,
     assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
 
 
-@pytest.mark.parametrize("by_pair", [audit])
+@pytest.mark.parametrize("by_pair", [audit, collapse_pairs])
 def test_pairs_are_gathered_before_they_are_grouped(spark, salted_joins, by_pair):
     ratings = spark.range(200).selectExpr("id AS user_id", "id AS movie_id", "3d AS rating")
     assert "Aggregate" not in final_plan(by_pair(ratings)).rpartition("Exchange")[2]
