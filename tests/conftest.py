@@ -48,6 +48,13 @@ def salted_joins(configure, monkeypatch) -> None:
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
 
 
+@pytest.fixture
+def long_catalogue(salted_joins, monkeypatch) -> None:
+    """Make a small catalogue join as a long one does: only its popular movies are broadcast."""
+    monkeypatch.setattr(joins, "MIN_ROWS_TO_PICK_POPULAR", 100)
+    monkeypatch.setattr(joins, "MAX_POPULAR_MOVIES", 20)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A folder for a job's tables."""
