@@ -6,6 +6,7 @@ from reelwise.operators import training
 from reelwise.operators.training import NumberedRatings, Settings
 from tests import tables
 from tests.comparison import assert_same_rows
+from tests.test_physical_plans import final_plan
 
 
 @pytest.mark.parametrize("n_rows, blocks", [(6e6, (14, 3)), (6e7, (46, 3)), (3.6e8, (113, 9))])
@@ -22,3 +23,12 @@ def test_the_number_of_movie_blocks_changes_no_prediction(spark, monkeypatch):
         return numbered.fit(Settings(factor_rank=3, max_iter=2)).predict(rows)
 
     assert_same_rows(predictions(2), predictions(4), tolerance=1e-4)
+
+
+def test_popular_movies_are_numbered_without_a_second_shuffle(spark, request):
+    rows = tables.frame(spark, "ratings", tables.learnable_ratings())
+    plain = NumberedRatings.of(rows).rows
+    request.getfixturevalue("long_catalogue")
+    numbered = NumberedRatings.of(rows).rows
+    assert "BroadcastHashJoin" in final_plan(numbered).partition("Exchange")[0]
+    assert_same_rows(numbered, plain)
