@@ -3,6 +3,7 @@
 import pytest
 
 from reelwise.operators import training
+from reelwise.operators.factor_model import FactorModel, predict_with_each
 from reelwise.operators.training import NumberedRatings, Settings
 from tests import tables
 from tests.comparison import assert_same_rows
@@ -32,3 +33,18 @@ def test_popular_movies_are_numbered_without_a_second_shuffle(spark, request):
     numbered = NumberedRatings.of(rows).rows
     assert "BroadcastHashJoin" in final_plan(numbered).partition("Exchange")[0]
     assert_same_rows(numbered, plain)
+
+
+def test_scored_rows_are_not_shuffled_with_their_user_vectors(spark, long_catalogue):
+    def vectors(key: str, n: int):
+        return spark.range(n).selectExpr(f"id AS {key}", f"array(float(id), {n}F) AS features")
+
+    models = {
+        name: FactorModel(vectors("user_id", n_users), vectors("movie_id", n_movies), 2)
+        for name, n_users, n_movies in [("saved", 8, 40), ("candidate", 9, 35)]
+    }
+    rows = tables.frame(spark, "ratings", [(u, m, 3.0) for u in range(10) for m in range(45)])
+    predicted = predict_with_each(rows, models)
+    assert "BroadcastHashJoin" in final_plan(predicted).partition("Exchange")[0]
+    expected = [(u, m, 3.0, u * m + 320.0, u * m + 315.0) for u in range(8) for m in range(35)]
+    assert_same_rows(predicted, expected)
