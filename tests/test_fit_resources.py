@@ -48,3 +48,16 @@ def test_scored_rows_are_not_shuffled_with_their_user_vectors(spark, long_catalo
     assert "BroadcastHashJoin" in final_plan(predicted).partition("Exchange")[0]
     expected = [(u, m, 3.0, u * m + 320.0, u * m + 315.0) for u in range(8) for m in range(35)]
     assert_same_rows(predicted, expected)
+
+
+def test_a_fit_reads_ratings_that_are_numbered_already(spark, salted_joins, monkeypatch):
+    plans, fit = [], training.ALS.fit
+
+    def recording_fit(estimator, rows):
+        plans.append(final_plan(rows))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(training.ALS, "fit", recording_fit)
+    training.fit(tables.frame(spark, "ratings", tables.learnable_ratings()), Settings(2, 0.1, 1))
+    (plan,) = plans
+    assert "Exchange" not in plan
