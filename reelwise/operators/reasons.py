@@ -5,20 +5,30 @@ the damped sum of a user's outer products, each star given to movie j adds v_j .
 score of movie m.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions import moments
 from reelwise.functions.ratings import LIST_LENGTH, PAIR
-from reelwise.functions.vectors import dot
+from reelwise.functions.vectors import Batches, dot, to_matrix
 from reelwise.operators.factor_model import rank_of
-from reelwise.operators.joins import lookup, lookup_each
+from reelwise.operators.frames import union_all
+from reelwise.operators.joins import KeyedLookup, lookup
 from reelwise.operators.least_squares import REG_PARAM, partner_moments
 from reelwise.operators.vector_search import best_matches, flatten
 from reelwise.sources.scratch import materialize
 
 COMPARED_DECIMALS = 9
 
+_EXPLAINED = (
+    "user_id bigint, place int, movie_id bigint, score double, "
+    "reason_id bigint, contribution double"
+)
+
 
 def explained_recommendations(
     ratings: DataFrame, movies: DataFrame, length: int = LIST_LENGTH, reg_param: float = REG_PARAM
@@ -26,16 +36,48 @@ def explained_recommendations(
     """Each user's best unrated ``movies``, with a ``reason_id`` and its ``contribution``.
 
     Users are fitted to the given movie vectors, so the contributions of all their rated movies add
-    up to the score. Ratings of other movies are left out.
+    up to the score. Ratings of other movies are left out. A is far larger than most histories, so
+    it is summed again where a list meets its user's ratings, and is never stored.
     """
     rank, movies = rank_of(movies), movies.select("movie_id", "features")
     sums = partner_moments(ratings, "user_id", movies, rank)
-    users = materialize(sums.withColumn("features", moments.best_features(rank, reg_param)))
-    history = materialize(ratings.groupBy(*PAIR).agg(F.sum("rating").alias("stars")))
-    lists = best_matches(users, movies, PAIR, length, excluded=history, decimals=COMPARED_DECIMALS)
+    features = moments.best_features(rank, reg_param).alias("features")
+    users = materialize(sums.select("user_id", features))
+    lists = best_matches(users, movies, PAIR, length, excluded=ratings, decimals=COMPARED_DECIMALS)
+
+    by_user = KeyedLookup(ratings, "user_id")
+    gathered, *of_hot_users = zip(by_user.gather(materialize(lists)), by_user.gather(ratings))
+    scattered = (_explain_scattered(*part, movies, rank, reg_param) for part in of_hot_users)
+    return union_all([_explain_gathered(*gathered, movies, reg_param), *scattered])
+
+
+def _history(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rated pair with its summed ``stars``, its ``n_rows`` and the movie's ``features``."""
+    pairs = ratings.groupBy(*PAIR).agg(F.sum("rating").alias("stars"), F.count("*").alias("n_rows"))
+    return KeyedLookup(ratings, "movie_id").join(pairs, movies)
+
+
+def _explain_gathered(
+    lists: DataFrame, ratings: DataFrame, movies: DataFrame, reg_param: float
+) -> DataFrame:
+    """The reasons of users whose list and ratings lie in one task."""
+
+    def per_user(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        entry = F.struct(F.col("movie_id").cast("bigint").alias("movie_id"), *fields, "features")
+        return rows.groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias(name))
 
-    entries = flatten(materialize(lists.join(users.drop("features"), "user_id")))
-    influences = lookup(entries, movies, "movie_id").select(
+    listed = per_user(lookup(flatten(lists), movies, "movie_id"), "listed", "place", "score")
+    rated = per_user(_history(ratings, movies), "rated", "stars", "n_rows")
+    return listed.join(rated, "user_id").mapInArrow(partial(_strongest, reg_param), _EXPLAINED)
+
+
+def _explain_scattered(
+    lists: DataFrame, ratings: DataFrame, movies: DataFrame, rank: int, reg_param: float
+) -> DataFrame:
+    """The reasons of the few users whose ratings are too many for one task."""
+    sums = partner_moments(ratings, "user_id", movies, rank)
+    entries = lookup(flatten(lists), movies, "movie_id").join(F.broadcast(sums), "user_id")
+    influences = entries.select(
         "user_id",
         "place",
         F.col("movie_id").alias("listed_id"),
@@ -49,9 +91,49 @@ def explained_recommendations(
         "contribution",
     )
     return (
-        lookup_each(history, {"movie_id": movies, "user_id": influences})
+        _history(ratings, movies)
+        .join(F.broadcast(influences), "user_id")
         .withColumn("contribution", contribution)
         .groupBy("user_id", "place", F.col("listed_id").alias("movie_id"), "score")
         .agg(F.min(strongest).alias("reason"))
         .select("user_id", "place", "movie_id", "score", "reason.reason_id", "reason.contribution")
     )
+
+
+def _strongest(reg_param: float, batches: Batches) -> Batches:
+    """Each ``listed`` entry with the first of its user's ``rated`` movies that adds most to it."""
+    for batch in filter(len, batches):
+        rater, rated_ids, stars, n_rows, rated_vectors = _entries(batch["rated"])
+        owner, listed_ids, places, scores, listed_vectors = _entries(batch["listed"])
+        starts, rank = rater.searchsorted(np.arange(len(batch))), rated_vectors.shape[1]
+        damped = reg_param * np.add.reduceat(n_rows, starts)[:, None, None] * np.eye(rank)
+        for i, column in enumerate(rated_vectors.T):
+            damped[:, i] += np.add.reduceat(rated_vectors * (n_rows * column)[:, None], starts)
+        targets = np.zeros((len(batch), rank, places.max()))
+        targets[owner, :, places - 1] = listed_vectors
+        influences = np.linalg.solve(damped, targets)
+
+        for at in range(places.max()):
+            added = stars * (rated_vectors * influences[rater, :, at]).sum(axis=1)
+            compared = np.rint(added * 10.0**COMPARED_DECIMALS)
+            unbeaten = np.flatnonzero(~(compared < np.maximum.reduceat(compared, starts)[rater]))
+            in_place = np.flatnonzero(places == at + 1)
+            users, first = np.unique(owner[in_place], return_index=True)
+            entries, reasons = in_place[first], unbeaten[unbeaten.searchsorted(starts[users])]
+            yield pa.record_batch(
+                {
+                    "user_id": batch["user_id"].take(users),
+                    "place": places[entries],
+                    "movie_id": listed_ids[entries],
+                    "score": scores[entries],
+                    "reason_id": rated_ids[reasons],
+                    "contribution": added[reasons],
+                }
+            )
+
+
+def _entries(lists: pa.ListArray) -> list[np.ndarray]:
+    """Lists of structs as each entry's row and its fields, the last of which is a vector."""
+    *numbers, features = lists.flatten().flatten()
+    columns = [lists.value_parent_indices(), *numbers]
+    return [*(column.to_numpy(zero_copy_only=False) for column in columns), to_matrix(features)]
