@@ -10,6 +10,7 @@ The model is never held in one place. It is a table of n-gram counts, partitione
 Between these steps, documents go in blocks. A block lists each of its n-grams once, so a phrase
 that fills a third of the corpus is no heavier for its partition than any that all blocks have. The
 n-grams that a block has in one partition share a row, which spares most of the shuffle's bytes.
+Such runs of numbers are packed as bytes, since Spark converts an array element by element.
 """
 
 import math
@@ -23,8 +24,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import Batches, from_matrix, whole
-from reelwise.llm.texts import Words, hashed_words, id_and_text, ngram_hashes, owners, places
+from reelwise.functions.vectors import Batches, whole
+from reelwise.llm.texts import (
+    Words,
+    cut_bytes,
+    hashed_words,
+    id_and_text,
+    ngram_hashes,
+    owners,
+    places,
+    raw_bytes,
+)
 from reelwise.operators.frames import map_groups, union_all
 from reelwise.session import task_count
 from reelwise.sources.scratch import materialize, materialized, releasing_shuffles
@@ -37,10 +47,11 @@ BYTES_PER_NGRAM = 3
 
 # The n-gram of no words, whose count is the size of the corpus. All other hashes are odd.
 _EMPTY_NGRAM = 0
-_WORDS = "block int, vocabulary array<bigint>, indexes array<int>, bounds array<bigint>"
-_NGRAMS = "part int, block int, ngrams array<bigint>, counts array<int>"
+_WORDS = "block int, vocabulary binary, indexes binary, bounds binary"
+_WORD_TYPES = (np.uint64, np.int32, np.int64)
+_NGRAMS = "part int, block int, ngrams binary, counts binary"
 _COUNT_TABLE = "table_part int, ngram bigint, count bigint"
-_JOINED = "joined_block int, part int, counts array<bigint>"
+_JOINED = "joined_block int, part int, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log10_score double"
 
 
@@ -121,9 +132,9 @@ def _count_table(ngrams: DataFrame, least: int) -> DataFrame:
 
 
 def _hash_block(block: pa.Table) -> pa.Table:
-    hashes, indexes, bounds = hashed_words(whole(block["text"]))
-    lists = (from_matrix(values[None]) for values in (hashes.view(np.int64), indexes, bounds))
-    return pa.table([block["block"][:1], *lists], names=["block", *Words._fields])
+    fields = zip(hashed_words(whole(block["text"])), _WORD_TYPES)
+    runs = (_packed(values, kind, [0, len(values)]) for values, kind in fields)
+    return pa.table([block["block"][:1], *runs], names=["block", *Words._fields])
 
 
 def _ngrams(words: Words, order: int) -> np.ndarray:
@@ -137,26 +148,35 @@ def _explode(order: int, n_parts: int, parts: range, batches: Batches) -> Batche
     """Per block and hash partition: its distinct ``ngrams`` in rising order, and their counts."""
     # A partition is a range of hashes, given here by the last hash before it.
     edges = np.array([(part << 63) // n_parts - 1 for part in range(parts.start, parts.stop + 1)])
-    for block, *lists in chain.from_iterable(zip(*batch.columns) for batch in batches):
-        words = Words(*(values.values.to_numpy() for values in lists))
+    for block, *runs in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        words = Words(*map(np.frombuffer, (run.as_buffer() for run in runs), _WORD_TYPES))
         ngrams = _ngrams(words, order)
-        wanted = ngrams[(ngrams > edges[0]) & (ngrams <= edges[-1])]
+        wanted = ngrams.compress((ngrams > edges[0]) & (ngrams <= edges[-1]))
         distinct, counts = np.unique(wanted, return_counts=True)
         if parts.start == 0:
             distinct = np.append(_EMPTY_NGRAM, distinct)
             counts = np.append(len(words.indexes), counts)
-        bounds = np.searchsorted(distinct, edges, side="right").astype(np.int32)
+        bounds = np.searchsorted(distinct, edges, side="right")
         columns = {
             "part": np.arange(parts.start, parts.stop, dtype=np.int32),
             "block": pa.repeat(block, len(parts)),
-            "ngrams": pa.ListArray.from_arrays(bounds, distinct),
-            "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+            "ngrams": _packed(distinct, np.int64, bounds),
+            "counts": _packed(counts, np.int32, bounds),
         }
         yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+def _packed(values: np.ndarray, kind: type, bounds: np.ndarray | list[int]) -> pa.Array:
+    """The bytes of each run of ``values`` between consecutive ``bounds``, as numbers of a kind."""
+    values = values.astype(kind, copy=False)
+    return cut_bytes(values.view(np.uint8), np.multiply(bounds, values.itemsize), pa.binary())
+
+
+def _unpacked(runs: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that `_packed` was given."""
+    data, bounds = raw_bytes(whole(runs))
+    values = data.view(kind)
+    return values, bounds // values.itemsize
 
 
 def _stable_order(hashes: np.ndarray) -> np.ndarray:
@@ -167,10 +187,11 @@ def _stable_order(hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_partition(least: int, rows: pa.Table) -> pa.Table:
-    ngrams = _flat(rows["ngrams"])
+    ngrams, _ = _unpacked(rows["ngrams"], np.int64)
+    block_counts, _ = _unpacked(rows["counts"], np.int32)
     by_hash = _stable_order(ngrams)
     firsts = np.flatnonzero(np.diff(ngrams[by_hash], prepend=-1))
-    counts = np.add.reduceat(_flat(rows["counts"])[by_hash], firsts, dtype=np.int64)
+    counts = np.add.reduceat(block_counts[by_hash], firsts, dtype=np.int64)
     kept = counts >= least
     columns = {
         "table_part": pa.repeat(rows["part"][0], int(kept.sum())),
@@ -182,13 +203,13 @@ def _count_partition(least: int, rows: pa.Table) -> pa.Table:
 
 def _join_partition(rows: pa.Table, table: pa.Table) -> pa.Table:
     """A left hash join: in the place of each n-gram, its count in the table or else 0."""
-    ngrams = whole(rows["ngrams"])
-    matches = pc.index_in(ngrams.values, value_set=whole(table["ngram"]))
+    ngrams, bounds = _unpacked(rows["ngrams"], np.int64)
+    matches = pc.index_in(ngrams, value_set=whole(table["ngram"]))
     counts = whole(table["count"]).take(matches).fill_null(0)
     columns = {
         "joined_block": rows["block"],
         "part": rows["part"],
-        "counts": pa.ListArray.from_arrays(ngrams.offsets if len(rows) else [0], counts),
+        "counts": _packed(counts.to_numpy(), np.int64, bounds),
     }
     return pa.table(columns)
 
@@ -198,7 +219,7 @@ def _score_block(
 ) -> pa.Table:
     words = hashed_words(whole(block["text"]))
     doc, place = owners(words.lengths), places(words.lengths)
-    corpus_counts = _flat(joined.sort_by("part")["counts"])
+    corpus_counts, _ = _unpacked(joined.sort_by("part")["counts"], np.int64)
     has_ngram = place >= np.arange(order)[:, None]
     owner = np.broadcast_to(doc, has_ngram.shape)[has_ngram] if leave_out_own else None
     counts_by_order = np.zeros(has_ngram.shape, np.int64)

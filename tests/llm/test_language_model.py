@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelwise.llm import language_model, queries
@@ -66,3 +67,12 @@ def test_empty_tables_on_either_side(spark):
     assert backoff_scores(nothing, passes=1).isEmpty()
     assert backoff_scores(nothing, docs, passes=1).isEmpty()
     assert_same_rows(backoff_scores(docs, nothing, passes=1), [(0, 1, 1, math.log10(0.4), 2.5)])
+
+
+def test_words_and_counts_travel_as_bytes(spark):
+    blocks, _ = language_model._in_blocks(corpus.documents(spark, ["a b a b a c"]))
+    words = language_model._hashed_words(blocks)
+    joined = language_model._with_counts(words, None, 1, 1, range(1))
+    assert {kind for _, kind in words.dtypes + joined.dtypes} == {"int", "binary"}
+    (row,) = joined.collect()
+    assert sorted(np.frombuffer(row.counts, np.int64)) == [0, 2, 3, 6]
